@@ -42,10 +42,11 @@ def _returns_around(closes: DataFrame, position: Column, step: int) -> DataFrame
 def weekly_flows_vs_market(clean: DataFrame, closes: DataFrame) -> DataFrame:
     """Market-wide buying and selling per week, with the index's return that week and the next."""
     weekly = clean.withColumn("week_start", week_start(F.col("transaction_date")))
-    last_closes = closes.groupBy(week_start(F.col("observation_date")).alias("observation_date")).agg(
-        F.max_by("close_level", "observation_date").alias("close_level")
+    date = F.col("observation_date")
+    last_closes = closes.groupBy(week_start(date).alias("observation_date")).agg(
+        F.max_by("close_level", date).alias("close_level")
     )
-    returns = _returns_around(last_closes, F.unix_date("observation_date"), 7)
+    returns = _returns_around(last_closes, F.unix_date(date), 7)
     return (
         flow_totals(weekly, ["week_start"])
         .join(returns, F.col("week_start") == F.col("market_date"), "left")

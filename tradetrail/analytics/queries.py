@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradetrail import views
 from tradetrail.analytics import (
     amendments,
     filers,
@@ -12,30 +13,25 @@ from tradetrail.analytics import (
     prices,
     sketches,
 )
-from tradetrail.operators.queries import market_returns, read_clean, staged_transactions
-from tradetrail.reports.queries import buys_through, flows_through, read_flows, read_transactions
+from tradetrail.operators.staging import market_returns
 from tradetrail.sources.ownership import owner_rosters
-from tradetrail.sources.tables import read_lake, read_table
+from tradetrail.sources.tables import read_documents, read_lake, read_table
 from tradetrail.storage.workspace import Workspace
 
 
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "market_closes")
-
-
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced far from their issuer's median that month."""
-    return prices.price_outliers(staged_transactions(spark, data_dir))
+    return prices.price_outliers(views.staged(spark, data_dir))
 
 
 def holdings_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported holdings that don't follow from the previous one."""
-    return holdings.holdings_breaks(read_clean(spark, data_dir))
+    return holdings.holdings_breaks(views.clean(spark, data_dir))
 
 
 def latest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insider's last reported holding of each security, and its value."""
-    return holdings.latest_holdings(read_clean(spark, data_dir))
+    return holdings.latest_holdings(views.clean(spark, data_dir))
 
 
 def issuer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,44 +62,44 @@ def unmatched_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_flows_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly insider buying and selling beside the market's return."""
-    return market.weekly_flows_vs_market(read_clean(spark, data_dir), _closes(spark, data_dir))
+    closes = views.closes(spark, data_dir)
+    return market.weekly_flows_vs_market(views.clean(spark, data_dir), closes)
 
 
 def trade_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open-market trade with the market's level and its moves around it."""
-    return market.trade_market_context(read_clean(spark, data_dir), _closes(spark, data_dir))
+    return market.trade_market_context(views.clean(spark, data_dir), views.closes(spark, data_dir))
 
 
 def issuer_flow_market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each issuer's insiders trade with or against the market."""
-    flows = read_flows(spark, data_dir)
-    return market.flow_market_correlation(flows, market_returns(spark, data_dir))
+    returns = market_returns(views.closes(spark, data_dir))
+    return market.flow_market_correlation(views.flows(spark, data_dir), returns)
 
 
 def linked_page_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each issuer and owner page is from the front pages."""
     return networks.link_depths(
-        read_transactions(spark, data_dir),
-        read_flows(spark, data_dir),
-        flows_through(spark, data_dir),
-        buys_through(spark, data_dir),
+        views.transactions(spark, data_dir),
+        views.flows(spark, data_dir),
+        views.flows_through(spark, data_dir),
+        views.buys_through(spark, data_dir),
     )
 
 
 def insider_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of companies and insiders that filings connect."""
-    return networks.insider_networks(read_clean(spark, data_dir))
+    return networks.insider_networks(views.clean(spark, data_dir))
 
 
 def insider_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each company and insider is."""
-    return networks.centrality(read_clean(spark, data_dir))
+    return networks.centrality(views.clean(spark, data_dir))
 
 
 def joint_filer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of owners who file together."""
-    documents = read_table(spark, data_dir, "filing_documents")
-    return identities.joint_filer_groups(owner_rosters(documents))
+    return identities.joint_filer_groups(owner_rosters(read_documents(spark, data_dir)))
 
 
 def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +116,7 @@ def approx_active_insiders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of open-market prices, share counts and values."""
-    return sketches.trade_quantiles(staged_transactions(spark, data_dir))
+    return sketches.trade_quantiles(views.staged(spark, data_dir))
 
 
 def approx_frequent_filers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,8 @@ def active_insiders(summaries: DataFrame) -> DataFrame:
 
 
 def trade_quantiles(resolved: DataFrame, per_mille: Sequence[int] = PER_MILLE) -> DataFrame:
-    """Quantiles of open-market prices, share counts and values, for choosing plausibility limits."""
-    measures = {"price": F.col("price_per_share"), "shares": F.col("shares"), "value": gross_value()}
+    """Quantiles of traded prices, share counts and values, to set plausibility limits by."""
+    measures = {"price": "price_per_share", "shares": "shares", "value": gross_value()}
     levels = [level / 1000 for level in per_mille]
     profiles = [
         F.struct(

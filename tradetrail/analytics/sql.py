@@ -68,7 +68,8 @@ WITH filings AS (
 )
 SELECT * EXCLUDE (day), count(*)::INT AS business_days
 FROM (
-    SELECT *, transaction_date + unnest(generate_series(1, filed_date - transaction_date))::INT AS day
+    SELECT *,
+        transaction_date + unnest(generate_series(1, filed_date - transaction_date))::INT AS day
     FROM filings
 )
 WHERE isodow(day) <= 5 AND day NOT IN (
@@ -102,7 +103,8 @@ SELECT {GRAIN}, o.accession_number AS original_accession,
     a.accession_number AS amendment_accession, (a.filed_date - o.filed_date)::INT AS delay_days,
     o.shares AS old_shares, a.shares AS new_shares,
     o.price_per_share AS old_price, a.price_per_share AS new_price,
-    old_shares IS DISTINCT FROM new_shares OR old_price IS DISTINCT FROM new_price AS amounts_changed
+    old_shares IS DISTINCT FROM new_shares
+        OR old_price IS DISTINCT FROM new_price AS amounts_changed
 FROM newest o JOIN newest a USING ({GRAIN}) WHERE a.is_amendment AND NOT o.is_amendment
 """
 

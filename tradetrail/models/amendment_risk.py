@@ -107,7 +107,7 @@ def score_amendment_risk(
     train_before: dt.date = TRAIN_BEFORE,
     held_out_from: dt.date = HELD_OUT_FROM,
 ) -> DataFrame:
-    """A `risk_score` for every original filing, from its own rows and its agent's training record."""
+    """A `risk_score` for every original filing, from its own rows and its agent's record."""
     key, is_training = ["accession_number", "filed_date"], F.col("filed_date") < train_before
     with Scratch(lake.sparkSession) as scratch:
         scored = train_and_score(

@@ -25,11 +25,11 @@ def issuer_months(lake: DataFrame) -> DataFrame:
     following = F.lead("month_start").over(Window.partitionBy("issuer_cik").orderBy("month_start"))
     idle_until = F.coalesce(F.add_months(following, -1), lake.agg(F.max(month)).scalar())
     months = F.sequence("month_start", "idle_until", F.make_ym_interval(months=F.lit(1)))
-    counts = ("filings", "buying_filings")
+    counts, is_idle = ("filings", "buying_filings"), F.col("idle") > 0
     return (
         active.withColumn("idle_until", idle_until)
         .select("issuer_cik", F.posexplode(months).alias("idle", "month_start"), *counts)
-        .withColumns({name: F.when(F.col("idle") == 0, F.col(name)).otherwise(0) for name in counts})
+        .withColumns({name: F.when(is_idle, 0).otherwise(F.col(name)) for name in counts})
     )
 
 

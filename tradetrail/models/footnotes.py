@@ -1,13 +1,13 @@
 """What a price's footnote means, which explains many unstated and implausible prices.
 
 Nobody has labelled footnotes, so the model is weakly supervised. Notes that contain a telling
-phrase of exactly one class become its examples. A classifier trained on all their words then
-also recognises notes that say the same thing without the phrase.
+phrase of exactly one class become its examples. Naive Bayes weighs each of their words on its
+own, instead of leaning on the phrase, so it also recognises notes that say the same without it.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +62,8 @@ def _fit(examples: DataFrame) -> PipelineModel:
     weighted = wordings.withColumn("weight", F.get(weights, F.col("label").cast("int")))
     stages = [
         StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
-        LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30),
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        NaiveBayes(weightCol="weight", smoothing=0.01),
     ]
     return Pipeline(stages=stages).fit(_with_words(in_fixed_order(weighted, ["wording", "label"])))
 

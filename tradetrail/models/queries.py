@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradetrail import views
 from tradetrail.models.amendment_risk import score_amendment_risk
 from tradetrail.models.buying_outlook import forecast_buying
 from tradetrail.models.filer_errors import score_filer_errors
 from tradetrail.models.footnotes import classify_footnotes
 from tradetrail.models.segments import segment_insiders
 from tradetrail.models.training import ModelStore
-from tradetrail.operators.queries import read_clean, staged_transactions
 from tradetrail.sources.queries import footnoted_prices
 from tradetrail.sources.tables import read_lake, read_table
 from tradetrail.storage.workspace import Workspace
@@ -20,7 +20,7 @@ def _store(spark: SparkSession, name: str) -> ModelStore:
 
 def filer_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each open-market price is to be a filer's error."""
-    staged = staged_transactions(spark, data_dir)
+    staged = views.staged(spark, data_dir)
     reviews = read_table(spark, data_dir, "price_reviews")
     return score_filer_errors(staged, reviews, _store(spark, "filer_errors"))
 
@@ -38,7 +38,7 @@ def next_month_buying_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def insider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insider's trading habit, and the segment that it falls in."""
     centres = Workspace.fresh(spark).table("models/segments", ["segment"])
-    return segment_insiders(read_clean(spark, data_dir), centres)
+    return segment_insiders(views.clean(spark, data_dir), centres)
 
 
 def price_footnote_classes(spark: SparkSession, data_dir: str) -> DataFrame:

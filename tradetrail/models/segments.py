@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradetrail.frames import concurrently
 from tradetrail.models.training import in_fixed_order
 from tradetrail.storage.keyed import KeyedTable
-from tradetrail.storage.scratch import materialize
+from tradetrail.storage.scratch import Scratch, materialize
 
 # The transaction code behind each coordinate of a habit.
 HABITS = {
@@ -38,9 +38,7 @@ def _with_vector(habits: DataFrame) -> DataFrame:
     return habits.withColumn("features", array_to_vector(F.array(*HABITS)))
 
 
-def _fit(habits: DataFrame, segments: int) -> KMeansModel:
-    """Most owners share a few habits, so distinct points are clustered, weighted by their owners."""
-    distinct = habits.groupBy(*HABITS).agg(F.count("*").alias("owners"))
+def _fit(distinct: DataFrame, segments: int) -> KMeansModel:
     points = _with_vector(in_fixed_order(distinct, list(HABITS)))
     learner = partial(
         KMeans, k=segments, weightCol="owners", predictionCol="segment", initSteps=segments
@@ -51,16 +49,23 @@ def _fit(habits: DataFrame, segments: int) -> KMeansModel:
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return -filled, float(f"{model.summary.trainingCost:.9g}")
 
-    return min(concurrently(habits.sparkSession, *fits), key=shortcomings)
+    return min(concurrently(points.sparkSession, *fits), key=shortcomings)
 
 
 def segment_insiders(clean: DataFrame, centres: KeyedTable, segments: int = SEGMENTS) -> DataFrame:
-    """Each owner's habit and `segment`. The segments' centres and sizes replace `centres`."""
+    """Each owner's habit and `segment`. The segments' centres and sizes replace `centres`.
+
+    Most owners share a few habits, so distinct points are clustered, weighted by their owners.
+    """
     habits = materialize(owner_habits(clean))
-    if habits.isEmpty():
+    distinct, points = Scratch(clean.sparkSession).save_counting(
+        habits.groupBy(*HABITS).agg(F.count("*").alias("owners"))
+    )
+    if min(segments, points) < 2:
         assigned = habits.withColumn("segment", F.lit(0))
     else:
-        assigned = _fit(habits, segments).transform(_with_vector(habits)).drop("features")
+        model = _fit(distinct, min(segments, points))
+        assigned = model.transform(_with_vector(habits)).drop("features")
     centres.replace(
         assigned.groupBy("segment").agg(
             *(F.avg(name).alias(name) for name in HABITS), F.count("*").alias("owners")

@@ -73,11 +73,13 @@ def train_and_score(
     # training rows lack a label.
     blank = [0.0] * len(features)
     prior = local_frame(spark, [(False, blank), (True, blank)], "label boolean, x array<double>")
-    training = rows.where(F.col("is_training") & F.col("label").isNotNull())
-    training = in_fixed_order(training.unionByName(prior, allowMissingColumns=True), [*key, "label"])
-    learner = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5)
-    path = store.new_path()
-    learner.fit(_with_vector(training).withColumn("label", F.col("label").cast("double"))).save(path)
+    training = (
+        rows.where(F.col("is_training") & F.col("label").isNotNull())
+        .unionByName(prior, allowMissingColumns=True)
+        .withColumn("label", F.col("label").cast("double"))
+    )
+    learner, path = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5), store.new_path()
+    learner.fit(_with_vector(in_fixed_order(training, [*key, "label"]))).save(path)
 
     model = LogisticRegressionModel.load(path)
     score = F.round(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score")

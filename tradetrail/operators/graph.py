@@ -5,7 +5,8 @@ lost executor costs one step. No neighbour list is ever collected, so a hub is j
 """
 
 import math
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from tradetrail.storage.scratch import Scratch, materialize
 # A node with more neighbours than this has its edges spread over several tasks.
 EDGES_PER_SHARD = 200_000
 
-# How many rank iterations run in one Spark plan, between saves and convergence tests.
-ITERATIONS_PER_SAVE = 6
+# How many steps run in one Spark plan, between saves and tests for the end.
+RANK_STEPS_PER_SAVE = 7
+HOPS_PER_SAVE = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -27,28 +29,37 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse))).distinct()
 
 
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with a `label` that it shares with nearby nodes.
+
+    A node points at its neighbour of least hash. Its label is that neighbour or the one that this
+    points at, whichever has the lesser hash. A star, however large, thus gets a single label.
+    """
+
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name), F.col(name).alias("node"))
+
+    pointers = links.groupBy("src").agg(F.min_by("dst", F.xxhash64(F.lit(seed), "dst")))
+    label = F.least(ranked("near"), ranked("far"))["node"].alias("label")
+    first, second = pointers.toDF("node", "near"), pointers.toDF("near", "far")
+    return salted_join(first, second, ["near"], ["node"], salts=2).select("node", label)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its `component`, and the `component_size`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into
-    whichever of itself and its neighbours has the least hash. The graph shrinks by a constant
-    factor per step, even a long chain, and the merges are then followed back to the first nodes.
+    This is randomised contraction, after Bögeholz, Brand and Todor (2020). Nodes with the same
+    label merge, which shrinks even a long chain by a constant factor, until no edge is left. The
+    merges are then followed back to the first nodes.
     """
     with Scratch(edges.sparkSession) as scratch:
-        links, merges = scratch.save(both_ways(edges)), []
-        while not merges or not links.isEmpty():
-            candidate = F.explode(F.array("src", "dst")).alias("candidate")
-            priority = F.xxhash64(F.lit(len(merges)), "candidate")
-            merge = scratch.save(
-                links.select(F.col("src").alias("node"), candidate)
-                .groupBy("node")
-                .agg(F.min_by("candidate", priority).alias("label"))
-            )
-            merges.append(merge)
+        links, merges, remaining = scratch.save(both_ways(edges)), [], None
+        while remaining != 0:
+            merges.append(scratch.save(_merge_targets(links, seed=len(merges))))
             for end in ("src", "dst"):
-                links = links.join(merge.toDF(end, "label"), end).drop(end)
+                links = links.join(merges[-1].toDF(end, "label"), end).drop(end)
                 links = links.withColumnRenamed("label", end)
-            links = scratch.save(links.where(F.col("src") != F.col("dst")).distinct())
+            links, remaining = scratch.save_counting(links.where("src != dst").distinct())
 
         # A label is paired with the step in which its component ran out of edges.
         labels = None
@@ -70,44 +81,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` with its `distance` in edges from the nearest source; null if none reaches it.
 
-    A breadth-first search without a depth limit. In an undirected graph a level's neighbours lie
-    in that level, the one before, or the next, so older levels are never read again.
+    A breadth-first search without a depth limit. It walks a few hops from the frontier at a time
+    and keeps the nodes that are new; a loop at each node lets a walk stand still.
     """
-    kept = Scratch(edges.sparkSession)
-    links = kept.save(both_ways(edges))
-    levels = [kept.save(sources.select("node").distinct())]
-    while not levels[-1].isEmpty():
-        leaving = links.join(levels[-1].toDF("src"), "src", "left_semi")
-        reached = leaving.select(F.col("dst").alias("node"))
-        levels.append(kept.save(reached.subtract(union_all(levels[-2:]))))
-    unreached = links.select(F.col("src").alias("node"), F.lit(None).cast("int").alias("distance"))
-    found = (level.withColumn("distance", F.lit(depth)) for depth, level in enumerate(levels))
-    return union_all([unreached, *found]).groupBy("node").agg(F.min("distance").alias("distance"))
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    kept, distance = Scratch(edges.sparkSession), F.col("distance")
+    links = both_ways(edges)
+    links = kept.save(links.union(links.select("src", "src").distinct()))
+    found = [kept.save(sources.select("node", F.lit(0).alias("distance")).distinct())]
+    for depth in count(0, HOPS_PER_SAVE):
+        walk = found[-1].where(distance == depth)
+        for _ in range(HOPS_PER_SAVE):
+            walk = (
+                salted_join(links, walk.toDF("src", "distance"), ["src"], ["dst"], salts=2)
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.min(distance + (F.col("src") != F.col("dst")).cast("int")).alias("distance"))
+            )
+        new = walk.join(union_all(found), "node", "left_anti")
+        reached, frontier = kept.save_counting(new, only=distance == depth + HOPS_PER_SAVE)
+        found.append(reached)
+        if not frontier:
+            break
+    nodes = links.where("src = dst").select(F.col("src").alias("node"))
+    return nodes.join(union_all(found), "node", "full")
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each `node` with its `degree` and a PageRank `score`. Scores average 1; loops are ignored.
 
     Ties between companies and people are nearly bipartite, where plain iteration oscillates and
     gains only `damping` per step. Chebyshev weights take a third as many steps. It ends when the
     residual proves every single score to be within `tolerance` of its exact value, relatively.
     """
+    gain_per_step = damping / (1 + math.sqrt(1 - damping**2))
     with Scratch(edges.sparkSession) as scratch:
-        links = scratch.save(both_ways(edges.where(F.col("src") != F.col("dst"))))
-        state = scratch.save(
-            links.groupBy(F.col("src").alias("node")).agg(
-                F.count("*").alias("degree"), F.lit(1.0).alias("score"), F.lit(1.0).alias("previous")
-            )
-        )
+        links = scratch.save(both_ways(edges.where("src != dst")))
+        nodes = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+        state = scratch.save(nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}))
         routes = scratch.save(_routes(links, state))
-        weight = 1.0
-        for iteration in count(1):
-            state = _rank_step(routes, state, damping, weight)
-            weight = 1 / (1 - damping**2 * (0.5 if iteration == 1 else weight / 4))
-            if iteration % ITERATIONS_PER_SAVE == 0:
-                state = scratch.save(state)
-                if _error_bound(state, damping) <= tolerance:
-                    return materialize(state.select("node", "degree", F.col("plain").alias("score")))
+        weights, error = _chebyshev_weights(damping), math.inf
+        while error > tolerance:
+            steps_needed = math.log(error / tolerance, 1 / gain_per_step)
+            for weight in islice(weights, math.ceil(min(steps_needed, RANK_STEPS_PER_SAVE))):
+                state = _rank_step(routes, state, damping, weight)
+            state = scratch.save(state)
+            error = _error_bound(state, damping)
+        return materialize(state.select("node", "degree", F.col("plain").alias("score")))
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight
 
 
 def _shards() -> Column:
@@ -129,7 +155,8 @@ def _rank_step(routes: DataFrame, state: DataFrame, damping: float, weight: floa
     )
     is_loop = F.col("src") == F.col("dst")
     inflow = F.sum(F.when(~is_loop, F.col("score") / F.col("degree")))
-    own = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("degree", "score", "previous")]
+    carried = ("degree", "score", "previous")
+    own = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in carried]
     return (
         routes.join(senders, ["src", "shard"])
         .groupBy(F.col("dst").alias("node"))

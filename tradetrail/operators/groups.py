@@ -36,15 +36,17 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join many rows to a per-key summary, spreading each key's rows by the `spread_by` columns.
 
     Adaptive execution can't split a hot key when the other side comes straight out of an
     aggregation on that key. The salt does, and it gives that side a shuffle of its own, which
-    adaptive execution can then split further or turn into a broadcast.
+    adaptive execution can then split further or turn into a broadcast. `lookup` is copied once
+    per salt, so use few `salts` where it is nearly as large as `rows`.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -67,6 +69,9 @@ def positions(
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(count)
 
+    # Stating the filter that the join implies makes both uses of `keys` equal, so it runs once.
+    for name in [*group, block, *within]:
+        rows = rows.where(F.col(name).isNotNull())
     keys = rows.groupBy(*group, block, *within).agg(F.count("*").alias("ties"))
     blocks = keys.groupBy(*group, block).agg(F.sum("ties").alias("ties")) if within else keys
     blocks = blocks.withColumns(

@@ -5,16 +5,12 @@ Whatever they store goes to a fresh workspace; the input is never changed.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradetrail import views
 from tradetrail.operators import checks, marts, staging
-from tradetrail.sources.tables import read_lake, read_table
+from tradetrail.sources.tables import read_lake
 from tradetrail.storage.workspace import Workspace
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's resolved, plausible rows."""
-    return staging.clean_transactions(read_lake(spark, data_dir))
-
-
 def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction once, in its standing version, with implausible values flagged."""
     return staging.staged_transactions(read_lake(spark, data_dir))
@@ -22,20 +18,20 @@ def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market snapshot with each day's return."""
-    return staging.market_returns(read_table(spark, data_dir, "market_closes"))
+    return staging.market_returns(views.closes(spark, data_dir))
 
 
 def insider_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of daily open-market flows per issuer, and read it back."""
     mart = Workspace.fresh(spark).insider_flows
-    mart.replace(marts.insider_flows(read_clean(spark, data_dir)))
+    mart.replace(marts.insider_flows(views.clean(spark, data_dir)))
     return mart.read()
 
 
 def owner_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of transactions with roles, values and first-buy flags, and read it back."""
     mart = Workspace.fresh(spark).owner_transactions
-    mart.replace(marts.owner_transactions(read_clean(spark, data_dir)))
+    mart.replace(marts.owner_transactions(views.clean(spark, data_dir)))
     return mart.read()
 
 
@@ -54,7 +50,7 @@ def check_repeated_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filer errors kept out of the marts. Raises if the owner mart has any."""
-    staged = staged_transactions(spark, data_dir)
+    staged = views.staged(spark, data_dir)
     leaked = checks.limit_violations(marts.owner_transactions(staging.plausible(staged)))
     checks.require_none(leaked, "the owner mart must stay within the plausibility limits")
     return checks.limit_violations(staged)

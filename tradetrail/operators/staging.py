@@ -1,8 +1,11 @@
 """The staging models: each transaction once, in its current version, and the market's returns."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradetrail.functions.dates import in_trailing_window
 from tradetrail.functions.trades import is_implausible
 from tradetrail.operators.groups import latest, with_previous
 from tradetrail.schemas import GRAIN
@@ -35,6 +38,23 @@ def clean_transactions(lake: DataFrame) -> DataFrame:
     return plausible(staged_transactions(lake))
 
 
+def last_clean_date(lake: DataFrame, qualifies: Column) -> dt.date | None:
+    """The latest date of a qualifying clean row, found in the raw lake when no mart is stored.
+
+    Versions of a transaction share its date, so the newest raw dates can be resolved on their
+    own. The whole lake is resolved only if amendments have displaced every row among them.
+    """
+    day = F.col("transaction_date")
+    newest = lake.where(qualifies & ~is_implausible()).agg(F.max(day)).first()[0]
+    if newest is None:
+        return None
+
+    def search(rows: DataFrame) -> dt.date | None:
+        return clean_transactions(rows).where(qualifies).agg(F.max(day)).first()[0]
+
+    return search(lake.where(in_trailing_window(day, newest, 30))) or search(lake)
+
+
 def market_returns(closes: DataFrame) -> DataFrame:
     """Each close with its return on the one before; null for the first, and after a close of 0."""
     order = ["observation_date", "close_level"]

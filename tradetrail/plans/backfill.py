@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetrail.frames import day_frame, local_frame
+from tradetrail.frames import local_frame
 from tradetrail.functions.dates import is_weekday
 from tradetrail.functions.links import index_path
 from tradetrail.plans.ingest import day_outcomes, write_days
@@ -122,7 +122,6 @@ def _fill(
 
 def _restore_freshness(workspace: Workspace, written_earlier: Collection[dt.date]) -> None:
     """Offer an earlier attempt's newest day, in case it was stopped just before it could."""
-    if written_earlier:
-        newest = workspace.ingest_status.matching(day_frame(workspace.spark, [max(written_earlier)]))
-        if day := newest.where(F.col("outcome") == "written").first():
-            workspace.freshness.offer(day)
+    if written_earlier and workspace.ingest_status.exists():
+        newest = workspace.ingest_status.read().where(F.col("filed_date") == max(written_earlier))
+        workspace.freshness.offer(*newest.where(F.col("outcome") == "written").collect())

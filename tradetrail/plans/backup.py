@@ -58,11 +58,11 @@ def fingerprints(lake: Snapshot) -> DataFrame:
     """
     values = [F.col(name) for name in lake.rows.columns if name != DAY]
     content = [*values, *(value.isNull() for value in values)]
-    sums = {
-        f"sum{seed}": F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28)")) for seed in (1, 2)
-    }
+    sums = ["first_sum", "second_sum"]
     summed = per_partition(
-        lake, F.count("*").alias("row_count"), *(total.alias(name) for name, total in sums.items())
+        lake,
+        F.count("*").alias("row_count"),
+        *(F.sum(F.xxhash64(F.lit(s), *content).cast("decimal(28)")).alias(s) for s in sums),
     )
     fingerprint = F.sha2(F.concat_ws(":", "row_count", *sums), 256)
     return summed.select(DAY, "row_count", fingerprint.alias("fingerprint"))

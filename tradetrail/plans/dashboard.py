@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 
 EXTRACTS = ("insider_flows", "owner_transactions", "market_returns")
 
-# The datasets of issuer and owner pages. Each is stored in the order of its CIK and of the page,
-# so a page read skips other filers by Parquet statistics, and a large filer spans several files.
+# The datasets of issuer and owner pages. Files are sorted by CIK and then in page order, so a page
+# read skips other filers by Parquet statistics. Rebalancing spreads a large filer over many files.
 FILER_PAGES = {
     "issuer_info": (filer_pages.issuer_info, ["issuer_cik"]),
     "issuer_running_flow": (filer_pages.issuer_running_flow, ["issuer_cik", "transaction_date"]),
@@ -89,7 +89,8 @@ def _datasets(models: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFra
 def _write_dataset(release: Release, name: str, compute: Callable[[], DataFrame]) -> int:
     rows, path = compute(), (release.folder / name).path
     if name in FILER_PAGES:
-        rows = rows.orderBy(*FILER_PAGES[name][1])
+        _, order = FILER_PAGES[name]
+        rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 

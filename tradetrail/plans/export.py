@@ -47,13 +47,14 @@ def largest_trades_per_day(clean: DataFrame, size: int = BOARD_SIZE) -> DataFram
         .groupBy("filed_date", *TRADE)
         .agg(F.sum(trades.gross_value()).alias("trade_value"))
     )
-    return top_per_group(valued, ["filed_date"], [F.desc("trade_value"), *TRADE], size, "trade_rank")
+    order = [F.desc("trade_value"), *TRADE]
+    return top_per_group(valued, ["filed_date"], order, size, "trade_rank")
 
 
 def export_notable(
     workspace: Workspace, clean: DataFrame, days: Sequence[dt.date] | None = None
 ) -> DailyTable:
-    """Replace the export of the given filed dates, or of all. A day with no trade left is emptied."""
+    """Replace the export of some filed dates, or of all. A day with no trade left is emptied."""
     table = export_table(workspace)
     if days is not None:
         clean = clean.where(F.col("filed_date").isin(*days))

@@ -19,7 +19,7 @@ HALF_CENT = 0.005
 
 
 def upsert_superseding(table: KeyedTable, versions: DataFrame) -> None:
-    """Store those of `versions`, one per key, that are new or take precedence over the stored row."""
+    """Store those of `versions`, one per key, that are new or supersede the stored row."""
     if table.exists():
         stored = table.matching(versions.select(*table.key)).select(
             *table.key, F.struct(*PRECEDENCE).alias("stored")
@@ -30,12 +30,12 @@ def upsert_superseding(table: KeyedTable, versions: DataFrame) -> None:
 
 
 def merge_staged(staged: KeyedTable, new_rows: DataFrame, batch: int) -> None:
-    """Merge raw rows into the resolved table, without the lake. Winners get `merged_in` = `batch`."""
+    """Merge raw rows into the resolved table, without the lake. `merged_in` notes the batch."""
     upsert_superseding(staged, staged_transactions(new_rows).withColumn("merged_in", F.lit(batch)))
 
 
 def _clean_within(lake: DataFrame, scope: DataFrame) -> DataFrame:
-    """Clean rows for keys made of grain columns. All versions of a row share them, so it's exact."""
+    """Clean rows for keys made of grain columns, which all versions of a transaction share."""
     return clean_transactions(lake.join(scope, scope.columns, "left_semi"))
 
 

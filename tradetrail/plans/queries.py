@@ -9,8 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradetrail import views
 from tradetrail.operators import marts
-from tradetrail.operators.queries import read_clean
 from tradetrail.operators.series import with_close
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans import backfill, incremental, ingest
@@ -41,10 +41,6 @@ def _with_stored_lake(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "market_closes")
-
-
 def _day_outcomes(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
     intake = Intake.of(Landing.read(spark, data_dir), scratch)
     return ingest.day_outcomes(intake.judged, intake.resolve(intake.current_entries()))
@@ -115,7 +111,7 @@ def backup_and_verify_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored market snapshot from the downloads, and return it."""
     workspace = Workspace.fresh(spark)
-    workspace.market_closes.replace(_closes(spark, data_dir))
+    workspace.market_closes.replace(views.closes(spark, data_dir))
     refresh_market(workspace, read_table(spark, data_dir, "market_fetches"))
     return workspace.market_closes.read()
 
@@ -123,19 +119,19 @@ def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four models, and return their sizes and the results of the data tests."""
     lake = read_lake(spark, data_dir)
-    return build_warehouse(Workspace.fresh(spark), lake, _closes(spark, data_dir)).report()
+    return build_warehouse(Workspace.fresh(spark), lake, views.closes(spark, data_dir)).report()
 
 
 def dashboard_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a release of all dashboard datasets, and return its manifest."""
     lake = read_lake(spark, data_dir)
-    return rebuild_dashboard(Workspace.fresh(spark), lake, _closes(spark, data_dir)).manifest
+    return rebuild_dashboard(Workspace.fresh(spark), lake, views.closes(spark, data_dir)).manifest
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole night, and return the new flows mart beside the new index closes."""
     workspace = _with_stored_lake(spark, data_dir)
-    workspace.market_closes.replace(_closes(spark, data_dir))
+    workspace.market_closes.replace(views.closes(spark, data_dir))
     downloads = read_table(spark, data_dir, "market_fetches")
     run_night(workspace, Landing.read(spark, data_dir), downloads)
     flows = workspace.insider_flows.read().select(*ISSUER_DAY, *marts.FLOW_MEASURES)
@@ -144,7 +140,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_notable_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each filing day's ten largest trades as CSV, and read the files back."""
-    return export_notable(Workspace.fresh(spark), read_clean(spark, data_dir)).read()
+    return export_notable(Workspace.fresh(spark), views.clean(spark, data_dir)).read()
 
 
 def merge_staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,5 +26,6 @@ def rematerialize(workspace: Workspace, landing: Landing) -> DataFrame:
     return (
         after.join(before, "filed_date", "left")
         .join(status, "filed_date", "left")
-        .select("filed_date", outcome.alias("outcome"), "rows_before", "rows_after", "filings_after")
+        .withColumn("outcome", outcome)
+        .select("filed_date", "outcome", "rows_before", "rows_after", "filings_after")
     )

@@ -22,6 +22,9 @@ from tradetrail.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# A column, or '' for the whole model, and what is checked.
+TestName = tuple[str, str]
+
 
 class Finding(NamedTuple):
     """A model with its number of rows, or a test with its number of violations."""
@@ -34,13 +37,10 @@ class Finding(NamedTuple):
 
 @dataclass(frozen=True)
 class Suite:
-    """A model's tests, each under its (column or '', check name).
-
-    `row_rules` mark single bad rows and share one pass. `queries` return their violations.
-    """
+    """A model's tests. `row_rules` mark bad rows and share a pass; `queries` return violations."""
 
-    row_rules: Mapping[tuple[str, str], Column]
-    queries: Mapping[tuple[str, str], Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    row_rules: Mapping[TestName, Column]
+    queries: Mapping[TestName, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class Build:
             raise checks.DataTestFailure(f"{', '.join(failed)}; see {self.evidence.path}")
 
 
-def _not_null(*columns: str) -> dict[tuple[str, str], Column]:
+def _not_null(*columns: str) -> dict[TestName, Column]:
     return {(column, "not_null"): F.col(column).isNull() for column in columns}
 
 
@@ -104,7 +104,7 @@ def _suites() -> dict[str, Suite]:
 def run_tests(models: Mapping[str, DataFrame], evidence: Folder) -> list[Finding]:
     """Run every test of the given models, keeping violating rows under `evidence`."""
 
-    def count_kept(model: str, test: tuple[str, str], violations: DataFrame | None) -> Finding:
+    def count_kept(model: str, test: TestName, violations: DataFrame | None) -> Finding:
         column, check = test
         name, count = f"{model}.{column}" if column else model, 0
         if violations is not None:
@@ -113,10 +113,10 @@ def run_tests(models: Mapping[str, DataFrame], evidence: Folder) -> list[Finding
             count = evidence.spark.read.schema(violations.schema).parquet(path).count()
         return Finding(name, check, count, count == 0)
 
-    def run_query(model: str, test: tuple[str, str], query: Callable) -> list[Finding]:
+    def run_query(model: str, test: TestName, query: Callable) -> list[Finding]:
         return [count_kept(model, test, query(models[model]))]
 
-    def run_row_rules(model: str, rules: Mapping[tuple[str, str], Column]) -> list[Finding]:
+    def run_row_rules(model: str, rules: Mapping[TestName, Column]) -> list[Finding]:
         size, *broken = models[model].agg(F.count("*"), *map(F.count_if, rules.values())).first()
         return [Finding(model, "model", size, True)] + [
             count_kept(model, test, models[model].where(rule) if count else None)

@@ -14,7 +14,6 @@ from tradetrail.functions import links, trades
 from tradetrail.functions.dates import in_trailing_window
 from tradetrail.operators.groups import top_per_group
 from tradetrail.operators.series import with_close
-from tradetrail.operators.staging import clean_transactions
 
 KPI_DAYS = 30
 NOTABLE_DAYS = 7
@@ -44,23 +43,6 @@ def lake_status(transactions: DataFrame) -> DataFrame:
     )
 
 
-def last_clean_date(lake: DataFrame, qualifies: Column) -> dt.date | None:
-    """The latest date of a qualifying clean row, found in the raw lake when no mart is stored.
-
-    Versions of a transaction share its date, so the newest raw dates can be resolved on their
-    own. The whole lake is resolved only if amendments have displaced every row among them.
-    """
-    day = F.col("transaction_date")
-    newest = lake.where(qualifies & ~trades.is_implausible()).agg(F.max(day)).first()[0]
-    if newest is None:
-        return None
-
-    def search(rows: DataFrame) -> dt.date | None:
-        return clean_transactions(rows).where(qualifies).agg(F.max(day)).first()[0]
-
-    return search(lake.where(in_trailing_window(day, newest, KPI_DAYS))) or search(lake)
-
-
 def per_window(rows: DataFrame, through: dt.date | None, windows: Sequence[int]) -> DataFrame:
     """Each row once for every trailing window that holds it, with that `window_days`."""
     day = F.col("transaction_date")
@@ -148,7 +130,7 @@ def flow_leaders(
 
 
 def top_net_flows(leaders: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
-    """Per window, the `buying` board of the greatest net flows and the `selling` one of the least."""
+    """Per window, a `buying` board of the greatest net flows and a `selling` one of the least."""
     boards = leaders.withColumn("board", F.explode(F.lit(["buying", "selling"])))
     standing = F.when(F.col("board") == "buying", -F.col("net")).otherwise(F.col("net"))
     board = ["window_days", "board"]

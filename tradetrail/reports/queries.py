@@ -1,61 +1,38 @@
-"""The dashboard's datasets, computed straight from the input tables in `data_dir`.
-
-No mart has to be stored for this: Spark prunes each mart's plan to the columns, codes and dates
-that the report reads.
-"""
-
-import datetime as dt
+"""The dashboard's datasets, computed straight from the input tables in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetrail.functions.trades import is_buy, is_priced_trade
-from tradetrail.operators import marts
-from tradetrail.operators.queries import read_clean
+from tradetrail import views
 from tradetrail.reports import clusters, filer_pages, front_page
-from tradetrail.sources.tables import read_lake, read_table
-
-
-def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.insider_flows(read_clean(spark, data_dir))
-
-
-def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.owner_transactions(read_clean(spark, data_dir))
-
-
-def flows_through(spark: SparkSession, data_dir: str) -> dt.date | None:
-    return front_page.last_clean_date(read_lake(spark, data_dir), is_priced_trade())
-
-
-def buys_through(spark: SparkSession, data_dir: str) -> dt.date | None:
-    return front_page.last_clean_date(read_lake(spark, data_dir), is_buy())
 
 
 def lake_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status line, and the dates on which the trailing windows end."""
-    return front_page.lake_status(read_clean(spark, data_dir))
+    return front_page.lake_status(views.clean(spark, data_dir))
 
 
 def net_flow_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buys, sells, net flow and active issuers of the trailing 30 days."""
-    return front_page.net_flow_kpis(read_flows(spark, data_dir), flows_through(spark, data_dir))
+    flows = views.flows(spark, data_dir)
+    return front_page.net_flow_kpis(flows, views.flows_through(spark, data_dir))
 
 
 def daily_flows_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily buying and selling of the trailing 30 days, beside the index close."""
-    flows, closes = read_flows(spark, data_dir), read_table(spark, data_dir, "market_closes")
-    return front_page.daily_flows_vs_market(flows, closes, flows_through(spark, data_dir))
+    flows, closes = views.flows(spark, data_dir), views.closes(spark, data_dir)
+    return front_page.daily_flows_vs_market(flows, closes, views.flows_through(spark, data_dir))
 
 
 def notable_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest open-market trades of the trailing week."""
-    transactions = read_transactions(spark, data_dir)
-    return front_page.notable_trades(transactions, flows_through(spark, data_dir))
+    transactions = views.transactions(spark, data_dir)
+    return front_page.notable_trades(transactions, views.flows_through(spark, data_dir))
 
 
 def flow_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issuer's flows over the trailing 30 and 90 days."""
-    return front_page.flow_leaders(read_flows(spark, data_dir), flows_through(spark, data_dir))
+    flows = views.flows(spark, data_dir)
+    return front_page.flow_leaders(flows, views.flows_through(spark, data_dir))
 
 
 def top_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,49 +42,50 @@ def top_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings per filed date that reach the marts."""
-    return front_page.filing_volume(read_clean(spark, data_dir))
+    return front_page.filing_volume(views.clean(spark, data_dir))
 
 
 def cluster_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issuers that several insiders bought in the trailing 7, 14 and 30 days."""
-    return clusters.cluster_buys(read_transactions(spark, data_dir), buys_through(spark, data_dir))
+    transactions = views.transactions(spark, data_dir)
+    return clusters.cluster_buys(transactions, views.buys_through(spark, data_dir))
 
 
 def cluster_buy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which the 14-day cluster screen would have fired."""
-    return clusters.cluster_history(read_clean(spark, data_dir))
+    return clusters.cluster_history(views.clean(spark, data_dir))
 
 
 def issuer_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of issuers."""
-    return filer_pages.issuer_info(read_transactions(spark, data_dir))
+    return filer_pages.issuer_info(views.transactions(spark, data_dir))
 
 
 def issuer_running_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issuer's daily and cumulative net flow."""
-    return filer_pages.issuer_running_flow(read_transactions(spark, data_dir))
+    return filer_pages.issuer_running_flow(views.transactions(spark, data_dir))
 
 
 def issuer_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issuer's insiders, with what each bought and sold."""
-    return filer_pages.issuer_owners(read_transactions(spark, data_dir))
+    return filer_pages.issuer_owners(views.transactions(spark, data_dir))
 
 
 def issuer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issuer's transactions, newest first."""
-    return filer_pages.issuer_history(read_transactions(spark, data_dir))
+    return filer_pages.issuer_history(views.transactions(spark, data_dir))
 
 
 def owner_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of insiders."""
-    return filer_pages.owner_info(read_transactions(spark, data_dir))
+    return filer_pages.owner_info(views.transactions(spark, data_dir))
 
 
 def owner_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insider's net position per issuer."""
-    return filer_pages.owner_by_issuer(read_transactions(spark, data_dir))
+    return filer_pages.owner_by_issuer(views.transactions(spark, data_dir))
 
 
 def owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insider's transactions, newest first."""
-    return filer_pages.owner_history(read_transactions(spark, data_dir))
+    return filer_pages.owner_history(views.transactions(spark, data_dir))

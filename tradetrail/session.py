@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Results don't depend on these; only speed does.
@@ -17,10 +16,11 @@ TUNING = {
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Whatever `settings` or spark-submit set wins over `TUNING`."""
-    builder = SparkSession.builder.appName("tradetrail").config(map=dict(settings or {}))
+    """Start or join a session without the web UI. `settings` and spark-submit override `TUNING`."""
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName("tradetrail").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    given = spark.sparkContext.getConf()
     for name, value in TUNING.items():
         if not given.contains(name):
             spark.conf.set(name, value)

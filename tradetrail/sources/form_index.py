@@ -17,33 +17,37 @@ OPENING_LENGTH = 500
 # The layout of an entry. Column widths vary and headers wrap, so offsets are of no use. The
 # quantifiers are possessive, which keeps matching linear on a page that is one huge line.
 ENTRY = rf"""(?Usx) \A
-    (\S++ (?:\x20\S++)*+)   \s{{2,}}+   # form type: words with single spaces between them
-    (\S.*?) (?<=\S)         \s++        # company name, which may end in digits
-    ([0-9]{{1,18}})         \s++        # CIK
-    ([0-9]{{4}}) ([0-9]{{2}}) ([0-9]{{2}}) \s++
-    ({ARCHIVE}/\S++)        \s*+ \z
+    (\S++ (?:\x20\S++)*+)  \s{{2,}}+  # 1: form type, words with single spaces between them
+    (\S.*?) (?<=\S)        \s++       # 2: company name, which may end in digits
+    ([0-9]{{1,18}})        \s++       # 3: CIK
+    ([0-9]{{8}})           \s++       # 4: date filed
+    ({ARCHIVE}/\S++)       \s*+ \z    # 5: path
 """
 
 
-def _entry_fields(line: Column) -> Column:
-    """An entry's five fields as an array. Only the company name can hold a tab, so it goes last."""
-    return F.split(F.regexp_replace(line, ENTRY, "$1\t$3\t$4-$5-$6\t$7\t$2"), "\t", 5)
+def _to_date(digits: Column) -> Column:
+    parts = (digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+    return to_iso_date(F.concat_ws("-", *parts))
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
     """The lines that are entries, typed. `date_filed` is null if no such date exists."""
     line, fields = F.col("line_text"), F.col("fields")
+    # Only the company name can hold a tab, so it goes last. Other lines come back unchanged.
+    tabbed = F.regexp_replace(line, ENTRY, "\t$1\t$3\t$4\t$5\t$2")
     return (
-        lines.where(line.rlike(ENTRY))
-        .withColumn("fields", _entry_fields(line))
+        # Behind a generator the pattern runs once per line, not again in each filter and column.
+        lines.withColumn("tabbed", F.explode(F.array(tabbed)))
+        .where(F.col("tabbed") != line)
+        .withColumn("fields", F.split("tabbed", "\t", 6))
         .select(
             "line_id",
             "fetch_id",
-            fields[0].alias("form_type"),
-            fields[4].alias("company_name"),
-            fields[1].try_cast("bigint").alias("cik"),
-            to_iso_date(fields[2]).alias("date_filed"),
-            fields[3].alias("file_name"),
+            F.get(fields, 1).alias("form_type"),
+            F.get(fields, 5).alias("company_name"),
+            F.get(fields, 2).try_cast("bigint").alias("cik"),
+            _to_date(F.get(fields, 3)).alias("date_filed"),
+            F.get(fields, 4).alias("file_name"),
         )
     )
 
@@ -62,14 +66,15 @@ def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     The archive answers 403 or 404 for a day without filings, and 200 with a web page when it
     blocks a client. One impossible date rejects a file, since it means that the layout changed.
     """
-    line = F.col("line_text")
+    line, digits, count = F.col("line_text"), F.col("digits"), F.col("count")
     contents = (
-        lines.withColumn("fields", F.when(line.rlike(ENTRY), _entry_fields(line)))
+        lines.groupBy("fetch_id", F.regexp_extract(line, ENTRY, 4).alias("digits"))
+        .agg(F.count("*").alias("count"), F.bool_or(line.rlike(r"(?U)\S")).alias("has_text"))
         .groupBy("fetch_id")
         .agg(
-            F.count("fields").alias("entries"),
-            F.count(to_iso_date(F.col("fields")[2])).alias("dated_entries"),
-            F.bool_or(line.rlike(r"(?U)\S")).alias("has_text"),
+            F.sum(F.when(digits != "", count)).alias("entries"),
+            F.bool_or((digits != "") & _to_date(digits).isNull()).alias("has_bad_date"),
+            F.bool_or("has_text").alias("has_text"),
         )
     )
     status = F.col("http_status")
@@ -77,8 +82,8 @@ def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(status.isin(HTTP_FORBIDDEN, HTTP_NOT_FOUND), "absent")
         .when(status != HTTP_OK, "http_error")
         .when(F.lower("opening").contains("<html"), "html")
-        .when(F.col("dated_entries") < F.col("entries"), "bad_date")
-        .when((F.col("entries") == 0) & F.col("has_text"), "no_rows")
+        .when(F.col("has_bad_date"), "bad_date")
+        .when(F.col("entries").isNull() & F.col("has_text"), "no_rows")
         .otherwise("ok")
     )
     return (
@@ -87,7 +92,7 @@ def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
         .select(
             *fetches.columns,
             verdict.alias("verdict"),
-            F.coalesce("entries", F.lit(0)).alias("entry_count"),
+            F.zeroifnull("entries").alias("entry_count"),
             or_empty(F.col("opening")).alias("opening_text"),
         )
     )

@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.sources import filings, form_index
@@ -14,6 +14,28 @@ from tradetrail.sources.landing import Landing
 from tradetrail.storage.scratch import Scratch
 
 
+def _lines_of(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+    """A join alone would read every line ever landed. The range of ids reaches the scan."""
+    first, last = fetches.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    nearby = lines.where(F.col("fetch_id").between(first, last))
+    return nearby.join(fetches, "fetch_id", "left_semi")
+
+
+def _responses_for(responses: DataFrame, folders: DataFrame) -> DataFrame:
+    """The responses for some folders.
+
+    A first pass over two narrow columns finds when they were fetched. Responses land in order of
+    time, so that range lets the second pass skip nearly all the bodies of other days.
+    """
+    matching, fetched_at = responses.join(folders, "filing_dir", "left_semi"), F.col("fetched_at")
+    span = matching.agg(F.unix_micros(F.min(fetched_at)), F.unix_micros(F.max(fetched_at))).first()
+    return matching.where(fetched_at.between(*(_instant(micros) for micros in span)))
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class Intake:
     """Judged index fetches, together with the part of the landing zone that they lead to."""
@@ -25,9 +47,9 @@ class Intake:
 
     @classmethod
     def of(cls, landing: Landing, scratch: Scratch, fetches: DataFrame | None = None) -> Intake:
-        """Judge all landed fetches, or only `fetches`, whose lines are then the only ones parsed."""
+        """Judge all landed fetches, or only `fetches`; other lines are then never parsed."""
         if fetches is not None:
-            lines = landing.lines.join(fetches, "fetch_id", "left_semi")
+            lines = _lines_of(landing.lines, fetches)
             landing = Landing(fetches, lines, landing.listings, landing.documents)
         judged = form_index.with_current(form_index.judge_fetches(landing.fetches, landing.lines))
         return cls(landing, scratch.save(judged), fetches is not None, scratch)
@@ -52,6 +74,6 @@ class Intake:
         if self.is_partial or is_sample:
             entries = self.scratch.save(entries)
             folders = entries.select("filing_dir").distinct()
-            listings = listings.join(folders, "filing_dir", "left_semi")
-            documents = documents.join(folders, "filing_dir", "left_semi")
+            listings = _responses_for(listings, folders)
+            documents = _responses_for(documents, folders)
         return filings.resolve_entries(entries, listings, documents)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetrail.sources.tables import read_table
+from tradetrail.sources.tables import read_documents, read_table
 
 HTTP_OK = 200
 HTTP_FORBIDDEN = 403
@@ -26,5 +26,5 @@ class Landing:
             fetches=read_table(spark, data_dir, "index_fetches"),
             lines=read_table(spark, data_dir, "index_lines"),
             listings=read_table(spark, data_dir, "filing_listings"),
-            documents=read_table(spark, data_dir, "filing_documents"),
+            documents=read_documents(spark, data_dir),
         )

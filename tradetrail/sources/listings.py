@@ -9,19 +9,20 @@ from tradetrail.sources.landing import HTTP_NOT_FOUND, HTTP_OK
 # The archive's own rendering of a filing starts with this; the filer's file is preferred.
 VIEWER_PREFIX = "primary_doc"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _parse_json(body: Column) -> Column:
-    """The body as the first of two items in a variant array.
 
-    Spark's JSON parsers stop after the first value. Reaching the second item proves that nothing
-    else followed it.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+def _is_json_object(body: Column) -> Column:
+    """Spark stops parsing after one value. Reaching a second one proves that no junk follows it."""
+    wrapped = F.concat(F.lit("["), body, F.lit(',"end"]'))
+    second = F.get(F.from_json(wrapped, "array<string>", _STRICT), 1)
+    return second.eqNullSafe("end") & body.rlike(r"\A\s*\{")
 
 
-def _is_object(parsed: Column) -> Column:
-    members = F.try_variant_get(parsed, "$[0]", "struct<_:boolean>")
-    return members.isNotNull() & F.try_variant_get(parsed, "$[1]", "string").eqNullSafe("end")
+def _names(body: Column) -> Column:
+    """Items are read one by one, so that a misshapen one doesn't hide the others."""
+    items = F.from_json(body, "directory struct<item:array<string>>")["directory"]["item"]
+    return F.transform(items, lambda item: F.get_json_object(item, "$.name"))
 
 
 def pick_documents(listings: DataFrame) -> DataFrame:
@@ -29,21 +30,17 @@ def pick_documents(listings: DataFrame) -> DataFrame:
 
     Listings are parsed where they are read, so only the chosen name is shuffled, never a body.
     """
-    parsed, candidates, status = F.col("parsed"), F.col("candidates"), F.col("http_status")
-    names = F.try_variant_get(parsed, "$[0].directory.item", "array<struct<name:string>>")["name"]
+    body, candidates, status = F.col("body"), F.col("candidates"), F.col("http_status")
+    xml_names = F.filter(_names(body), lambda name: F.lower(name).endswith(".xml"))
     filers_own = F.filter(candidates, lambda name: ~F.lower(name).startswith(VIEWER_PREFIX))
     outcome = (
         F.when(status == HTTP_NOT_FOUND, "missing_dir")
-        .when((status != HTTP_OK) | ~_is_object(parsed), "fetch_error")
+        .when((status != HTTP_OK) | ~_is_json_object(body), "fetch_error")
         .when(F.get(candidates, 0).isNull(), "no_document")
         .otherwise("found")
     )
-    picked = (
-        listings.withColumn("parsed", F.when(status == HTTP_OK, _parse_json(F.col("body"))))
-        .withColumn("candidates", F.filter(names, lambda name: F.lower(name).endswith(".xml")))
-        .withColumns(
-            {"outcome": outcome, "choice": F.coalesce(F.get(filers_own, 0), F.get(candidates, 0))}
-        )
+    picked = listings.withColumn("candidates", xml_names).withColumns(
+        {"outcome": outcome, "choice": F.coalesce(F.get(filers_own, 0), F.get(candidates, 0))}
     )
     return latest(picked, ["filing_dir"], ["fetched_at", "listing_id"]).select(
         "filing_dir",

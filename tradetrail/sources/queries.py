@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from tradetrail.sources import filings, form_index, listings, market, ownership
 from tradetrail.sources.intake import Intake
 from tradetrail.sources.landing import HTTP_OK, Landing
-from tradetrail.sources.tables import read_table
+from tradetrail.sources.tables import read_documents, read_table
 from tradetrail.storage.scratch import Scratch, materialize
 from tradetrail.storage.workspace import Workspace
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "filing_documents")
-
-
 def _intake(spark: SparkSession, data_dir: str) -> Intake:
     return Intake.of(Landing.read(spark, data_dir), Scratch(spark))
 
@@ -68,7 +64,7 @@ def skip_drift_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed document is a usable filing. Quarantines the others with their bodies."""
-    arrived = _documents(spark, data_dir).where(F.col("http_status") == HTTP_OK)
+    arrived = read_documents(spark, data_dir).where(F.col("http_status") == HTTP_OK)
     judged = materialize(ownership.verdicts_with_evidence(arrived))
     Workspace.fresh(spark).quarantine.upsert(judged.where(F.col("verdict") != "valid"))
     return judged.select("document_id", "filing_dir", "file_name", "verdict")
@@ -76,27 +72,27 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_ownership_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed header of each valid document."""
-    return ownership.filing_headers(_documents(spark, data_dir))
+    return ownership.filing_headers(read_documents(spark, data_dir))
 
 
 def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-derivative transactions of each valid document."""
-    return ownership.transactions(_documents(spark, data_dir))
+    return ownership.transactions(read_documents(spark, data_dir))
 
 
 def derivative_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derivative transactions of each valid document, which the lake leaves out."""
-    return ownership.derivative_transactions(_documents(spark, data_dir))
+    return ownership.derivative_transactions(read_documents(spark, data_dir))
 
 
 def reporting_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """All owners of each valid document, joint filers included."""
-    return ownership.reporting_owners(_documents(spark, data_dir))
+    return ownership.reporting_owners(read_documents(spark, data_dir))
 
 
 def footnoted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each footnoted price beside the filer's explanation."""
-    return ownership.footnoted_prices(_documents(spark, data_dir))
+    return ownership.footnoted_prices(read_documents(spark, data_dir))
 
 
 def market_fetch_guard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradetrail.frames import on_all_cores
 from tradetrail.schemas import TABLES
 
 
@@ -15,3 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "form4_lake")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "filing_documents"), "document_id")

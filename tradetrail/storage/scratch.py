@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tradetrail.storage.folders import Folder, unique_name
 
@@ -48,6 +49,11 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def save_counting(self, rows: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
+        """As `save`, and count all rows, or `only` some, on their way to the files."""
+        seen, counted = Observation(), F.lit(True) if only is None else only
+        return self.save(rows.observe(seen, F.count_if(counted).alias("rows"))), seen.get["rows"]
+
     def __enter__(self) -> Scratch:
         return self
 

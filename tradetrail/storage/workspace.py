@@ -35,7 +35,7 @@ class Workspace:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Workspace:
-        """An empty workspace in the cluster's shared folder, for runs that leave real data alone."""
+        """An empty workspace in the shared folder, for runs that leave real data alone."""
         return cls(spark, fresh_folder(spark).path)
 
     def table(self, name: str, key: Sequence[str] = ()) -> KeyedTable:

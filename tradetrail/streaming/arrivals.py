@@ -33,8 +33,8 @@ def replay(
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     files = len(rows.inputFiles())
     if files < batches:
-        pieces = fresh_folder(spark)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces.path)
+        pieces, piece_rows = fresh_folder(spark), math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(pieces.path)
         folder, files = pieces.path, len(pieces.names())
     return read_arrivals(spark, folder, table, math.ceil(files / batches))
 

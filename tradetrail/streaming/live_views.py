@@ -34,7 +34,8 @@ class LiveView:
     """A stored result, identified by `key`, that `compute` derives from the facts.
 
     The facts are the standing row per `fact_key` among the rows with one of `codes`, or among all
-    rows. `scope` names the columns of the groups that can be recomputed on their own.
+    rows. `scope` names the columns of the groups that can be recomputed on their own. A view
+    that never `withdraws_rows` is spared the comparison with its stored result.
     """
 
     name: str
@@ -44,6 +45,7 @@ class LiveView:
     fact_key: Sequence[str] = tuple(GRAIN)
     fact_values: Sequence[str] = AMOUNTS
     codes: Sequence[str] = ()
+    withdraws_rows: bool = True
 
     def table(self, workspace: Workspace) -> KeyedTable:
         """The result. Its `last_changes()` are what the latest batch announced or withdrew."""
@@ -59,7 +61,11 @@ class LiveView:
             arrived = scratch.save(latest(batch.select(*columns), self.fact_key, PRECEDENCE))
             upsert_superseding(facts, arrived)
             touched = arrived.select(*self.scope).distinct()
-            self.table(workspace).sync(self.compute(facts.matching(touched)), touched)
+            recomputed = self.compute(facts.matching(touched))
+            if self.withdraws_rows:
+                self.table(workspace).sync(recomputed, touched)
+            else:
+                self.table(workspace).upsert(recomputed)
 
     def start(
         self, workspace: Workspace, arrivals: DataFrame, every: str | None = None
@@ -102,6 +108,7 @@ SUPERSESSION = LiveView(
     scope=GRAIN,
     compute=_current_versions,
     fact_key=[*GRAIN, "accession_number"],
+    withdraws_rows=False,
 )
 
 # Filings and transactions per filed date, without the per-filer copies.
@@ -112,6 +119,7 @@ FILING_VOLUME = LiveView(
     compute=_daily_volume,
     fact_key=LINE,
     fact_values=(),
+    withdraws_rows=False,
 )
 
 # Daily flows per issuer. A day whose trades are all displaced disappears.

@@ -22,14 +22,15 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.fresh(spark)
     start_ingest(workspace, replay(spark, data_dir, "index_fetches"), data_dir).awaitTermination()
     lake = workspace.lake.snapshot()
-    origins = [(day, note["fetch_id"]) for day, note in lake.days.items()]
+    notes = [(day, note["fetch_id"]) for day, note in lake.days.items()]
+    origins = local_frame(spark, notes, "filed_date date, fetch_id bigint")
     contents = per_partition(
         lake,
         F.count("*").alias("row_count"),
         F.count_distinct("accession_number").alias("filings"),
         F.sum("shares").alias("total_shares"),
     )
-    return local_frame(spark, origins, "filed_date date, fetch_id bigint").join(contents, "filed_date")
+    return origins.join(contents, "filed_date")
 
 
 def stream_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
