@@ -14,7 +14,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC, so that a result that depends on the session's zone shows it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

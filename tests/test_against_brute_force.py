@@ -10,12 +10,14 @@ import pytest
 from tests.support import brute_force
 from tests.support.brute_force import Landed, grouped
 from tests.support.builders import write_tables
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
 from tradetrail.analytics import queries as analytics
+from tradetrail.analytics.sql import SIMILAR_OWNER_NAMES
+from tradetrail.operators.sql import CLEAN_ROWS
 from tradetrail.plans import queries as plans
 from tradetrail.sources import queries as sources
 from tradetrail.streaming import queries as streaming
-from tradetrail.streaming.sql import DAILY_FLOWS
+from tradetrail.streaming.sql import CLUSTER_SPELLS, DAILY_FLOWS
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "tangled_dir"])
@@ -63,10 +65,31 @@ def test_reporting_owners(spark, landed):
     assert_rows(sources.reporting_owners(spark, landed.data_dir), _owner_rows(landed))
 
 
-def test_joint_filer_groups(spark, landed):
+def _partnerships(landed):
     documents = grouped(_owner_rows(landed), "document_id").values()
     rosters = [{owner["owner_cik"] for owner in owners} - {0} for owners in documents]
-    pairs = [pair for roster in rosters for pair in combinations(roster, 2)]
+    return [pair for roster in rosters for pair in combinations(roster, 2)]
+
+
+def test_independent_spells(spark, landed):
+    look_alikes = sql_rows(landed.data_dir, SIMILAR_OWNER_NAMES)
+    links = _partnerships(landed) + [(r["owner_cik_a"], r["owner_cik_b"]) for r in look_alikes]
+    parties = {cik: min(party) for cik, party in brute_force.components(links).items()}
+    trades = grouped(sql_rows(landed.data_dir, CLEAN_ROWS), "issuer_cik", "transaction_code")
+    spells = sql_rows(landed.data_dir, CLUSTER_SPELLS)
+    for spell in spells:
+        buyers = {
+            parties.get(row["owner_cik"], row["owner_cik"])
+            for row in trades[spell["issuer_cik"], "P"]
+            if spell["spell_start"] <= row["transaction_date"] <= spell["spell_end"]
+        }
+        spell |= {"independent_buyers": len(buyers), "is_independent": len(buyers) > 1}
+    assert any(spell["independent_buyers"] < spell["buyers"] for spell in spells)
+    assert_rows(analytics.independent_cluster_spells(spark, landed.data_dir), spells)
+
+
+def test_joint_filer_groups(spark, landed):
+    pairs = _partnerships(landed)
     partners = brute_force.neighbours_of(pairs)
     expected = [
         dict(owner_cik=cik, partners=len(partners[cik]), group_id=min(group), group_size=len(group))
@@ -93,6 +116,11 @@ def test_resolved_entries(spark, landed):
     assert_rows(sources.resolve_filings(spark, landed.data_dir), landed.entries)
 
 
+def test_skipped_filings(spark, landed):
+    expected = [e | {"reason": e["outcome"]} for e in landed.entries if e["is_skipped"]]
+    assert_rows(sources.skipped_filings(spark, landed.data_dir), expected)
+
+
 def test_index_coverage(spark, landed):
     def kind(entry):
         if entry["outcome"] != "valid":

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.running import side_by_side
 from tradetrail.analytics import queries as analytics
 from tradetrail.analytics import sql as analytics_sql
 from tradetrail.operators import queries as operators
@@ -26,6 +27,7 @@ STATEMENTS = {
     operators.implausible_transactions: operators_sql.LIMIT_VIOLATIONS,
     sources.parse_form_index: sources_sql.INDEX_ENTRIES,
     sources.index_file_guard: sources_sql.INDEX_VERDICTS,
+    sources.rejected_index_files: sources_sql.REJECTED_INDEXES,
     sources.form4_entries: sources_sql.OWNERSHIP_ENTRIES,
     sources.pick_document: sources_sql.PICKED_DOCUMENTS,
     reports.lake_status: reports_sql.LAKE_STATUS,
@@ -70,8 +72,16 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "tangled_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "tangled_dir"])
+def comparisons(spark, request):
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+    yield from side_by_side(request, "query", compare)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

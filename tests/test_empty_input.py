@@ -2,12 +2,19 @@
 
 import pytest
 
+from tests.support.running import side_by_side
 from tradetrail.cli import named_queries
 
 # Totals, reports and manifests have rows whatever the input.
 FIXED_SIZES = {"lake_status": 1, "net_flow_kpis": 1, "warehouse_build": 19, "dashboard_rebuild": 18}
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir, request):
+    queries = named_queries()
+    yield from side_by_side(request, "name", lambda name: queries[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(named_queries()[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_query_on_empty_tables(results, name):
+    assert len(results[name].result()) == FIXED_SIZES.get(name, 0)

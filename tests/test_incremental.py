@@ -8,6 +8,7 @@ from tests.support.compare import assert_matches_sql, tuples
 from tradetrail.operators import marts, sql
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans import incremental
+from tradetrail.plans.catch_up import catch_up_marts
 from tradetrail.sources.tables import read_lake
 
 REFRESHES = {
@@ -54,3 +55,25 @@ def test_arriving_later_does_not_win_a_merge(spark, workspace):
     for batch, row in enumerate(arrivals):
         incremental.merge_staged(staged, lake(spark, row, row), batch)
     assert tuples(staged.read(), "accession_number", "merged_in") == [("fix", 1)]
+
+
+def test_catching_up_follows_replaced_and_emptied_days(spark, workspace):
+    stored = [trade("stale"), trade("second", "2026-03-03"), trade("third", "2026-03-04")]
+    workspace.lake.replace_days(lake(spark, *stored))
+    catch_up_marts(workspace)
+    workspace.lake.replace_days(lake(spark, trade("new", "2026-03-05")), [day("2026-03-02")])
+    catch_up_marts(workspace)
+
+    clean = clean_transactions(workspace.lake.read())
+    assert tuples(workspace.insider_flows.read()) == tuples(marts.insider_flows(clean))
+    assert tuples(workspace.owner_transactions.read()) == tuples(marts.owner_transactions(clean))
+    written = workspace.owner_transactions.last_changes()
+    assert tuples(written, "accession_number") == [("new",), ("second",), ("stale",)]
+
+
+def test_a_mart_that_was_changed_otherwise_is_built_whole(spark, workspace):
+    workspace.lake.replace_days(lake(spark, trade()))
+    catch_up_marts(workspace)
+    workspace.insider_flows.replace(marts.insider_flows(lake(spark, trade(issuer_cik=9))))
+    catch_up_marts(workspace)
+    assert tuples(workspace.insider_flows.read(), "issuer_cik") == [(1,)]

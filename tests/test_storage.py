@@ -121,6 +121,17 @@ def test_a_merge_that_was_overtaken_is_refused(spark, workspace, monkeypatch):
     assert tuples(rival.read(), "part") == [("rival",)]
 
 
+def test_unused_folders_are_exactly_those_that_no_read_needs(spark, workspace):
+    for rows in (lake(spark, trade()), lake(spark, trade()), lake(spark, trade(on="2026-03-03"))):
+        workspace.lake.replace_days(rows)
+        workspace.staged_transactions.replace(rows)
+    reads = [workspace.lake.read(), workspace.staged_transactions.read()]
+    needed = {Path(file).name for rows in reads for file in rows.inputFiles()}
+    unused = tuple(workspace.unused())
+    assert len(unused) == 3
+    assert {f.name for f in _files(workspace.folder) if not str(f).startswith(unused)} == needed
+
+
 def _session(master, **settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -140,4 +151,7 @@ def test_scratch_removes_its_own_tables_and_nothing_else(spark, tmp_path, monkey
     with scratch.Scratch(spark) as space:
         saved, even = space.save_counting(spark.range(5), only=F.col("id") % 2 == 0)
         assert (saved.count(), even) == (5, 3)
+    assert not any(tmp_path.rglob("*.parquet"))
+    scratch.materialize(spark.range(5))
+    scratch.discard_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]

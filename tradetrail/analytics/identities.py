@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradetrail.operators.graph import connected_components
 from tradetrail.operators.groups import latest, salted_join
 from tradetrail.operators.similarity import similar_texts
+from tradetrail.reports.clusters import MIN_BUYERS, spell_purchases, summarise_spells
 from tradetrail.schemas import PAIR
 from tradetrail.storage.scratch import materialize
 
@@ -102,3 +103,18 @@ def joint_filer_groups(rosters: DataFrame) -> DataFrame:
     return partner_counts(members).join(
         groups.toDF("owner_cik", "group_id", "group_size"), "owner_cik"
     )
+
+
+def independent_spells(clean: DataFrame, look_alikes: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The spells of cluster buying, each with its number of `independent_buyers`.
+
+    Owners linked by look-alike names or by filing together, directly or not, count as one buyer.
+    A spell that is then left with a single buyer isn't the signal that it seemed to be.
+    """
+    joint = rosters.where(F.size("owners") > 1).select(F.col("owners")[0], F.explode("owners"))
+    links = look_alikes.select("owner_cik_a", "owner_cik_b").union(joint).toDF("src", "dst")
+    parties = connected_components(links).select(F.col("node").alias("owner_cik"), "component")
+    purchases = spell_purchases(clean).join(parties, "owner_cik", "left")
+    independent = F.count_distinct(F.coalesce("component", "owner_cik")).alias("independent_buyers")
+    is_independent = F.col("independent_buyers") >= MIN_BUYERS
+    return summarise_spells(purchases, independent).withColumn("is_independent", is_independent)

@@ -107,6 +107,13 @@ def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.similar_owner_names(read_lake(spark, data_dir))
 
 
+def independent_cluster_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of cluster buying, and whether they hold once related owners count as one."""
+    rosters = owner_rosters(read_documents(spark, data_dir))
+    look_alikes = similar_owner_names(spark, data_dir)
+    return identities.independent_spells(views.clean(spark, data_dir), look_alikes, rosters)
+
+
 def approx_active_insiders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct insiders, issuers and filings per period, from stored daily sketches."""
     summaries = Workspace.fresh(spark).table("daily_summaries", ["filed_date"])

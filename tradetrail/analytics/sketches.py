@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.functions.trades import gross_value, is_open_market
@@ -12,14 +12,21 @@ HLL_PRECISION = 14
 DISTINCT_COUNTS = {"owners": "owner_cik", "issuers": "issuer_cik", "filings": "accession_number"}
 
 PER_MILLE = (10, 500, 900, 990, 999)
-# An estimate's rank is off by at most the number of values over this.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size places an estimate within 0.01% of its rank, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 32_768
 
 # With this many counters a count is off by less than 0.04% of all rows, so the cut at 0.15% keeps
 # every filer with 0.2% of them and none with under 0.1%.
 FREQUENCY_COUNTERS = 10_000
 FREQUENT_SHARE = 0.0015
 
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
+MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
 
 def daily_summaries(lake: DataFrame) -> DataFrame:
     """Per filed date, its exact row count and a sketch of each of `DISTINCT_COUNTS`."""
@@ -48,38 +55,48 @@ def active_insiders(summaries: DataFrame) -> DataFrame:
 
 def trade_quantiles(resolved: DataFrame, per_mille: Sequence[int] = PER_MILLE) -> DataFrame:
     """Quantiles of traded prices, share counts and values, to set plausibility limits by."""
-    measures = {"price": "price_per_share", "shares": "shares", "value": gross_value()}
-    levels = [level / 1000 for level in per_mille]
-    profiles = [
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, levels, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name, value in measures.items()
-    ]
-    return (
+    measures = (
         resolved.where(is_open_market())
-        .groupBy("transaction_code")
-        .agg(F.array(*profiles).alias("profiles"))
-        .select("transaction_code", F.inline("profiles"))
-        .select("*", F.posexplode("estimates").alias("level", "estimate"))
+        .withColumns({"price": F.col("price_per_share"), "value": gross_value()})
+        .unpivot("transaction_code", ["price", "shares", "value"], "measure_name", "amount")
+        .dropna(subset="amount")
+    )
+    profile, levels = ["transaction_code", "measure_name"], F.lit([n / 1000 for n in per_mille])
+    estimates = F.kll_sketch_get_quantile_double("sketch", levels)
+    return (
+        measures.groupBy(*profile, _merge_group())
+        .agg(
+            F.count("*").alias("value_count"),
+            F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy(*profile)
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .select(*profile, "value_count", F.posexplode(estimates).alias("level", "estimate"))
         .withColumn("per_mille", F.get(F.lit(list(per_mille)), "level"))
-        .select("transaction_code", "measure_name", "per_mille", "value_count", "estimate")
+        .select(*profile, "per_mille", "value_count", "estimate")
     )
 
 
 def frequent_filers(lake: DataFrame, min_share: float = FREQUENT_SHARE) -> DataFrame:
     """The issuers and owners estimated to hold at least `min_share` of the lake's raw rows."""
-    counters = F.lit(FREQUENCY_COUNTERS)
-    kinds = ("issuer", "owner")
-    sketches = [
-        F.call_function("approx_top_k", f"{kind}_cik", counters, counters).alias(kind)
-        for kind in kinds
-    ]
+    kinds = ["issuer", "owner"]
+
+    def for_each_kind(step: str) -> list[Column]:
+        function, counters = f"approx_top_k_{step}", F.lit(FREQUENCY_COUNTERS)
+        return [F.call_function(function, kind, counters).alias(kind) for kind in kinds]
+
     return (
-        lake.agg(F.count("*").alias("total_rows"), *sketches)
-        .unpivot("total_rows", list(kinds), "filer_kind", "filers")
+        lake.select(*(F.col(f"{kind}_cik").alias(kind) for kind in kinds))
+        .groupBy(_merge_group())
+        .agg(F.count("*").alias("total_rows"), *for_each_kind("accumulate"))
+        # Unlike a global aggregate, this has no row for an empty lake, where combining would fail.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("total_rows").alias("total_rows"), *for_each_kind("combine"))
+        .select("total_rows", *for_each_kind("estimate"))
+        .unpivot("total_rows", kinds, "filer_kind", "filers")
         .select("filer_kind", F.inline("filers").alias("cik", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
     )

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans.backfill import backfill
 from tradetrail.plans.backup import Backups, backup_and_verify, copy_lake
-from tradetrail.plans.dashboard import FILER_PAGES, current_release, rebuild_dashboard
+from tradetrail.plans.catch_up import catch_up_marts
+from tradetrail.plans.dashboard import (
+    FILER_PAGES,
+    current_release,
+    rebuild_dashboard,
+    unused_releases,
+)
 from tradetrail.plans.export import export_notable
 from tradetrail.plans.ingest import ingest
 from tradetrail.plans.lake import inventory, load_history
@@ -27,7 +33,7 @@ from tradetrail.sources import mirror
 from tradetrail.sources.landing import Landing
 from tradetrail.sources.tables import read_table, table_path
 from tradetrail.storage.folders import Folder
-from tradetrail.storage.scratch import fresh_folder
+from tradetrail.storage.scratch import discard_scratch, fresh_folder
 from tradetrail.storage.workspace import Workspace
 from tradetrail.streaming import live_views, parse_health
 from tradetrail.streaming.arrivals import read_arrivals
@@ -92,6 +98,10 @@ class Commands:
         build = build_warehouse(workspace, workspace.lake.read(), stored_closes(workspace))
         return self._report(build.report(), ~F.col("passed"))
 
+    def catch_up(self) -> None:
+        """Update the marts for the lake partitions that changed, without building them again."""
+        catch_up_marts(self._workspace())
+
     def publish(self) -> bool:
         """Build, test and publish the dashboard's datasets. Fails if they weren't published."""
         workspace = self._workspace()
@@ -133,6 +143,12 @@ class Commands:
         """Put the partitions of a backup back in the workspace's lake."""
         self._backups().restore(self.args.date, self._workspace().lake)
 
+    def unused(self) -> None:
+        """List superseded folders. They can be removed while no job or reader is running."""
+        workspace = self._workspace()
+        for path in workspace.unused() + unused_releases(workspace):
+            print(path)
+
     def stream(self) -> None:
         """Run a streaming job on the files that land in the input folder."""
         workspace, job, every = self._workspace(), self.args.job, self.args.every
@@ -194,12 +210,14 @@ _USAGE = {
     Commands.trial: (*_LANDED, "date", "--limit"),
     Commands.refresh_market: _LANDED,
     Commands.build: ("--workspace",),
+    Commands.catch_up: ("--workspace",),
     Commands.publish: ("--workspace",),
     Commands.nightly: (*_LANDED, "--day"),
     Commands.page: ("--workspace", "dataset", "cik"),
     Commands.export: ("--workspace", "--day"),
     Commands.backup: ("--workspace", "--backups"),
     Commands.restore: ("--workspace", "--backups", "date"),
+    Commands.unused: ("--workspace",),
     Commands.stream: ("--workspace", "--input", "job", "--every"),
     Commands.query: ("--input", "name", "--output"),
 }
@@ -239,4 +257,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradetrail").setLevel(logging.INFO)
-    return 1 if args.method(Commands(open_session(), args)) is False else 0
+    spark = open_session()
+    try:
+        return 1 if args.method(Commands(spark, args)) is False else 0
+    finally:
+        discard_scratch(spark)

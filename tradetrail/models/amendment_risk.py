@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradetrail.functions import trades
 from tradetrail.models.training import ModelStore, train_and_score
 from tradetrail.operators.checks import SIDES
-from tradetrail.operators.groups import top_per_group
+from tradetrail.operators.groups import salted_join, top_per_group
 from tradetrail.storage.scratch import Scratch
 
 HORIZON_DAYS = 30
@@ -56,20 +56,15 @@ def _original_filings(lake: DataFrame) -> DataFrame:
 
 def labelled_filings(lake: DataFrame) -> DataFrame:
     """Original filings with `was_amended`, which is null until the horizon has passed."""
-    filed = F.col("filed_date")
-    days_covered = F.explode(F.sequence(F.date_sub(filed, HORIZON_DAYS), filed)).alias("filed_date")
-    amended = (
-        lake.where("is_amendment")
-        .select(*_REPORT, filed)
-        .distinct()
-        .select(*_REPORT, days_covered, F.lit(True).alias("is_amended"))
-        .distinct()
-    )
+    filings, filed = _original_filings(lake), F.col("filed_date")
+    # One entry per date, however often the report was amended.
+    amended = lake.where("is_amendment").groupBy(*_REPORT).agg(F.collect_set(filed).alias("dates"))
+    in_time = F.exists("dates", lambda date: F.datediff(date, filed).between(0, HORIZON_DAYS))
     is_known = F.date_add(filed, HORIZON_DAYS) <= lake.agg(F.max(filed)).scalar()
     return (
-        _original_filings(lake)
-        .join(amended, [*_REPORT, "filed_date"], "left")
-        .withColumn("was_amended", F.when(is_known, F.col("is_amended").isNotNull()))
+        salted_join(filings, amended, _REPORT, ["accession_number"], "left", salts=2)
+        .withColumn("was_amended", F.when(is_known, in_time.eqNullSafe(True)))
+        .drop("dates")
     )
 
 

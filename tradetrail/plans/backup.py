@@ -46,8 +46,7 @@ class Backups:
 
     def released(self) -> list[str]:
         """Folders that no retained backup uses. Removing them is left to the storage's owner."""
-        retained, copies = set(self._catalogue.current().values()), self._folder / "copies"
-        return [(copies / name).path for name in copies.names() if name not in retained]
+        return (self._folder / "copies").paths_other_than(self._catalogue.current().values())
 
 
 def fingerprints(lake: Snapshot) -> DataFrame:

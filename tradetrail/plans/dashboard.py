@@ -65,6 +65,12 @@ def current_release(workspace: Workspace) -> Release | None:
     return Release(workspace.folder / "releases" / name) if name else None
 
 
+def unused_releases(workspace: Workspace) -> list[str]:
+    """The folders of replaced and never published releases."""
+    current = _published(workspace).current().get("release", "")
+    return (workspace.folder / "releases").paths_other_than(["current", current])
+
+
 def _datasets(models: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each dataset from the models, the slowest first."""
     flows, transactions, closes = (models[name] for name in EXTRACTS)

@@ -39,12 +39,12 @@ def _clean_within(lake: DataFrame, scope: DataFrame) -> DataFrame:
     return clean_transactions(lake.join(scope, scope.columns, "left_semi"))
 
 
-def refresh_flows(flows: KeyedTable, lake: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Recompute the issuer days that `new_rows`, already part of `lake`, touch in the stored mart.
+def refresh_flows(flows: KeyedTable, lake: DataFrame, changed: DataFrame) -> DataFrame:
+    """Recompute the issuer days that the `changed` rows touch, from `lake` as it now is.
 
     Returns each day that changed as an `insert`, `update` or `delete`, with its two net flows.
     """
-    touched = materialize(new_rows.where(is_open_market()).select(*ISSUER_DAY).distinct())
+    touched = materialize(changed.where(is_open_market()).select(*ISSUER_DAY).distinct())
     before = flows.matching(touched)
     flows.sync(marts.insider_flows(_clean_within(lake, touched)), touched)
     return flow_changes(before, flows.matching(touched))
@@ -71,12 +71,12 @@ def flow_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def refresh_owner_mart(mart: KeyedTable, lake: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Recompute the pairs that `new_rows`, already part of `lake`, touch in the stored mart.
+def refresh_owner_mart(mart: KeyedTable, lake: DataFrame, changed: DataFrame) -> DataFrame:
+    """Recompute the pairs that the `changed` rows touch, from `lake` as it now is.
 
     Returns the pairs whose first buy is `new`, `gone`, `earlier` or `later`.
     """
-    touched = materialize(new_rows.select(*PAIR).distinct())
+    touched = materialize(changed.select(*PAIR).distinct())
     before = mart.matching(touched)
     mart.sync(marts.owner_transactions(_clean_within(lake, touched)), touched)
     return first_buy_changes(before, mart.matching(touched))

@@ -124,8 +124,8 @@ def cluster_history(clean: DataFrame, days: int = DEFAULT_WINDOW) -> DataFrame:
     return windows.where(F.col("window_end").isNotNull() & _is_cluster())
 
 
-def cluster_spells(clean: DataFrame, gap_days: int = DEFAULT_WINDOW) -> DataFrame:
-    """One row per spell of cluster buying. A spell ends when nobody buys for `gap_days` days."""
+def spell_purchases(clean: DataFrame, gap_days: int = DEFAULT_WINDOW) -> DataFrame:
+    """Owners' buying days with their `spell_start`. A spell ends at a gap of `gap_days` days."""
     buying, day = _buying_days(clean), F.col("transaction_date")
     in_order = Window.partitionBy("issuer_cik").orderBy(day)
     continues = F.datediff(day, F.lag(day).over(in_order)) < gap_days
@@ -135,14 +135,24 @@ def cluster_spells(clean: DataFrame, gap_days: int = DEFAULT_WINDOW) -> DataFram
         .withColumn("opens", F.when(continues, None).otherwise(day))
         .select(*ISSUER_DAY, F.max("opens").over(in_order).alias("spell_start"))
     )
+    return buying.join(spells, ISSUER_DAY)
+
+
+def summarise_spells(purchases: DataFrame, *measures: Column) -> DataFrame:
+    """One row per spell of `spell_purchases` that is a cluster, with any further aggregates."""
     return (
-        buying.join(spells, ISSUER_DAY)
-        .groupBy("issuer_cik", "spell_start")
+        purchases.groupBy("issuer_cik", "spell_start")
         .agg(
-            F.max(day).alias("spell_end"),
+            F.max("transaction_date").alias("spell_end"),
             F.count_distinct("owner_cik").alias("buyers"),
             F.sum("purchases").alias("purchases"),
             F.sum("total_bought").alias("total_bought"),
+            *measures,
         )
         .where(_is_cluster())
     )
+
+
+def cluster_spells(clean: DataFrame) -> DataFrame:
+    """One row per unbroken spell of cluster buying at an issuer."""
+    return summarise_spells(spell_purchases(clean))

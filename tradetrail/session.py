@@ -4,21 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on these; only speed does.
+# Results depend on none of these; only speed does. The first group can only be set at start.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # One job runs many plans. Keep their compiled code, and don't trace every column's call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 TUNING = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # List the lake's day folders in a few tasks, instead of one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Adaptive execution renders the plan as text after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session without the web UI. `settings` and spark-submit override `TUNING`."""
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
-    builder = SparkSession.builder.appName("tradetrail").config(map=settings)
+    """Start or join a session. `TUNING` gives way to `settings` and to spark-submit's options."""
+    builder = SparkSession.builder.appName("tradetrail").config(map=STARTUP | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in TUNING.items():

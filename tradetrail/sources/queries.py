@@ -35,6 +35,11 @@ def index_file_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("fetch_id", "index_date", "verdict", "entry_count", "is_current")
 
 
+def rejected_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index fetches that can't be used, with the reason and how each file opens."""
+    return form_index.rejected_files(_intake(spark, data_dir).judged)
+
+
 def form4_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's Form 4 and 4/A entries, with their accession numbers and folders."""
     return _intake(spark, data_dir).current_entries().drop("fetch_id")
@@ -52,6 +57,11 @@ def resolve_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved
 
 
+def skipped_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that the ingest skips, each with the reason and the document to look at."""
+    return filings.skipped_filings(_resolved(spark, data_dir))
+
+
 def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, why the lake has fewer filings than the index has rows."""
     return filings.index_coverage(_resolved(spark, data_dir))

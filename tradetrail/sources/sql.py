@@ -42,6 +42,13 @@ SELECT fetch_id, index_date, verdict, ifnull(found, 0) AS entry_count,
 FROM judged
 """
 
+REJECTED_INDEXES = f"""
+SELECT fetch_id, index_date, http_status, verdict AS reason,
+    ifnull(left(string_agg(line_text, chr(10) ORDER BY line_id), 500), '') AS opening_text
+FROM ({INDEX_VERDICTS}) JOIN index_fetches USING (fetch_id, index_date)
+LEFT JOIN index_lines USING (fetch_id) WHERE verdict NOT IN ('ok', 'absent') GROUP BY ALL
+"""
+
 OWNERSHIP_ENTRIES = f"""
 SELECT line_id, index_date, form_type, company_name, cik,
     regexp_replace(string_split(file_name, '/')[-1], '[.]txt$', '') AS accession_number,

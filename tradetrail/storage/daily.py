@@ -100,6 +100,10 @@ class DailyTable:
         """Replace the dates in `rows`, and empty those of `days` that have no rows."""
         self.commit(self.stage(rows, days))
 
+    def unused(self) -> list[str]:
+        """The folders of writes that no current day points at."""
+        return self._data.paths_other_than(f"write={n['write']}" for n in self.days().values())
+
     def _arranged_by_day(self, rows: DataFrame) -> DataFrame:
         days = rows.groupBy(DAY).count()
         day_count, largest, total = days.agg(F.count("*"), F.max("count"), F.sum("count")).first()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -29,28 +29,31 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
-    def _location(self) -> Any:
+    def location(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _files(self) -> Any:
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self) -> Any:
+        return self.location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._files.exists(self._location)
+        return self.file_system.exists(self.location)
 
     def create(self) -> None:
-        self._files.mkdirs(self._location)
+        self.file_system.mkdirs(self.location)
 
     def names(self) -> list[str]:
         """The entries in the folder, sorted, without hidden ones."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        names = (item.getPath().getName() for item in self.file_system.listStatus(self.location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def paths_other_than(self, names: Iterable[str]) -> list[str]:
+        return [(self / name).path for name in sorted(set(self.names()).difference(names))]
+
     def read_text(self, name: str) -> str:
-        stream = self._files.open((self / name)._location)
+        stream = self.file_system.open((self / name).location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -58,16 +61,16 @@ class Folder:
 
     def add_text(self, name: str, content: str) -> bool:
         """Make a file appear whole under a name that is still free. False if it was taken."""
-        draft, target = (self / f".{unique_name()}")._location, (self / name)._location
-        stream = self._files.create(draft, False)
+        draft, target = (self / f".{unique_name()}").location, (self / name).location
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if not self._files.exists(target) and self._files.rename(draft, target):
+        if not self.file_system.exists(target) and self.file_system.rename(draft, target):
             return True
-        self._files.delete(draft, False)
-        if not self._files.exists(target):
+        self.file_system.delete(draft, False)
+        if not self.file_system.exists(target):
             raise OSError(f"cannot write {name} in {self.path}")
         return False
 

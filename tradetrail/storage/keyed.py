@@ -60,6 +60,15 @@ class KeyedTable:
         state = self._written_state()
         return self._read_layers(state, [state["changes"]]).drop("layer")
 
+    def note(self) -> Record:
+        """What `annotate` said about the current rows. Any later change clears it."""
+        state = self._journal.current()
+        return state["note"] if state and state.get("note_on") == state["changes"] else {}
+
+    def annotate(self, note: Record) -> None:
+        state = self._written_state()
+        self._commit(state, note=note, note_on=state["changes"])
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         state = self._journal.current()
@@ -97,6 +106,12 @@ class KeyedTable:
         snapshot = self._write_layer(0, self.read().withColumn(WITHDRAWN, F.lit(False)))
         self._commit(state, layers=[snapshot])
 
+    def unused(self) -> list[str]:
+        """The folders of layers that are no longer, or never became, part of the table."""
+        state = self._journal.current()
+        layers = [*state["layers"], state["changes"]] if state else []
+        return self._data.paths_other_than(f"layer={layer}" for layer in layers)
+
     def _merge(self, state: Record, changes: DataFrame) -> None:
         if not self.key:
             raise ValueError(f"{self._data.path} has no key to merge by")

@@ -12,6 +12,9 @@ from tradetrail.storage.folders import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Everything that this process puts in the shared folder goes under this name.
+_RUN = f"tradetrail-{unique_name()}"
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -31,7 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession) -> Folder:
     """A folder under the shared one that nothing else uses."""
-    return Folder(spark, shared_folder(spark)) / f"tradetrail-{unique_name()}"
+    return Folder(spark, shared_folder(spark)) / _RUN / unique_name()
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove all of this process's fresh folders. Call it once no result still has to be read."""
+    _remove(Folder(spark, shared_folder(spark)) / _RUN)
+
+
+def _remove(own: Folder) -> None:
+    own.file_system.delete(own.location, True)
 
 
 class Scratch:
@@ -58,7 +70,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._folder._files.delete(self._folder._location, True)
+        _remove(self._folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -40,3 +40,8 @@ class Workspace:
 
     def table(self, name: str, key: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self.folder / name, key)
+
+    def unused(self) -> list[str]:
+        """The named tables' superseded folders. No job removes them; readers may hold them."""
+        tables = (part for part in vars(self).values() if isinstance(part, DailyTable | KeyedTable))
+        return [path for table in tables for path in table.unused()]
