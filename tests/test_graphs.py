@@ -11,8 +11,7 @@ from tests.support.compare import assert_rows, sql_rows, tuples
 from tradetrail.analytics import queries
 from tradetrail.analytics.identities import joint_filer_groups
 from tradetrail.frames import local_frame
-from tradetrail.operators import graph
-from tradetrail.operators.similarity import similar_texts
+from tradetrail.operators import graph, similarity
 from tradetrail.operators.sql import CLEAN_ROWS
 from tradetrail.reports import sql as reports_sql
 
@@ -76,7 +75,9 @@ def test_partners_of_heavily_overlapping_rosters(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(1)])
-def test_the_similarity_join_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize("long_text", [6, similarity.LONG_TEXT])
+def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold, long_text):
+    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
     chance = random.Random(2)
     texts = {"".join(chance.choices("abé𝒵", [6, 6, 1, 1], k=3 + n % 14)) for n in range(400)}
     grams = {text: {text[n : n + 3] for n in range(len(text) - 2)} for text in texts}
@@ -88,7 +89,7 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     blocked = [(1, text) for text in texts] + [(2, "abab")]
     rows = local_frame(spark, blocked, "block int, text string")
     assert expected
-    assert tuples(similar_texts(rows, "block", threshold)) == expected
+    assert tuples(similarity.similar_texts(rows, "block", threshold)) == expected
 
 
 @pytest.fixture(params=["sample_dir", "tangled_dir"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import day
 from tests.support.compare import final_plan
 from tradetrail import views
+from tradetrail.analytics import queries as analytics
 from tradetrail.operators.groups import salted_join, with_rank
 from tradetrail.reports import queries as reports
 from tradetrail.sources.intake import Intake
@@ -54,6 +55,10 @@ def test_ranks_count_their_rows_once(spark, small_dir):
     assert final_plan(ranked).count("FileScan") == 2
 
 
+def test_previous_holdings_need_one_pass_over_the_lake(spark, small_dir):
+    assert final_plan(analytics.holdings_breaks(spark, small_dir)).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("operation", ["rank", "salted_join"])
 def test_a_hot_key_is_split_over_tasks(spark, set_conf, operation):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")

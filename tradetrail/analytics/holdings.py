@@ -17,16 +17,8 @@ ROUNDING = 0.5
 
 def holdings_breaks(clean: DataFrame) -> DataFrame:
     """Rows whose holding doesn't follow from the one before: a filing is missing or wrong."""
-    form = F.col("ownership_form")
-    keyed = clean.withColumns({"states_form": form.isNotNull(), "ownership_form": or_empty(form)})
-    followed = with_previous(
-        keyed,
-        "held_before",
-        "shares_owned_after",
-        [*ACCOUNT, "states_form"],
-        F.col("transaction_date"),
-        CHRONOLOGY,
-    )
+    day = F.col("transaction_date")
+    followed = with_previous(clean, "held_before", "shares_owned_after", ACCOUNT, day, CHRONOLOGY)
     side, shares = F.col("acquired_disposed"), F.col("shares")
     expected = F.col("held_before") + F.when(side == "A", shares).when(side == "D", -shares)
     return followed.where(F.abs(F.col("shares_owned_after") - expected) > ROUNDING).select(

@@ -9,18 +9,19 @@ from tradetrail.frames import union_all
 from tradetrail.operators import graph
 from tradetrail.operators.groups import salted_join
 from tradetrail.reports import clusters, front_page
+from tradetrail.schemas import PAIR
 from tradetrail.storage.scratch import materialize
 
 
 def ties(clean: DataFrame) -> DataFrame:
-    """An edge from issuer to owner per row that states both. A company can be either end."""
+    """The distinct edges from issuer to owner where both are stated. A company can be either."""
     stated = clean.where((F.col("issuer_cik") != 0) & (F.col("owner_cik") != 0))
-    return stated.select(F.col("issuer_cik").alias("src"), F.col("owner_cik").alias("dst"))
+    return stated.select("issuer_cik", "owner_cik").distinct().toDF("src", "dst")
 
 
 def insider_networks(clean: DataFrame) -> DataFrame:
     """Each CIK with the network it belongs to, and that network's size and number of issuers."""
-    edges = materialize(ties(clean).distinct())
+    edges = materialize(ties(clean))
     members = graph.connected_components(edges).toDF("cik", "network_id", "network_size")
     issuers = (
         members.join(edges.select(F.col("src").alias("cik")).distinct(), "cik")
@@ -58,5 +59,6 @@ def link_depths(
             screened.select(issuer.alias("node")),
         ]
     )
-    pages = graph.distances(transactions.select(issuer.alias("src"), owner.alias("dst")), linked)
+    pairs = transactions.select(*PAIR).distinct()
+    pages = graph.distances(pairs.select(issuer.alias("src"), owner.alias("dst")), linked)
     return pages.select("node.*", (F.col("distance") + 1).alias("link_depth"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tradetrail.functions.trades import is_paid_trade
 from tradetrail.operators.groups import lower_median
-from tradetrail.schemas import LINE
+from tradetrail.schemas import ISSUER_DAY, LINE
+from tradetrail.storage.scratch import materialize
 
 MIN_PEERS = 5
 OUTLIER_FACTOR = 5
@@ -15,7 +16,14 @@ OUTLIER_FACTOR = 5
 
 def paid_trades(staged: DataFrame) -> DataFrame:
     """Open-market trades with a price above 0, implausible or not, with their `month`."""
-    return staged.where(is_paid_trade()).withColumn("month", F.trunc("transaction_date", "month"))
+    return staged.where(is_paid_trade()).select(
+        *LINE,
+        *ISSUER_DAY,
+        F.trunc("transaction_date", "month").alias("month"),
+        "shares",
+        "price_per_share",
+        "is_implausible",
+    )
 
 
 def peer_prices(trades: DataFrame, peers: Sequence[str]) -> DataFrame:
@@ -26,7 +34,7 @@ def peer_prices(trades: DataFrame, peers: Sequence[str]) -> DataFrame:
 
 def price_outliers(staged: DataFrame) -> DataFrame:
     """Trades priced far above or below the median of their issuer's trades that month."""
-    trades, peers = paid_trades(staged), ["issuer_cik", "month"]
+    trades, peers = materialize(paid_trades(staged)), ["issuer_cik", "month"]
     medians = peer_prices(trades, peers).where(F.col("peer_count") >= MIN_PEERS)
     price, median = F.col("price_per_share"), F.col("median_price")
     return (

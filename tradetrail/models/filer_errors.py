@@ -49,9 +49,7 @@ def score_filer_errors(
     issuer, month = ["issuer_cik"], ["issuer_cik", "month"]
     is_held_out = F.col("filed_date") >= held_out_from
     with Scratch(staged.sparkSession) as scratch:
-        trades = scratch.save(
-            paid_trades(staged).select(*LINE, *month, "shares", "price_per_share", "is_implausible")
-        )
+        trades = scratch.save(paid_trades(staged))
         by_issuer = peer_prices(trades, issuer).toDF(*issuer, "issuer_median", "issuer_trades")
         by_month = peer_prices(trades, month).toDF(*month, "month_median", "month_trades")
         examples = (

@@ -23,10 +23,13 @@ RANK_STEPS_PER_SAVE = 7
 HOPS_PER_SAVE = 4
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each distinct edge once in either direction."""
-    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse))).distinct()
+def both_ways(edges: DataFrame, with_loops: bool = False) -> DataFrame:
+    """Each distinct edge once in either direction and, if asked for, a loop at each node."""
+    ends = [("src", "dst"), ("dst", "src")]
+    if with_loops:
+        ends += [("src", "src"), ("dst", "dst")]
+    links = [F.struct(F.col(one).alias("src"), F.col(other).alias("dst")) for one, other in ends]
+    return edges.select(F.inline(F.array(*links))).distinct()
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
@@ -85,8 +88,7 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     and keeps the nodes that are new; a loop at each node lets a walk stand still.
     """
     kept, distance = Scratch(edges.sparkSession), F.col("distance")
-    links = both_ways(edges)
-    links = kept.save(links.union(links.select("src", "src").distinct()))
+    links = kept.save(both_ways(edges, with_loops=True))
     found = [kept.save(sources.select("node", F.lit(0).alias("distance")).distinct())]
     for depth in count(0, HOPS_PER_SAVE):
         walk = found[-1].where(distance == depth)

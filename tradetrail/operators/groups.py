@@ -122,13 +122,17 @@ def with_previous(
 ) -> DataFrame:
     """Add `lag(value)` over the group. `block` cuts `order` into consecutive stretches.
 
-    Rows look back within their block, and a block's first row takes the last value of the block
-    before. Group keys and blocks must not be null.
+    Rows look back within their block. Only each block's first and last row go on to a window over
+    the whole group, where a first row finds the last one of the block before.
     """
-    blocked, stretch = rows.withColumn("_block", block), [*group, "_block"]
-    from_block_before = F.lag(value).over(Window.partitionBy(*group).orderBy("_block"))
-    handed_over = latest(blocked, stretch, order).select(*stretch, from_block_before.alias("_last"))
-    in_block = Window.partitionBy(*stretch).orderBy(*order)
-    is_first = F.row_number().over(in_block) == 1
-    previous = F.when(is_first, F.col("_last")).otherwise(F.lag(value).over(in_block))
-    return blocked.join(handed_over, stretch).select(*rows.columns, previous.alias(name))
+    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
+    marked = rows.withColumn("_block", block).withColumns(
+        {
+            name: F.lag(value).over(in_block),
+            "_is_first": F.lag(F.lit(False), default=True).over(in_block),
+            "_is_last": F.lead(F.lit(False), default=True).over(in_block),
+        }
+    )
+    across_blocks = F.lag(value).over(Window.partitionBy(*group).orderBy(*order))
+    ends = marked.where("_is_first OR _is_last").withColumn(name, across_blocks)
+    return marked.where("NOT _is_first").union(ends.where("_is_first")).select(*rows.columns, name)

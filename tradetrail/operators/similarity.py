@@ -2,10 +2,14 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.operators.groups import salted_join
+from tradetrail.storage.scratch import materialize
+
+# A text with more trigrams than this has too many pairs of them to list.
+LONG_TEXT = 64
 
 
 def trigrams(text: Column) -> Column:
@@ -13,43 +17,63 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...)).")))
 
 
+def _shared_trigrams(texts: DataFrame, block: str) -> DataFrame:
+    """Each text's `size` in trigrams, and those `shared` with others of its block, rarest first."""
+    grams = texts.withColumn("grams", trigrams(F.col("text"))).withColumn("size", F.size("grams"))
+    grams = grams.select(block, "text", "size", F.explode("grams").alias("gram"))
+    holders = grams.groupBy(block, "gram").count().where(F.col("count") > 1)
+    return (
+        salted_join(grams, holders, [block, "gram"], ["text"], salts=2)
+        .groupBy(block, "text", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("shared"))
+    )
+
+
+def _signatures(texts: DataFrame, block: str, threshold: Fraction) -> DataFrame:
+    """A `signature` for each way that a text's overlap with a similar one could start.
+
+    That is its first two shared trigrams, or the first alone where texts are very long or short.
+    `most_shared` is the largest overlap that can start so.
+    """
+    top, bottom, size = threshold.numerator, threshold.denominator, F.col("size")
+    least_overlap = F.ceil(size * top / bottom)
+    leading = F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 2, F.lit(0)))
+    first, second = F.col("first"), F.col("second")
+    is_pair = (first < second) & (size <= LONG_TEXT)
+    is_single = (first == second) & ((least_overlap == 1) | (size * bottom > LONG_TEXT * top))
+    most_shared = F.col("shared_count") - second + is_pair.cast("int")
+    return (
+        _shared_trigrams(texts, block)
+        .withColumns({"leading": leading, "shared_count": F.size("shared")})
+        .select("*", F.posexplode("leading").alias("first", "first_gram"))
+        .select("*", F.posexplode("leading").alias("second", "second_gram"))
+        .where((is_pair | is_single) & (most_shared >= least_overlap))
+        .withColumn("signature", F.xxhash64("first_gram", "second_gram"))
+        .select(block, "signature", "text", size, most_shared.alias("most_shared"))
+    )
+
+
 def similar_texts(texts: DataFrame, block: str, threshold: Fraction) -> DataFrame:
     """All `text_a` < `text_b` of one block whose trigram Jaccard `similarity` reaches `threshold`.
 
-    `texts` holds distinct rows of `block` and `text`. This is prefix filtering (Xiao, Wang, Lin
-    and Yu, 2008). With trigrams ordered rarest first, two similar texts must share one of their
-    first few, so only those are joined on, and trigrams common in a block are hardly ever among
-    them. No pair is missed, and candidates are verified exactly.
+    `texts` holds distinct rows of `block` and `text`. This is prefix filtering with two tokens
+    (Wang, Li and Feng, 2012): in rarest-first order, similar texts must share two of their first
+    few trigrams. Few others do even in a huge block. No pair is missed, and each is verified.
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    size, place = F.col("size"), F.col("place")
-    grams = texts.withColumn("grams", trigrams(F.col("text"))).select(
-        block, "text", F.size("grams").alias("size"), F.explode("grams").alias("gram")
-    )
-    token = [block, "gram"]
-    shared = grams.groupBy(*token).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    rarest_first = Window.partitionBy(block, "text").orderBy(F.asc_nulls_first("holders"), "gram")
-    prefixes = (
-        salted_join(grams, shared, token, ["text"], "left")
-        .withColumn("place", F.row_number().over(rarest_first))
-        .withColumn("remaining", size - place + 1)
-        .where(F.col("holders").isNotNull() & (F.col("remaining") * bottom >= size * top))
-        .select(*token, "text", "size", "remaining")
-    )
+    signatures, key = materialize(_signatures(texts, block, threshold)), [block, "signature"]
+    left = signatures.toDF(*key, "text_a", "size_a", "most_a")
+    right = signatures.toDF(*key, "text_b", "size_b", "most_b")
 
-    # The first trigram that two texts share caps their overlap at what remains of either.
-    left = prefixes.toDF(*token, "text_a", "size_a", "remaining_a")
-    right = prefixes.toDF(*token, "text_b", "size_b", "remaining_b")
-    most_shared, sizes = F.least("remaining_a", "remaining_b"), F.col("size_a") + F.col("size_b")
-    candidates = (
-        left.join(right, token)
-        .where((F.col("text_a") < F.col("text_b")) & (most_shared * (top + bottom) >= sizes * top))
-        .select(block, "text_a", "text_b", sizes.alias("sizes"))
-        .distinct()
-    )
-    overlap = F.size(F.array_intersect(trigrams(F.col("text_a")), trigrams(F.col("text_b"))))
+    def jaccard(overlap: Column) -> Column:
+        return overlap / (F.col("size_a") + F.col("size_b") - overlap)
+
+    one, other = F.col("text_a"), F.col("text_b")
+    overlap = F.size(F.array_intersect(trigrams(one), trigrams(other)))
     return (
-        candidates.withColumn("similarity", overlap / (F.col("sizes") - overlap))
+        left.join(right, key)
+        .where((one < other) & (jaccard(F.least("most_a", "most_b")) >= float(threshold)))
+        .groupBy(block, one, other)
+        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
+        .select(block, one, other, jaccard(overlap).alias("similarity"))
         .where(F.col("similarity") >= float(threshold))
-        .drop("sizes")
     )
