@@ -215,9 +215,8 @@ class Landed:
         """The resolved entries of every readable fetch, current or not."""
         picked = {row["filing_dir"]: row for row in sql_rows(self.data_dir, sql.PICKED_DOCUMENTS)}
         files = grouped(self.documents, "filing_dir", "file_name")
-        lines = {line["line_id"]: line for line in self.tables["index_lines"]}
         resolved = []
-        for entry in sql_rows(self.data_dir, sql.OWNERSHIP_ENTRIES.replace("is_current AND", "")):
+        for entry in sql_rows(self.data_dir, sql.READABLE_OWNERSHIP_ENTRIES):
             folder = picked.get(entry["filing_dir"], {"outcome": "missing_dir", "file_name": None})
             document = newest(files[entry["filing_dir"], folder["file_name"]], "document_id") or {}
             by_status = {200: document.get("verdict"), 404: "missing_file", None: "missing_file"}
@@ -230,7 +229,7 @@ class Landed:
                 "is_skipped": outcome not in ("valid", "fetch_error"),
                 "document": document if outcome == "valid" else {},
             }
-            resolved.append(lines[entry["line_id"]] | entry | found)
+            resolved.append(entry | found)
         return grouped(resolved, "fetch_id")
 
     @cached_property

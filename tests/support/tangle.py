@@ -29,6 +29,8 @@ NAMES = [
     'Say "when", Jr.',
     "back\\slash",
     "two\nlines",
+    "#other\r\nline\rends\r",
+    '""',
     "Émile Ørn",
     "émile ørn",
     "𝒵ed Zaro",

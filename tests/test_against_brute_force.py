@@ -4,13 +4,15 @@ import datetime as dt
 import math
 from collections import Counter
 from itertools import chain, combinations
+from tempfile import TemporaryDirectory
 
 import pytest
 
 from tests.support import brute_force
 from tests.support.brute_force import Landed, grouped
 from tests.support.builders import write_tables
-from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.support.compare import assert_rows, sql_rows
+from tests.support.running import side_by_side
 from tradetrail.analytics import queries as analytics
 from tradetrail.analytics.sql import SIMILAR_OWNER_NAMES
 from tradetrail.operators.sql import CLEAN_ROWS
@@ -19,34 +21,36 @@ from tradetrail.sources import queries as sources
 from tradetrail.streaming import queries as streaming
 from tradetrail.streaming.sql import CLUSTER_SPELLS, DAILY_FLOWS
 
+EXPECTED = {}
 
-@pytest.fixture(scope="module", params=["sample_dir", "tangled_dir"])
-def landed(request):
-    return Landed(request.getfixturevalue(request.param))
+
+def result_of(query):
+    """Register a function that works out a query's rows from a `Landed`."""
+    return lambda function: EXPECTED.setdefault(query, function)
 
 
 def _filings(rows):
     return len({row["accession_number"] for row in rows})
 
 
-def test_verdicts(spark, landed):
-    arrived = [document for document in landed.documents if document["http_status"] == 200]
-    assert_rows(sources.validate_documents(spark, landed.data_dir), arrived)
+@result_of(sources.validate_documents)
+def verdicts(landed):
+    return [document for document in landed.documents if document["http_status"] == 200]
 
 
-def test_headers(spark, landed):
-    expected = [document | document["header"] for document in landed.valid]
-    assert_rows(sources.parse_ownership_xml(spark, landed.data_dir), expected)
+@result_of(sources.parse_ownership_xml)
+def headers(landed):
+    return [document | document["header"] for document in landed.valid]
 
 
-def test_transactions(spark, landed):
-    expected = [document | line for document in landed.valid for line in document["transactions"]]
-    assert_rows(sources.flatten_transactions(spark, landed.data_dir), expected)
+@result_of(sources.flatten_transactions)
+def transactions(landed):
+    return [document | line for document in landed.valid for line in document["transactions"]]
 
 
-def test_derivatives(spark, landed):
-    expected = [document | line for document in landed.valid for line in document["derivatives"]]
-    assert_rows(sources.derivative_transactions(spark, landed.data_dir), expected)
+@result_of(sources.derivative_transactions)
+def derivatives(landed):
+    return [document | line for document in landed.valid for line in document["derivatives"]]
 
 
 def _owner_rows(landed):
@@ -61,8 +65,9 @@ def _owner_rows(landed):
     ]
 
 
-def test_reporting_owners(spark, landed):
-    assert_rows(sources.reporting_owners(spark, landed.data_dir), _owner_rows(landed))
+@result_of(sources.reporting_owners)
+def reporting_owners(landed):
+    return _owner_rows(landed)
 
 
 def _partnerships(landed):
@@ -71,7 +76,8 @@ def _partnerships(landed):
     return [pair for roster in rosters for pair in combinations(roster, 2)]
 
 
-def test_independent_spells(spark, landed):
+@result_of(analytics.independent_cluster_spells)
+def independent_spells(landed):
     look_alikes = sql_rows(landed.data_dir, SIMILAR_OWNER_NAMES)
     links = _partnerships(landed) + [(r["owner_cik_a"], r["owner_cik_b"]) for r in look_alikes]
     parties = {cik: min(party) for cik, party in brute_force.components(links).items()}
@@ -85,10 +91,11 @@ def test_independent_spells(spark, landed):
         }
         spell |= {"independent_buyers": len(buyers), "is_independent": len(buyers) > 1}
     assert any(spell["independent_buyers"] < spell["buyers"] for spell in spells)
-    assert_rows(analytics.independent_cluster_spells(spark, landed.data_dir), spells)
+    return spells
 
 
-def test_joint_filer_groups(spark, landed):
+@result_of(analytics.joint_filer_groups)
+def joint_filer_groups(landed):
     pairs = _partnerships(landed)
     partners = brute_force.neighbours_of(pairs)
     expected = [
@@ -96,11 +103,12 @@ def test_joint_filer_groups(spark, landed):
         for cik, group in brute_force.components(pairs).items()
     ]
     assert expected
-    assert_rows(analytics.joint_filer_groups(spark, landed.data_dir), expected)
+    return expected
 
 
-def test_footnoted_prices(spark, landed):
-    expected = [
+@result_of(sources.footnoted_prices)
+def footnoted_prices(landed):
+    return [
         document
         | line
         | {"note_seq": seq, "footnote_id": note}
@@ -109,19 +117,20 @@ def test_footnoted_prices(spark, landed):
         for line in document["transactions"]
         for seq, note in enumerate(line["notes"])
     ]
-    assert_rows(sources.footnoted_prices(spark, landed.data_dir), expected)
 
 
-def test_resolved_entries(spark, landed):
-    assert_rows(sources.resolve_filings(spark, landed.data_dir), landed.entries)
+@result_of(sources.resolve_filings)
+def resolved_entries(landed):
+    return landed.entries
 
 
-def test_skipped_filings(spark, landed):
-    expected = [e | {"reason": e["outcome"]} for e in landed.entries if e["is_skipped"]]
-    assert_rows(sources.skipped_filings(spark, landed.data_dir), expected)
+@result_of(sources.skipped_filings)
+def skipped_filings(landed):
+    return [e | {"reason": e["outcome"]} for e in landed.entries if e["is_skipped"]]
 
 
-def test_index_coverage(spark, landed):
+@result_of(sources.index_coverage)
+def index_coverage(landed):
     def kind(entry):
         if entry["outcome"] != "valid":
             return "skipped" if entry["is_skipped"] else "fetch_errors"
@@ -136,10 +145,11 @@ def test_index_coverage(spark, landed):
         row["index_date"], row["index_rows"], row["filings"] = date, len(entries), len(filings)
         row["coverage"] = row["with_transactions"] / len(entries)
         expected.append(row)
-    assert_rows(sources.index_coverage(spark, landed.data_dir), expected)
+    return expected
 
 
-def test_skip_drift(spark, landed):
+@result_of(sources.skip_drift_by_agent)
+def skip_drift(landed):
     first = {}
     for entry in sorted(landed.entries, key=lambda e: (e["index_date"], e["line_id"])):
         if entry["outcome"] != "fetch_error":
@@ -157,34 +167,38 @@ def test_skip_drift(spark, landed):
         counts = {"filings": len(filings), "skipped": len(skipped), "skip_rate": rate}
         drift = {"is_drift": rate > 0.02, "top_reason": reason, "example_accession": example}
         expected.append(filings[0] | counts | drift)
-    assert_rows(sources.skip_drift_by_agent(spark, landed.data_dir), expected)
+    return expected
 
 
-def test_market_verdicts(spark, landed):
-    expected = map(brute_force.read_download, landed.tables["market_fetches"])
-    assert_rows(sources.market_fetch_guard(spark, landed.data_dir), expected)
+@result_of(sources.market_fetch_guard)
+def market_verdicts(landed):
+    return map(brute_force.read_download, landed.tables["market_fetches"])
 
 
-def test_market_refresh(spark, landed):
-    assert_rows(plans.market_refresh(spark, landed.data_dir), landed.closes)
+@result_of(plans.market_refresh)
+def refreshed_closes(landed):
+    return landed.closes
 
 
-def test_daily_ingest(spark, landed):
-    assert_rows(plans.daily_ingest(spark, landed.data_dir), chain(*landed.partitions.values()))
+@result_of(plans.daily_ingest)
+def lake_rows(landed):
+    return chain(*landed.partitions.values())
 
 
-def test_ingest_status(spark, landed):
+@result_of(plans.ingest_status)
+def ingest_status(landed):
     outcomes = {day["outcome"] for day in landed.status}
     assert outcomes == {"written", "fetch_failed", "index_rejected"}
-    assert_rows(plans.ingest_status(spark, landed.data_dir), landed.status)
+    return landed.status
 
 
-def test_freshness_record(spark, landed):
-    newest = [day for day in landed.status if day["filed_date"] == max(landed.partitions)]
-    assert_rows(plans.freshness_record(spark, landed.data_dir), newest)
+@result_of(plans.freshness_record)
+def freshness_record(landed):
+    return [day for day in landed.status if day["filed_date"] == max(landed.partitions)]
 
 
-def test_backfill(spark, landed):
+@result_of(plans.resumable_backfill)
+def backfilled_days(landed):
     stored = {row["filed_date"] for row in landed.tables["lake_partitions"]}
     fetched = {fetch["index_date"] for fetch in landed.fetches}
     expected, date, has_failed = [], dt.date(2024, 7, 22), False
@@ -201,16 +215,17 @@ def test_backfill(spark, landed):
             outcome = "failed" if has_failed else "not_landed"
         expected.append({"filed_date": date, "outcome": outcome, "row_count": rows})
         date += dt.timedelta(3 if date.weekday() == 4 else 1)
-    assert_rows(plans.resumable_backfill(spark, landed.data_dir), expected)
+    return expected
 
 
-def test_rematerialize(spark, landed):
+@result_of(plans.rematerialize_partitions)
+def rewritten_partitions(landed):
     def outcome(date):
         if date not in landed.partitions:
             return "kept"
         return "replaced" if date in landed.stored else "added"
 
-    expected = [
+    return [
         {
             "filed_date": date,
             "outcome": outcome(date),
@@ -220,10 +235,10 @@ def test_rematerialize(spark, landed):
         }
         for date, rows in (landed.stored | landed.partitions).items()
     ]
-    assert_rows(plans.rematerialize_partitions(spark, landed.data_dir), expected)
 
 
-def test_trial_run(spark, landed):
+@result_of(plans.trial_run_code_summary)
+def trial_summary(landed):
     date, entries = max(grouped(landed.entries, "index_date").items())
     sample, days = sorted(entries, key=lambda entry: entry["line_id"])[:25], dict(landed.stored)
     if all(entry["outcome"] != "fetch_error" for entry in sample):
@@ -234,20 +249,23 @@ def test_trial_run(spark, landed):
         values = [math.prod(pair) for pair in factors if None not in pair]
         whole = math.copysign(math.floor(abs(sum(values)) + 0.5), sum(values)) if values else None
         expected.append({"transaction_code": code, "row_count": len(rows), "gross_value": whole})
-    assert_rows(plans.trial_run_code_summary(spark, landed.data_dir), expected)
+    return expected
 
 
-def test_nightly_run(spark, landed, tmp_path):
+@result_of(plans.nightly_run)
+def flows_after_the_night(landed):
     rows = chain(*(landed.stored | landed.partitions).values())
-    morning_after = write_tables(tmp_path, form4_lake=rows, market_closes=landed.closes)
     statement = f"""
         SELECT *, (SELECT max(close_level) FROM market_closes
             WHERE observation_date = transaction_date) AS close_level
         FROM ({DAILY_FLOWS})"""
-    assert_matches_sql(plans.nightly_run(spark, landed.data_dir), morning_after, statement)
+    with TemporaryDirectory() as folder:
+        write_tables(folder, form4_lake=rows, market_closes=landed.closes)
+        return sql_rows(folder, statement)
 
 
-def test_streamed_ingest(spark, landed):
+@result_of(streaming.stream_daily_ingest)
+def streamed_partitions(landed):
     good = [fetch for fetch in landed.fetches if landed.rows_of(fetch) is not None]
     expected = []
     for date, fetches in grouped(good, "index_date").items():
@@ -256,18 +274,33 @@ def test_streamed_ingest(spark, landed):
         shares = [row["shares"] for row in rows if row["shares"] is not None]
         counts = {"filed_date": date, "row_count": len(rows), "filings": _filings(rows)}
         expected.append(fetch | counts | {"total_shares": sum(shares) if shares else None})
-    assert_rows(streaming.stream_daily_ingest(spark, landed.data_dir), expected)
+    return expected
 
 
-def test_streamed_parse_health(spark, landed):
+@result_of(streaming.stream_parse_health)
+def hourly_verdicts(landed):
     def slot(row):
         verdict = {200: row["verdict"], 404: "not_found"}.get(row["http_status"], "http_error")
         at = row["fetched_at"].astimezone(dt.UTC)
         return row | {"fetch_date": at.date(), "fetch_hour": at.hour, "verdict": verdict}
 
     hours = grouped(map(slot, landed.documents), "fetch_date", "fetch_hour", "verdict")
-    expected = [
+    return [
         rows[0] | dict(responses=len(rows), example_document_id=min(r["document_id"] for r in rows))
         for rows in hours.values()
     ]
-    assert_rows(streaming.stream_parse_health(spark, landed.data_dir), expected)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "tangled_dir"])
+def landed(request):
+    return Landed(request.getfixturevalue(request.param))
+
+
+@pytest.fixture(scope="module")
+def results(spark, landed, request):
+    yield from side_by_side(request, "query", lambda query: query(spark, landed.data_dir))
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_brute_force(results, landed, query):
+    assert_rows(results[query].result(), EXPECTED[query](landed))

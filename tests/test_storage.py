@@ -24,6 +24,14 @@ def _files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}
 
 
+def test_a_journal_always_gives_its_last_record(spark, tmp_path):
+    journal = Journal(Folder(spark, str(tmp_path / "journal")))
+    assert (journal.current(), journal.current_path()) == ({}, None)
+    for version in range(1, 20):
+        journal.update(lambda record: {"version": record.get("version", 0) + 1})
+        assert journal.current() == {"version": version}
+
+
 def test_a_writer_that_loses_a_race_builds_on_the_winners_record(spark, tmp_path):
     journal = Journal(Folder(spark, str(tmp_path)))
 

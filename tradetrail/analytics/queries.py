@@ -81,7 +81,7 @@ def linked_page_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each issuer and owner page is from the front pages."""
     return networks.link_depths(
         views.transactions(spark, data_dir),
-        views.flows(spark, data_dir),
+        views.trade_flows(spark, data_dir),
         views.flows_through(spark, data_dir),
         views.buys_through(spark, data_dir),
     )

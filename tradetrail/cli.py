@@ -70,6 +70,13 @@ class Commands:
         """Show what each lake partition holds, newest first."""
         self._show(inventory(self._workspace().lake.snapshot()).orderBy(F.desc("filed_date")))
 
+    def status(self) -> None:
+        """Show the 'data through' record, and how the latest days' ingests went."""
+        workspace = self._workspace()
+        self._show(workspace.freshness.read())
+        if workspace.ingest_status.exists():
+            self._show(workspace.ingest_status.read().orderBy(F.desc("filed_date")))
+
     def ingest(self) -> bool:
         """Ingest landed days into the lake. Fails if a day could not be written."""
         status = ingest(self._workspace(), self._landing(), self.args.day)
@@ -205,6 +212,7 @@ _LANDED = ("--workspace", "--input", "--mirror")
 _USAGE = {
     Commands.load_history: ("--workspace", "--input"),
     Commands.inventory: ("--workspace",),
+    Commands.status: ("--workspace",),
     Commands.ingest: (*_LANDED, "--day"),
     Commands.backfill: (*_LANDED, "start", "end"),
     Commands.trial: (*_LANDED, "date", "--limit"),

@@ -5,7 +5,7 @@ lost executor costs one step. No neighbour list is ever collected, so a hub is j
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,22 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     return salted_join(first, second, ["near"], ["node"], salts=2).select("node", label)
 
 
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between different labels."""
+    for end in ("src", "dst"):
+        links = links.join(merge.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+    return links.where("src != dst").distinct()
+
+
+def _final_labels(merges: Sequence[DataFrame], step: int = 0) -> DataFrame:
+    """Each `node` of a step with its `final` label, and the step in which that ran out of edges."""
+    merge, final = merges[step], F.struct(F.lit(step).alias("step"), "label")
+    if step + 1 < len(merges):
+        merge = merge.join(_final_labels(merges, step + 1).toDF("label", "later"), "label", "left")
+        final = F.coalesce("later", final)
+    return merge.select("node", final.alias("final"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its `component`, and the `component_size`.
 
@@ -59,20 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, merges, remaining = scratch.save(both_ways(edges)), [], None
         while remaining != 0:
             merges.append(scratch.save(_merge_targets(links, seed=len(merges))))
-            for end in ("src", "dst"):
-                links = links.join(merges[-1].toDF(end, "label"), end).drop(end)
-                links = links.withColumnRenamed("label", end)
-            links, remaining = scratch.save_counting(links.where("src != dst").distinct())
-
-        # A label is paired with the step in which its component ran out of edges.
-        labels = None
-        for step, merge in reversed(list(enumerate(merges))):
-            final = F.struct(F.lit(step).alias("step"), "label")
-            if labels is not None:
-                merge = merge.join(labels.toDF("label", "later"), "label", "left")
-                final = F.coalesce("later", final)
-            labels = merge.select("node", final.alias("final"))
-        labels = materialize(labels.select("node", "final.*"))
+            links, remaining = scratch.save_counting(_contract(links, merges[-1]))
+        labels = materialize(_final_labels(merges).select("node", "final.*"))
 
     group = ["step", "label"]
     summary = labels.groupBy(*group).agg(

@@ -46,6 +46,22 @@ def insider_flows(clean: DataFrame) -> DataFrame:
     return totals.select("issuer_cik", *labels, "transaction_date", *FLOW_MEASURES)
 
 
+def trade_flows(clean: DataFrame) -> DataFrame:
+    """Each priced trade shaped as a row of `insider_flows`, without the counts of owners.
+
+    A report that only adds up the mart's values gives the same on these, with two shuffles fewer.
+    """
+    value = trades.gross_value()
+    return clean.where(trades.is_priced_trade()).select(
+        *ISSUER_DAY,
+        "issuer_name",
+        "issuer_symbol",
+        F.when(trades.is_buy(), value).alias("buy_value"),
+        F.when(trades.is_sale(), value).alias("sell_value"),
+        F.zeroifnull(trades.signed_value()).alias("net_flow"),
+    )
+
+
 def first_purchases(clean: DataFrame) -> DataFrame:
     """The buys, priced or not, on the first day in the lake that an owner bought an issuer.
 

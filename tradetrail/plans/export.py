@@ -38,7 +38,7 @@ _CSV = {
 
 
 def export_table(workspace: Workspace) -> DailyTable:
-    return DailyTable(workspace.folder / "notable_exports", _SCHEMA, "csv", _CSV)
+    return DailyTable(workspace.folder / "notable_exports", _SCHEMA, ["trade_rank"], "csv", _CSV)
 
 
 def largest_trades_per_day(clean: DataFrame, size: int = BOARD_SIZE) -> DataFrame:

@@ -13,13 +13,13 @@ def lake_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_flow_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buys, sells, net flow and active issuers of the trailing 30 days."""
-    flows = views.flows(spark, data_dir)
+    flows = views.trade_flows(spark, data_dir)
     return front_page.net_flow_kpis(flows, views.flows_through(spark, data_dir))
 
 
 def daily_flows_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily buying and selling of the trailing 30 days, beside the index close."""
-    flows, closes = views.flows(spark, data_dir), views.closes(spark, data_dir)
+    flows, closes = views.trade_flows(spark, data_dir), views.closes(spark, data_dir)
     return front_page.daily_flows_vs_market(flows, closes, views.flows_through(spark, data_dir))
 
 
@@ -31,7 +31,7 @@ def notable_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issuer's flows over the trailing 30 and 90 days."""
-    flows = views.flows(spark, data_dir)
+    flows = views.trade_flows(spark, data_dir)
     return front_page.flow_leaders(flows, views.flows_through(spark, data_dir))
 
 

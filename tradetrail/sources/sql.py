@@ -49,13 +49,18 @@ FROM ({INDEX_VERDICTS}) JOIN index_fetches USING (fetch_id, index_date)
 LEFT JOIN index_lines USING (fetch_id) WHERE verdict NOT IN ('ok', 'absent') GROUP BY ALL
 """
 
-OWNERSHIP_ENTRIES = f"""
+READABLE_OWNERSHIP_ENTRIES = f"""
 SELECT line_id, index_date, form_type, company_name, cik,
     regexp_replace(string_split(file_name, '/')[-1], '[.]txt$', '') AS accession_number,
     '/archive/data/' || string_split(file_name, '/')[3] || '/'
-        || replace(accession_number, '-', '') AS filing_dir
+        || replace(accession_number, '-', '') AS filing_dir,
+    fetch_id, is_current
 FROM ({INDEX_ENTRIES}) JOIN ({INDEX_VERDICTS}) USING (fetch_id)
-WHERE is_current AND verdict = 'ok' AND form_type IN ('4', '4/A')
+WHERE verdict = 'ok' AND form_type IN ('4', '4/A')
+"""
+
+OWNERSHIP_ENTRIES = f"""
+SELECT * EXCLUDE (fetch_id, is_current) FROM ({READABLE_OWNERSHIP_ENTRIES}) WHERE is_current
 """
 
 PICKED_DOCUMENTS = """

@@ -11,7 +11,7 @@ a day.
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,10 +35,13 @@ class Snapshot(NamedTuple):
 
 
 class DailyTable:
+    """`sort_by` orders the rows within each file."""
+
     def __init__(
         self,
         folder: Folder,
         schema: T.StructType,
+        sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
@@ -46,6 +49,7 @@ class DailyTable:
         self.schema = schema
         self._data = folder / "data"
         self._journal = Journal(folder / "journal")
+        self._sort_by = sort_by
         self._format = file_format
         self._options = dict(options or {})
 
@@ -84,8 +88,9 @@ class DailyTable:
         note = {"write": f"w{unique_name()}"}
         target = self._data / f"write={note['write']}"
         rows = rows.select(*self.schema.names)
-        writer = (rows if is_arranged else self._arranged_by_day(rows)).write
-        writer.format(self._format).options(**self._options).partitionBy(DAY).save(target.path)
+        if not is_arranged:
+            rows = self._arranged_by_day(rows).sortWithinPartitions(DAY, *self._sort_by)
+        rows.write.format(self._format).options(**self._options).partitionBy(DAY).save(target.path)
         filled = {dt.date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in target.names()}
         empty = set(days) - filled
         for day in empty:

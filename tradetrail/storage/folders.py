@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -86,8 +87,8 @@ class Journal:
         self._folder = folder
 
     def current_path(self) -> str | None:
-        names = self._folder.names()
-        return (self._folder / names[-1]).path if names else None
+        version = self._latest_version()
+        return (self._folder / self._name(version)).path if version else None
 
     def current(self) -> Record:
         """The record; empty if none has been written."""
@@ -100,11 +101,24 @@ class Journal:
             changed = change(record)
             if changed == record:
                 return record
-            if self._folder.add_text(f"{version + 1:010d}.json", json.dumps(changed)):
+            if self._folder.add_text(self._name(version + 1), json.dumps(changed)):
                 return changed
 
     def _latest(self) -> tuple[int, Record]:
-        names = self._folder.names()
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        version = self._latest_version()
+        return version, json.loads(self._folder.read_text(self._name(version))) if version else {}
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last, even after years of batches."""
+
+        def is_free(version: int) -> bool:
+            return not (self._folder / self._name(version)).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010d}.json"

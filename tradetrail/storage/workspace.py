@@ -19,7 +19,8 @@ class Workspace:
         self.spark = spark
         self.folder = Folder(spark, str(root))
 
-        self.lake = DailyTable(self.folder / "lake", LAKE)
+        # Most readers want only buys and sales, and can then skip the pages of other codes.
+        self.lake = DailyTable(self.folder / "lake", LAKE, ["transaction_code", "issuer_cik"])
         self.market_closes = self.table("market_closes")
 
         self.freshness = Freshness(self.folder / "freshness")

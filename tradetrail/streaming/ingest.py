@@ -21,8 +21,8 @@ from tradetrail.streaming.arrivals import checkpointed
 def ingest_fetches(workspace: Workspace, landing: Landing, fetches: DataFrame) -> None:
     """Give each day its latest successful fetch, among these and the one that is already stored.
 
-    Every partition notes the fetch it came from, so an older or a repeated fetch is ignored and
-    the order of arrival doesn't matter.
+    Every partition notes the fetch it came from, so an older fetch is ignored, a repeated one
+    writes the same rows, and the order of arrival doesn't matter.
     """
     stored = workspace.lake.days()
 

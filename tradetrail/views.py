@@ -29,6 +29,10 @@ def flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.insider_flows(clean(spark, data_dir))
 
 
+def trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.trade_flows(clean(spark, data_dir))
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.owner_transactions(clean(spark, data_dir))
 
