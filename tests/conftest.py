@@ -12,7 +12,9 @@ from tradetrail.storage.workspace import Workspace
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone shows it.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -4,6 +4,7 @@ import argparse
 import datetime as dt
 import importlib
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradetrail.models import queries as models
+from tradetrail.models.training import ModelStore
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans.backfill import backfill
 from tradetrail.plans.backup import Backups, backup_and_verify, copy_lake
@@ -41,6 +44,13 @@ from tradetrail.streaming.ingest import start_ingest
 
 QUERY_PACKAGES = ("sources", "operators", "reports", "analytics", "models", "plans", "streaming")
 
+MODELS = {
+    "filer_errors": models.filer_error_model,
+    "amendment_risk": models.amendment_risk_model,
+    "buying_outlook": models.next_month_buying_model,
+    "footnotes": models.price_footnote_classes,
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's `queries` module."""
@@ -168,6 +178,14 @@ class Commands:
             rows = self._arrivals("form4_lake")
             live_views.VIEWS[job].start(workspace, rows, every).awaitTermination()
 
+    def score(self) -> None:
+        """Train a model, keep it in the workspace, and replace its stored scores."""
+        workspace, folder = self._workspace(), f"models/{self.args.model}"
+        store = ModelStore(workspace.folder / folder, self.args.reuse)
+        scores = MODELS[self.args.model](self.spark, self.args.input, store)
+        workspace.table(f"{folder}/scores").replace(scores)
+        print(json.dumps(store.report(), indent=2))
+
     def query(self) -> None:
         """Run a named query on the input tables, and show it or write it as Parquet."""
         rows = named_queries()[self.args.name](self.spark, self.args.input)
@@ -227,6 +245,7 @@ _USAGE = {
     Commands.restore: ("--workspace", "--backups", "date"),
     Commands.unused: ("--workspace",),
     Commands.stream: ("--workspace", "--input", "job", "--every"),
+    Commands.score: ("--workspace", "--input", "model", "--reuse"),
     Commands.query: ("--input", "name", "--output"),
 }
 
@@ -241,12 +260,14 @@ def _parser() -> argparse.ArgumentParser:
         "--backups": {"required": True, "help": "the folder of backups"},
         "--every": {"help": "keep running and poll at this interval, such as '1 minute'"},
         "--output": {"help": "a new folder to write the result to"},
+        "--reuse": {"action": "store_true", "help": "score with the saved model; don't train"},
         "start": _DATE,
         "end": _DATE,
         "date": _DATE,
         "dataset": {"choices": list(FILER_PAGES)},
         "cik": {"type": int},
         "job": {"choices": ["ingest", "parse_health", *live_views.VIEWS]},
+        "model": {"choices": list(MODELS)},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
     }
     parser = argparse.ArgumentParser(prog="tradetrail", description=__doc__)

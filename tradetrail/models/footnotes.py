@@ -78,8 +78,7 @@ def classify_footnotes(footnoted: DataFrame, store: ModelStore) -> DataFrame:
         .withColumn("label", _weak_label(F.col("wording")))
         .withColumn("is_held_out", F.pmod(F.xxhash64("document_id"), HOLD_OUT_ONE_IN) == 0)
     )
-    path = store.new_path()
-    _fit(notes.where(F.col("label").isNotNull() & ~F.col("is_held_out"))).save(path)
+    path = store.saved(lambda: _fit(notes.where("label IS NOT NULL AND NOT is_held_out")))
     predicted = PipelineModel.load(path).transform(_with_words(notes))
 
     agrees = (F.col("prediction") == F.col("label")).cast("int")

@@ -1,4 +1,7 @@
-"""Each model trained on the input tables in `data_dir`, saved in a fresh workspace, and applied."""
+"""Each model applied to the input tables in `data_dir`.
+
+Models are kept in `store`. Without one, they are trained anew and saved in a fresh folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,38 +12,43 @@ from tradetrail.models.filer_errors import score_filer_errors
 from tradetrail.models.footnotes import classify_footnotes
 from tradetrail.models.segments import segment_insiders
 from tradetrail.models.training import ModelStore
-from tradetrail.sources.queries import footnoted_prices
-from tradetrail.sources.tables import read_lake, read_table
-from tradetrail.storage.workspace import Workspace
-
-
-def _store(spark: SparkSession, name: str) -> ModelStore:
-    return ModelStore(Workspace.fresh(spark).folder / "models" / name)
+from tradetrail.sources.ownership import footnoted_prices
+from tradetrail.sources.tables import read_documents, read_lake, read_table
+from tradetrail.storage.keyed import KeyedTable
+from tradetrail.storage.scratch import fresh_folder
 
 
-def filer_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def filer_error_model(
+    spark: SparkSession, data_dir: str, store: ModelStore | None = None
+) -> DataFrame:
     """How likely each open-market price is to be a filer's error."""
-    staged = views.staged(spark, data_dir)
-    reviews = read_table(spark, data_dir, "price_reviews")
-    return score_filer_errors(staged, reviews, _store(spark, "filer_errors"))
+    staged, reviews = views.staged(spark, data_dir), read_table(spark, data_dir, "price_reviews")
+    return score_filer_errors(staged, reviews, store or ModelStore(fresh_folder(spark)))
 
 
-def amendment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def amendment_risk_model(
+    spark: SparkSession, data_dir: str, store: ModelStore | None = None
+) -> DataFrame:
     """How likely each original filing is to be amended within 30 days."""
-    return score_amendment_risk(read_lake(spark, data_dir), _store(spark, "amendment_risk"))
+    lake = read_lake(spark, data_dir)
+    return score_amendment_risk(lake, store or ModelStore(fresh_folder(spark)))
 
 
-def next_month_buying_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_month_buying_model(
+    spark: SparkSession, data_dir: str, store: ModelStore | None = None
+) -> DataFrame:
     """How likely each issuer is to see an insider's purchase in each forecast month."""
-    return forecast_buying(read_lake(spark, data_dir), _store(spark, "buying_outlook"))
+    return forecast_buying(read_lake(spark, data_dir), store or ModelStore(fresh_folder(spark)))
 
 
-def insider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each insider's trading habit, and the segment that it falls in."""
-    centres = Workspace.fresh(spark).table("models/segments", ["segment"])
-    return segment_insiders(views.clean(spark, data_dir), centres)
+def price_footnote_classes(
+    spark: SparkSession, data_dir: str, store: ModelStore | None = None
+) -> DataFrame:
+    """Each footnoted price with what its footnote means."""
+    notes = footnoted_prices(read_documents(spark, data_dir))
+    return classify_footnotes(notes, store or ModelStore(fresh_folder(spark)))
 
 
-def price_footnote_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each footnoted price with what its footnote means."""
-    return classify_footnotes(footnoted_prices(spark, data_dir), _store(spark, "footnotes"))
+def insider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each insider's trading habit, and the segment that it falls in."""
+    return segment_insiders(views.clean(spark, data_dir), KeyedTable(fresh_folder(spark)))

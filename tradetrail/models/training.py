@@ -6,11 +6,12 @@ sampled, so the same input gives the same scores however it is partitioned.
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +28,26 @@ SCORE_DECIMALS = 6
 
 
 class ModelStore:
-    """The saved versions of one model, and a record of the current one and its quality."""
+    """The saved versions of one model, and a record of the current one and its quality.
 
-    def __init__(self, folder: Folder):
+    With `reuse`, rows are scored by the current version, and training happens only without one.
+    """
+
+    def __init__(self, folder: Folder, reuse: bool = False):
         self._folder = folder
+        self._reuse = reuse
         self._journal = Journal(folder / "current")
 
-    def new_path(self) -> str:
-        return (self._folder / unique_name()).path
+    def saved(self, train: Callable[[], MLWritable]) -> str:
+        """The path of the version to score with."""
+        if self._reuse and (current := self.report()):
+            return current["path"]
+        path = (self._folder / unique_name()).path
+        train().save(path)
+        return path
 
     def publish(self, path: str, **report: object) -> None:
-        log.info("model saved at %s: %s", path, report)
+        log.info("model %s: %s", path, report)
         self._journal.update(lambda _: {"path": path, **report})
 
     def report(self) -> Record:
@@ -64,22 +74,10 @@ def train_and_score(
 
     Returns `key`, `label`, `is_held_out` and `score`. A feature that is null counts as 0.
     """
-    spark = examples.sparkSession
     values = F.array(*(F.zeroifnull(feature.cast("double")) for feature in features.values()))
     columns = {"label": label, "is_training": is_training, "is_held_out": is_held_out, "x": values}
     rows = materialize(examples.withColumns(columns).select(*key, *columns))
-
-    # One featureless example of each label is a weak prior, which defines a model even when the
-    # training rows lack a label.
-    blank = [0.0] * len(features)
-    prior = local_frame(spark, [(False, blank), (True, blank)], "label boolean, x array<double>")
-    training = (
-        rows.where(F.col("is_training") & F.col("label").isNotNull())
-        .unionByName(prior, allowMissingColumns=True)
-        .withColumn("label", F.col("label").cast("double"))
-    )
-    learner, path = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5), store.new_path()
-    learner.fit(_with_vector(in_fixed_order(training, [*key, "label"]))).save(path)
+    path = store.saved(lambda: _fit(rows.where("is_training"), key, len(features)))
 
     model = LogisticRegressionModel.load(path)
     score = F.round(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score")
@@ -89,6 +87,19 @@ def train_and_score(
     return scored
 
 
+def _fit(rows: DataFrame, key: Sequence[str], width: int) -> LogisticRegressionModel:
+    """A featureless example of each label is added: a weak prior, in case the rows lack a label."""
+    blanks = [(label, [0.0] * width) for label in (False, True)]
+    prior = local_frame(rows.sparkSession, blanks, "label boolean, x array<double>")
+    training = (
+        rows.dropna(subset="label")
+        .unionByName(prior, allowMissingColumns=True)
+        .withColumn("label", F.col("label").cast("double"))
+    )
+    learner = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5)
+    return learner.fit(_with_vector(in_fixed_order(training, [*key, "label"])))
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("x"))
 

@@ -6,7 +6,7 @@ what the job left there. Use the command line to run the jobs on a lasting works
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail import views
@@ -30,8 +30,8 @@ from tradetrail.sources.tables import read_lake, read_table
 from tradetrail.storage.scratch import Scratch
 from tradetrail.storage.workspace import Workspace
 
-# The incremental jobs start from a table that was built when this was the latest year filed.
-STORED_YEAR = 2025
+# The year of filings from which the incremental jobs start, unless another is given.
+BASE_YEAR = 2025
 
 
 def _with_stored_lake(spark: SparkSession, data_dir: str) -> Workspace:
@@ -143,27 +143,36 @@ def daily_notable_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_notable(Workspace.fresh(spark), views.clean(spark, data_dir)).read()
 
 
-def merge_staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _filed_around(year: int) -> tuple[Column, Column, Column]:
+    """Whether a row was filed before, in or after a year, in a form that reaches the scan."""
+    filed, first, last = F.col("filed_date"), dt.date(year, 1, 1), dt.date(year, 12, 31)
+    return filed < first, filed.between(first, last), filed > last
+
+
+def merge_staged_transactions(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
+) -> DataFrame:
     """Resolve one year, then merge in the later days, a backfill, and that year once more."""
-    lake, year = read_lake(spark, data_dir), F.year("filed_date")
+    lake, (earlier, base, later) = read_lake(spark, data_dir), _filed_around(base_year)
     staged = Workspace.fresh(spark).staged_transactions
-    deliveries = [year == STORED_YEAR, year > STORED_YEAR, year < STORED_YEAR, year == STORED_YEAR]
-    for batch, is_delivered in enumerate(deliveries):
+    for batch, is_delivered in enumerate([base, later, earlier, base]):
         incremental.merge_staged(staged, lake.where(is_delivered), batch)
     return staged.read()
 
 
-def refresh_insider_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a flows mart from the end of the stored year up to date, and return what changed."""
-    lake, is_new = read_lake(spark, data_dir), F.year("filed_date") > STORED_YEAR
+def refresh_insider_flows(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
+) -> DataFrame:
+    """Bring the flows mart of a year's end up to date, and return the days that changed."""
+    lake, (_, _, later) = read_lake(spark, data_dir), _filed_around(base_year)
     mart = Workspace.fresh(spark).insider_flows
-    mart.replace(marts.insider_flows(clean_transactions(lake.where(~is_new))))
-    return incremental.refresh_flows(mart, lake, lake.where(is_new))
+    mart.replace(marts.insider_flows(clean_transactions(lake.where(~later))))
+    return incremental.refresh_flows(mart, lake, lake.where(later))
 
 
-def refresh_first_buys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add all other years to an owner mart of the stored year, and return the moved first buys."""
-    lake, is_new = read_lake(spark, data_dir), F.year("filed_date") != STORED_YEAR
+def refresh_first_buys(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+    """Extend the owner mart of one year to the whole lake, and return the first buys that moved."""
+    lake, (_, base, _) = read_lake(spark, data_dir), _filed_around(base_year)
     mart = Workspace.fresh(spark).owner_transactions
-    mart.replace(marts.owner_transactions(clean_transactions(lake.where(~is_new))))
-    return incremental.refresh_owner_mart(mart, lake, lake.where(is_new))
+    mart.replace(marts.owner_transactions(clean_transactions(lake.where(base))))
+    return incremental.refresh_owner_mart(mart, lake, lake.where(~base))
