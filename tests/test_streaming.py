@@ -121,3 +121,15 @@ def test_documents_are_counted_and_quarantined_once(spark, workspace, tmp_path,
     ]
     quarantined = parse_health.quarantined(workspace)
     assert tuples(quarantined, "document_id", "body") == [(0, "<cut"), (2, "<cut")]
+
+
+def test_a_running_monitor_ends_as_a_whole_when_counting_fails(
+    spark, workspace, tmp_path, monkeypatch
+):
+    folder = tmp_path / "arrivals"
+    deliver(folder, "filing_documents", responses("document_id", [None], file_name="f.xml"))
+    arrivals = read_arrivals(spark, folder, "filing_documents")
+    monkeypatch.setattr(KeyedTable, "upsert", _stop)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        parse_health.monitor_documents(workspace, arrivals, every="1 second")
+    assert spark.streams.active == []

@@ -251,6 +251,7 @@ _USAGE = {
 
 
 def _parser() -> argparse.ArgumentParser:
+    queries = named_queries()
     arguments = {
         "--workspace": {"required": True, "help": "the folder in which the jobs keep their tables"},
         "--input": {"required": True, "help": "the folder of input tables"},
@@ -268,7 +269,7 @@ def _parser() -> argparse.ArgumentParser:
         "cik": {"type": int},
         "job": {"choices": ["ingest", "parse_health", *live_views.VIEWS]},
         "model": {"choices": list(MODELS)},
-        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "name": {"choices": list(queries), "metavar": "NAME", "help": "one of the queries below"},
     }
     parser = argparse.ArgumentParser(prog="tradetrail", description=__doc__)
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
@@ -279,6 +280,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         for argument in names:
             command.add_argument(argument, **arguments[argument])
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name:32}{query.__doc__}" for name, query in queries.items())
     return parser
 
 

@@ -18,18 +18,13 @@ class DataTestFailure(RuntimeError):
 
 def require_none(violations: DataFrame, rule: str) -> None:
     """Raise `DataTestFailure`, with an example, if there is any violation."""
-    examples = violations.select(F.first(F.struct("*"))).first()[0]
-    if examples is not None:
-        raise DataTestFailure(f"{rule}; broken by {examples.asDict()}")
-
-
-def _names_of_true(rules: Mapping[str, Column]) -> Column:
-    return F.array(*(F.when(broken, name) for name, broken in rules.items()))
+    if example := violations.first():
+        raise DataTestFailure(f"{rule}; broken by {example.asDict()}")
 
 
 def _one_row_per_rule(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:
-    broken = rows.withColumn(name, F.explode(_names_of_true(rules)))
-    return broken.where(F.col(name).isNotNull())
+    broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
+    return rows.withColumn(name, F.explode(broken)).where(F.col(name).isNotNull())
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,7 +18,8 @@ def resolve_entries(entries: DataFrame, listings: DataFrame, documents: DataFram
 
     A withdrawn or unreadable filing is skipped. A `fetch_error` is not: the filing may be fine,
     so its day must fail and be fetched again. A document is parsed once, however often it is
-    listed, and before the shuffle that picks the latest response.
+    listed, and before the shuffle that picks the latest response. Both sides of the last join
+    are shuffled for it alone, so adaptive execution can split a filing that is listed endlessly.
     """
     file = ["filing_dir", "file_name"]
     judged = latest(ownership.judge_documents(documents), file, ["fetched_at", "document_id"])

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradetrail.frames import concurrently
 from tradetrail.sources import filings, form_index
 from tradetrail.sources.landing import Landing
 from tradetrail.storage.scratch import Scratch
@@ -74,6 +76,9 @@ class Intake:
         if self.is_partial or is_sample:
             entries = self.scratch.save(entries)
             folders = entries.select("filing_dir").distinct()
-            listings = _responses_for(listings, folders)
-            documents = _responses_for(documents, folders)
+            listings, documents = concurrently(
+                entries.sparkSession,
+                partial(_responses_for, listings, folders),
+                partial(_responses_for, documents, folders),
+            )
         return filings.resolve_entries(entries, listings, documents)

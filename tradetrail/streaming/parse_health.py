@@ -6,6 +6,8 @@ quarantine. The second counts that sink's rows. Its state is a few rows per hour
 watermark and no response is too late.
 """
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,10 @@ from tradetrail.storage.keyed import KeyedTable
 from tradetrail.storage.workspace import Workspace
 from tradetrail.streaming.arrivals import checkpointed
 
+# Every partition of the state is committed with every batch, so the counts get only a few, not
+# the thousands that a session sized for the lake would give them.
+STATE_PARTITIONS = 8
+
 _VERDICTS = T.StructType([*TABLES["filing_documents"], T.StructField("verdict", T.StringType())])
 
 
@@ -44,9 +50,10 @@ def start_validation(
 
 
 def start_counting(workspace: Workspace, every: str | None = None) -> StreamingQuery:
-    fetched_at = F.col("fetched_at")
+    session, fetched_at = workspace.spark.newSession(), F.col("fetched_at")
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
     counts = (
-        workspace.spark.readStream.schema(_VERDICTS)
+        session.readStream.schema(_VERDICTS)
         .parquet(_verdict_log(workspace).path)
         .groupBy(
             utc_date(fetched_at).alias("fetch_date"),
@@ -65,6 +72,13 @@ def monitor_documents(workspace: Workspace, documents: DataFrame, every: str | N
     if every is None:
         validation.awaitTermination()
         start_counting(workspace).awaitTermination()
-    else:
-        start_counting(workspace, every)
-        workspace.spark.streams.awaitAnyTermination()
+        return
+    running = [validation, start_counting(workspace, every)]
+    try:
+        while all(query.isActive for query in running):
+            time.sleep(1)
+    finally:
+        for query in running:
+            query.stop()
+    for query in running:
+        query.awaitTermination()
