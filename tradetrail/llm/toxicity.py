@@ -3,13 +3,17 @@
 Abuse often names its target, so a plain classifier learns that the name itself is toxic. Here each
 labelled sentence that mentions a group is paired with copies that mention another, and the squared
 change of the score's logit is added to the loss (counterfactual logit pairing; Garg and others,
-2019). The model is a logistic regression on the presence of words and word pairs. Spark finds the
-telling terms, makes the swaps and computes the scores; only the weights are fitted in numpy.
+2019). The model is a logistic regression on the presence of words, stems and word pairs. Spark finds
+the telling terms, makes the swaps and computes the scores; only the weights are fitted in numpy.
 
 No weight is negative, so that no amount of harmless text around abuse can hide it.
 """
 
+from __future__ import annotations
+
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +43,12 @@ IDENTITY_TERMS = (
 # A term is considered if the likelihood-ratio test ties it to the label at p < 0.001.
 MIN_EVIDENCE = 10.83
 
+# A word's first letters stand for its stem, in any language.
+STEM_LENGTHS = (4, 6)
+
+# Training hides this share of a text's terms at each step, so that each has to work on its own.
+DROPOUT = 0.3
+
 _L1, _L2 = 0.1, 0.02
 _STEPS = 400
 
@@ -106,14 +116,17 @@ def _words(text: Column) -> Column:
 
 
 def _terms(words: Column, among: Collection[str] | None = None) -> Column:
-    """The distinct words and pairs of neighbouring words, or those of them `among` some terms."""
+    """The distinct words, stems and pairs of neighbouring words, or those `among` some terms."""
+
+    def of_words(found: Column) -> Column:
+        def stems(length: int) -> Column:
+            return F.transform(found, lambda word: F.concat(word.substr(1, length), F.lit("-")))
 
-    def with_pairs(found: Column) -> Column:
         pairs = F.transform(found, lambda word, at: F.concat_ws(" ", word, F.get(found, at + 1)))
-        return F.concat(found, pairs)
+        return F.concat(found, pairs, *map(stems, STEM_LENGTHS))
 
     # Passing the words through a lambda splits the text once, and not again for every pair.
-    terms = F.transform(F.array(words), with_pairs)[0]
+    terms = F.transform(F.array(words), of_words)[0]
     return F.array_distinct(terms if among is None else F.filter(terms, lambda t: t.isin(*among)))
 
 
@@ -141,7 +154,23 @@ def _telling_terms(sample: DataFrame, size: int, toxic: float, limit: int) -> li
     occurrences = sample.select("label", F.explode(_terms(_words(F.col("text")))).alias("term"))
     tested = occurrences.groupBy("term").agg(evidence.alias("evidence"))
     best = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    return [row.term for row in best.limit(limit).collect()]
+    return _beyond_their_words(dict(best.limit(limit).collect()))
+
+
+def _beyond_their_words(evidence: Mapping[str, float]) -> list[str]:
+    """The terms, less any stem or pair that tells no more than one of its words does alone.
+
+    Such a pair would only take weight from the word, and such a stem would accuse other words.
+    """
+    words, best_word = {t for t in evidence if not {" ", "-"} & set(t)}, defaultdict(float)
+    for word in words:
+        for form in [word, *(f"{word[:length]}-" for length in STEM_LENGTHS)]:
+            best_word[form] = max(best_word[form], evidence[word])
+    return [
+        term
+        for term, own in evidence.items()
+        if term in words or own > max(best_word[part] for part in term.split())
+    ]
 
 
 def counterfactual_changes(
@@ -177,6 +206,11 @@ class _Presence:
         self._rows = pc.list_parent_indices(lists).to_numpy()
         self._terms = pc.index_in(pc.list_flatten(lists), pa.array(terms)).to_numpy()
 
+    def thinned(self, random: np.random.Generator) -> _Presence:
+        thin, stays = copy(self), random.random(len(self._rows)) >= DROPOUT
+        thin._rows, thin._terms = self._rows[stays], self._terms[stays]
+        return thin
+
     def sum_by_row(self, per_term: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, per_term[self._terms], self._shape[0])
 
@@ -189,11 +223,12 @@ def _fit(
 ) -> np.ndarray:
     """The weights of least log loss, elastic-net penalty and swap penalty. `bias` is fitted too."""
     size, toxic = texts["size"].to_numpy(), texts["toxic"].to_numpy()
-    present, weights = _Presence(texts["terms"], terms), np.zeros(len(terms))
+    presence, weights = _Presence(texts["terms"], terms), np.zeros(len(terms))
     gained, lost = _Presence(swaps["gained"], terms), _Presence(swaps["lost"], terms)
-    stiffness = 2 * fairness * swaps["weight"].to_numpy()
+    stiffness, random = 2 * fairness * swaps["weight"].to_numpy(), np.random.default_rng(0)
 
     def gradients() -> list[np.ndarray]:
+        present = presence.thinned(random)
         error = size * (1 + np.tanh((present.sum_by_row(weights) + bias) / 2)) / 2 - toxic
         pull = stiffness * (gained.sum_by_row(weights) - lost.sum_by_row(weights))
         fitting = present.sum_by_term(error) + gained.sum_by_term(pull) - lost.sum_by_term(pull)
