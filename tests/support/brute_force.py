@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -66,6 +67,11 @@ def number(text):
     return _converted(text, "[0-9eE.+-]+", float)
 
 
+def finite(text):
+    value = number(text)
+    return BAD if value in (math.inf, -math.inf) else value
+
+
 def date(text):
     return _converted(text, "[0-9]{4}-[0-9]{2}-[0-9]{2}", dt.date.fromisoformat)
 
@@ -102,7 +108,7 @@ def _trade(node):
     }
     return {name: _text(node, path) or "" for name, path in texts.items()} | {
         "transaction_date": _leading_date(node, "transactionDate"),
-        "shares": number(_text(node, "transactionAmounts transactionShares")),
+        "shares": finite(_text(node, "transactionAmounts transactionShares")),
     }
 
 
@@ -112,8 +118,8 @@ def _transaction(seq, node):
     notes = _children(_at(node, price), "footnoteId")
     return _trade(node) | {
         "transaction_seq": seq,
-        "price_per_share": number(_text(node, price)),
-        "shares_owned_after": number(_text(node, owned)),
+        "price_per_share": finite(_text(node, price)),
+        "shares_owned_after": finite(_text(node, owned)),
         "ownership_form": _text(node, "ownershipNature directOrIndirectOwnership"),
         "notes": [note.getAttribute("id") if note.hasAttribute("id") else None for note in notes],
     }
@@ -122,7 +128,7 @@ def _transaction(seq, node):
 def _derivative(seq, node):
     fields = _trade(node) | {
         "derivative_seq": seq,
-        "exercise_price": number(_text(node, "conversionOrExercisePrice")),
+        "exercise_price": finite(_text(node, "conversionOrExercisePrice")),
         "expiration_date": _leading_date(node, "expirationDate"),
     }
     readable = {name: None if value is BAD else value for name, value in fields.items()}

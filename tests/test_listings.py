@@ -41,6 +41,7 @@ def test_absent_and_misshapen_members_offer_no_name(spark):
 def test_anything_but_a_json_object_is_a_fetch_error(spark):
     whole = listing_json("a.xml")
     bodies = [None, "", "null", "7", '"text"', f"[{whole}]", whole[:-1], whole + "x", whole * 2]
+    bodies += [f'{whole},"end"', f'{whole},"end"]']
     _assert_picks(spark, dict.fromkeys([*bodies, whole.replace('"', "'")], "fetch_error"))
 
 

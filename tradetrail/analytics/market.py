@@ -78,8 +78,7 @@ def trade_market_context(
 def flow_market_correlation(flows: DataFrame, returns: DataFrame) -> DataFrame:
     """Per issuer, how its daily net flow moves with the index's return on the same day."""
     flow, market = F.col("net_flow"), F.col("daily_return")
-    # One row per date, so the calendar bounds the broadcast.
-    daily = F.broadcast(returns.where(market.isNotNull()).select("observation_date", market))
+    daily = returns.where(market.isNotNull()).select("observation_date", market)
     both_vary = (F.min(flow) < F.max(flow)) & (F.min(market) < F.max(market))
     pearson = F.try_divide(F.covar_pop(flow, market), F.stddev_pop(flow) * F.stddev_pop(market))
     return (

@@ -30,16 +30,6 @@ def day_frame(spark: SparkSession, days: Iterable[dt.date], name: str = "filed_d
     return local_frame(spark, [(day,) for day in days], T.StructType().add(name, T.DateType()))
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster, ahead of heavy per-row work.
-
-    Compressed text can be one small split and still take long to parse. A large scan is left as
-    it is, so only small inputs are ever shuffled for this.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -3,6 +3,9 @@
 Spark's own casts are too forgiving for this: they take '12d' for a number and '2026' for a date.
 """
 
+import math
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +19,16 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def to_number(text: Column) -> Column:
+def to_decimal(text: Column) -> Column:
     """A decimal number with optional sign and exponent, without separators or suffixes."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def to_number(text: Column) -> Column:
+    """As `to_decimal`, unless the number is too large for a double."""
+    return F.when(F.abs(text.try_cast("double")) < math.inf, to_decimal(text))
+
+
 def to_iso_date(text: Column) -> Column:
     """A real calendar date written as yyyy-MM-dd."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
@@ -31,6 +39,17 @@ def to_leading_date(text: Column) -> Column:
     return to_iso_date(F.substring(text, 1, 10))
 
 
+def with_iso_date(text: Column, date_format: str) -> Column:
+    """A text that starts with a date in a format such as MM/dd/yyyy, as yyyy-MM-dd; others stay."""
+    fields = ("yyyy", "MM", "dd")
+    if sorted(re.findall("y+|M+|d+", date_format)) != sorted(fields):
+        raise ValueError(f"{date_format} must have yyyy, MM and dd, once each")
+    shape = r"\A" + re.sub("[yMd]", "[0-9]", re.escape(date_format))
+    parts = (text.substr(date_format.index(field) + 1, len(field)) for field in fields)
+    is_other = text.rlike(shape) & to_leading_date(text).isNull()
+    return F.when(is_other, F.concat_ws("-", *parts)).otherwise(text)
+
+
 def to_flag(text: Column) -> Column:
     """True for '1' and for 'true' in any case, otherwise false."""
     return F.coalesce(F.lower(text).isin("1", "true"), F.lit(False))

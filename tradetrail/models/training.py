@@ -108,6 +108,6 @@ def quality(scored: DataFrame) -> Record:
     """Counts, mean score and area under the ROC curve of the labelled rows."""
     labelled = scored.dropna(subset="label").select(F.col("label").cast("int"), "score")
     rows, positives, mean = labelled.agg(F.count("*"), F.sum("label"), F.avg("score")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     area = evaluator.evaluate(labelled) if positives and positives < rows else None
     return {"rows": rows, "positives": positives or 0, "mean_score": mean, "roc_area": area}

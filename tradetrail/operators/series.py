@@ -1,13 +1,10 @@
-"""Joins with a daily series.
-
-The series is reduced to one row per date before it is broadcast, so the calendar bounds its size,
-at 366 small rows a year, whatever the size of the lake.
-"""
+"""Joins with a daily series. Spark broadcasts the series when its own size check allows it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.operators.groups import with_previous
+from tradetrail.storage.scratch import materialize
 
 
 def with_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
@@ -15,7 +12,7 @@ def with_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
     daily = closes.groupBy(F.col("observation_date").alias("transaction_date")).agg(
         F.max("close_level").alias("close_level")
     )
-    joined = rows.join(F.broadcast(daily), "transaction_date", "left")
+    joined = rows.join(daily, "transaction_date", "left")
     return joined.select(*rows.columns, "close_level")
 
 
@@ -29,6 +26,7 @@ def as_of_join(rows: DataFrame, row_date: str, series: DataFrame, series_date: s
     backwards = series.withColumn("_age", -F.unix_date(date))
     spans = with_previous(backwards, "_next", series_date, [], -F.year(date), ["_age"])
     days = F.sequence(date, F.coalesce(F.date_sub("_next", 1), date))
-    filled = spans.select(F.explode(days).alias("_day"), *series.columns)
+    # Saved, since the planner can't foresee how many days a gap in the series makes.
+    filled = materialize(spans.select(F.explode(days).alias("_day"), *series.columns))
     keyed = rows.withColumn("_day", F.least(row_date, series.agg(F.max(date)).scalar()))
-    return keyed.join(F.broadcast(filled), "_day", "left").drop("_day")
+    return keyed.join(filled, "_day", "left").drop("_day")

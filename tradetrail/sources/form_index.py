@@ -7,6 +7,7 @@ from tradetrail.functions.links import ARCHIVE, filing_folder
 from tradetrail.functions.text import or_empty, to_iso_date
 from tradetrail.operators.groups import top_per_group
 from tradetrail.sources.landing import HTTP_FORBIDDEN, HTTP_NOT_FOUND, HTTP_OK
+from tradetrail.storage.scratch import materialize
 
 # The form types of an insider's report and of its amendment.
 OWNERSHIP_FORMS = ("4", "4/A")
@@ -61,21 +62,23 @@ def _openings(lines: DataFrame) -> DataFrame:
 
 
 def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each fetch with its `verdict`, `entry_count` and `opening_text`.
+    """Each fetch with its `verdict`, `entry_count` and, unless it is plainly good, `opening_text`.
 
     The archive answers 403 or 404 for a day without filings, and 200 with a web page when it
     blocks a client. One impossible date rejects a file, since it means that the layout changed.
     """
     line, digits, count = F.col("line_text"), F.col("digits"), F.col("count")
-    contents = (
+    flags = {"has_text": line.rlike(r"(?U)\S"), "has_html": line.rlike("(?i)<html")}
+    contents = materialize(
         lines.groupBy("fetch_id", F.regexp_extract(line, ENTRY, 4).alias("digits"))
-        .agg(F.count("*").alias("count"), F.bool_or(line.rlike(r"(?U)\S")).alias("has_text"))
+        .agg(F.count("*").alias("count"), *(F.bool_or(t).alias(name) for name, t in flags.items()))
         .groupBy("fetch_id")
         .agg(
             F.sum(F.when(digits != "", count)).alias("entries"),
             F.bool_or((digits != "") & _to_date(digits).isNull()).alias("has_bad_date"),
-            F.bool_or("has_text").alias("has_text"),
+            *(F.bool_or(name).alias(name) for name in flags),
         )
+        .join(fetches, "fetch_id", "right")
     )
     status = F.col("http_status")
     verdict = (
@@ -86,15 +89,14 @@ def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("entries").isNull() & F.col("has_text"), "no_rows")
         .otherwise("ok")
     )
-    return (
-        fetches.join(contents, "fetch_id", "left")
-        .join(_openings(lines), "fetch_id", "left")
-        .select(
-            *fetches.columns,
-            verdict.alias("verdict"),
-            F.zeroifnull("entries").alias("entry_count"),
-            or_empty(F.col("opening")).alias("opening_text"),
-        )
+    # Finding an opening means sorting the file's lines, which plainly good files are spared.
+    is_good = (status == HTTP_OK) & F.col("entries").isNotNull() & ~F.col("has_bad_date")
+    doubtful = lines.join(contents.where(~is_good | F.col("has_html")), "fetch_id", "left_semi")
+    return contents.join(_openings(doubtful), "fetch_id", "left").select(
+        *fetches.columns,
+        verdict.alias("verdict"),
+        F.zeroifnull("entries").alias("entry_count"),
+        or_empty(F.col("opening")).alias("opening_text"),
     )
 
 

@@ -13,10 +13,14 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _is_json_object(body: Column) -> Column:
-    """Spark stops parsing after one value. Reaching a second one proves that no junk follows it."""
-    wrapped = F.concat(F.lit("["), body, F.lit(',"end"]'))
+    """Spark stops parsing after one value. Reaching a marker next proves that no junk follows it.
+
+    The marker is the body's own hash, which the body can't contain.
+    """
+    marker = F.sha2(body, 256)
+    wrapped = F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]'))
     second = F.get(F.from_json(wrapped, "array<string>", _STRICT), 1)
-    return second.eqNullSafe("end") & body.rlike(r"\A\s*\{")
+    return F.coalesce((second == marker) & body.rlike(r"\A\s*\{"), F.lit(False))
 
 
 def _names(body: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetrail.functions.text import to_iso_date, to_number
+from tradetrail.functions.text import to_decimal, to_iso_date
 from tradetrail.sources.landing import HTTP_OK
 
 # The CSV's column names, and what it has in place of a close on a market holiday.
@@ -52,7 +52,7 @@ def parse_closes(downloads: DataFrame) -> DataFrame:
             "download_id",
             "line_number",
             to_iso_date(F.col("date")).alias("observation_date"),
-            to_number(F.col("close")).alias("close_level"),
+            to_decimal(F.col("close")).alias("close_level"),
         )
     )
 
