@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import day, lake, trade
 from tests.support.compare import assert_matches_sql, tuples
+from tests.support.footnotes import UNSEEN_FOOTNOTES
 from tradetrail import views
 from tradetrail.frames import local_frame
 from tradetrail.models import queries, sql
@@ -41,7 +42,7 @@ def test_filer_errors_are_found_on_held_out_trades(spark, large_dir, store):
     _assert_probabilities(scored, "error_score")
     area = _roc_area(scored.where("is_held_out"), "is_error", "error_score")
     assert area >= 0.93
-    assert store.report()["held_out"]["roc_area"] == pytest.approx(area, abs=0.005)
+    assert store.report()["held_out"]["roc_area"] == pytest.approx(area, abs=1e-9)
 
 
 def test_held_out_verdicts_do_not_reach_the_error_model(spark, sample_dir, store):
@@ -133,7 +134,18 @@ def test_footnotes_without_a_telling_phrase_are_recognised(spark, store):
     rows = local_frame(spark, enumerate([*texts, None]), "document_id bigint, footnote_text string")
     found = dict(tuples(classify_footnotes(rows, store), "footnote_text", "footnote_class"))
     assert found == {text: name for name in notes for text in notes[name]} | {None: None}
-    assert store.report()["held_out"]["agreement"] == 1.0
+
+
+def test_footnotes_in_wordings_that_training_never_saw(spark, workspace):
+    store, schema = ModelStore(workspace.folder / "model", reuse=True), "footnote_text string"
+    classify_footnotes(local_frame(spark, [], schema), store)
+    expected = {text: name for name, texts in UNSEEN_FOOTNOTES.items() for text in texts}
+    rows = local_frame(spark, [[text] for text in expected], schema)
+    found = dict(tuples(classify_footnotes(rows, store), "footnote_text", "footnote_class"))
+    wrong = {text: name for text, name in found.items() if name != expected[text]}
+    assert len(expected) >= 30 and len(wrong) <= len(expected) // 10, wrong
+    assert set(wrong.values()) <= {"other"}, wrong
+    assert store.report()["held_out"]["wordings"] > 0
 
 
 def test_footnote_classes_explain_unstated_prices(spark, sample_dir):

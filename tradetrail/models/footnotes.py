@@ -1,71 +1,116 @@
 """What a price's footnote means, which explains many unstated and implausible prices.
 
-Nobody has labelled footnotes, so the model is weakly supervised. Notes that contain a telling
-phrase of exactly one class become its examples. Naive Bayes weighs each of their words on its
-own, instead of leaning on the phrase, so it also recognises notes that say the same without it.
+Nobody has labelled footnotes, so the model is weakly supervised. It learns from model sentences,
+and from those notes that contain a telling phrase of exactly one class. Naive Bayes weighs each of
+their terms on its own, so it also recognises notes that say the same without the phrase. Where the
+evidence is thin, it answers 'other'.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.frames import local_frame
 from tradetrail.functions.text import or_empty
+from tradetrail.models import footnote_language as language
 from tradetrail.models.training import SCORE_DECIMALS, ModelStore, in_fixed_order
+from tradetrail.storage.folders import Record
 from tradetrail.storage.scratch import materialize
 
-TELLING_PHRASES = {
-    "average_price": ("average", "prices ranging", "multiple transactions", "range of prices"),
-    "total_proceeds": ("total proceeds", "aggregate", "total amount", "whole lot"),
-    "foreign_currency": ("currency", "exchange rate", "euros", "yen", "sterling", "not be dollars"),
-    "no_payment": ("no money", "no consideration", "no payment", "without consideration", "gift"),
-    "other": ("trading plan", "standing order", "trust", "spouse", "disclaims"),
-}
-CLASSES = list(TELLING_PHRASES)
+CLASSES = list(language.EXAMPLES)
 
 # A note is called 'other' unless some class is at least this likely.
 MIN_CONFIDENCE = 0.5
 
-# One document in this many is kept out of training, to measure the model on.
+# A term counts as if this share of each class's examples had it, so that a rare one decides little.
+SMOOTHING = 0.1
+
+# What a class's notes weigh together, against 1 for its model sentences. Filers reuse a few
+# templates endlessly, whose incidental words would otherwise seem to define the class.
+NOTES_WEIGHT = 0.25
+
+# One wording in this many is left out of a second model, to measure that one on.
 HOLD_OUT_ONE_IN = 5
 
 
 def _wording(text: Column) -> Column:
-    """Lower-case words between single spaces, with every number replaced by one word."""
+    """Lower-case words between single spaces, with numbers and synonyms each made one word."""
     numberless = F.regexp_replace(F.lower(or_empty(text)), r"[0-9][0-9.,]*", " number ")
-    return F.trim(F.regexp_replace(numberless, r"\P{L}+", " "))
+    spelled_out = F.regexp_replace(numberless, r"n['’]t\b", " not")
+    wording = F.trim(F.regexp_replace(spelled_out, r"\P{L}+", " "))
+    for concept, pattern in (language.CONCEPTS | {"not": language.NEGATIONS}).items():
+        wording = F.regexp_replace(wording, rf"\b(?:{pattern})\b", concept)
+    return wording
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """The words that carry meaning and their pairs. The two words after a negation are marked."""
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english")) - {"not"}
+    idle = sorted({*stop_words, *language.NEUTRAL_WORDS, ""})
+    words, marked = F.col("words"), F.col("marked")
+
+    def with_negation(word: Column, place: Column) -> Column:
+        is_negated = (F.get(words, place - 1) == "not") | (F.get(words, place - 2) == "not")
+        return F.when(is_negated, F.concat(F.lit("not_"), word)).otherwise(word)
+
+    pairs = F.transform(marked, lambda word, at: F.concat_ws(" ", word, F.get(marked, at + 1)))
+    return (
+        rows.withColumn("words", F.filter(F.split("wording", " "), lambda word: ~word.isin(*idle)))
+        .withColumn("marked", F.transform(words, with_negation))
+        .withColumn("terms", F.array_remove(F.array_union(marked, pairs), "not"))
+    )
 
 
-def _weak_label(wording: Column) -> Column:
-    """The place in `CLASSES` of the only class with a telling phrase in the wording, else null."""
-    hits = [
-        F.when(wording.rlike(rf"\b(?:{'|'.join(phrases)})\b"), float(place))
-        for place, phrases in enumerate(TELLING_PHRASES.values())
-    ]
-    return F.when(F.least(*hits) == F.greatest(*hits), F.least(*hits))
+def _of_classes(spark: SparkSession, texts: dict[str, tuple[str, ...]]) -> DataFrame:
+    rows = [(text, float(CLASSES.index(name))) for name in texts for text in texts[name]]
+    labelled = local_frame(spark, rows, "wording string, label double")
+    return labelled.withColumn("wording", _wording(F.col("wording")))
 
 
-def _with_words(notes: DataFrame) -> DataFrame:
-    return notes.withColumn("words", F.split("wording", " "))
+def _examples(notes: DataFrame) -> DataFrame:
+    """The model sentences, and each distinct wording that has phrases of exactly one class."""
+    spark = notes.sparkSession
+    hits = [
+        F.when(F.col("wording").rlike(rf"(?<!\bnot (?:\w{{1,3}} )?)\b{phrase}\b"), label)
+        for phrase, label in _of_classes(spark, language.TELLING_PHRASES).collect()
+    ]
+    label = F.when(F.least(*hits) == F.greatest(*hits), F.least(*hits))
+    found = notes.select("wording").distinct().select("wording", label.alias("label"), F.lit(True))
+    sentences = _of_classes(spark, language.EXAMPLES).withColumn("is_note", F.lit(False))
+    return materialize(sentences.union(found.dropna()))
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
-    """Train on distinct wordings and on the phrases themselves, every class weighing the same."""
-    phrases = [(p, float(CLASSES.index(name))) for name in CLASSES for p in TELLING_PHRASES[name]]
-    seeds = local_frame(examples.sparkSession, phrases, "wording string, label double")
-    wordings = materialize(examples.select("wording", "label").union(seeds).distinct())
-    sizes = dict(wordings.groupBy("label").count().collect())
-    weights = F.lit([1 / sizes[place] for place in range(len(CLASSES))])
-    weighted = wordings.withColumn("weight", F.get(weights, F.col("label").cast("int")))
+    """Terms are hashed, so no vocabulary is gathered, however many names the notes mention."""
+    kind = ["label", "is_note"]
+    weight = F.when(F.col("is_note"), NOTES_WEIGHT).otherwise(1.0) / F.col("count")
+    weighted = examples.join(materialize(examples.groupBy(*kind).count()), kind)
     stages = [
-        StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-        NaiveBayes(weightCol="weight", smoothing=0.01),
+        HashingTF(inputCol="terms", outputCol="features", binary=True),
+        NaiveBayes(weightCol="weight", smoothing=SMOOTHING),
     ]
-    return Pipeline(stages=stages).fit(_with_words(in_fixed_order(weighted, ["wording", "label"])))
+    ordered = in_fixed_order(weighted.withColumn("weight", weight), ["wording", *kind])
+    return Pipeline(stages=stages).fit(_with_terms(ordered))
+
+
+def _classified(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    confidence = F.round(F.array_max(vector_to_array("probability")), SCORE_DECIMALS)
+    likeliest = F.get(F.lit(CLASSES), F.col("prediction").cast("int"))
+    verdict = F.when(confidence >= MIN_CONFIDENCE, likeliest).otherwise("other")
+    predicted = model.transform(_with_terms(rows))
+    return predicted.withColumns({"footnote_class": verdict, "confidence": confidence})
+
+
+def _held_out_quality(examples: DataFrame) -> Record:
+    """How often a model agrees with the labels of wordings that it has never seen."""
+    is_held_out = F.pmod(F.xxhash64("wording"), HOLD_OUT_ONE_IN) == 0
+    judged = _classified(_fit(examples.where(~is_held_out)), examples.where(is_held_out))
+    agrees = F.col("footnote_class") == F.get(F.lit(CLASSES), F.col("label").cast("int"))
+    wordings, agreement = judged.agg(F.count("*"), F.avg(agrees.cast("int"))).first()
+    return {"wordings": wordings, "agreement": agreement}
 
 
 def classify_footnotes(footnoted: DataFrame, store: ModelStore) -> DataFrame:
@@ -73,24 +118,16 @@ def classify_footnotes(footnoted: DataFrame, store: ModelStore) -> DataFrame:
 
     Both are null where the cited footnote doesn't exist or is empty.
     """
-    notes = materialize(
-        footnoted.withColumn("wording", _wording(F.col("footnote_text")))
-        .withColumn("label", _weak_label(F.col("wording")))
-        .withColumn("is_held_out", F.pmod(F.xxhash64("document_id"), HOLD_OUT_ONE_IN) == 0)
-    )
-    path = store.saved(lambda: _fit(notes.where("label IS NOT NULL AND NOT is_held_out")))
-    predicted = PipelineModel.load(path).transform(_with_words(notes))
+    notes = materialize(footnoted.withColumn("wording", _wording(F.col("footnote_text"))))
+    report = {"held_out": store.report().get("held_out")}
 
-    agrees = (F.col("prediction") == F.col("label")).cast("int")
-    rows, agreement = predicted.where("is_held_out").agg(F.count(agrees), F.avg(agrees)).first()
-    store.publish(path, classes=CLASSES, held_out={"rows": rows, "agreement": agreement})
+    def train() -> PipelineModel:
+        examples = _examples(notes)
+        report["held_out"] = _held_out_quality(examples)
+        return _fit(examples)
 
-    confidence = F.round(F.array_max(vector_to_array("probability")), SCORE_DECIMALS)
-    likeliest = F.get(F.lit(CLASSES), F.col("prediction").cast("int"))
-    verdict = F.when(confidence >= MIN_CONFIDENCE, likeliest).otherwise("other")
+    path = store.saved(train)
+    store.publish(path, classes=CLASSES, **report)
     has_text = F.col("footnote_text").isNotNull()
-    return predicted.select(
-        *footnoted.columns,
-        F.when(has_text, verdict).alias("footnote_class"),
-        F.when(has_text, confidence).alias("confidence"),
-    )
+    verdicts = (F.when(has_text, F.col(c)).alias(c) for c in ("footnote_class", "confidence"))
+    return _classified(PipelineModel.load(path), notes).select(*footnoted.columns, *verdicts)
