@@ -58,6 +58,8 @@ STATEMENTS = {
     analytics.trade_market_context: analytics_sql.TRADE_MARKET_CONTEXT,
     analytics.similar_owner_names: analytics_sql.SIMILAR_OWNER_NAMES,
     analytics.issuer_flow_market_correlation: analytics_sql.FLOW_MARKET_CORRELATION,
+    analytics.buy_signal_backtest: analytics_sql.RETURNS_AFTER_SIGNALS,
+    analytics.short_swing_sales: analytics_sql.SHORT_SWING_SALES,
     plans.missing_partitions: plans_sql.MISSING_PARTITIONS,
     plans.scan_lake: plans_sql.LAKE_INVENTORY,
     plans.daily_notable_export: plans_sql.LARGEST_TRADES_PER_DAY,

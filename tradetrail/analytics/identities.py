@@ -15,18 +15,39 @@ from tradetrail.storage.scratch import materialize
 MIN_SIMILARITY = Fraction(7, 10)
 
 
-def similar_owner_names(lake: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """Owners of one issuer whose latest names nearly agree in their letters and digits."""
+def _named_owners(lake: DataFrame) -> DataFrame:
+    """Each issuer's owners, with the letters and digits of their latest name as `text`."""
     stated = lake.where(
         (F.col("issuer_cik") != 0) & (F.col("owner_cik") != 0) & (F.col("owner_name") != "")
     )
     text = F.regexp_replace(F.lower("owner_name"), r"[^\p{L}\p{Nd}]+", "")
-    owners = materialize(
+    return materialize(
         latest(stated, PAIR, ["filed_date", "accession_number", "transaction_seq"])
         .select("issuer_cik", "owner_cik", text.alias("text"))
         .where(F.length("text") >= 3)
     )
 
+
+def look_alike_links(lake: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
+    """Edges that connect the same owners as `similar_owner_names`, without listing all pairs.
+
+    Each owner is linked to the first of their name, and similar names through those first owners.
+    """
+    owners, name = _named_owners(lake), ["issuer_cik", "text"]
+    firsts = materialize(owners.groupBy(*name).agg(F.min("owner_cik").alias("dst")))
+    same = owners.withColumnRenamed("owner_cik", "src").join(firsts, name).where("src != dst")
+    similar = (
+        similar_texts(firsts.select(*name), "issuer_cik", threshold)
+        .join(firsts.toDF("issuer_cik", "text_a", "src"), ["issuer_cik", "text_a"])
+        .join(firsts.toDF("issuer_cik", "text_b", "dst"), ["issuer_cik", "text_b"])
+    )
+    return same.select("src", "dst").union(similar.select("src", "dst"))
+
+
+def similar_owner_names(lake: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
+    """Owners of one issuer whose latest names nearly agree in their letters and digits."""
+    owners = _named_owners(lake)
+
     # Owners with the same name are compared once, as that name. Only matches become pairs.
     names = owners.select("issuer_cik", "text").distinct()
     identical = names.select("issuer_cik", "text", "text", F.lit(1.0))
@@ -108,11 +129,11 @@ def joint_filer_groups(rosters: DataFrame) -> DataFrame:
 def independent_spells(clean: DataFrame, look_alikes: DataFrame, rosters: DataFrame) -> DataFrame:
     """The spells of cluster buying, each with its number of `independent_buyers`.
 
-    Owners linked by look-alike names or by filing together, directly or not, count as one buyer.
+    Owners joined by `look_alike_links` or by filing together, directly or not, count as one buyer.
     A spell that is then left with a single buyer isn't the signal that it seemed to be.
     """
     joint = rosters.where(F.size("owners") > 1).select(F.col("owners")[0], F.explode("owners"))
-    links = look_alikes.select("owner_cik_a", "owner_cik_b").union(joint).toDF("src", "dst")
+    links = look_alikes.union(joint)
     parties = connected_components(links).select(F.col("node").alias("owner_cik"), "component")
     purchases = spell_purchases(clean).join(parties, "owner_cik", "left")
     independent = F.count_distinct(F.coalesce("component", "owner_cik")).alias("independent_buyers")

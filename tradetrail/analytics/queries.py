@@ -1,23 +1,30 @@
 """The research queries, run on the input tables in `data_dir`."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetrail import views
 from tradetrail.analytics import (
     amendments,
+    backtest,
     filers,
     holdings,
     identities,
     market,
     networks,
     prices,
+    short_swings,
     sketches,
 )
 from tradetrail.operators.staging import market_returns
 from tradetrail.sources.ownership import owner_rosters
 from tradetrail.sources.tables import read_documents, read_lake, read_table
+from tradetrail.storage.scratch import materialize
 from tradetrail.storage.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced far from their issuer's median that month."""
@@ -77,6 +84,21 @@ def issuer_flow_market_correlation(spark: SparkSession, data_dir: str) -> DataFr
     return market.flow_market_correlation(views.flows(spark, data_dir), returns)
 
 
+def buy_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns after each buy, first buy and cluster buy. Logs how often each beat the market."""
+    events = materialize(
+        backtest.buy_signal_backtest(views.clean(spark, data_dir), views.closes(spark, data_dir))
+    )
+    for rates in sorted(backtest.hit_rates(events).collect()):
+        log.info("%s, %d days: %d events, %d measured, share beating the market %s", *rates)
+    return events
+
+
+def short_swing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by an insider who bought more cheaply within six months before or after."""
+    return short_swings.short_swing_sales(views.clean(spark, data_dir))
+
+
 def linked_page_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each issuer and owner page is from the front pages."""
     return networks.link_depths(
@@ -110,7 +132,7 @@ def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def independent_cluster_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of cluster buying, and whether they hold once related owners count as one."""
     rosters = owner_rosters(read_documents(spark, data_dir))
-    look_alikes = similar_owner_names(spark, data_dir)
+    look_alikes = identities.look_alike_links(read_lake(spark, data_dir))
     return identities.independent_spells(views.clean(spark, data_dir), look_alikes, rosters)
 
 

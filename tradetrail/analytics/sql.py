@@ -2,6 +2,7 @@
 
 from tradetrail.operators.sql import (
     CLEAN_ROWS,
+    FLAGGED_ROWS,
     GRAIN,
     INSIDER_FLOWS,
     LINE,
@@ -9,6 +10,7 @@ from tradetrail.operators.sql import (
     PRICED_TRADES,
     STAGED_TRANSACTIONS,
 )
+from tradetrail.reports.sql import CLUSTER_HISTORY
 
 _CHRONOLOGY = "(transaction_date, filed_date, accession_number, transaction_seq)"
 
@@ -175,3 +177,53 @@ SELECT issuer_cik, a.owner_cik AS owner_cik_a, b.owner_cik AS owner_cik_b,
     len(list_intersect(a.grams, b.grams)) / list_unique(a.grams || b.grams) AS similarity
 FROM names a JOIN names b USING (issuer_cik) WHERE a.owner_cik < b.owner_cik AND similarity >= 0.7
 """
+
+SHORT_SWING_SALES = f"""
+WITH trades AS (
+    FROM ({CLEAN_ROWS})
+    WHERE shares > 0 AND price_per_share > 0 AND issuer_cik != 0 AND owner_cik != 0
+)
+SELECT sale.accession_number, sale.filed_date, sale.transaction_seq, owner_cik, issuer_cik,
+    sale.transaction_date, sale.shares, sale.price_per_share, count(*) OVER matches AS match_count,
+    buy.accession_number AS buy_accession, buy.transaction_date AS buy_date,
+    buy.price_per_share AS buy_price,
+    (sale.price_per_share - buy_price) * least(sale.shares, buy.shares) AS swing_profit
+FROM trades sale JOIN trades buy USING (owner_cik, issuer_cik)
+WHERE sale.transaction_code = 'S' AND buy.transaction_code = 'P'
+    AND buy.price_per_share < sale.price_per_share
+    AND abs(sale.transaction_date - buy.transaction_date) <= 182
+WINDOW matches AS (PARTITION BY sale.accession_number, sale.filed_date, sale.transaction_seq)
+QUALIFY row_number() OVER (
+    matches ORDER BY buy.price_per_share, buy.transaction_date, buy.filed_date,
+        buy.accession_number, buy.transaction_seq
+) = 1
+"""
+
+RETURNS_AFTER_SIGNALS = f"""
+WITH buys AS (FROM ({FLAGGED_ROWS}) WHERE transaction_code = 'P'),
+signals(signal_name, issuer_cik, signal_date) AS (
+    SELECT 'buy', issuer_cik, filed_date FROM buys
+    UNION SELECT 'first_buy', issuer_cik, filed_date FROM buys WHERE is_first_buy
+    UNION SELECT 'cluster_buy', issuer_cik, max(filed_date)
+    FROM ({CLUSTER_HISTORY}) JOIN buys USING (issuer_cik)
+    WHERE window_end - transaction_date BETWEEN 0 AND 13 GROUP BY issuer_cik, window_end
+),
+quotes AS (
+    FROM (
+        SELECT issuer_cik AS issuer, transaction_date AS day,
+            quantile_disc(price_per_share, 0.5) AS price
+        FROM ({PRICED_TRADES}) WHERE price_per_share > 0 GROUP BY ALL
+    ) ASOF LEFT JOIN market_closes ON day >= observation_date
+)
+SELECT signal_name, issuer_cik, signal_date, horizon_days, first.day AS entry_date,
+    last.day AS exit_date, last.price / first.price - 1 AS issuer_return,
+    last.close_level / nullif(first.close_level, 0) - 1 AS market_return,
+    issuer_return > market_return AS beat_market
+FROM (SELECT *, unnest([30, 90]) AS horizon_days FROM signals)
+LEFT JOIN quotes first ON first.issuer = issuer_cik AND first.day - signal_date BETWEEN 1 AND 30
+LEFT JOIN quotes last
+    ON last.issuer = issuer_cik AND last.day - first.day - horizon_days BETWEEN 0 AND 30
+QUALIFY row_number() OVER (
+    PARTITION BY signal_name, issuer_cik, signal_date, horizon_days ORDER BY first.day, last.day
+) = 1
+"""

@@ -56,13 +56,18 @@ def magnitude(amount: Column) -> Column:
 
 
 def positions(
-    rows: DataFrame, group: Sequence[str], block: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    group: Sequence[str],
+    block: str,
+    within: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Where each distinct sort key stands in its group, in ascending order of `block`, `within`.
 
     One row per group and key: `ties` rows have that key, `rows_before` sort strictly earlier,
     and the group has `group_rows` in all. `block` must have few values, like a date or a
     `magnitude`. Windows see only counts: one per key of a block, or one per block of a group.
+    With a `weight` column, a row counts as that many.
     """
 
     def before(count: str, partition: Sequence[str], order: Sequence[str]) -> Column:
@@ -72,7 +77,8 @@ def positions(
     # Stating the filter that the join implies makes both uses of `keys` equal, so it runs once.
     for name in [*group, block, *within]:
         rows = rows.where(F.col(name).isNotNull())
-    keys = rows.groupBy(*group, block, *within).agg(F.count("*").alias("ties"))
+    size = F.sum(weight) if weight else F.count("*")
+    keys = rows.groupBy(*group, block, *within).agg(size.alias("ties"))
     blocks = keys.groupBy(*group, block).agg(F.sum("ties").alias("ties")) if within else keys
     blocks = blocks.withColumns(
         {
