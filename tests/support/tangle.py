@@ -112,6 +112,10 @@ def _zone(pick):
         zone.index(pick(dates), *text, status=pick([200] * 9 + [403, 500]), at=pick([1, 2, 3]))
     zone.good_day("2026-01-02", "07-26-1").failing_day("2026-01-02", "07-26-2")
     zone.good_day("2025-06-02", "07-25-1")
+    drifted = {"08-1": ["05/30/2025", "2025-05-29"], "08-2": ["02/30/2025"], "08-3": []}
+    for accession, trade_dates in drifted.items():
+        zone.filing(accession, document_xml(map(transaction_xml, trade_dates), period="05/29/2025"))
+    zone.index("2025-06-03", *map(entry_line, [*drifted, "08-1", "07-25-1"]))
     return zone.tables
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 from itertools import chain, combinations
 from tempfile import TemporaryDirectory
@@ -15,7 +16,8 @@ from tests.support.compare import assert_rows, sql_rows
 from tests.support.running import side_by_side
 from tradetrail.analytics import queries as analytics
 from tradetrail.analytics.sql import SIMILAR_OWNER_NAMES
-from tradetrail.operators.sql import CLEAN_ROWS
+from tradetrail.operators.marts import FLOW_MEASURES
+from tradetrail.operators.sql import CLEAN_ROWS, INSIDER_FLOWS, OWNER_TRANSACTIONS
 from tradetrail.plans import queries as plans
 from tradetrail.sources import queries as sources
 from tradetrail.streaming import queries as streaming
@@ -264,6 +266,106 @@ def flows_after_the_night(landed):
         return sql_rows(folder, statement)
 
 
+def _total(rows, column):
+    values = [row[column] for row in rows if row.get(column) is not None]
+    return math.fsum(values) if values else None
+
+
+def _marts_of(days):
+    with TemporaryDirectory() as folder:
+        write_tables(folder, form4_lake=chain(*days.values()))
+        return sql_rows(folder, INSIDER_FLOWS), sql_rows(folder, OWNER_TRANSACTIONS)
+
+
+@result_of(plans.catch_up_marts)
+def marts_after_both_changes(landed):
+    days = landed.stored | landed.partitions
+    flows, after = _marts_of({d: rows for d, rows in days.items() if f"{d:%Y-%m}" != "2026-01"})
+    flows, after, before = (
+        grouped(rows, "issuer_cik", "transaction_date")
+        for rows in (flows, after, _marts_of(landed.stored)[1])
+    )
+    return [
+        next(iter(flows[key]), dict.fromkeys(FLOW_MEASURES))
+        | {
+            "issuer_cik": key[0],
+            "transaction_date": key[1],
+            "rows_before": len(before[key]),
+            "rows_after": len(after[key]),
+            "amendment_rows": sum(row["is_amendment"] for row in after[key]),
+            "first_buys": sum(row["is_first_buy"] for row in after[key]),
+            "gross_value": _total(after[key], "gross_value"),
+        }
+        for key in before.keys() | after.keys()
+    ]
+
+
+@result_of(plans.publish_open_lake)
+def published_days(landed):
+    status = {day["filed_date"]: day for day in freshness_record(landed)}
+    return [
+        {
+            "filed_date": date,
+            "row_count": len(rows),
+            "filings": _filings(rows),
+            "total_shares": _total(rows, "shares"),
+            "status_rows": status.get(date, {}).get("row_count"),
+            "status_skip_rate": status.get(date, {}).get("skip_rate"),
+        }
+        for date, rows in (landed.stored | landed.partitions).items()
+    ]
+
+
+@result_of(plans.restore_all_data)
+def restored_datasets(landed):
+    def totals(number, days, closes, status, freshness):
+        flows, transactions = _marts_of(days)
+        for name, rows, date, amount in [
+            ("lake", list(chain(*days.values())), "filed_date", "shares"),
+            ("partitions", [{"filed_date": day} for day in days], "filed_date", None),
+            ("market", closes, "observation_date", "close_level"),
+            ("insider_flows", flows, "transaction_date", "buy_value"),
+            ("owner_transactions", transactions, "transaction_date", "gross_value"),
+            ("ingest_status", status, "filed_date", "filings_attempted"),
+            ("freshness_record", freshness, "filed_date", "filings_attempted"),
+        ]:
+            yield {
+                "backup_seq": number,
+                "dataset_name": name,
+                "row_count": len(rows),
+                "through_date": max((row[date] for row in rows), default=None),
+                "control_total": _total(rows, amount),
+                "is_intact": True,
+            }
+
+    later = landed.stored | landed.partitions
+    yield from totals(1, landed.stored, landed.tables["market_closes"], [], [])
+    yield from totals(2, later, landed.closes, landed.status, freshness_record(landed))
+
+
+@result_of(plans.redo_drifted_days)
+def recovered_filings(landed):
+    mended = Landed(landed.data_dir)
+    for row in mended.tables["filing_documents"]:
+        row["body"] = row["body"] and re.sub(r"(\d\d)/(\d\d)/(\d{4})", r"\3-\1-\2", row["body"])
+    now = {entry["line_id"]: entry for entry in mended.entries}
+    skipped = [e for e in skipped_filings(landed) if e["index_date"] in landed.partitions]
+    redone = {e["index_date"] for e in skipped if now[e["line_id"]]["outcome"] == "valid"}
+    assert redone
+    for entry in skipped:
+        date, new = entry["index_date"], now[entry["line_id"]]
+        dates = [line["transaction_date"] for line in new["document"].get("transactions", [])]
+        yield entry | {
+            "filed_date": date,
+            "old_outcome": entry["outcome"],
+            "new_outcome": new["outcome"],
+            "rows_recovered": len(dates),
+            "first_transaction_date": min(dates, default=None),
+            "day_redone": date in redone,
+            "day_rows": len(mended.partitions[date]),
+        }
+
+
 @result_of(streaming.stream_daily_ingest)
 def streamed_partitions(landed):
     good = [fetch for fetch in landed.fetches if landed.rows_of(fetch) is not None]

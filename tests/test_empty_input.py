@@ -6,7 +6,13 @@ from tests.support.running import side_by_side
 from tradetrail.cli import named_queries
 
 # Totals, reports and manifests have rows whatever the input.
-FIXED_SIZES = {"lake_status": 1, "net_flow_kpis": 1, "warehouse_build": 19, "dashboard_rebuild": 18}
+FIXED_SIZES = {
+    "lake_status": 1,
+    "net_flow_kpis": 1,
+    "warehouse_build": 19,
+    "dashboard_rebuild": 18,
+    "restore_all_data": 14,
+}
 
 
 @pytest.fixture(scope="module")

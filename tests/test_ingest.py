@@ -1,7 +1,7 @@
-"""The ingest, the backfill, the trial run and backups, on small made-up landing zones."""
+"""The ingest, the backfill, the trial run and redoing days, on small made-up landing zones."""
 
 import datetime as dt
-from pathlib import Path
+from dataclasses import replace
 
 import pytest
 
@@ -16,11 +16,10 @@ from tests.support.builders import (
     transaction_xml,
 )
 from tests.support.compare import tuples
-from tradetrail.plans import backup
 from tradetrail.plans.backfill import backfill
 from tradetrail.plans.ingest import ingest
+from tradetrail.plans.redo import redo_drifted_days
 from tradetrail.plans.trial import trial_run
-from tradetrail.storage.workspace import Workspace
 
 MON, TUE, WED, THU, FRI = (f"2026-06-0{n}" for n in range(1, 6))
 
@@ -133,42 +132,19 @@ def test_a_trial_run_takes_only_the_first_entries(spark, workspace):
     assert tuples(trial_run(workspace.lake, landing, limit=3)) == [("P", 1, 3.0), ("S", 2, 7500.0)]
 
 
-def test_fingerprints_see_every_difference_but_order(spark, workspace):
-    one, other = trade("a"), trade("b")
-    variants = [
-        [one, other],
-        [other, one],
-        [one, one, other],
-        [one, other, other],
-        [one, other | {"officer_title": ""}],
-        [one, other | {"shares": None, "price_per_share": 0.0}],
-        [one, other | {"shares": 0.0, "price_per_share": None}],
-    ]
-    dates = [day(MON) + dt.timedelta(n) for n in range(len(variants) + 2)]
-    rows = [row | {"filed_date": date} for date, rows in zip(dates, variants) for row in rows]
-    workspace.lake.replace_days(lake(spark, *rows), dates)
-    prints = [row[2] for row in tuples(backup.fingerprints(workspace.lake.snapshot()))]
-    assert (prints[0], prints[-1]) == (prints[1], prints[-2])
-    assert len(set(prints)) == len(dates) - 2
-
-
-def test_a_backup_restores_intact_and_damage_is_noticed(spark, workspace, tmp_path):
-    workspace.lake.replace_days(lake(spark, trade(on=MON), trade(on=MON)), [day(TUE)])
-    backups = backup.Backups(workspace.folder / "backups")
-    other = Workspace(spark, tmp_path / "rehearsal")
-    report = backup.backup_and_verify(workspace.lake, backups, other.folder / "lake")
-    assert tuples(report.drop("fingerprint")) == [(day(MON), 2, 2, True), (day(TUE), 0, 0, True)]
-    other.lake.replace_days(lake(spark, trade(on=MON), trade(on=MON, shares=1.0)), [day(WED)])
-    compared = backup.compare_lakes(workspace.lake.snapshot(), other.lake.snapshot())
-    assert [row[-1] for row in tuples(compared)] == [False, True, False]
-
-
-def test_backups_are_retained_for_35_days_and_then_released_but_not_removed(spark, workspace):
-    workspace.lake.replace_days(lake(spark, trade()))
-    backups = backup.Backups(workspace.folder / "backups")
-    dates = [day(MON) + dt.timedelta(n) for n in (0, 1, 36)]
-    for date in dates:
-        backups.take(workspace.lake.snapshot(), date)
-    (released,) = map(Path, backups.released())
-    assert backups.dates() == dates[1:]
-    assert released.name.startswith(MON) and released.exists()
+def test_only_drifted_days_are_redone_even_across_a_stop(spark, workspace, monkeypatch):
+    zone = Zone().good_day(MON, "a").filing("drifted", document_xml(period="06/01/2026"))
+    landing = zone.index(TUE, entry_line("drifted"), entry_line("unknown")).landing(spark)
+    ingest(workspace, landing)
+    monday, mended = workspace.lake.days()[day(MON)], replace(landing, date_format="MM/dd/yyyy")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(workspace.lake, "commit", _stop)
+        redo_drifted_days(workspace, mended)
+    redo_drifted_days(workspace, mended)
+    assert _contents(workspace) == {MON: ["a"], TUE: ["drifted"]}
+    assert _through(workspace) == [(TUE, 1)]
+    assert workspace.lake.days()[day(MON)] == monday
+
+    days = workspace.lake.days()
+    assert tuples(redo_drifted_days(workspace, mended), "accession_number") == [("unknown",)]
+    assert workspace.lake.days() == days

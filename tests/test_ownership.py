@@ -159,6 +159,26 @@ def test_transactions_are_numbered_in_document_order_at_any_depth(spark):
     assert tuples(found, "transaction_seq", "transaction_code") == [(0, "P"), (1, "s"), (2, "G")]
 
 
+def test_a_number_too_large_for_a_double_spoils_its_document(spark):
+    bodies = [document_xml([transaction_xml(shares=text)]) for text in ("1e308", "1e999", "-2e308")]
+    judged = ownership.judge_documents(documents(spark, *bodies))
+    assert [row[1] for row in tuples(judged, "document_id", "verdict")] == [
+        "valid",
+        *["invalid_field"] * 2,
+    ]
+
+
+def test_a_further_date_format_is_read_as_strictly(spark):
+    good = ["07/13/2026", "07/13/2026 late", "2026-07-13"]
+    bad = ["7/13/2026", "02/30/2026", "07-13-2026"]
+    bodies = [document_xml([transaction_xml(date)], period="06/01/2026") for date in good + bad]
+    judged = ownership.judge_documents(documents(spark, *bodies), "MM/dd/yyyy")
+    lines = ownership.flatten(judged.where("verdict = 'valid'"), "document_id")
+    assert [(n, str(date)) for n, date in tuples(lines, "document_id", "transaction_date")] == [
+        (n, "2026-07-13") for n in range(3)
+    ]
+
+
 def test_an_unreadable_derivative_is_flagged_and_kept(spark):
     lines = [transaction_xml(kind="derivative", shares=text) for text in ("5", "5,0", None)]
     found = ownership.derivative_transactions(documents(spark, document_xml(lines)))

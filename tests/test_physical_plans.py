@@ -1,19 +1,26 @@
 """The properties of Spark's plans that the jobs rely on to scale."""
 
 import re
+from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import day
-from tests.support.compare import final_plan
+from tests.support.builders import Zone, day, trade
+from tests.support.compare import final_plan, tuples
 from tradetrail import views
 from tradetrail.analytics import queries as analytics
 from tradetrail.operators.groups import salted_join, with_rank
 from tradetrail.reports import queries as reports
-from tradetrail.sources.intake import Intake
+from tradetrail.sources import queries as sources
+from tradetrail.sources.filings import resolve_entries
+from tradetrail.sources.intake import Intake, fetched_with
 from tradetrail.sources.landing import Landing
+from tradetrail.storage.scope import Scope
 from tradetrail.storage.scratch import Scratch
+from tradetrail.streaming.live_views import VIEWS
 
 
 @pytest.fixture(autouse=True)
@@ -22,6 +29,20 @@ def nothing_is_small(set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "2000")
 
 
+@pytest.fixture
+def splits_early(set_conf):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+
+
+def _shuffled_columns(rows):
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
+    assert inputs
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
 def _shuffles(plan):
     return len(re.findall(r"[-:] Exchange ", plan))
 
@@ -60,9 +81,7 @@ def test_previous_holdings_need_one_pass_over_the_lake(spark, small_dir):
 
 
 @pytest.mark.parametrize("operation", ["rank", "salted_join"])
-def test_a_hot_key_is_split_over_tasks(spark, set_conf, operation):
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+def test_a_hot_key_is_split_over_tasks(spark, splits_early, operation):
     key = F.when(F.col("id") % 100 > 0, -1).otherwise(F.col("id"))
     rows = spark.range(0, 40_000, 1, 16).withColumn("key", key)
     if operation == "rank":
@@ -77,4 +96,46 @@ def test_one_days_ingest_skips_other_days_at_the_scan(spark, sample_dir):
         intake = Intake.of_days(Landing.read(spark, sample_dir), scratch, [day("2026-06-02")])
         entries = intake.current_entries()
         assert "GreaterThanOrEqual(fetch_id," in final_plan(entries)
-        assert final_plan(intake.resolve(entries)).count("GreaterThanOrEqual(fetched_at,") == 2
+        resolved = intake.resolve(entries)
+        scans = re.findall("FileScan.*body#.*", final_plan(resolved))
+        assert ["GreaterThanOrEqual(fetched_at," in scan for scan in scans] == [True, True]
+        assert "body" not in _shuffled_columns(resolved)
+
+
+def test_a_late_refetch_does_not_pull_in_the_bodies_between(spark):
+    zone = Zone().document("a", "first", at=1).document("a", "last", at=9)
+    zone.document("b", "other", at=5)
+    documents = zone.landing(spark).documents
+    wanted = documents.where("body = 'first'").select("filing_dir")
+    assert tuples(fetched_with(documents, wanted), "body") == [("first",), ("last",)]
+
+
+def test_no_body_is_shuffled_when_all_days_are_read(spark, small_dir):
+    assert "body" not in _shuffled_columns(sources.skipped_filings(spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["cluster_alerts", "filing_volume"])
+def test_the_facts_of_a_hot_scope_key_are_split_over_tasks(spark, workspace, splits_early, name):
+    view, number = VIEWS[name], F.col("id").cast("int")
+    rare = F.when(number % 100 == 0, number).otherwise(0)
+    rows = spark.range(0, 40_000, 1, 16).withColumns(
+        {name: F.lit(value) for name, value in trade(officer_title="").items()}
+        | {"transaction_seq": number, "owner_cik": F.xxhash64(number)}
+        | {"issuer_cik": rare.cast("long"), "filed_date": F.date_from_unix_date(rare % 29)}
+    )
+    view.apply(workspace, rows)
+    facts = workspace.table(f"live/{name}/facts", view.fact_key, view.split_by)
+    touched = Scope.touched_by(rows, view.scope, Scratch(spark))
+    tasks = Counter(facts.matching(touched).select(F.spark_partition_id()).collect())
+    assert tasks.total() == 40_000 and max(tasks.values()) < 15_000
+
+
+def test_an_endlessly_listed_filing_is_split_over_tasks(spark, splits_early):
+    landing = Zone().good_day("2026-06-01", "a").landing(spark)
+    rare = F.when(F.col("id") % 100 == 0, F.col("id").cast("string"))
+    folder = rare.otherwise("/archive/data/1/a")
+    entries = spark.range(0, 40_000, 1, 16).withColumns(
+        dict.fromkeys(["line_id", "fetch_id", "index_date", "accession_number"], F.col("id"))
+        | {"filing_dir": folder}
+    )
+    assert "skew=true" in final_plan(resolve_entries(entries, landing.listings, landing.documents))

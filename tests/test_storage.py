@@ -12,6 +12,7 @@ from tests.support.compare import final_plan, tuples
 from tradetrail.frames import local_frame
 from tradetrail.storage import daily, keyed, scratch
 from tradetrail.storage.folders import Folder, Journal
+from tradetrail.storage.scope import Scope
 
 MONDAY, TUESDAY = day("2026-03-02"), day("2026-03-03")
 
@@ -93,7 +94,7 @@ def test_a_sync_writes_only_what_differs_within_its_scope(spark, workspace):
     table = workspace.table("values", ["id"])
     table.upsert(_values(spark, (1, "a", None), (2, "a", 2.0), (3, "a", 3.0), (4, "b", 4.0)))
     wanted = _values(spark, (1, "a", None), (2, "a", None), (5, "a", 5.0))
-    scope = wanted.select("part").distinct()
+    scope = Scope.of(wanted.select("part").distinct())
     table.sync(wanted, scope)
     assert tuples(table.read(), "id", "value") == [(1, None), (2, None), (4, 4.0), (5, 5.0)]
     assert tuples(table.last_changes(), "id", "is_withdrawn") == [(2, False), (3, True), (5, False)]
@@ -113,6 +114,25 @@ def test_layers_are_folded_without_changing_the_rows(spark, workspace, monkeypat
     assert table.last_changes().count() == 2
 
 
+def test_a_table_split_by_month_opens_only_the_months_that_are_asked_for(spark, workspace):
+    table, dates = workspace.staged_transactions, ("2014-05-03", "2026-02-28", "2026-03-02")
+    table.replace(lake(spark, *(trade(on=date) for date in dates)))
+    table.upsert(lake(spark, trade("newer"), trade("newer", dates[0])))
+    march = Scope.of(lake(spark, trade()).select("transaction_date"))
+    for rows in (table.matching(march), table.version().since(day("2026-03-01"))):
+        assert tuples(rows, "accession_number") == [("newer",)]
+        assert {Path(file).parent.name for file in rows.inputFiles()} == {"part=202603"}
+
+
+def test_a_note_is_committed_with_its_rows_and_goes_with_the_next_write(spark, workspace):
+    table, rows = workspace.table("values", ["id"]), _values(spark, (1, "a", 1.0))
+    table.replace(rows, {"state": 1})
+    table.sync(rows, Scope(rows.select("id")), {"state": 2})
+    assert table.note() == {"state": 2}
+    table.upsert(rows)
+    assert table.note() == {}
+
+
 def test_a_merge_that_was_overtaken_is_refused(spark, workspace, monkeypatch):
     table, rival = workspace.table("values", ["id"]), workspace.table("values", ["id"])
     table.upsert(_values(spark, (1, "first", 0.0)))
@@ -125,7 +145,7 @@ def test_a_merge_that_was_overtaken_is_refused(spark, workspace, monkeypatch):
     monkeypatch.setattr(table, "matching", overtaken)
     late = _values(spark, (1, "late", 0.0))
     with pytest.raises(keyed.ConcurrentWrite):
-        table.sync(late, late.select("id"))
+        table.sync(late, Scope(late.select("id")))
     assert tuples(rival.read(), "part") == [("rival",)]
 
 

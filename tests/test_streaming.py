@@ -17,7 +17,7 @@ from tests.support.builders import (
 from tests.support.compare import assert_matches_sql, tuples
 from tradetrail.storage.keyed import KeyedTable
 from tradetrail.streaming import live_views, parse_health, sql
-from tradetrail.streaming.arrivals import read_arrivals, replay
+from tradetrail.streaming.arrivals import read_arrivals, redeliver
 from tradetrail.streaming.ingest import start_ingest
 
 STATEMENTS = {
@@ -53,12 +53,34 @@ def test_a_view_survives_a_stop_between_its_two_commits(
     assert_matches_sql(view.table(workspace).read(), tangled_dir, STATEMENTS[name])
 
 
-def test_a_replay_comes_in_several_batches(spark, workspace, small_dir):
-    query = live_views.FILING_VOLUME.start(workspace, replay(spark, small_dir, "form4_lake"))
+def test_a_redelivered_table_comes_in_several_batches(spark, workspace, small_dir):
+    query = live_views.FILING_VOLUME.start(workspace, redeliver(spark, small_dir, "form4_lake", 3))
     query.awaitTermination()
     assert [progress.batchId for progress in query.recentProgress] == [0, 1, 2]
 
 
+def test_a_batch_is_bounded_by_bytes(spark, workspace, tmp_path):
+    folder = tmp_path / "arrivals"
+    for number in range(4):
+        deliver(folder, "form4_lake", [trade(f"A-{number}")])
+    two_files = 2 * max(file.stat().st_size for file in folder.iterdir())
+    arrivals = read_arrivals(spark, folder, "form4_lake", two_files)
+    query = live_views.FILING_VOLUME.start(workspace, arrivals)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+
+
+def test_a_view_survives_a_stop_that_lost_only_its_facts(spark, workspace, monkeypatch):
+    view, first, second = live_views.INSIDER_FLOWS, trade(), trade(owner_cik=2)
+    view.apply(workspace, lake(spark, first))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(KeyedTable, "upsert", _stop)
+        view.apply(workspace, lake(spark, second))
+    for row in (second, first):
+        view.apply(workspace, lake(spark, row))
+    assert tuples(view.table(workspace).read(), "distinct_buyers") == [(2,)]
+
+
 def test_alerts_are_joined_by_a_late_row_and_split_when_it_is_amended_away(spark, workspace):
     view = live_views.CLUSTER_ALERTS
 

@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tradetrail.models import queries as models
 from tradetrail.models.training import ModelStore
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans.backfill import backfill
-from tradetrail.plans.backup import Backups, backup_and_verify, copy_lake
+from tradetrail.plans.backup import Backups, copy_lake
 from tradetrail.plans.catch_up import catch_up_marts
 from tradetrail.plans.dashboard import (
     FILER_PAGES,
@@ -29,6 +29,8 @@ from tradetrail.plans.ingest import ingest
 from tradetrail.plans.lake import inventory, load_history
 from tradetrail.plans.market_refresh import refresh_market
 from tradetrail.plans.nightly import run_night, stored_closes
+from tradetrail.plans.open_lake import publish_lake
+from tradetrail.plans.redo import redo_drifted_days
 from tradetrail.plans.trial import TRIAL_ENTRIES, trial_run
 from tradetrail.plans.warehouse import build_warehouse
 from tradetrail.session import open_session
@@ -36,10 +38,10 @@ from tradetrail.sources import mirror
 from tradetrail.sources.landing import Landing
 from tradetrail.sources.tables import read_table, table_path
 from tradetrail.storage.folders import Folder
-from tradetrail.storage.scratch import discard_scratch, fresh_folder
+from tradetrail.storage.scratch import discard_scratch
 from tradetrail.storage.workspace import Workspace
 from tradetrail.streaming import live_views, parse_health
-from tradetrail.streaming.arrivals import read_arrivals
+from tradetrail.streaming.arrivals import BATCH_BYTES, read_arrivals
 from tradetrail.streaming.ingest import start_ingest
 
 QUERY_PACKAGES = ("sources", "operators", "reports", "analytics", "models", "plans", "streaming")
@@ -89,9 +91,12 @@ class Commands:
 
     def ingest(self) -> bool:
         """Ingest landed days into the lake. Fails if a day could not be written."""
-        status = ingest(self._workspace(), self._landing(), self.args.day)
-        none_failed = self._report(status.orderBy("filed_date"), F.col("outcome") != "written")
-        return none_failed and status.count() >= len(set(self.args.day or ()))
+        return self._all_written(ingest(self._workspace(), self._landing(), self.args.day))
+
+    def redo(self) -> None:
+        """Ingest again just the days with skipped filings that --date-format makes readable."""
+        report = redo_drifted_days(self._workspace(), self._landing())
+        self._show(report.where("new_outcome != old_outcome").orderBy("line_id"))
 
     def backfill(self) -> bool:
         """Fill the missing weekdays between two dates. Fails if a day ended the run."""
@@ -111,8 +116,8 @@ class Commands:
 
     def build(self) -> bool:
         """Build the marts and run the data tests. Fails if a test does."""
-        workspace = self._workspace()
-        build = build_warehouse(workspace, workspace.lake.read(), stored_closes(workspace))
+        lake = (workspace := self._workspace()).lake.snapshot()
+        build = build_warehouse(workspace, lake.rows, stored_closes(workspace), lake.state())
         return self._report(build.report(), ~F.col("passed"))
 
     def catch_up(self) -> None:
@@ -121,15 +126,20 @@ class Commands:
 
     def publish(self) -> bool:
         """Build, test and publish the dashboard's datasets. Fails if they weren't published."""
-        workspace = self._workspace()
-        rebuild = rebuild_dashboard(workspace, workspace.lake.read(), stored_closes(workspace))
+        lake = (workspace := self._workspace()).lake.snapshot()
+        rebuild = rebuild_dashboard(workspace, lake.rows, stored_closes(workspace), lake.state())
         return self._report(rebuild.manifest, ~F.col("is_published"))
 
+    def publish_lake(self) -> None:
+        """Publish the lake as plain Parquet folders, with status.json, for other tools to read."""
+        renewed = publish_lake(self._workspace(), Folder(self.spark, self.args.place))
+        print(f"{len(renewed)} days published")
+
     def nightly(self) -> bool:
-        """Ingest, refresh the market and publish. Fails if nothing was published."""
+        """Ingest, refresh the market and publish. Then fails if a day or the publication did."""
         night = run_night(self._workspace(), self._landing(), self._downloads(), self.args.day)
-        self._show(night.ingest_status.orderBy("filed_date"))
-        return self._report(night.rebuild.manifest, ~F.col("is_published"))
+        all_written = self._all_written(night.ingest_status)
+        return self._report(night.rebuild.manifest, ~F.col("is_published")) and all_written
 
     def page(self) -> bool:
         """Show one issuer's or owner's rows of a published dataset."""
@@ -149,16 +159,17 @@ class Commands:
                 print(table.folder_of(day, note).path)
 
     def backup(self) -> bool:
-        """Back the lake up and rehearse a restore. Fails if a partition came back changed."""
+        """Back all stored data up and rehearse a restore. Fails if anything came back changed."""
         backups = self._backups()
-        report = backup_and_verify(self._workspace().lake, backups, fresh_folder(self.spark))
+        verification = backups.take(self._workspace(), rehearsal=Workspace.fresh(self.spark))
+        self._show(verification.partitions(self.spark).orderBy("is_intact", "filed_date"))
         for path in backups.released():
             print(f"no longer retained: {path}")
-        return self._report(report.orderBy("is_intact", "filed_date"), ~F.col("is_intact"))
+        return not verification.damaged()
 
     def restore(self) -> None:
-        """Put the partitions of a backup back in the workspace's lake."""
-        self._backups().restore(self.args.date, self._workspace().lake)
+        """Make the workspace hold exactly a backup, and nothing newer. Fails on any difference."""
+        self._show(self._backups().restore(self.args.date, self._workspace()))
 
     def unused(self) -> None:
         """List superseded folders. They can be removed while no job or reader is running."""
@@ -173,7 +184,8 @@ class Commands:
             parse_health.monitor_documents(workspace, self._arrivals("filing_documents"), every)
         elif job == "ingest":
             fetches = self._arrivals("index_fetches")
-            start_ingest(workspace, fetches, self.args.input, every).awaitTermination()
+            query = start_ingest(workspace, fetches, self.args.input, every, self.args.date_format)
+            query.awaitTermination()
         else:
             rows = self._arrivals("form4_lake")
             live_views.VIEWS[job].start(workspace, rows, every).awaitTermination()
@@ -204,11 +216,12 @@ class Commands:
         return read_table(self.spark, self.args.input, name)
 
     def _arrivals(self, name: str) -> DataFrame:
-        return read_arrivals(self.spark, table_path(self.args.input, name), name)
+        folder = table_path(self.args.input, name)
+        return read_arrivals(self.spark, folder, name, self.args.batch_bytes)
 
     def _landing(self) -> Landing:
         read = mirror.read_mirror if self.args.mirror else Landing.read
-        return read(self.spark, self.args.input)
+        return replace(read(self.spark, self.args.input), date_format=self.args.date_format)
 
     def _downloads(self) -> DataFrame:
         if self.args.mirror:
@@ -222,9 +235,13 @@ class Commands:
         self._show(rows)
         return rows.where(is_failure).isEmpty()
 
+    def _all_written(self, status: DataFrame) -> bool:
+        none_failed = self._report(status.orderBy("filed_date"), F.col("outcome") != "written")
+        return none_failed and status.count() >= len(set(self.args.day or ()))
+
 
 _DATE = {"type": dt.date.fromisoformat, "help": "as YYYY-MM-DD"}
-_LANDED = ("--workspace", "--input", "--mirror")
+_LANDED = ("--workspace", "--input", "--mirror", "--date-format")
 
 # The arguments that each command takes.
 _USAGE = {
@@ -232,19 +249,21 @@ _USAGE = {
     Commands.inventory: ("--workspace",),
     Commands.status: ("--workspace",),
     Commands.ingest: (*_LANDED, "--day"),
+    Commands.redo: _LANDED,
     Commands.backfill: (*_LANDED, "start", "end"),
     Commands.trial: (*_LANDED, "date", "--limit"),
-    Commands.refresh_market: _LANDED,
+    Commands.refresh_market: ("--workspace", "--input", "--mirror"),
     Commands.build: ("--workspace",),
     Commands.catch_up: ("--workspace",),
     Commands.publish: ("--workspace",),
+    Commands.publish_lake: ("--workspace", "place"),
     Commands.nightly: (*_LANDED, "--day"),
     Commands.page: ("--workspace", "dataset", "cik"),
     Commands.export: ("--workspace", "--day"),
     Commands.backup: ("--workspace", "--backups"),
     Commands.restore: ("--workspace", "--backups", "date"),
     Commands.unused: ("--workspace",),
-    Commands.stream: ("--workspace", "--input", "job", "--every"),
+    Commands.stream: ("--workspace", "--input", "job", "--every", "--batch-bytes", "--date-format"),
     Commands.score: ("--workspace", "--input", "model", "--reuse"),
     Commands.query: ("--input", "name", "--output"),
 }
@@ -260,6 +279,9 @@ def _parser() -> argparse.ArgumentParser:
         "--limit": {"type": int, "default": TRIAL_ENTRIES, "help": "index entries to take"},
         "--backups": {"required": True, "help": "the folder of backups"},
         "--every": {"help": "keep running and poll at this interval, such as '1 minute'"},
+        "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input per batch"},
+        "--date-format": {"help": "a further format of dates in documents, such as MM/dd/yyyy"},
+        "place": {"help": "an empty folder, or that of an earlier publication"},
         "--output": {"help": "a new folder to write the result to"},
         "--reuse": {"action": "store_true", "help": "score with the saved model; don't train"},
         "start": _DATE,

@@ -1,88 +1,236 @@
-"""Dated backups of the lake, and the rehearsal that proves one can be restored."""
+"""Dated backups of all stored data. One counts only once it is verified, and restores exactly.
 
-import datetime as dt
+    <backups>/copies/<date>_<id>/   a workspace, with the digests of what was copied into it
+    <backups>/catalogue/            which copies are verified and retained
+"""
+
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import json
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradetrail.frames import concurrently, day_frame, local_frame, union_all
 from tradetrail.plans.lake import per_partition
-from tradetrail.schemas import LAKE
 from tradetrail.storage.daily import DAY, DailyTable, Snapshot
 from tradetrail.storage.folders import Folder, Journal, Record, unique_name
+from tradetrail.storage.keyed import Version
+from tradetrail.storage.workspace import Workspace
+
+log = logging.getLogger(__name__)
 
 RETENTION = dt.timedelta(days=35)
 
+_DIGESTS = "digests.json"
+_SUMS = ["first_sum", "second_sum"]
+
+# The datasets that a restore reports on, each with its table, date column and amount column.
+_CONTROLS = {
+    "lake": ("lake", DAY, "shares"),
+    "partitions": ("partitions", DAY, None),
+    "market": ("market_closes", "observation_date", "close_level"),
+    "insider_flows": ("insider_flows", "transaction_date", "buy_value"),
+    "owner_transactions": ("owner_transactions", "transaction_date", "gross_value"),
+    "ingest_status": ("ingest_status", DAY, "filings_attempted"),
+    "freshness_record": ("freshness", DAY, "filings_attempted"),
+}
+
+
+class DamagedBackup(RuntimeError):
+    """A copy differs from what was backed up, or contradicts itself."""
+
 
 def copy_lake(source: Snapshot, target: DailyTable) -> None:
-    """Copy all partitions, empty ones included, with their notes."""
+    """Make `target` hold just the source's partitions, empty ones included, with their notes."""
     staged = target.stage(source.rows, source.days, is_arranged=True)
-    target.commit({day: source.days[day] | note for day, note in staged.items()})
+    target.commit({day: source.days[day] | note for day, note in staged.items()}, only=True)
+
+
+def _content_sums(columns: list[str]) -> list[Column]:
+    """Aggregates that depend on every value of every row, but not on the order of rows.
+
+    Row hashes are added up, so a repeated row counts and no row has to be shuffled. Spark's hash
+    passes over nulls, so which columns are null is hashed too.
+    """
+    content = [*map(F.col, columns), *map(F.isnull, columns)]
+    sums = [F.sum(F.xxhash64(F.lit(s), *content).cast("decimal(28)")).alias(s) for s in _SUMS]
+    return [F.count("*").alias("row_count"), *sums]
+
+
+def _fingerprint() -> Column:
+    return F.sha2(F.concat_ws(":", "row_count", *_SUMS), 256).alias("fingerprint")
+
+
+def fingerprints(lake: Snapshot) -> DataFrame:
+    """Each partition's `row_count`, and a `fingerprint` of its rows that ignores their order."""
+    summed = per_partition(lake, *_content_sums(lake.rows.drop(DAY).columns))
+    return summed.select(DAY, "row_count", _fingerprint())
+
+
+@dataclass(frozen=True)
+class Contents:
+    """One state of everything that a workspace's named tables hold."""
+
+    lake: Snapshot
+    tables: Mapping[str, Version]
+    freshness: Record
+
+    @classmethod
+    def of(cls, workspace: Workspace) -> Contents:
+        """Look until two looks agree, so that no job's commit falls between two of the tables."""
+
+        def look() -> tuple:
+            tables = {name: t.version() for name, t in workspace.tables().items() if t.exists()}
+            return workspace.lake.days(), tables, workspace.freshness.record()
+
+        seen = look()
+        while (again := look()) != seen:
+            seen = again
+        days, tables, freshness = seen
+        return cls(Snapshot(days, workspace.lake.read(days)), tables, freshness)
+
+    def copy_to(self, target: Workspace) -> None:
+        """Make `target` hold this and nothing newer. After a stop, just do it again."""
+        copy_lake(self.lake, target.lake)
+        copied_lake = Snapshot(target.lake.days(), self.lake.rows).state()
+
+        def copy_table(name: str) -> None:
+            table, version = target.tables()[name], self.tables.get(name)
+            if version is None:
+                table.forget()
+            else:
+                is_current = version.note == self.lake.state()
+                table.replace(version.read(), copied_lake if is_current else None)
+
+        concurrently(target.spark, *(partial(copy_table, name) for name in target.tables()))
+        target.freshness.reset(self.freshness)
+
+    def digests(self) -> Record:
+        """Row count and fingerprint of each table and lake partition, and the freshness record."""
+
+        def of_lake() -> Record:
+            return {str(day): digest for day, *digest in fingerprints(self.lake).collect()}
+
+        def of_table(rows: DataFrame) -> list:
+            summed = rows.agg(*_content_sums(rows.columns))
+            return list(summed.select("row_count", _fingerprint()).first())
+
+        of_tables = [partial(of_table, version.read()) for version in self.tables.values()]
+        found = concurrently(self.lake.rows.sparkSession, of_lake, *of_tables)
+        return dict(zip(["lake", *self.tables], found), freshness=self.freshness)
+
+
+class Verification(NamedTuple):
+    """The digests of what was backed up, and of what came back."""
+
+    expected: Record
+    found: Record
+
+    def damaged(self) -> list[str]:
+        names = self.expected.keys() | self.found.keys()
+        return sorted(name for name in names if self.expected.get(name) != self.found.get(name))
+
+    def raise_on_damage(self) -> None:
+        if self.damaged():
+            raise DamagedBackup(f"not as backed up: {', '.join(self.damaged())}")
+
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        """One row per partition of either lake; `is_intact` says that both hold the same rows."""
+        before, after, absent = self.expected["lake"], self.found["lake"], [None, None]
+        pairs = [(day, before.get(day, absent), after.get(day, absent)) for day in before | after]
+        return local_frame(
+            spark,
+            [(dt.date.fromisoformat(day), old[0], *new, old == new) for day, old, new in pairs],
+            f"{DAY} date, source_rows bigint, restored_rows bigint, fingerprint string,"
+            " is_intact boolean",
+        )
 
 
 class Backups:
-    """A folder of lake backups, with a catalogue of those that are complete and retained."""
+    """A folder of backups, with a catalogue of those that are verified and retained."""
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        self._copies = folder / "copies"
         self._catalogue = Journal(folder / "catalogue")
 
-    def take(self, lake: Snapshot, today: dt.date) -> None:
-        """Back the lake up under `today`, and release the backups that are past `RETENTION`."""
-        name = f"{today}_{unique_name()}"
-        copy_lake(lake, DailyTable(self._folder / "copies" / name, LAKE))
+    def take(
+        self, workspace: Workspace, today: dt.date | None = None, rehearsal: Workspace | None = None
+    ) -> Verification:
+        """Copy the workspace and read the copy back, through a restore into `rehearsal` if given.
+
+        Only an intact copy becomes the backup of `today` and releases those past `RETENTION`.
+        """
+        today = today or dt.datetime.now(dt.UTC).date()
+        name, source = f"{today}_{unique_name()}", Contents.of(workspace)
+        copy = Workspace(workspace.spark, (self._copies / name).path)
+        _, expected = concurrently(workspace.spark, partial(source.copy_to, copy), source.digests)
+        copy.folder.add_text(_DIGESTS, json.dumps(expected))
+        if rehearsal:
+            Contents.of(copy).copy_to(rehearsal)
+        verification = Verification(expected, Contents.of(rehearsal or copy).digests())
 
         def retain(catalogue: Record) -> Record:
-            kept = {day: copy for day, copy in catalogue.items() if day >= str(today - RETENTION)}
+            kept = {day: old for day, old in catalogue.items() if day >= str(today - RETENTION)}
             return kept | {str(today): name}
 
-        self._catalogue.update(retain)
+        if verification.damaged():
+            log.error("backup %s doesn't count; damaged: %s", name, verification.damaged())
+        else:
+            self._catalogue.update(retain)
+        return verification
 
     def dates(self) -> list[dt.date]:
         return sorted(dt.date.fromisoformat(day) for day in self._catalogue.current())
 
-    def restore(self, taken_on: dt.date, target: DailyTable) -> None:
-        name = self._catalogue.current()[str(taken_on)]
-        copy_lake(DailyTable(self._folder / "copies" / name, LAKE).snapshot(), target)
+    def restore(self, taken_on: dt.date, target: Workspace) -> DataFrame:
+        """Make `target` hold exactly a backup, and return the `control_totals` read from it.
+
+        Raises `DamagedBackup` on any difference; before touching `target`, if the backup itself
+        has decayed. What `target` held becomes unused, but isn't removed.
+        """
+        folder = self._copies / self._catalogue.current()[str(taken_on)]
+        backup = Contents.of(Workspace(target.spark, folder.path))
+        expected = json.loads(folder.read_text(_DIGESTS))
+        Verification(expected, backup.digests()).raise_on_damage()
+        backup.copy_to(target)
+        restored = Verification(expected, Contents.of(target).digests())
+        restored.raise_on_damage()
+
+        record = restored.found["freshness"]
+        if record and restored.found["lake"].get(record[DAY], [None])[0] != record["row_count"]:
+            raise DamagedBackup(f"the freshness record miscounts the rows of {record[DAY]}")
+        return control_totals(target, restored)
 
     def released(self) -> list[str]:
         """Folders that no retained backup uses. Removing them is left to the storage's owner."""
-        return (self._folder / "copies").paths_other_than(self._catalogue.current().values())
-
-
-def fingerprints(lake: Snapshot) -> DataFrame:
-    """Each partition's `row_count`, and a `fingerprint` of its rows that ignores their order.
-
-    Row hashes are added up, so a repeated row counts and no row has to be shuffled. Spark's hash
-    passes over nulls, so which columns are null is hashed too.
-    """
-    values = [F.col(name) for name in lake.rows.columns if name != DAY]
-    content = [*values, *(value.isNull() for value in values)]
-    sums = ["first_sum", "second_sum"]
-    summed = per_partition(
-        lake,
-        F.count("*").alias("row_count"),
-        *(F.sum(F.xxhash64(F.lit(s), *content).cast("decimal(28)")).alias(s) for s in sums),
-    )
-    fingerprint = F.sha2(F.concat_ws(":", "row_count", *sums), 256)
-    return summed.select(DAY, "row_count", fingerprint.alias("fingerprint"))
-
-
-def compare_lakes(source: Snapshot, restored: Snapshot) -> DataFrame:
-    """One row per partition of either lake; `is_intact` says that both hold the same rows."""
-    before = fingerprints(source).toDF(DAY, "source_rows", "source_fingerprint")
-    after = fingerprints(restored).toDF(DAY, "restored_rows", "fingerprint")
-    is_intact = F.col("fingerprint").eqNullSafe(F.col("source_fingerprint"))
-    return before.join(after, DAY, "full").select(
-        DAY, "source_rows", "restored_rows", "fingerprint", is_intact.alias("is_intact")
-    )
-
-
-def backup_and_verify(
-    lake: DailyTable, backups: Backups, rehearsal: Folder, today: dt.date | None = None
-) -> DataFrame:
-    """Take a backup, restore it into the fresh folder `rehearsal`, and compare with the lake."""
-    today = today or dt.datetime.now(dt.UTC).date()
-    source, restored = lake.snapshot(), DailyTable(rehearsal, LAKE)
-    backups.take(source, today)
-    backups.restore(today, restored)
-    return compare_lakes(source, restored.snapshot())
+        return self._copies.paths_other_than(self._catalogue.current().values())
+
+
+def control_totals(workspace: Workspace, verification: Verification) -> DataFrame:
+    """Each main dataset's rows, last date and total amount, for a person to check a restore by."""
+    contents, spark = Contents.of(workspace), workspace.spark
+    stored = {name: version.read() for name, version in contents.tables.items()} | {
+        "lake": contents.lake.rows,
+        "partitions": day_frame(spark, contents.lake.days),
+        "freshness": workspace.freshness.read(),
+    }
+
+    def totals(dataset: str, table: str, date: str, amount: str | None) -> DataFrame:
+        if table not in stored:
+            stored[table], amount = day_frame(spark, [], date), None
+        return stored[table].agg(
+            F.lit(dataset).alias("dataset_name"),
+            F.count("*").alias("row_count"),
+            F.max(date).alias("through_date"),
+            (F.sum(amount) if amount else F.lit(None)).cast("double").alias("control_total"),
+            F.lit(table not in verification.damaged()).alias("is_intact"),
+        )
+
+    return union_all(totals(dataset, *control) for dataset, control in _CONTROLS.items())

@@ -1,15 +1,17 @@
-"""Bringing the stored marts up to the stored lake, at the cost of the partitions that changed."""
+"""Bringing the stored marts up to the stored lake, by recomputing the keys that changes touch."""
 
 import datetime as dt
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradetrail.frames import concurrently
 from tradetrail.operators import marts
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans.incremental import refresh_flows, refresh_owner_mart
+from tradetrail.schemas import ISSUER_DAY
 from tradetrail.storage.daily import DailyTable, Snapshot
 from tradetrail.storage.folders import Record
 from tradetrail.storage.keyed import KeyedTable
@@ -29,18 +31,18 @@ def _changed_rows(lake: DailyTable, now: Snapshot, noted: Record) -> DataFrame |
 def catch_up_marts(workspace: Workspace) -> None:
     """Make both marts equal to a full build on the current lake.
 
-    Each mart notes the state of the lake that it reflects. A replaced day's old rows are as much
-    a change as its new ones. A mart without a usable note, as after a stop, is built whole.
+    A mart commits, with its rows, the state of the lake that they reflect, so a stop loses no
+    change. A replaced day's old rows are as much a change as its new ones. A mart that was written
+    without such a note is built whole.
     """
     lake = workspace.lake.snapshot()
 
     def catch_up(mart: KeyedTable, build: Callable, refresh: Callable) -> None:
         changed = _changed_rows(workspace.lake, lake, mart.note())
         if changed is None:
-            mart.replace(build(clean_transactions(lake.rows)))
-        else:
-            refresh(mart, lake.rows, changed)
-        mart.annotate({str(day): note for day, note in lake.days.items()})
+            mart.replace(build(clean_transactions(lake.rows)), lake.state())
+        elif mart.note() != lake.state():
+            refresh(mart, lake.rows, changed, lake.state())
 
     concurrently(
         workspace.spark,
@@ -49,3 +51,17 @@ def catch_up_marts(workspace: Workspace) -> None:
             catch_up, workspace.owner_transactions, marts.owner_transactions, refresh_owner_mart
         ),
     )
+
+
+def issuer_day_account(before: DataFrame, after: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each issuer day of an earlier or the current owner mart, with its current flows."""
+    both = before.withColumn("is_now", F.lit(False)).union(after.withColumn("is_now", F.lit(True)))
+    is_now = F.col("is_now")
+    days = both.groupBy(*ISSUER_DAY).agg(
+        F.count_if(~is_now).alias("rows_before"),
+        F.count_if(is_now).alias("rows_after"),
+        F.count_if(is_now & F.col("is_amendment")).alias("amendment_rows"),
+        F.count_if(is_now & F.col("is_first_buy")).alias("first_buys"),
+        F.sum(F.when(is_now, F.col("gross_value"))).alias("gross_value"),
+    )
+    return days.join(flows.select(*ISSUER_DAY, *marts.FLOW_MEASURES), ISSUER_DAY, "left")

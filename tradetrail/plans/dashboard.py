@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from tradetrail.frames import concurrently, local_frame
 from tradetrail.plans.warehouse import Build, build_warehouse
 from tradetrail.reports import clusters, filer_pages, front_page
-from tradetrail.storage.folders import Folder, Journal, unique_name
+from tradetrail.storage.folders import Folder, Journal, Record, unique_name
+from tradetrail.storage.keyed import Version
+from tradetrail.storage.scratch import materialize
 from tradetrail.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -24,13 +27,13 @@ EXTRACTS = ("insider_flows", "owner_transactions", "market_returns")
 # The datasets of issuer and owner pages. Files are sorted by CIK and then in page order, so a page
 # read skips other filers by Parquet statistics. Rebalancing spreads a large filer over many files.
 FILER_PAGES = {
-    "issuer_info": (filer_pages.issuer_info, ["issuer_cik"]),
-    "issuer_running_flow": (filer_pages.issuer_running_flow, ["issuer_cik", "transaction_date"]),
-    "issuer_owners": (filer_pages.issuer_owners, ["issuer_cik", "sort_rank", "owner_cik"]),
-    "issuer_history": (filer_pages.issuer_history, ["issuer_cik", "sort_rank", "accession_number"]),
-    "owner_info": (filer_pages.owner_info, ["owner_cik"]),
-    "owner_by_issuer": (filer_pages.owner_by_issuer, ["owner_cik", "sort_rank", "issuer_cik"]),
-    "owner_history": (filer_pages.owner_history, ["owner_cik", "sort_rank", "accession_number"]),
+    "issuer_info": ["issuer_cik"],
+    "issuer_running_flow": ["issuer_cik", "transaction_date"],
+    "issuer_owners": ["issuer_cik", "sort_rank", "owner_cik"],
+    "issuer_history": ["issuer_cik", "sort_rank", "accession_number"],
+    "owner_info": ["owner_cik"],
+    "owner_by_issuer": ["owner_cik", "sort_rank", "issuer_cik"],
+    "owner_history": ["owner_cik", "sort_rank", "accession_number"],
 }
 
 
@@ -45,7 +48,7 @@ class Release:
 
     def page(self, name: str, cik: int) -> DataFrame:
         """One issuer's or owner's rows of a dataset, in the page's order."""
-        _, order = FILER_PAGES[name]
+        order = FILER_PAGES[name]
         return self.dataset(name).where(F.col(order[0]) == cik).orderBy(*order)
 
 
@@ -71,44 +74,62 @@ def unused_releases(workspace: Workspace) -> list[str]:
     return (workspace.folder / "releases").paths_other_than(["current", current])
 
 
-def _datasets(models: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+def _trailing(mart: Version, through: dt.date | None, days: int) -> DataFrame:
+    """The part of a mart that a trailing window can reach, from the folders of its months alone."""
+    return mart.since(dt.date.fromordinal(max((through or dt.date.max).toordinal() - days, 1)))
+
+
+def _datasets(build: Build) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each dataset from the models, the slowest first."""
-    flows, transactions, closes = (models[name] for name in EXTRACTS)
-    status = front_page.lake_status(transactions)
-    dates = status.first()
-    through = dates.flows_through_date
-    leaders = partial(front_page.flow_leaders, flows, through)
+    flows_mart, owner_mart = (build.marts[name] for name in EXTRACTS[:2])
+    _, transactions, closes = (build.models[name] for name in EXTRACTS)
+    spark, status = transactions.sparkSession, front_page.lake_status(transactions)
+    dates, pairs = concurrently(spark, status.first, partial(filer_pages.pair_totals, transactions))
+    through, buys_through = dates.flows_through_date, dates.buys_through_date
+
+    flows = _trailing(flows_mart, through, max(front_page.KPI_DAYS, *front_page.LEADER_WINDOWS))
+    trades = _trailing(owner_mart, through, front_page.NOTABLE_DAYS)
+    buys = _trailing(owner_mart, buys_through, max(clusters.SCREEN_WINDOWS))
+    leaders = materialize(front_page.flow_leaders(flows, through))
     return {
-        **{name: partial(page, transactions) for name, (page, _) in FILER_PAGES.items()},
-        "cluster_buys": partial(clusters.cluster_buys, transactions, dates.buys_through_date),
-        "lake_status": partial(local_frame, status.sparkSession, [dates], status.schema),
+        "cluster_buys": partial(clusters.cluster_buys, buys, buys_through),
+        "issuer_history": partial(filer_pages.issuer_history, transactions),
+        "owner_history": partial(filer_pages.owner_history, transactions),
+        "issuer_owners": partial(filer_pages.issuer_owners, pairs),
+        "owner_by_issuer": partial(filer_pages.owner_by_issuer, pairs),
+        "issuer_running_flow": partial(filer_pages.issuer_running_flow, transactions),
+        "owner_info": partial(filer_pages.owner_info, transactions),
+        "issuer_info": partial(filer_pages.issuer_info, pairs),
+        "lake_status": partial(local_frame, spark, [dates], status.schema),
         "net_flow_kpis": partial(front_page.net_flow_kpis, flows, through),
         "daily_flows_vs_market": partial(front_page.daily_flows_vs_market, flows, closes, through),
-        "notable_trades": partial(front_page.notable_trades, transactions, through),
-        "flow_leaders": leaders,
-        "top_net_flows": lambda: front_page.top_net_flows(leaders()),
+        "notable_trades": partial(front_page.notable_trades, trades, through),
+        "flow_leaders": lambda: leaders,
+        "top_net_flows": partial(front_page.top_net_flows, leaders),
         "filing_volume": partial(front_page.filing_volume, transactions),
-        **{name: partial(models.get, name) for name in EXTRACTS},
+        **{name: partial(build.models.get, name) for name in EXTRACTS},
     }
 
 
 def _write_dataset(release: Release, name: str, compute: Callable[[], DataFrame]) -> int:
     rows, path = compute(), (release.folder / name).path
     if name in FILER_PAGES:
-        _, order = FILER_PAGES[name]
+        order = FILER_PAGES[name]
         rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 
 
-def rebuild_dashboard(workspace: Workspace, lake: DataFrame, closes: DataFrame) -> Rebuild:
+def rebuild_dashboard(
+    workspace: Workspace, lake: DataFrame, closes: DataFrame, lake_state: Record | None = None
+) -> Rebuild:
     """Build and test the models, write a release from them, and publish it if all tests passed.
 
     Publishing is one journal entry, made last. Until then readers keep the previous release.
     """
-    build, name = build_warehouse(workspace, lake, closes), unique_name()
+    build, name = build_warehouse(workspace, lake, closes, lake_state), unique_name()
     release = Release(workspace.folder / "releases" / name)
-    datasets = _datasets(build.models)
+    datasets = _datasets(build)
     writes = [partial(_write_dataset, release, *dataset) for dataset in datasets.items()]
     sizes = dict(zip(datasets, concurrently(workspace.spark, *writes), strict=True))
 

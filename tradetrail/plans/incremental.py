@@ -1,53 +1,64 @@
 """Keeping the resolved table and the marts current without building them again.
 
 An amendment can come years late and restate any old day, so work is scoped by the keys that new
-rows touch, never by a range of dates. Each update is one commit, and repeating it changes nothing.
+rows touch, never by a range of dates. Their dates and issuers reach the scans as literal filters.
+Each update is one commit, and repeating it changes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.functions.trades import is_open_market
 from tradetrail.operators import marts
 from tradetrail.operators.staging import PRECEDENCE, clean_transactions, staged_transactions
-from tradetrail.schemas import ISSUER_DAY, PAIR
+from tradetrail.schemas import GRAIN, ISSUER_DAY, PAIR
+from tradetrail.storage.folders import Record
 from tradetrail.storage.keyed import KeyedTable
-from tradetrail.storage.scratch import materialize
+from tradetrail.storage.scope import Scope
+from tradetrail.storage.scratch import Scratch
 
 # A side's total must move by more than this many dollars to count as restated.
 HALF_CENT = 0.005
 
 
-def upsert_superseding(table: KeyedTable, versions: DataFrame) -> None:
-    """Store those of `versions`, one per key, that are new or supersede the stored row."""
-    if table.exists():
-        stored = table.matching(versions.select(*table.key)).select(
-            *table.key, F.struct(*PRECEDENCE).alias("stored")
-        )
-        is_news = F.col("stored").isNull() | (F.struct(*PRECEDENCE) > F.col("stored"))
-        versions = versions.join(stored, table.key, "left").where(is_news).select(*versions.columns)
-    table.upsert(versions)
-
-
 def merge_staged(staged: KeyedTable, new_rows: DataFrame, batch: int) -> None:
     """Merge raw rows into the resolved table, without the lake. `merged_in` notes the batch."""
-    upsert_superseding(staged, staged_transactions(new_rows).withColumn("merged_in", F.lit(batch)))
-
-
-def _clean_within(lake: DataFrame, scope: DataFrame) -> DataFrame:
-    """Clean rows for keys made of grain columns, which all versions of a transaction share."""
-    return clean_transactions(lake.join(scope, scope.columns, "left_semi"))
+    versions = staged_transactions(new_rows).withColumn("merged_in", F.lit(batch))
+    if not staged.exists():
+        staged.replace(versions)
+        return
+    with Scratch(staged.spark) as scratch:
+        versions, precedence = scratch.save(versions), F.struct(*PRECEDENCE)
+        touched = Scope.of(versions.select(*staged.key))
+        stored = staged.matching(touched).select(*staged.key, precedence.alias("stored"))
+        is_news = F.col("stored").isNull() | (precedence > F.col("stored"))
+        news = versions.join(stored, staged.key, "left").where(is_news)
+        staged.upsert(news.select(*versions.columns))
+
+
+def _refresh(
+    mart: KeyedTable, build: Callable, lake: DataFrame, touched: Scope, note: Record | None
+) -> tuple[DataFrame, DataFrame]:
+    """Build the touched keys again, and return their rows before and after.
+
+    The keys are made of grain columns, which all versions of a transaction share.
+    """
+    before = mart.matching(touched)
+    mart.sync(build(clean_transactions(touched.select(lake, GRAIN))), touched, note)
+    return before, mart.matching(touched)
 
 
-def refresh_flows(flows: KeyedTable, lake: DataFrame, changed: DataFrame) -> DataFrame:
+def refresh_flows(
+    flows: KeyedTable, lake: DataFrame, changed: DataFrame, note: Record | None = None
+) -> DataFrame:
     """Recompute the issuer days that the `changed` rows touch, from `lake` as it now is.
 
     Returns each day that changed as an `insert`, `update` or `delete`, with its two net flows.
     """
-    touched = materialize(changed.where(is_open_market()).select(*ISSUER_DAY).distinct())
-    before = flows.matching(touched)
-    flows.sync(marts.insider_flows(_clean_within(lake, touched)), touched)
-    return flow_changes(before, flows.matching(touched))
+    touched = Scope.touched_by(changed.where(is_open_market()), ISSUER_DAY, Scratch(flows.spark))
+    return flow_changes(*_refresh(flows, marts.insider_flows, lake, touched, note))
 
 
 def flow_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -71,15 +82,20 @@ def flow_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def refresh_owner_mart(mart: KeyedTable, lake: DataFrame, changed: DataFrame) -> DataFrame:
+def refresh_owner_mart(
+    mart: KeyedTable, lake: DataFrame, changed: DataFrame, note: Record | None = None
+) -> DataFrame:
     """Recompute the pairs that the `changed` rows touch, from `lake` as it now is.
 
     Returns the pairs whose first buy is `new`, `gone`, `earlier` or `later`.
     """
-    touched = materialize(changed.select(*PAIR).distinct())
-    before = mart.matching(touched)
-    mart.sync(marts.owner_transactions(_clean_within(lake, touched)), touched)
-    return first_buy_changes(before, mart.matching(touched))
+    touched = Scope.touched_by(changed, PAIR, Scratch(mart.spark))
+    with Scratch(mart.spark) as scratch:
+
+        def build(clean: DataFrame) -> DataFrame:
+            return marts.owner_transactions(scratch.save_bucketed(clean, GRAIN))
+
+        return first_buy_changes(*_refresh(mart, build, lake, touched, note))
 
 
 def first_buy_changes(before: DataFrame, after: DataFrame) -> DataFrame:

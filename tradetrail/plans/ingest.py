@@ -18,6 +18,7 @@ from tradetrail.sources import filings, form_index
 from tradetrail.sources.intake import Intake
 from tradetrail.sources.landing import Landing
 from tradetrail.storage.freshness import COUNTERS
+from tradetrail.storage.scope import Scope
 from tradetrail.storage.scratch import Scratch
 from tradetrail.storage.workspace import Workspace
 
@@ -82,7 +83,7 @@ def write_days(
         partial(
             workspace.skipped_filings.sync,
             filings.skipped_filings(accepted),
-            day_frame(spark, written, "index_date"),
+            Scope(day_frame(spark, written, "index_date"), {"index_date": list(written)}),
         ),
     )
     workspace.ingest_status.upsert(status)

@@ -44,5 +44,5 @@ def run_night(
         partial(ingest, workspace, landing, days),
         partial(refresh_market, workspace, downloads),
     )
-    lake = workspace.lake.read()
-    return Night(status, rebuild_dashboard(workspace, lake, stored_closes(workspace)))
+    lake, closes = workspace.lake.snapshot(), stored_closes(workspace)
+    return Night(status, rebuild_dashboard(workspace, lake.rows, closes, lake.state()))

@@ -5,16 +5,18 @@ what the job left there. Use the command line to run the jobs on a lasting works
 """
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail import views
+from tradetrail.frames import local_frame, union_all
 from tradetrail.operators import marts
 from tradetrail.operators.series import with_close
 from tradetrail.operators.staging import clean_transactions
-from tradetrail.plans import backfill, incremental, ingest
-from tradetrail.plans.backup import Backups, backup_and_verify
+from tradetrail.plans import backfill, catch_up, incremental, ingest, open_lake, redo
+from tradetrail.plans.backup import Backups
 from tradetrail.plans.dashboard import rebuild_dashboard
 from tradetrail.plans.export import export_notable
 from tradetrail.plans.lake import expose, inventory, load_history
@@ -23,7 +25,7 @@ from tradetrail.plans.nightly import run_night
 from tradetrail.plans.rematerialize import rematerialize
 from tradetrail.plans.trial import trial_run
 from tradetrail.plans.warehouse import build_warehouse
-from tradetrail.schemas import ISSUER_DAY
+from tradetrail.schemas import ISSUER_DAY, LAKE
 from tradetrail.sources.intake import Intake
 from tradetrail.sources.landing import Landing
 from tradetrail.sources.tables import read_lake, read_table
@@ -104,8 +106,47 @@ def trial_run_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_and_verify_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the lake up, restore it, and show that every partition came back unchanged."""
     workspace = _with_stored_lake(spark, data_dir)
-    backups = Backups(workspace.folder / "backups")
-    return backup_and_verify(workspace.lake, backups, workspace.folder / "restored")
+    backups, rehearsal = Backups(workspace.folder / "backups"), Workspace.fresh(spark)
+    return backups.take(workspace, rehearsal=rehearsal).partitions(spark)
+
+
+def restore_all_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back all data up before and after a night, recover the later state, and roll it back."""
+    workspace, today = _with_stored_lake(spark, data_dir), dt.datetime.now(dt.UTC).date()
+    backups, dates = Backups(workspace.folder / "backups"), {1: today - dt.timedelta(1), 2: today}
+    workspace.market_closes.replace(views.closes(spark, data_dir))
+    catch_up.catch_up_marts(workspace)
+    backups.take(workspace, dates[1]).raise_on_damage()
+
+    ingest.ingest(workspace, Landing.read(spark, data_dir))
+    refresh_market(workspace, read_table(spark, data_dir, "market_fetches"))
+    catch_up.catch_up_marts(workspace)
+    backups.take(workspace, dates[2]).raise_on_damage()
+
+    place = Workspace.fresh(spark)
+    return union_all(
+        backups.restore(dates[number], place).select(F.lit(number).alias("backup_seq"), "*")
+        for number in (2, 1)
+    )
+
+
+def publish_open_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lake as plain Parquet before and after a rerun, and read it as an outsider."""
+    workspace = _with_stored_lake(spark, data_dir)
+    place = workspace.folder / "open"
+    open_lake.publish_lake(workspace, place)
+    ingest.ingest(workspace, Landing.read(spark, data_dir))
+    open_lake.publish_lake(workspace, place)
+    return open_lake.as_seen_from_outside(place)
+
+
+def redo_drifted_days(
+    spark: SparkSession, data_dir: str, date_format: str = "MM/dd/yyyy"
+) -> DataFrame:
+    """Ingest all days, then accept one more date format, and report what that recovers."""
+    workspace, landing = Workspace.fresh(spark), Landing.read(spark, data_dir)
+    ingest.ingest(workspace, landing)
+    return redo.redo_drifted_days(workspace, replace(landing, date_format=date_format))
 
 
 def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +217,19 @@ def refresh_first_buys(spark: SparkSession, data_dir: str, base_year: int = BASE
     mart = Workspace.fresh(spark).owner_transactions
     mart.replace(marts.owner_transactions(clean_transactions(lake.where(base))))
     return incremental.refresh_owner_mart(mart, lake, lake.where(~base))
+
+
+def catch_up_marts(spark: SparkSession, data_dir: str, emptied_month: str = "2026-01") -> DataFrame:
+    """Keep both marts up with a rerun of the landed days and then with a month being emptied."""
+    workspace = _with_stored_lake(spark, data_dir)
+    catch_up.catch_up_marts(workspace)
+    before = workspace.owner_transactions.read()
+
+    ingest.ingest(workspace, Landing.read(spark, data_dir))
+    catch_up.catch_up_marts(workspace)
+    month = [day for day in workspace.lake.days() if str(day).startswith(emptied_month)]
+    workspace.lake.replace_days(local_frame(spark, [], LAKE), month)
+    catch_up.catch_up_marts(workspace)
+
+    after, flows = workspace.owner_transactions.read(), workspace.insider_flows.read()
+    return catch_up.issuer_day_account(before, after, flows)

@@ -16,8 +16,9 @@ from tradetrail.frames import concurrently, local_frame
 from tradetrail.functions.trades import is_implausible
 from tradetrail.operators import checks, marts, staging
 from tradetrail.schemas import GRAIN
-from tradetrail.storage.folders import Folder, unique_name
-from tradetrail.storage.keyed import KeyedTable
+from tradetrail.storage.folders import Folder, Record, unique_name
+from tradetrail.storage.keyed import KeyedTable, Version
+from tradetrail.storage.scratch import Scratch
 from tradetrail.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ class Build:
     """One state of the models, which later builds don't change, and what the tests found."""
 
     models: Mapping[str, DataFrame]
+    marts: Mapping[str, Version]
     findings: list[Finding]
     evidence: Folder
 
@@ -130,27 +132,34 @@ def run_tests(models: Mapping[str, DataFrame], evidence: Folder) -> list[Finding
     return list(chain.from_iterable(concurrently(evidence.spark, *actions)))
 
 
-def _stored(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    table.replace(rows)
-    return table.read()
+def _stored(table: KeyedTable, rows: DataFrame, lake_state: Record | None) -> Version:
+    table.replace(rows, lake_state)
+    return table.version()
 
 
-def build_warehouse(workspace: Workspace, lake: DataFrame, closes: DataFrame) -> Build:
-    """Build the models and test them as built. Every test runs, whatever the others find."""
-    staged = staging.staged_transactions(lake)
-    models = {"staged_transactions": staged, "market_returns": staging.market_returns(closes)}
-    for name, view in models.items():
+def build_warehouse(
+    workspace: Workspace, lake: DataFrame, closes: DataFrame, lake_state: Record | None = None
+) -> Build:
+    """Build the models and test them as built. Every test runs, whatever the others find.
+
+    The lake is read and resolved once. If it is the workspace's own, pass its `lake_state`, so that
+    the marts can later catch up from there.
+    """
+    staged = Scratch(workspace.spark).save_bucketed(staging.staged_transactions(lake), GRAIN)
+    views = {"staged_transactions": staged, "market_returns": staging.market_returns(closes)}
+    for name, view in views.items():
         view.createOrReplaceTempView(name)
 
-    clean = staging.plausible(staged)
-    models["insider_flows"], models["owner_transactions"] = concurrently(
+    clean, evidence = staging.plausible(staged), workspace.folder / "violations" / unique_name()
+    findings, *versions = concurrently(
         workspace.spark,
-        partial(_stored, workspace.insider_flows, marts.insider_flows(clean)),
-        partial(_stored, workspace.owner_transactions, marts.owner_transactions(clean)),
+        partial(run_tests, views, evidence),
+        partial(_stored, workspace.insider_flows, marts.insider_flows(clean), lake_state),
+        partial(_stored, workspace.owner_transactions, marts.owner_transactions(clean), lake_state),
     )
-
-    evidence = workspace.folder / "violations" / unique_name()
-    build = Build(models, run_tests(models, evidence), evidence)
+    stored = dict(zip(("insider_flows", "owner_transactions"), versions, strict=True))
+    tables = {name: version.read() for name, version in stored.items()}
+    build = Build(views | tables, stored, findings + run_tests(tables, evidence), evidence)
     for finding in build.findings:
         if not finding.passed:
             log.error("data test failed: %s %s, %d violations", *finding[:3])

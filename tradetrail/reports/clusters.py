@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetrail.functions import links, trades
+from tradetrail.functions.dates import in_trailing_window
 from tradetrail.operators.groups import magnitude, top_per_group, with_rank
 from tradetrail.reports.front_page import per_window
 from tradetrail.schemas import ISSUER_DAY, PAIR
@@ -23,6 +24,9 @@ SCREEN_WINDOWS = (7, 14, 30)
 DEFAULT_WINDOW = 14
 NAMES_SHOWN = 4
 
+_LABELS = ["issuer_name", "issuer_symbol", "owner_name"]
+_SCREENED = [*PAIR, *_LABELS, "transaction_date", "transaction_code", "gross_value", "is_first_buy"]
+
 
 def _is_cluster() -> Column:
     return (F.col("buyers") >= MIN_BUYERS) & (F.col("total_bought") >= MIN_BOUGHT)
@@ -51,14 +55,15 @@ def cluster_buys(
 ) -> DataFrame:
     """The `screen` as a page: ranked by the amount bought, and naming the first few buyers."""
     cluster = ["window_days", "issuer_cik"]
-    names = per_window(transactions.where(trades.is_buy()), through, windows)
-    names = names.select(*cluster, "owner_name").distinct()
+    is_recent = in_trailing_window(F.col("transaction_date"), through, max(windows))
+    purchases = materialize(transactions.where(trades.is_buy() & is_recent).select(*_SCREENED))
+    names = per_window(purchases, through, windows).select(*cluster, "owner_name").distinct()
     shown = (
         top_per_group(names, cluster, ["owner_name"], NAMES_SHOWN, "place")
         .groupBy(*cluster)
         .agg(F.array_join(F.sort_array(F.collect_list("owner_name")), ", ").alias("names"))
     )
-    clusters = materialize(screen(transactions, through, windows).join(shown, cluster))
+    clusters = materialize(screen(purchases, through, windows).join(shown, cluster))
     total = F.col("total_bought")
     order = [magnitude(-total), -total, -F.col("buyers"), F.col("issuer_cik")]
     more = F.when(F.col("buyers") > NAMES_SHOWN, ", …").otherwise("")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradetrail.functions import links, trades
 from tradetrail.operators.groups import magnitude, with_rank
-from tradetrail.schemas import ISSUER_DAY, LINE
+from tradetrail.schemas import ISSUER_DAY, LINE, PAIR
 from tradetrail.storage.scratch import materialize
 
 
@@ -45,31 +45,35 @@ def issuer_running_flow(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _track_records(transactions: DataFrame, page: str, other: str, *columns: Column) -> DataFrame:
-    """Per page and counterpart, what was bought and sold, ranked by the two together."""
-    records = transactions.groupBy(page, other).agg(
-        *columns, F.max("transaction_date").alias("last_activity")
+def pair_totals(transactions: DataFrame) -> DataFrame:
+    """What each insider did at each issuer. It is saved, as ranks must match on the same sums."""
+    totals = transactions.groupBy(*PAIR).agg(
+        *(F.min(name).alias(name) for name in ("owner_name", "owner_role")),
+        *trades.issuer_labels(),
+        trades.value_bought().alias("bought"),
+        trades.value_sold().alias("sold"),
+        F.sum("signed_value").alias("net"),
+        F.max("transaction_date").alias("last_activity"),
     )
-    turnover = F.coalesce("bought", F.lit(0.0)) + F.coalesce("sold", F.lit(0.0))
-    return with_rank(materialize(records), "sort_rank", [page], magnitude(-turnover), -turnover)
+    return materialize(totals)
 
 
-def _bought_and_sold() -> list[Column]:
-    return [trades.value_bought().alias("bought"), trades.value_sold().alias("sold")]
+def _by_turnover(pairs: DataFrame, page: str, *columns: Column | str) -> DataFrame:
+    turnover = F.coalesce("bought", F.lit(0.0)) + F.coalesce("sold", F.lit(0.0))
+    ranked = with_rank(pairs, "sort_rank", [page], magnitude(-turnover), -turnover)
+    return ranked.select(page, *columns, "sort_rank")
 
 
-def issuer_owners(transactions: DataFrame) -> DataFrame:
-    """Each issuer's insiders, the most active first."""
-    labels = [F.min(name).alias(name) for name in ("owner_name", "owner_role")]
-    records = _track_records(transactions, "issuer_cik", "owner_cik", *labels, *_bought_and_sold())
-    return records.select(*records.columns[:-1], links.owner_link(), "sort_rank")
+def issuer_owners(pairs: DataFrame) -> DataFrame:
+    """Each issuer's insiders from the `pair_totals`, the most active first."""
+    shown = ["owner_cik", "owner_name", "owner_role", "bought", "sold", "last_activity"]
+    return _by_turnover(pairs, "issuer_cik", *shown, links.owner_link())
 
 
-def owner_by_issuer(transactions: DataFrame) -> DataFrame:
-    """Each insider's net position per issuer, the largest first."""
-    columns = [*trades.issuer_labels(), *_bought_and_sold(), F.sum("signed_value").alias("net")]
-    records = _track_records(transactions, "owner_cik", "issuer_cik", *columns)
-    return records.select(*records.columns[:-1], links.issuer_link(), "sort_rank")
+def owner_by_issuer(pairs: DataFrame) -> DataFrame:
+    """Each insider's net position per issuer from the `pair_totals`, the largest first."""
+    shown = ["issuer_cik", "issuer_name", "issuer_symbol", "bought", "sold", "net", "last_activity"]
+    return _by_turnover(pairs, "owner_cik", *shown, links.issuer_link())
 
 
 def _history(transactions: DataFrame, page: str, label: str, *then_by: Column) -> DataFrame:

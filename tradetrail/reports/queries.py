@@ -68,7 +68,7 @@ def issuer_running_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issuer_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issuer's insiders, with what each bought and sold."""
-    return filer_pages.issuer_owners(views.transactions(spark, data_dir))
+    return filer_pages.issuer_owners(filer_pages.pair_totals(views.transactions(spark, data_dir)))
 
 
 def issuer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def owner_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insider's net position per issuer."""
-    return filer_pages.owner_by_issuer(views.transactions(spark, data_dir))
+    return filer_pages.owner_by_issuer(filer_pages.pair_totals(views.transactions(spark, data_dir)))
 
 
 def owner_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from tradetrail.sources.listings import pick_documents
 DRIFT_PERCENT = 2
 
 
-def resolve_entries(entries: DataFrame, listings: DataFrame, documents: DataFrame) -> DataFrame:
+def resolve_entries(
+    entries: DataFrame, listings: DataFrame, documents: DataFrame, date_format: str | None = None
+) -> DataFrame:
     """Each entry with its `document_id`, `outcome`, `is_skipped`, and the `filing` if it is valid.
 
     A withdrawn or unreadable filing is skipped. A `fetch_error` is not: the filing may be fine,
@@ -21,8 +23,8 @@ def resolve_entries(entries: DataFrame, listings: DataFrame, documents: DataFram
     listed, and before the shuffle that picks the latest response. Both sides of the last join
     are shuffled for it alone, so adaptive execution can split a filing that is listed endlessly.
     """
-    file = ["filing_dir", "file_name"]
-    judged = latest(ownership.judge_documents(documents), file, ["fetched_at", "document_id"])
+    file, parsed = ["filing_dir", "file_name"], ownership.judge_documents(documents, date_format)
+    judged = latest(parsed, file, ["fetched_at", "document_id"])
     verdict, outcome = F.col("verdict"), F.col("outcome")
     folders = pick_documents(listings).join(judged, file, "left").select(
         "filing_dir",

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+import heapq
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,11 @@ from tradetrail.sources import filings, form_index
 from tradetrail.sources.landing import Landing
 from tradetrail.storage.scratch import Scratch
 
+# The most ranges of time that one scan is given. Beyond that, the nearest are read as one.
+MAX_SPANS = 64
+
+_HOUR = 3600
+
 
 def _lines_of(lines: DataFrame, fetches: DataFrame) -> DataFrame:
     """A join alone would read every line ever landed. The range of ids reaches the scan."""
@@ -23,19 +31,33 @@ def _lines_of(lines: DataFrame, fetches: DataFrame) -> DataFrame:
     return nearby.join(fetches, "fetch_id", "left_semi")
 
 
-def _responses_for(responses: DataFrame, folders: DataFrame) -> DataFrame:
-    """The responses for some folders.
+def fetched_with(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The responses of those hours in which any was fetched that matches the saved keys `wanted`.
 
-    A first pass over two narrow columns finds when they were fetched. Responses land in order of
-    time, so that range lets the second pass skip nearly all the bodies of other days.
+    Joining on the keys would shuffle the bodies. So only a first pass over narrow columns does, to
+    find the hours. Responses land in order of time, which lets the scan skip nearly all others.
     """
-    matching, fetched_at = responses.join(folders, "filing_dir", "left_semi"), F.col("fetched_at")
-    span = matching.agg(F.unix_micros(F.min(fetched_at)), F.unix_micros(F.max(fetched_at))).first()
-    return matching.where(fetched_at.between(*(_instant(micros) for micros in span)))
+    fetched_at = F.col("fetched_at")
+    matching = responses.join(wanted, wanted.columns, "left_semi")
+    (hours,) = matching.agg(F.collect_set(F.floor(F.unix_seconds(fetched_at) / _HOUR))).first()
+    tests = [
+        (fetched_at >= _start(first)) & (fetched_at < _start(last + 1))
+        for first, last in _spans(hours)
+    ]
+    return responses.where(reduce(or_, tests, F.lit(False)))
+
+
+def _spans(hours: Iterable[int]) -> list[tuple[int, int]]:
+    """At most `MAX_SPANS` ranges that hold all the hours, split at the widest gaps."""
+    hours = sorted(hours)
+    gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
+    widest = sorted(heapq.nlargest(MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*hours[:1], *chain.from_iterable(widest), *hours[-1:]]
+    return list(zip(edges[::2], edges[1::2]))
 
 
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+def _start(hour: int) -> Column:
+    return F.timestamp_seconds(F.lit(hour * _HOUR))
 
 
 @dataclass(frozen=True)
@@ -51,8 +73,7 @@ class Intake:
     def of(cls, landing: Landing, scratch: Scratch, fetches: DataFrame | None = None) -> Intake:
         """Judge all landed fetches, or only `fetches`; other lines are then never parsed."""
         if fetches is not None:
-            lines = _lines_of(landing.lines, fetches)
-            landing = Landing(fetches, lines, landing.listings, landing.documents)
+            landing = replace(landing, fetches=fetches, lines=_lines_of(landing.lines, fetches))
         judged = form_index.with_current(form_index.judge_fetches(landing.fetches, landing.lines))
         return cls(landing, scratch.save(judged), fetches is not None, scratch)
 
@@ -67,18 +88,17 @@ class Intake:
         return form_index.ownership_entries(self.landing.lines, self.judged.where("is_current"))
 
     def resolve(self, entries: DataFrame, is_sample: bool = False) -> DataFrame:
-        """Match entries to their documents.
+        """Match entries to their documents. Bodies are parsed at the scan and never shuffled.
 
-        When they are only a part of what has landed, only their own folders are parsed.
-        Otherwise nearly every body is needed, and filtering would just shuffle them all.
+        When the entries are only a part of what has landed, only their folders' hours are parsed.
         """
         listings, documents = self.landing.listings, self.landing.documents
         if self.is_partial or is_sample:
             entries = self.scratch.save(entries)
-            folders = entries.select("filing_dir").distinct()
+            folders = self.scratch.save(entries.select("filing_dir").distinct())
             listings, documents = concurrently(
                 entries.sparkSession,
-                partial(_responses_for, listings, folders),
-                partial(_responses_for, documents, folders),
+                partial(fetched_with, listings, folders),
+                partial(fetched_with, documents, folders),
             )
-        return filings.resolve_entries(entries, listings, documents)
+        return filings.resolve_entries(entries, listings, documents, self.landing.date_format)

@@ -15,10 +15,13 @@ HTTP_NOT_FOUND = 404
 
 @dataclass(frozen=True)
 class Landing:
+    """`date_format`, such as MM/dd/yyyy, is one that the documents may use beside yyyy-MM-dd."""
+
     fetches: DataFrame
     lines: DataFrame
     listings: DataFrame
     documents: DataFrame
+    date_format: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Landing:

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.functions import xml
-from tradetrail.functions.text import or_empty, to_flag, to_integer, to_leading_date, to_number
+from tradetrail.functions.text import (
+    or_empty,
+    to_flag,
+    to_integer,
+    to_leading_date,
+    to_number,
+    with_iso_date,
+)
 from tradetrail.sources.landing import HTTP_NOT_FOUND, HTTP_OK
 
 ROOT = "ownershipDocument"
@@ -132,15 +139,28 @@ def _verdict(status: Column, filing: Column) -> Column:
     )
 
 
-def judge_documents(documents: DataFrame, **sections: xml.Field) -> DataFrame:
+def _with_iso_dates(filing: Column, date_format: str) -> Column:
+    def mended(record: Column, name: str) -> Column:
+        return record.withField(name, with_iso_date(record[name], date_format))
+
+    transactions = F.transform(filing["transactions"], lambda line: mended(line, "date"))
+    return mended(filing, "period").withField("transactions", transactions)
+
+
+def judge_documents(
+    documents: DataFrame, date_format: str | None = None, **sections: xml.Field
+) -> DataFrame:
     """Each response with its `verdict`, and its raw text nested in `filing`.
 
     One bad date or number spoils a whole filing: keeping its other lines would silently
-    understate the trade. Derivatives, holdings and joint filers never do.
+    understate the trade. Derivatives, holdings and joint filers never do. The period and the
+    transactions' dates may also be written in a further `date_format`.
     """
     status = F.col("http_status")
     body = F.when(status == HTTP_OK, F.col("body"))
     parsed = documents.withColumn("filing", xml.extract(body, xml.record(**_FILING | sections)))
+    if date_format:
+        parsed = parsed.withColumn("filing", _with_iso_dates(F.col("filing"), date_format))
     return parsed.withColumn("verdict", _verdict(status, F.col("filing")))
 
 

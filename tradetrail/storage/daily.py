@@ -2,26 +2,30 @@
 
     <table>/data/write=<id>/filed_date=2026-06-01/part-*
     <table>/journal/0000000007.json
+    <table>/current.txt
 
 Rows go to a new `write=` folder, and one journal entry then points their days at it. Readers see
 all of a write or none of it, a stopped job leaves no trace in the table, and no file that an
 earlier run wrote is touched. Spark's dynamic overwrite offers none of this, and it cannot empty
-a day.
+a day. For tools that can't read the journal, `current.txt` lists the folders that it names.
 """
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradetrail.frames import local_frame
 from tradetrail.storage.folders import Folder, Journal, Record, unique_name
+from tradetrail.storage.scratch import Scratch
 
 DAY = "filed_date"
+CURRENT_FOLDERS = "current.txt"
 
 # A day with more rows than this is split over several tasks and files.
 ROWS_PER_TASK = 2_000_000
@@ -33,6 +37,37 @@ class Snapshot(NamedTuple):
     days: Mapping[dt.date, Record]
     rows: DataFrame
 
+    def state(self) -> Record:
+        """What tells this state from any other, for tables that are derived from it to note."""
+        return {str(day): note for day, note in self.days.items()}
+
+
+def write_day_folders(
+    rows: DataFrame,
+    target: Folder,
+    days: Iterable[dt.date],
+    file_format: str = "parquet",
+    **options: str,
+) -> Callable[[], bytes]:
+    """Write a folder per date in `rows` or in `days`. One without rows gets a file without rows.
+
+    Returns a function that gives the bytes of such a file.
+    """
+
+    def writer(part: DataFrame) -> DataFrameWriter:
+        return part.write.format(file_format).options(**options)
+
+    @cache
+    def blank() -> bytes:
+        with Scratch(target.spark) as scratch:
+            writer(rows.drop(DAY).limit(0)).save(scratch.folder.path)
+            return scratch.folder.read_bytes(scratch.folder.names()[0])
+
+    writer(rows).partitionBy(DAY).save(target.path)
+    for name in {f"{DAY}={day}" for day in days}.difference(target.names()):
+        (target / name).put_bytes(f"part-empty.{file_format}", blank())
+    return blank
+
 
 class DailyTable:
     """`sort_by` orders the rows within each file."""
@@ -47,6 +82,7 @@ class DailyTable:
     ):
         self.spark = folder.spark
         self.schema = schema
+        self._folder = folder
         self._data = folder / "data"
         self._journal = Journal(folder / "journal")
         self._sort_by = sort_by
@@ -90,16 +126,20 @@ class DailyTable:
         rows = rows.select(*self.schema.names)
         if not is_arranged:
             rows = self._arranged_by_day(rows).sortWithinPartitions(DAY, *self._sort_by)
-        rows.write.format(self._format).options(**self._options).partitionBy(DAY).save(target.path)
-        filled = {dt.date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in target.names()}
-        empty = set(days) - filled
-        for day in empty:
-            self.folder_of(day, note).create()
-        return {day: dict(note) for day in filled | empty}
-
-    def commit(self, staged: Mapping[dt.date, Record]) -> None:
+        write_day_folders(rows, target, days, self._format, **self._options)
+        written = (name.removeprefix(f"{DAY}=") for name in target.names())
+        return {dt.date.fromisoformat(day): dict(note) for day in written}
+
+    def commit(self, staged: Mapping[dt.date, Record], only: bool = False) -> None:
+        """Reveal staged partitions, beside the other days or as the `only` ones."""
         notes = {day.isoformat(): note for day, note in staged.items()}
-        self._journal.update(lambda current: dict(sorted((current | notes).items())))
+
+        def revealed(current: Record) -> Record:
+            return dict(sorted((notes if only else current | notes).items()))
+
+        state = self._journal.update(revealed)
+        folders = (f"data/write={note['write']}/{DAY}={day}\n" for day, note in state.items())
+        self._folder.put_text(CURRENT_FOLDERS, "".join(folders))
 
     def replace_days(self, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Replace the dates in `rows`, and empty those of `days` that have no rows."""

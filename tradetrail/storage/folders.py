@@ -50,24 +50,51 @@ class Folder:
         names = (item.getPath().getName() for item in self.file_system.listStatus(self.location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in and under the folder."""
+        return self.file_system.getContentSummary(self.location).getLength()
+
     def paths_other_than(self, names: Iterable[str]) -> list[str]:
         return [(self / name).path for name in sorted(set(self.names()).difference(names))]
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self.file_system.open((self / name).location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def add_text(self, name: str, content: str) -> bool:
-        """Make a file appear whole under a name that is still free. False if it was taken."""
-        draft, target = (self / f".{unique_name()}").location, (self / name).location
-        stream = self.file_system.create(draft, False)
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def put_file(self, name: str, draft: Folder) -> None:
+        """Give the file `name` the content of a finished draft, so that readers see all or none."""
+        target = (self / name).location
+        if self.file_system.exists(target) or not self.file_system.rename(draft.location, target):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            how = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            how[0] = hadoop.Options.Rename.OVERWRITE
+            where, settings = self.file_system.getUri(), self.file_system.getConf()
+            hadoop.FileContext.getFileContext(where, settings).rename(draft.location, target, how)
+
+    def put_bytes(self, name: str, content: bytes) -> None:
+        self.put_file(name, self._draft(content))
+
+    def put_text(self, name: str, content: str) -> None:
+        self.put_bytes(name, content.encode())
+
+    def _draft(self, content: bytes) -> Folder:
+        draft = self / f".{unique_name()}"
+        stream = self.file_system.create(draft.location, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
+        return draft
+
+    def add_text(self, name: str, content: str) -> bool:
+        """Make a file appear whole under a name that is still free. False if it was taken."""
+        draft, target = self._draft(content.encode()).location, (self / name).location
         if not self.file_system.exists(target) and self.file_system.rename(draft, target):
             return True
         self.file_system.delete(draft, False)

@@ -1,6 +1,7 @@
 """The public 'data through' record: the counters of the newest day in the lake, as JSON."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, Row
 
@@ -9,15 +10,24 @@ from tradetrail.storage.folders import Folder, Journal, Record
 
 COUNTERS = ["row_count", "filings_attempted", "unparseable_filings", "skip_rate"]
 
+# The record for badges and monitors, at a path that never changes.
+STATUS_FILE = "status.json"
+
+_PUBLIC_NAMES = {"filed_date": "partition", "row_count": "rows"}
 _SCHEMA = (
     "filed_date date, row_count bigint, filings_attempted bigint, unparseable_filings bigint,"
     " skip_rate double, written_at timestamp"
 )
 
 
+def public_status(record: Record) -> str:
+    return json.dumps({_PUBLIC_NAMES.get(name, name): value for name, value in record.items()})
+
+
 class Freshness:
     def __init__(self, folder: Folder):
         self._spark = folder.spark
+        self._folder = folder
         self._journal = Journal(folder)
 
     def offer(self, *days: Row) -> None:
@@ -37,11 +47,20 @@ class Freshness:
         def newer(stored: Record) -> Record:
             return stored if stored and stored["filed_date"] > offered["filed_date"] else offered
 
-        self._journal.update(newer)
+        self._folder.put_text(STATUS_FILE, public_status(self._journal.update(newer)))
+
+    def record(self) -> Record:
+        """The record; empty before the first day is written."""
+        return self._journal.current()
+
+    def reset(self, record: Record) -> None:
+        """Store another workspace's `record()`, even an earlier or empty one, as a restore must."""
+        if record or self._journal.current_path():
+            self._journal.update(lambda _: record)
+            self._folder.put_text(STATUS_FILE, public_status(record))
 
     def read(self) -> DataFrame:
         """The record as one row, or no row before the first day is written."""
-        path = self._journal.current_path()
-        if path is None:
+        if not self.record():
             return local_frame(self._spark, [], _SCHEMA)
-        return self._spark.read.schema(_SCHEMA).json(path)
+        return self._spark.read.schema(_SCHEMA).json(self._journal.current_path())

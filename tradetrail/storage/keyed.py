@@ -1,20 +1,24 @@
 """A Parquet table that is replaced whole, or merged into by key.
 
-    <table>/data/layer=<number>-<id>/part-*
+    <table>/data/layer=<number>-<id>/part=<month or bucket>/part-*
     <table>/journal/0000000007.json
 
-The first layer is a full snapshot. A merge adds a layer with only the rows that changed, so its
-cost follows the batch even when amendments reach into every month of the history. Reading lets
-later layers override earlier ones. As in `DailyTable`, a write counts once the journal names it.
+The first layer is a full snapshot. A merge reads only the parts that it touches, and adds a layer
+with only the rows that changed. Reading lets later layers override earlier ones. As in
+`DailyTable`, a write counts once the journal names it.
 """
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradetrail.frames import local_frame
 from tradetrail.storage.folders import Folder, Journal, Record, unique_name
+from tradetrail.storage.scope import ISSUER, Scope, issuer_bucket
 
 # Marks a row of a later layer that deletes its key.
 WITHDRAWN = "is_withdrawn"
@@ -22,72 +26,148 @@ WITHDRAWN = "is_withdrawn"
 # With more layers than this, they are folded into a new snapshot.
 MAX_LAYERS = 32
 
+_PART = "part"
+
 
 class ConcurrentWrite(RuntimeError):
     """The table changed while a write to it was being prepared. Run the job again."""
 
 
+def _month(date: dt.date) -> int:
+    return date.year * 100 + date.month
+
+
+def _part(column: str) -> Column:
+    return issuer_bucket() if column == ISSUER else F.year(column) * 100 + F.month(column)
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. Later writes don't show in it."""
+
+    data: Folder
+    key: Sequence[str]
+    state: Record
+
+    @property
+    def note(self) -> Record:
+        """What the latest write said about the rows."""
+        return self.state.get("about", {})
+
+    def read(self) -> DataFrame:
+        return self._standing(None)
+
+    def since(self, first: dt.date) -> DataFrame:
+        """The rows from a date on, of a table that is split by that date."""
+        recent = self._standing(lambda month: month >= _month(first))
+        return recent.where(F.col(self.state["split_by"]) >= first)
+
+    def matching(self, scope: Scope) -> DataFrame:
+        """The rows within `scope`. Parts that it doesn't touch aren't even listed."""
+        split_by, parts = self.state.get("split_by"), None
+        if split_by in scope.dates:
+            parts = map(_month, scope.dates[split_by])
+        elif split_by == ISSUER:
+            parts = scope.issuer_buckets
+        rows = self._standing(None if parts is None else set(parts).__contains__)
+        return scope.select(rows, self.key)
+
+    def changes(self) -> DataFrame:
+        return self._read_layers([self.state["changes"]], None).drop("layer")
+
+    def _standing(self, is_wanted: Callable[[int], bool] | None) -> DataFrame:
+        layers = self.state["layers"]
+        rows = self._read_layers(layers, is_wanted)
+        if len(layers) > 1:
+            later = self._read_layers(layers[1:], is_wanted)
+            overridden = [rows[name] == later[name] for name in self.key]
+            overridden.append(rows["layer"] < later["layer"])
+            rows = rows.where(~rows[WITHDRAWN]).join(later, overridden, "left_anti")
+        return rows.drop(WITHDRAWN, "layer")
+
+    def _read_layers(
+        self, layers: Sequence[str], is_wanted: Callable[[int], bool] | None
+    ) -> DataFrame:
+        schema = T.StructType.fromJson(self.state["schema"])
+        schema.add(WITHDRAWN, "boolean").add("layer", "string")
+        folders = [self.data / f"layer={layer}" for layer in layers]
+        if self.state.get("split_by"):
+            folders = [
+                folder / name
+                for folder in folders
+                for name in folder.names()
+                if is_wanted is None or is_wanted(int(name.removeprefix(f"{_PART}=")))
+            ]
+        if not folders:
+            return local_frame(self.data.spark, [], schema)
+        reader = self.data.spark.read.schema(schema).option("basePath", self.data.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+
+
 class KeyedTable:
-    """`key` names columns that are never null and identify a row. Only merges need one."""
+    """`key` names columns that are never null and identify a row. Only merges need one.
+
+    `split_by` is one of them: a date, to store the rows by month, or the issuer, to store them in
+    buckets. Files are then sorted by the key.
+    """
 
-    def __init__(self, folder: Folder, key: Sequence[str] = ()):
+    def __init__(self, folder: Folder, key: Sequence[str] = (), split_by: str | None = None):
+        if split_by not in (None, *key):
+            raise ValueError(f"{split_by} must be in the key, so that no row moves between parts")
         self.spark = folder.spark
         self.key = list(key)
+        self._split_by = split_by
         self._data = folder / "data"
         self._journal = Journal(folder / "journal")
 
     def exists(self) -> bool:
-        return self._journal.current_path() is not None
+        return bool(self._journal.current())
+
+    def version(self) -> Version:
+        state = self._journal.current()
+        if not state:
+            raise FileNotFoundError(f"nothing has been written to {self._data.path}")
+        return Version(self._data, self.key, state)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't show in the result."""
-        state = self._written_state()
-        rows = self._read_layers(state, state["layers"])
-        if len(state["layers"]) > 1:
-            later = self._read_layers(state, state["layers"][1:])
-            overridden = [rows[name] == later[name] for name in self.key]
-            overridden.append(rows["layer"] < later["layer"])
-            rows = rows.where(~rows[WITHDRAWN]).join(later, overridden, "left_anti")
-        return rows.drop(WITHDRAWN, "layer")
+        return self.version().read()
 
-    def matching(self, scope: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of `scope` in all of its columns."""
-        rows = self.read()
-        return rows.join(scope, scope.columns, "left_semi").select(*rows.columns)
+    def matching(self, scope: Scope) -> DataFrame:
+        return self.version().matching(scope)
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest write added, changed or withdrew, with `is_withdrawn`."""
-        state = self._written_state()
-        return self._read_layers(state, [state["changes"]]).drop("layer")
+        return self.version().changes()
 
     def note(self) -> Record:
-        """What `annotate` said about the current rows. Any later change clears it."""
-        state = self._journal.current()
-        return state["note"] if state and state.get("note_on") == state["changes"] else {}
+        """The `note` that was committed with the latest write."""
+        return self.version().note if self.exists() else {}
 
-    def annotate(self, note: Record) -> None:
-        state = self._written_state()
-        self._commit(state, note=note, note_on=state["changes"])
-
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: Record | None = None) -> None:
         """Make `rows` the whole table."""
         state = self._journal.current()
-        layer = self._write_layer(0, rows.withColumn(WITHDRAWN, F.lit(False)))
-        self._commit(state, schema=rows.schema.jsonValue(), layers=[layer], changes=layer)
+        layer = self._write_layer(0, rows.withColumn(WITHDRAWN, F.lit(False)), self._split_by)
+        layout = {"schema": rows.schema.jsonValue(), "split_by": self._split_by}
+        self._commit(state, **layout, layers=[layer], changes=layer, about=note or {})
+
+    def forget(self) -> None:
+        """Make the table as if it had never been written. Its files become unused."""
+        self._journal.update(lambda _: {})
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing stored rows with the same key."""
         state = self._journal.current()
         if state:
-            self._merge(state, rows.withColumn(WITHDRAWN, F.lit(False)))
+            self._merge(state, rows.withColumn(WITHDRAWN, F.lit(False)), None)
         else:
             self.replace(rows)
 
-    def sync(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Make `rows` the part of the table that matches `scope`, writing only the difference."""
+    def sync(self, rows: DataFrame, scope: Scope, note: Record | None = None) -> None:
+        """Make `rows` the part of the table that is within `scope`, writing only the difference."""
         state = self._journal.current()
         if not state:
-            self.replace(rows)
+            self.replace(rows, note)
             return
         whole_row = F.struct(*rows.columns)
         old = self.matching(scope).select(*self.key, whole_row.alias("old"))
@@ -98,13 +178,14 @@ class KeyedTable:
             .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias(WITHDRAWN))
             .select("row.*", WITHDRAWN)
         )
-        self._merge(state, changes)
+        self._merge(state, changes, note)
 
     def compact(self) -> None:
         """Fold all layers into one snapshot. The rows stay the same."""
-        state = self._written_state()
-        snapshot = self._write_layer(0, self.read().withColumn(WITHDRAWN, F.lit(False)))
-        self._commit(state, layers=[snapshot])
+        version = self.version()
+        rows = version.read().withColumn(WITHDRAWN, F.lit(False))
+        snapshot = self._write_layer(0, rows, version.state.get("split_by"))
+        self._commit(version.state, layers=[snapshot])
 
     def unused(self) -> list[str]:
         """The folders of layers that are no longer, or never became, part of the table."""
@@ -112,29 +193,21 @@ class KeyedTable:
         layers = [*state["layers"], state["changes"]] if state else []
         return self._data.paths_other_than(f"layer={layer}" for layer in layers)
 
-    def _merge(self, state: Record, changes: DataFrame) -> None:
+    def _merge(self, state: Record, changes: DataFrame, note: Record | None) -> None:
         if not self.key:
             raise ValueError(f"{self._data.path} has no key to merge by")
-        layer = self._write_layer(len(state["layers"]), changes)
-        self._commit(state, layers=[*state["layers"], layer], changes=layer)
+        layer = self._write_layer(len(state["layers"]), changes, state.get("split_by"))
+        self._commit(state, layers=[*state["layers"], layer], changes=layer, about=note or {})
         if len(state["layers"]) >= MAX_LAYERS:
             self.compact()
 
-    def _written_state(self) -> Record:
-        state = self._journal.current()
-        if not state:
-            raise FileNotFoundError(f"nothing has been written to {self._data.path}")
-        return state
-
-    def _read_layers(self, state: Record, layers: Sequence[str]) -> DataFrame:
-        schema = T.StructType.fromJson(state["schema"]).add(WITHDRAWN, "boolean")
-        reader = self.spark.read.schema(schema.add("layer", "string"))
-        paths = [(self._data / f"layer={layer}").path for layer in layers]
-        return reader.option("basePath", self._data.path).parquet(*paths)
-
-    def _write_layer(self, number: int, rows: DataFrame) -> str:
-        layer = f"{number:04d}-{unique_name()}"
-        rows.write.parquet((self._data / f"layer={layer}").path)
+    def _write_layer(self, number: int, rows: DataFrame, split_by: str | None) -> str:
+        """Rebalancing gathers each part's rows, and spreads a large part over several tasks."""
+        layer, writer = f"{number:04d}-{unique_name()}", rows.write
+        if split_by:
+            gathered = rows.withColumn(_PART, _part(split_by)).hint("rebalance", _PART)
+            writer = gathered.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
+        writer.parquet((self._data / f"layer={layer}").path)
         return layer
 
     def _commit(self, expected: Record, **changes: object) -> None:

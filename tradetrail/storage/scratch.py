@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,20 +48,38 @@ def _remove(own: Folder) -> None:
 
 
 class Scratch:
-    """A job's own folder for intermediate tables. As a context manager it cleans up on exit."""
+    """A job's own folder for intermediate tables. As a context manager it cleans up on exit.
 
-    def __init__(self, spark: SparkSession):
-        self._folder = fresh_folder(spark)
+    It is made in the shared folder, or as a hidden one `within` another.
+    """
+
+    def __init__(self, spark: SparkSession, within: Folder | None = None):
+        self.folder = within / f"_drafts-{unique_name()}" if within else fresh_folder(spark)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them read back.
 
         This cuts the lineage, and tells the planner the true size when it weighs a broadcast.
         """
-        path = (self._folder / unique_name()).path
+        path = (self.folder / unique_name()).path
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def save_bucketed(self, rows: DataFrame, key: Sequence[str], **options: str) -> DataFrame:
+        """As `save`, so that the rows need no shuffle to be joined or grouped on `key`.
+
+        There is a bucket per shuffle partition, so rows that were shuffled on `key` make one file
+        each. Spark keeps bucketing in the catalogue, but needs the entry only to make the plan.
+        """
+        spark, name = rows.sparkSession, f"scratch_{unique_name()}"
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), *key)
+        writer.saveAsTable(name, "parquet", path=(self.folder / name).path, **options)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
     def save_counting(self, rows: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
         """As `save`, and count all rows, or `only` some, on their way to the files."""
         seen, counted = Observation(), F.lit(True) if only is None else only
@@ -70,7 +89,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        _remove(self._folder)
+        _remove(self.folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

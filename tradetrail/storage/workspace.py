@@ -30,19 +30,23 @@ class Workspace:
         self.quarantine = self.table("quarantine", ["document_id"])
         self.refused_downloads = self.table("refused_downloads", ["download_id"])
 
-        self.staged_transactions = self.table("staged_transactions", GRAIN)
-        self.insider_flows = self.table("insider_flows", ISSUER_DAY)
-        self.owner_transactions = self.table("owner_transactions", LINE)
+        traded = "transaction_date"
+        self.staged_transactions = self.table("staged_transactions", GRAIN, traded)
+        self.insider_flows = self.table("insider_flows", ISSUER_DAY, traded)
+        self.owner_transactions = self.table("owner_transactions", [*ISSUER_DAY, *LINE], traded)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Workspace:
         """An empty workspace in the shared folder, for runs that leave real data alone."""
         return cls(spark, fresh_folder(spark).path)
 
-    def table(self, name: str, key: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.folder / name, key)
+    def table(self, name: str, key: Sequence[str] = (), split_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.folder / name, key, split_by)
+
+    def tables(self) -> dict[str, KeyedTable]:
+        """The named tables, other than the lake."""
+        return {name: part for name, part in vars(self).items() if isinstance(part, KeyedTable)}
 
     def unused(self) -> list[str]:
         """The named tables' superseded folders. No job removes them; readers may hold them."""
-        tables = (part for part in vars(self).values() if isinstance(part, DailyTable | KeyedTable))
-        return [path for table in tables for path in table.unused()]
+        return [path for table in [self.lake, *self.tables().values()] for path in table.unused()]

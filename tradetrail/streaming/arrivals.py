@@ -3,40 +3,40 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradetrail.schemas import TABLES
-from tradetrail.sources.tables import read_table, table_path
+from tradetrail.sources.tables import read_table
 from tradetrail.storage.scratch import fresh_folder
 from tradetrail.storage.workspace import Workspace
 
-REPLAY_BATCHES = 3
+# The most that a batch takes in, unless a single file is larger. A stop redoes at most this much.
+BATCH_BYTES = 16 << 30
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The files that land in `folder`, as a stream with the fixed schema of an input table."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(str(folder))
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+def redeliver(
+    spark: SparkSession, data_dir: str, table: str, pieces: int, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A stored table as a stream of several batches, to start a live table from its history.
+    """A copy of a table that arrives in `pieces`, out of order, for rehearsing a streaming job.
 
-    A table with too few files for that is first cut into pieces in the shared folder.
+    To follow a table's own files, at no such cost, use `read_arrivals`.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        pieces, piece_rows = fresh_folder(spark), math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", piece_rows).parquet(pieces.path)
-        folder, files = pieces.path, len(pieces.names())
-    return read_arrivals(spark, folder, table, math.ceil(files / batches))
+    rows, copy = read_table(spark, data_dir, table), fresh_folder(spark)
+    piece = F.pmod(F.hash(rows.columns[0]), pieces)
+    rows.withColumn("piece", piece).write.partitionBy("piece").parquet(copy.path)
+    if not copy.names():
+        rows.write.parquet((copy / "nothing").path)
+    piece_bytes = math.ceil(copy.size() / pieces)
+    return read_arrivals(spark, f"{copy.path}/*/*.parquet", table, min(piece_bytes, batch_bytes))
 
 
 def checkpointed(

@@ -4,6 +4,8 @@ A fetch's record must land last, after its lines and the listings and documents
 is the signal that the fetch is complete, however many files its lines take.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,11 +45,16 @@ def ingest_fetches(workspace: Workspace, landing: Landing, fetches: DataFrame) -
 
 
 def start_ingest(
-    workspace: Workspace, fetches: DataFrame, data_dir: str, every: str | None = None
+    workspace: Workspace,
+    fetches: DataFrame,
+    data_dir: str,
+    every: str | None = None,
+    date_format: str | None = None,
 ) -> StreamingQuery:
     """Ingest a stream of fetch records. The landing zone in `data_dir` is read anew per batch."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        ingest_fetches(workspace, Landing.read(workspace.spark, data_dir), batch)
+        landing = Landing.read(workspace.spark, data_dir)
+        ingest_fetches(workspace, replace(landing, date_format=date_format), batch)
 
     return checkpointed(fetches, workspace, "ingest", every).foreachBatch(handle).start()

@@ -2,9 +2,9 @@
 
 An amendment can precede its original or follow it by years, so no watermark could ever evict
 state, and the state grows with the lake. It is therefore kept in a Parquet table of `facts`
-instead of in executor memory. A batch merges into the facts, and the groups it touches are then
-recomputed from them. Both steps are idempotent, so a batch that is replayed after a stop is
-harmless, and the result doesn't depend on how rows were batched.
+instead of in executor memory. A batch reads the facts of the groups that it touches, once, and
+from those and its own rows updates both the facts and the result. Both writes are idempotent, so a
+batch that is replayed after a stop is harmless, and the result doesn't depend on the batching.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradetrail.frames import concurrently
 from tradetrail.functions.trades import BUY, SALE, is_implausible
 from tradetrail.operators import marts
 from tradetrail.operators.groups import latest
 from tradetrail.operators.staging import PRECEDENCE
-from tradetrail.plans.incremental import upsert_superseding
 from tradetrail.reports.clusters import cluster_spells
 from tradetrail.schemas import GRAIN, ISSUER_DAY, LINE, PAIR
 from tradetrail.storage.keyed import KeyedTable
+from tradetrail.storage.scope import Scope
 from tradetrail.storage.scratch import Scratch
 from tradetrail.storage.workspace import Workspace
 from tradetrail.streaming.arrivals import checkpointed
@@ -34,13 +35,15 @@ class LiveView:
     """A stored result, identified by `key`, that `compute` derives from the facts.
 
     The facts are the standing row per `fact_key` among the rows with one of `codes`, or among all
-    rows. `scope` names the columns of the groups that can be recomputed on their own. A view
-    that never `withdraws_rows` is spared the comparison with its stored result.
+    rows. `scope` names the columns of the groups that can be recomputed on their own, and both
+    tables are `split_by` one of those. A view that never `withdraws_rows` is spared the comparison
+    with its stored result.
     """
 
     name: str
     key: Sequence[str]
     scope: Sequence[str]
+    split_by: str
     compute: Callable[[DataFrame], DataFrame]
     fact_key: Sequence[str] = tuple(GRAIN)
     fact_values: Sequence[str] = AMOUNTS
@@ -49,23 +52,31 @@ class LiveView:
 
     def table(self, workspace: Workspace) -> KeyedTable:
         """The result. Its `last_changes()` are what the latest batch announced or withdrew."""
-        return workspace.table(f"live/{self.name}/result", self.key)
+        return workspace.table(f"live/{self.name}/result", self.key, self.split_by)
 
     def apply(self, workspace: Workspace, batch: DataFrame) -> None:
         """Bring the view up to date with a batch of raw lake rows."""
         if self.codes:
             batch = batch.where(F.col("transaction_code").isin(*self.codes))
-        columns = dict.fromkeys([*self.fact_key, *PRECEDENCE, *self.fact_values])
-        facts = workspace.table(f"live/{self.name}/facts", self.fact_key)
+        batch = batch.select(*dict.fromkeys([*self.fact_key, *PRECEDENCE, *self.fact_values]))
+        facts = workspace.table(f"live/{self.name}/facts", self.fact_key, self.split_by)
         with Scratch(workspace.spark) as scratch:
-            arrived = scratch.save(latest(batch.select(*columns), self.fact_key, PRECEDENCE))
-            upsert_superseding(facts, arrived)
-            touched = arrived.select(*self.scope).distinct()
-            recomputed = self.compute(facts.matching(touched))
-            if self.withdraws_rows:
-                self.table(workspace).sync(recomputed, touched)
-            else:
-                self.table(workspace).upsert(recomputed)
+            touched = Scope.touched_by(batch, self.scope, scratch)
+            known = batch.withColumn("is_stored", F.lit(False))
+            if facts.exists():
+                known = known.union(facts.matching(touched).withColumn("is_stored", F.lit(True)))
+            standing = scratch.save(latest(known, self.fact_key, [*PRECEDENCE, "is_stored"]))
+            concurrently(
+                workspace.spark,
+                lambda: facts.upsert(standing.where("NOT is_stored").drop("is_stored")),
+                lambda: self._store(workspace, self.compute(standing.drop("is_stored")), touched),
+            )
+
+    def _store(self, workspace: Workspace, recomputed: DataFrame, touched: Scope) -> None:
+        if self.withdraws_rows:
+            self.table(workspace).sync(recomputed, touched)
+        else:
+            self.table(workspace).upsert(recomputed)
 
     def start(
         self, workspace: Workspace, arrivals: DataFrame, every: str | None = None
@@ -106,6 +117,7 @@ SUPERSESSION = LiveView(
     name="supersession",
     key=GRAIN,
     scope=GRAIN,
+    split_by="transaction_date",
     compute=_current_versions,
     fact_key=[*GRAIN, "accession_number"],
     withdraws_rows=False,
@@ -116,6 +128,7 @@ FILING_VOLUME = LiveView(
     name="filing_volume",
     key=["filed_date"],
     scope=["filed_date"],
+    split_by="filed_date",
     compute=_daily_volume,
     fact_key=LINE,
     fact_values=(),
@@ -127,6 +140,7 @@ INSIDER_FLOWS = LiveView(
     name="insider_flows",
     key=ISSUER_DAY,
     scope=ISSUER_DAY,
+    split_by="transaction_date",
     compute=lambda facts: marts.flow_totals(_plausible(facts), ISSUER_DAY),
     codes=(BUY, SALE),
 )
@@ -136,6 +150,7 @@ FIRST_BUYS = LiveView(
     name="first_buys",
     key=PAIR,
     scope=PAIR,
+    split_by="issuer_cik",
     compute=lambda facts: marts.first_buys(_plausible(facts)),
     codes=(BUY,),
 )
@@ -145,6 +160,7 @@ CLUSTER_ALERTS = LiveView(
     name="cluster_alerts",
     key=["issuer_cik", "spell_start"],
     scope=["issuer_cik"],
+    split_by="issuer_cik",
     compute=lambda facts: cluster_spells(_plausible(facts)),
     codes=(BUY,),
 )

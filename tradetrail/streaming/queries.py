@@ -1,4 +1,8 @@
-"""Each streaming job run over a replay of the input tables in `data_dir`, in a fresh workspace."""
+"""Each streaming job rehearsed on the input tables in `data_dir`, in a fresh workspace.
+
+A rehearsal delivers a copy of its table in pieces, at every size, so that rows come late and out of
+order. Use the command line to run a job on files as they land.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,20 +11,23 @@ from tradetrail.frames import local_frame
 from tradetrail.plans.lake import per_partition
 from tradetrail.storage.workspace import Workspace
 from tradetrail.streaming import live_views, parse_health
-from tradetrail.streaming.arrivals import replay
+from tradetrail.streaming.arrivals import redeliver
 from tradetrail.streaming.ingest import start_ingest
 
+PIECES = 3
+
 
 def _after_replay(view: live_views.LiveView, spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.fresh(spark)
-    view.start(workspace, replay(spark, data_dir, "form4_lake")).awaitTermination()
+    view.start(workspace, redeliver(spark, data_dir, "form4_lake", PIECES)).awaitTermination()
     return view.table(workspace).read()
 
 
 def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's partitions, each with the fetch it came from, once all fetches have arrived."""
     workspace = Workspace.fresh(spark)
-    start_ingest(workspace, replay(spark, data_dir, "index_fetches"), data_dir).awaitTermination()
+    fetches = redeliver(spark, data_dir, "index_fetches", PIECES)
+    start_ingest(workspace, fetches, data_dir).awaitTermination()
     lake = workspace.lake.snapshot()
     notes = [(day, note["fetch_id"]) for day, note in lake.days.items()]
     origins = local_frame(spark, notes, "filed_date date, fetch_id bigint")
@@ -36,7 +43,8 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses per hour and verdict, once all documents have arrived."""
     workspace = Workspace.fresh(spark)
-    parse_health.monitor_documents(workspace, replay(spark, data_dir, "filing_documents"))
+    documents = redeliver(spark, data_dir, "filing_documents", PIECES)
+    parse_health.monitor_documents(workspace, documents)
     return parse_health.hourly_counts(workspace).read()
 
 
