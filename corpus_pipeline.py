@@ -44,13 +44,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that is cut gets its `n_chars` counted again. The others stay exactly as they are.
     """
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    cut = substring_dedup.remove_repeated_passages(rows).where("n_removed = 0 OR n_removed < n_words")
+    cut = substring_dedup.remove_repeated_passages(rows)
     changed = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     unchanged = F.col("row").withField("text", F.col("text"))
-    return unwrap(cut.select(F.when(F.col("n_removed") > 0, changed).otherwise(unchanged).alias("row")))
+    row = F.when(F.col("n_removed") > 0, changed).otherwise(unchanged)
+    return unwrap(cut.where("n_removed = 0 OR n_removed < n_words").select(row.alias("row")))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
