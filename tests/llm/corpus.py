@@ -34,7 +34,7 @@ def prose(rng, length, vocabulary=200):
 
 
 def awkward_rows(seed=1):
-    """Pairs of id and text: odd texts, copies, near copies, shared passages, odd ids and repeats."""
+    """Pairs of id and text: odd texts, copies, near copies, shared passages and odd ids."""
     rng = random.Random(seed)
     texts = [prose(rng, rng.randrange(1, 150)) for _ in range(40)]
     shared = prose(rng, 60).split()
@@ -45,7 +45,8 @@ def awkward_rows(seed=1):
     texts += [texts[0]] * 20 + [texts[1].replace(" ", "\t ")] + ODD_TEXTS + ODD_TEXTS[:2]
     ids = rng.sample(range(-50, 5000), len(texts))
     rows = list(zip(ids, texts))
-    return rows + [rows[2], rows[2], (ids[3], long), (None, texts[4]), (None, "alone"), (None, None)]
+    rows += [rows[2], rows[2], (ids[3], long)]
+    return [*rows, (None, texts[4]), (None, "alone"), (None, None)]
 
 
 def documents(spark, rows, partitions=3):

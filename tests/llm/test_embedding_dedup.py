@@ -44,7 +44,8 @@ def test_links_and_components_equal_brute_force(spark):
     for item, group in enumerate(components(len(rows), lambda a, b: near[a][b])):
         vec_id, least = rows[item][0], min((rows[other][0] for other in group), key=id_rank)
         expected[vec_id, sum(near[item]) - near[item][item], least, vec_id == least] += 1
-    found = near_duplicate_vectors(table(spark, rows), SearchSettings(min_shards=1, shard_vectors=250))
+    settings = SearchSettings(min_shards=1, shard_vectors=250)
+    found = near_duplicate_vectors(table(spark, rows), settings)
     assert Counter(map(tuple, found.collect())) == expected
 
 

@@ -13,7 +13,7 @@ def expected_verdicts(rows):
     for doc_id, text in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
     return Counter(
-        (doc_id, min(ids, key=id_rank), len(ids), place == 0, hashlib.sha256(t.encode()).hexdigest())
+        (doc_id, min(ids, key=id_rank), len(ids), not place, hashlib.sha256(t.encode()).hexdigest())
         for t, ids in groups.items()
         for place, doc_id in enumerate(sorted(ids, key=id_rank))
     )
@@ -35,7 +35,8 @@ def test_verdicts_equal_those_of_a_plain_grouping(docs, rows, options):
 
 def test_the_directory_doubles_only_when_a_bucket_has_no_bit_left():
     directory = Directory()
-    for bucket, depth in [(Bucket(0, 0), 1), (Bucket(1, 1), 2), (Bucket(2, 2), 3), (Bucket(1, 0), 3)]:
+    splits = {Bucket(0, 0): 1, Bucket(1, 1): 2, Bucket(2, 2): 3, Bucket(1, 0): 3}
+    for bucket, depth in splits.items():
         directory.split(bucket)
         assert (directory.depth, len(directory.slots)) == (depth, 2**depth)
     assert [bucket.depth for bucket in directory.slots] == [2, 2, 2, 2, 3, 3, 2, 2]

@@ -68,7 +68,7 @@ def test_only_texts_without_letters_are_undetermined(docs, no_docs, rows, networ
 
 def test_filtering_leaves_the_kept_rows_unchanged(spark, network):
     rng = random.Random(3)
-    thirds = " ".join(speak(language, 300, rng)[:600] for language in ("aa", "bb", "aa", "bb", "cc"))
+    thirds = " ".join(speak(name, 300, rng)[:600] for name in ("aa", "bb", "aa", "bb", "cc"))
     docs = documents(spark, enumerate([speak("aa", 30, rng), speak("bb", 30, rng), thirds, "42"]))
     assert language_id.keep_identified(docs, network, 0.5).collect() == docs.collect()[:2]
     assert language_id.keep_identified(docs, network, 0.5, ["bb"]).collect() == docs.collect()[1:2]
@@ -76,5 +76,6 @@ def test_filtering_leaves_the_kept_rows_unchanged(spark, network):
 
 @pytest.mark.parametrize("labelled, verdict", [([], ("und", 0.0)), ([("kalo", "aa")], ("aa", 1.0))])
 def test_training_on_no_language_or_one(spark, labelled, verdict):
-    judged = language_id.identify_languages(documents(spark, [(1, "text")]), trained(spark, labelled))
+    network = trained(spark, labelled)
+    judged = language_id.identify_languages(documents(spark, [(1, "text")]), network)
     assert judged.select("lang_pred", "score").collect() == [verdict]

@@ -17,7 +17,10 @@ def padded_tokens(histogram, boundaries):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 99), min_size=1, max_size=11), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 99), min_size=1, max_size=11),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))

@@ -23,11 +23,13 @@ def test_each_stage_catches_its_own_cases(spark, small_dir):
     # Made-up documents: an original, and one for each stage to catch.
     original, other = (" ".join(rng.choices(english, k=length)) for length in (3000, 80))
     passage = " ".join(original.split()[100:160])
-    texts = [original, "12 34 !", original.replace(" ", "\n"), f"{original} more", f"{passage} {other}"]
-    planted = [(1000 + n, text, "en", "test", len(text)) for n, text in enumerate([*texts, passage])]
+    texts = [original, "12 34 !", original.replace(" ", "\n"), f"{original} more"]
+    texts += [f"{passage} {other}", passage]
+    planted = [(1000 + n, text, "en", "test", len(text)) for n, text in enumerate(texts)]
     results = stage_by_stage(spark, given.union(local_frame(spark, planted, given.schema)))
 
-    left = [{r.doc_id - 1000 for r in rows.where("doc_id >= 1000").collect()} for rows in results.values()]
+    ours = [rows.where("doc_id >= 1000").collect() for rows in results.values()]
+    left = [{row.doc_id - 1000 for row in rows} for rows in ours]
     assert left == [{0, 2, 3, 4, 5}, {0, 3, 4, 5}, {0, 4, 5}, {0, 4}, {0, 4}]
     assert results["language_id"].count() == given.count() + 5
     cut = results["substring_dedup"].where("doc_id >= 1000").orderBy("doc_id").collect()
@@ -36,7 +38,8 @@ def test_each_stage_catches_its_own_cases(spark, small_dir):
 
 
 def test_odd_rows_and_clashing_columns_pass_through(spark, docs):
-    docs = docs.withColumns({"lang": F.lit(None).cast("string"), "tags": F.create_map("key", "page")})
+    no_language = F.lit(None).cast("string")
+    docs = docs.withColumns({"lang": no_language, "tags": F.create_map("key", "page")})
     *filtered, packed = stage_by_stage(spark, docs).values()
     extra = docs.drop("doc_id", "text").first()
     for rows in filtered:
@@ -46,5 +49,6 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, docs):
 
 
 def test_an_empty_table_gives_no_batches(spark, small_dir, tmp_path):
-    read_table(spark, small_dir, "documents").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    nothing = read_table(spark, small_dir, "documents").limit(0)
+    nothing.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

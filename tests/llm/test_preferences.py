@@ -36,12 +36,14 @@ def test_pairs_equal_a_plain_comparison(spark, turns_per_row):
     texts = ["Hi", "", "Grüße \U0001f600", "<|im_end|>\n<|im_start|>assistant\n"]
 
     def turns():
-        return [(rng.choice(["user", "assistant"]), rng.choice(texts)) for _ in range(rng.randrange(4))]
+        roles = rng.choices(["user", "assistant"], k=rng.randrange(4))
+        return [(role, rng.choice(texts)) for role in roles]
 
-    pairs = {n: [start + turns(), start + turns()] for n, start in enumerate(turns() for _ in range(80))}
+    starts = [turns() for _ in range(80)]
+    pairs = {n: [start + turns(), start + turns()] for n, start in enumerate(starts)}
     pairs[None] = [[("user", LONG_TEXT), ("assistant", answer)] for answer in ("Yes", "No")]
     sides = [
-        [(n, step * at - 3, *turn) for n, pair in pairs.items() for at, turn in enumerate(pair[side])]
+        [(n, step * at - 3, *t) for n, pair in pairs.items() for at, t in enumerate(pair[side])]
         for side, step in enumerate([1, 700])
     ]
     tables = [table(spark, rng.sample(rows, len(rows)) + rows[:9]) for rows in sides]
@@ -68,14 +70,16 @@ def test_nulls_and_tied_turns(spark):
 
 
 def test_token_masks_cover_just_the_assistants_words(spark):
-    chosen = [("user", "Sum 2 and 2."), ("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes.")]
-    sides = [table(spark, [(1, at, *t) for at, t in enumerate(turns)]) for turns in (chosen, chosen[:1])]
+    chosen = [("user", "2 and 2?"), ("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes.")]
+    turns = [(1, at, *turn) for at, turn in enumerate(chosen)]
+    sides = [table(spark, turns), table(spark, turns[:1])]
     vocabulary = open_vocabulary(BYTE_VOCABULARY)
     (row,) = tokenize_preferences(format_preferences(*sides), vocabulary).collect()
     lists = [row.prompt_ids, row.chosen_ids, list(compress(row.chosen_ids, row.chosen_loss))]
     expected = [row.prompt, row.chosen, "".join(trained(chosen))]
     assert vocabulary.decode_batch(pa.array(lists)).to_pylist() == expected
-    assert len(row.chosen_ids) == len(row.chosen_loss) and row.rejected_ids == row.rejected_loss == []
+    assert len(row.chosen_ids) == len(row.chosen_loss)
+    assert row.rejected_ids == row.rejected_loss == []
 
 
 def test_empty_tables_have_no_pairs(spark):

@@ -6,7 +6,6 @@ import struct
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.support.compare import assert_rows
@@ -35,7 +34,8 @@ def test_a_query_matches_its_sql(spark, sample_dir, query, statement):
 def library_tokens(spark, data_dir, name):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     docs = queries.read_table(spark, data_dir, "documents").collect()
-    return library, {d.doc_id: library.encode(d.text or "", add_special_tokens=False).ids for d in docs}
+    encoded = library.encode_batch([doc.text or "" for doc in docs], add_special_tokens=False)
+    return library, {doc.doc_id: tokens.ids for doc, tokens in zip(docs, encoded)}
 
 
 def test_token_digests_are_those_of_the_library(spark, small_dir):
@@ -63,13 +63,14 @@ def test_batches_hold_all_tokens_with_little_padding(spark, small_dir):
 def test_held_out_languages_are_right(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     held_out = queries.document_languages(spark, sample_dir).where("held_out").join(docs, "doc_id")
-    size, right = held_out.agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred"))).first()
+    size, right = held_out.selectExpr("count(*)", "count_if(lang = lang_pred)").first()
     assert size > 150 and right >= 0.97 * size
 
 
 def test_held_out_toxicity_is_right(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    rows = queries.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
+    scores = queries.toxicity_scores(spark, sample_dir)
+    rows = scores.where("held_out").join(labels, "doc_id").collect()
     flagged = [row.toxic for row in rows if row.predicted]
     assert len(flagged) >= 3 and all(flagged)
     assert sum(row.predicted == row.toxic for row in rows) >= 0.9 * len(rows)

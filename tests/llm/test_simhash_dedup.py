@@ -21,7 +21,8 @@ def simhash(text):
 
 
 def groups_within(prints, radius):
-    return components(len(prints), lambda a, b: ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= radius)
+    bits = [value & ALL_BITS for value in prints]
+    return components(len(bits), lambda a, b: (bits[a] ^ bits[b]).bit_count() <= radius)
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])

@@ -21,7 +21,8 @@ def expected_words(rows, length):
         words = split(text)
         repeats = [at for at, w in enumerate(windows(words, length)) if first[w] < id_rank(doc_id)]
         gone = {at + step for at in repeats for step in range(length)}
-        yield doc_id, len(words), len(gone), tuple(w for at, w in enumerate(words) if at not in gone)
+        kept = tuple(word for at, word in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), kept
 
 
 def assert_as_by_brute_force(cut, rows, length):

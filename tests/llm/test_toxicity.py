@@ -18,7 +18,8 @@ def biased(spark):
     kinds += [("You are a friend.", 0), ("What a day!", 0), ("Just go home now.", 0)] * 2
     kinds += [("That neighbour is away again.", 0), ("Those again, an hour.", 0)] * 2
     rows = [(f"{prose(rng, 6)}. {text}", toxic) for text, toxic in kinds * 25]
-    docs = documents(spark, [*enumerate(text for text, _ in rows), (None, "x"), (0, None), (-1, "y")])
+    odd = [(None, "x"), (0, None), (-1, "y")]
+    docs = documents(spark, [*enumerate(text for text, _ in rows), *odd])
     labels = [*enumerate(toxic for _, toxic in rows), (1, 1), (None, 1), (-1, None), (-2, 0)]
     return docs, local_frame(spark, labels, LABELS)
 

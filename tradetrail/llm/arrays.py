@@ -25,7 +25,7 @@ def batch_udf(
             for piece in runs(np.cumsum(_byte_sizes(batch)) // slice_bytes):
                 yield function(batch[piece])
 
-    # The optimiser copies a deterministic call into every expression or filter that uses its result.
+    # The optimiser would copy a deterministic call into every expression that uses its result.
     return F.arrow_udf(in_slices, return_type).asNondeterministic()
 
 

@@ -17,8 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradetrail.llm.arrays import offsets_of
 from tradetrail.llm.columns import id_order, unwrap
-from tradetrail.storage.folders import unique_name
-from tradetrail.storage.scratch import fresh_folder
+from tradetrail.storage.scratch import Scratch
 
 # A task needs about twenty times a block's text as working memory.
 BLOCK_BYTES = 8 << 20
@@ -30,15 +29,15 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         text = F.col("text").cast("string")
         size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
-        self._rows = _save_bucketed(
-            docs.select(
-                _block_number(size, block_bytes).alias("block"),
-                F.monotonically_increasing_id().alias("place"),
-                id_order().alias("id"),
-                size.alias("size"),
-                F.struct("*").withField("text", text).alias("row"),
-            )
+        numbered = docs.select(
+            _block_number(size, block_bytes).alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            id_order().alias("id"),
+            size.alias("size"),
+            F.struct("*").withField("text", text).alias("row"),
         )
+        scratch = Scratch(docs.sparkSession)
+        self._rows = scratch.save_bucketed(numbered, ["block"], compression="zstd")
         # As many shards as full blocks, so that a shard receives about as much as a block sends.
         self.shards = 1 + (self._rows.agg(F.sum("size")).first()[0] or 0) // block_bytes
 
@@ -93,15 +92,3 @@ def _block_number(size: Column, block_bytes: int) -> Column:
             yield pa.array(first + before[:-1] // block_bytes)
 
     return F.arrow_udf(number, "long").asNondeterministic()(size)
-
-
-def _save_bucketed(rows: DataFrame) -> DataFrame:
-    """Spark keeps bucketing in the catalogue, but needs the entry only until the plan is made."""
-    spark, name = rows.sparkSession, f"blocks_{unique_name()}"
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "block")
-    writer.saveAsTable(name, "parquet", path=fresh_folder(spark).path, compression="zstd")
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")

@@ -138,7 +138,7 @@ def search_all_shards(index: DataFrame, settings: SearchSettings = SearchSetting
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group without letting adaptive execution merge tasks: they are small in bytes, not in work."""
+    """Group without letting adaptive execution merge tasks, which are small in bytes alone."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys).groupBy(*keys)
 
@@ -195,8 +195,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, settings: SearchSettings) ->
 
     def hits(vectors: np.ndarray, labels: np.ndarray, beam: int) -> np.ndarray:
         """Each distinct pair of a query's label and a group that it hits, as one number."""
-        exact = beam >= size
-        found = _scan(vectors, graph.vectors, cosine) if exact else graph.within(vectors, cosine, beam)
+        found = graph.within(vectors, cosine, beam)
+        if beam >= size:
+            found = _scan(vectors, graph.vectors, cosine)
         codes = [np.unique(labels[query] * size + group_of[node]) for query, node in found]
         return np.unique(np.concatenate(codes))
 

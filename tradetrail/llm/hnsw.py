@@ -1,7 +1,7 @@
 """One shard's hierarchical navigable small-world graph (Malkov and Yashunin, 2018).
 
 Nodes come in a random order, so a layer can simply be the first `1 / DEGREE` of the one below, and
-node 0 is the entry point. Searches and insertions run for many vectors in step, as array operations.
+node 0 is the entry point. Searches and insertions run for many vectors in step, on arrays.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _FAR = np.float32(-2)
 
 
 class Graph:
-    """Unit `vectors` and, from the bottom layer up, each node's neighbours, padded with `NO_NODE`."""
+    """Unit `vectors` and, from the bottom layer up, each node's neighbours or `NO_NODE`."""
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
         self.vectors, self.layers = vectors.astype(np.float32), layers
@@ -107,7 +107,8 @@ class Graph:
         np.fill_diagonal(mutual, _FAR)
         for layer in reversed(self.layers):
             count = np.count_nonzero(new < len(layer))
-            found, similarity = self._search(layer, queries, found[:, :1], BUILD_BEAM if count else 1)
+            width = BUILD_BEAM if count else 1
+            found, similarity = self._search(layer, queries, found[:, :1], width)
             if count:
                 candidates = np.hstack([found[:count], np.tile(new[:count], (count, 1))])
                 similarity = np.hstack([similarity[:count], mutual[:count, :count]])
@@ -140,7 +141,8 @@ class Graph:
         Links then lead in all directions, and a crowd of near copies can't use them all up.
         """
         nearest = np.argsort(-similarity, stable=True)[:, :BUILD_BEAM]
-        candidates, similarity = (np.take_along_axis(a, nearest, 1) for a in (candidates, similarity))
+        candidates = np.take_along_axis(candidates, nearest, 1)
+        similarity = np.take_along_axis(similarity, nearest, 1)
         vectors, chosen = self.vectors.take(candidates, axis=0), similarity > _FAR
         shadows = np.triu(vectors @ vectors.swapaxes(1, 2) > similarity[:, None, :], 1)
         for place in range(candidates.shape[1]):

@@ -99,7 +99,7 @@ class ByteNetwork:
         ]
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int) -> None:
-        """Train on random windows, as many for each language; some are cut short, as texts can be."""
+        """Train on random windows, equally many per language. Some are short, as texts can be."""
         (data, offsets), random = flat_bytes(texts), np.random.default_rng(1)
         by_label, sizes = np.argsort(labels, stable=True), np.bincount(labels)
 

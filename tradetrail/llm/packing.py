@@ -80,7 +80,7 @@ def pack_tokens(docs: DataFrame, token_ids: Column, shape: BatchShape = BatchSha
     tokens = docs.select("doc_id", token_ids.alias("token_ids"))
     length = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
     sequences = _sequences(tokens.withColumn("length", length), shape).drop("length")
-    own = F.slice("token_ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    own = F.expr("slice(token_ids, int(token_start) + 1, int(n_tokens))")
     return _batch(sequences.withColumn("token_ids", own), shape)
 
 
@@ -131,7 +131,8 @@ def _batch(sequences: DataFrame, shape: BatchShape) -> DataFrame:
     placed = sequences.join(layout, "n_tokens").withColumn("lane", F.pmod(draw, F.col("lanes")))
 
     up_to_here = F.sum("count").over(Window.partitionBy("bucket_length").orderBy("lane"))
-    lanes = placed.groupBy(*lane).count().select(*lane, (up_to_here - F.col("count")).alias("ahead"))
+    ahead = (up_to_here - F.col("count")).alias("ahead")
+    lanes = placed.groupBy(*lane).count().select(*lane, ahead)
     in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy(draw, *sequences.columns))
     numbered = placed.withColumn("in_lane", in_lane - 1).join(lanes, lane)
     batched = numbered.selectExpr(

@@ -39,7 +39,8 @@ class ChatTemplate:
         return F.concat(turn["text"], F.lit(self.closing))
 
     def render(self, turns: Column) -> Column:
-        return F.array_join(F.transform(turns, lambda t: F.concat(self.header(t), self.body(t))), "")
+        rendered = F.transform(turns, lambda turn: F.concat(self.header(turn), self.body(turn)))
+        return F.array_join(rendered, "")
 
     def mask(self, turns: Column) -> Column:
         """The ranges of characters in `render(turns)` that are bodies of the trained role."""
@@ -47,7 +48,8 @@ class ChatTemplate:
         def advance(state: Column, turn: Column) -> Column:
             start = state["end"] + F.length(self.header(turn))
             stop = start + F.length(self.body(turn))
-            more = F.array_append(state["spans"], F.struct(start.alias("start"), stop.alias("stop")))
+            span = F.struct(start.alias("start"), stop.alias("stop"))
+            more = F.array_append(state["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, more).otherwise(state["spans"])
             return F.struct(stop.alias("end"), spans.alias("spans"))
 
@@ -150,7 +152,7 @@ def _places(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     places = materialize(ranked.select(*_TURN, "is_trained", F.col("rows_before").alias("place")))
 
     agrees = (F.count("*") == 2) & (F.min("digest") == F.max("digest"))
-    trained = [F.bool_or(F.col("is_trained") & (F.col("side") == side)).alias(side) for side in SIDES]
+    trained = [F.bool_or(F.col("is_trained") & (F.col("side") == s)).alias(s) for s in SIDES]
     compared = places.groupBy("pair", "place").agg(agrees.alias("agrees"), *trained)
     common = F.coalesce(F.min(F.when(~F.col("agrees"), F.col("place"))), F.count("*"))
     last_trained = [F.max(F.when(F.col(side), F.col("place")).otherwise(-1)) for side in SIDES]

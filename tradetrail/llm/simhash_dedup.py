@@ -90,7 +90,8 @@ def fingerprint_links(
     while masks:
         # The number of masks depends on the radius alone.
         finer = [(mask, wider) for mask in masks for wider in covering_masks(radius, mask)]
-        tables = pending.join(F.broadcast(local_frame(spark, finer, "mask long, wider long")), "mask")
+        covering = F.broadcast(local_frame(spark, finer, "mask long, wider long"))
+        tables = pending.join(covering, "mask")
         tables = tables.selectExpr("fingerprint", "wider AS mask", "fingerprint & wider AS key")
         is_large = F.col("count") > bucket_limit
         sizes, large = scratch.save_counting(
@@ -141,7 +142,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the `near_duplicate_groups`: that with the least id."""
+    """Exactly one row, unchanged, of each of the `near_duplicate_groups`: that of least id."""
     _, leaders = _group(docs, shingle_words, radius, BUCKET_LIMIT)
     rows = docs.select(*_identity(), F.struct("*").alias("row"))
     rows = top_per_group(rows, _IDENTITY, [row_hash(F.col("row"))], 1, "copy")

@@ -34,7 +34,8 @@ repeats AS (
     QUALIFY min(doc_id) OVER (PARTITION BY passage) < doc_id
 ),
 judged AS (
-    SELECT *, count(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) > 0 AS goes
+    SELECT *,
+           count(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) > 0 AS goes
     FROM words LEFT JOIN repeats USING (doc_id, place)
 )
 SELECT doc_id,

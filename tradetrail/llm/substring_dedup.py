@@ -35,7 +35,8 @@ FIRST_LEVEL_WORDS = 4
 _SHORT_HASH = 0xFFFF_FFFF_FFFF_0000
 _QUESTIONS = "length int, shard int, hashes binary, checks binary, ids binary, survives boolean"
 _ANSWERS = "block long, length int, shard int, survives boolean, asked long, bits binary"
-_REMOVAL = "n_words long, n_removed long, removed array<struct<start long, stop long>>, kept_text string"
+_RANGES = "array<struct<start long, stop long>>"
+_REMOVAL = f"n_words long, n_removed long, removed {_RANGES}, kept_text string"
 
 
 class _Level(NamedTuple):
@@ -158,7 +159,9 @@ def _top(levels: Sequence[_Level], words: Words, answers: pa.Table) -> _Windows:
     return next(found for found in _climb(levels, words, answers) if found.level == levels[-1])
 
 
-def _ask(levels: Sequence[_Level], shards: int, docs: pa.Table, answers: pa.Table) -> Iterator[dict]:
+def _ask(
+    levels: Sequence[_Level], shards: int, docs: pa.Table, answers: pa.Table
+) -> Iterator[dict]:
     words = Words(docs["text"])
     windows = _top(levels, words, answers)
     details = {}

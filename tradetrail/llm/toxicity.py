@@ -3,8 +3,8 @@
 Abuse often names its target, so a plain classifier learns that the name itself is toxic. Here each
 labelled sentence that mentions a group is paired with copies that mention another, and the squared
 change of the score's logit is added to the loss (counterfactual logit pairing; Garg and others,
-2019). The model is a logistic regression on the presence of words, stems and word pairs. Spark finds
-the telling terms, makes the swaps and computes the scores; only the weights are fitted in numpy.
+2019). The model is a logistic regression on the presence of words, stems and word pairs. Spark
+finds the telling terms, makes the swaps and computes the scores; numpy only fits the weights.
 
 No weight is negative, so that no amount of harmless text around abuse can hide it.
 """
@@ -104,7 +104,8 @@ def train_toxicity_model(
         if not terms:
             return ToxicityModel(bias.item(), {})
         present = F.array_sort(_terms(_words(F.col("text")), among=terms)).alias("terms")
-        texts = sample.groupBy(present).agg(F.count("*").alias("size"), F.sum("label").alias("toxic"))
+        texts = sample.groupBy(present).agg(F.count("*"), F.sum("label"))
+        texts = texts.toDF("terms", "size", "toxic")
         swaps = counterfactual_changes(sample, terms, identity_terms)
         commonest = swaps.orderBy(F.desc("weight"), "gained", "lost").limit(max_swaps)
         weights = _fit(terms, bias, texts.orderBy("terms").toArrow(), commonest.toArrow(), fairness)
@@ -131,7 +132,7 @@ def _terms(words: Column, among: Collection[str] | None = None) -> Column:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """The distinct `text`s of the chosen ids, with their mean `label`. No other text is shuffled."""
+    """The distinct `text`s of the chosen ids, with their mean `label`. No others are shuffled."""
     usable = labels.where("doc_id IS NOT NULL AND CAST(toxic AS INT) IN (0, 1)")
     means = usable.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
     chosen = F.broadcast(means.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
@@ -183,12 +184,14 @@ def counterfactual_changes(
     options = [(a, b, 1 / (len(line) - 1)) for line in identity_terms for a in line for b in line]
     swaps = local_frame(texts.sparkSession, options, "mention string, other string, weight double")
     known = sorted({term for line in identity_terms for term in line})
-    swapped = F.transform("words", lambda w: F.when(w == F.col("mention"), F.col("other")).otherwise(w))
+    mention, other = F.col("mention"), F.col("other")
+    mentions = F.array_distinct(F.filter("words", lambda word: word.isin(known)))
+    swapped = F.transform("words", lambda word: F.when(word == mention, other).otherwise(word))
     before, after = _terms(F.col("words"), among=terms), _terms(swapped, among=terms)
     return (
         texts.select(F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
         .select(_words(F.col("sentence")).alias("words"))
-        .withColumn("mention", F.explode(F.array_distinct(F.filter("words", lambda w: w.isin(known)))))
+        .withColumn("mention", F.explode(mentions))
         .join(F.broadcast(swaps.where("mention != other")), "mention")
         .groupBy(
             F.array_sort(F.array_except(after, before)).alias("gained"),

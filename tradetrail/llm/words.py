@@ -68,7 +68,7 @@ class Words:
         return hashes
 
     def without(self, first: np.ndarray, stop: np.ndarray) -> pa.Array:
-        """The texts less some ordered ranges of words, each with the white space that follows it."""
+        """The texts less some ordered ranges of words, each with the white space after it."""
         next_start = np.append(self._starts, len(self._data))[stop]
         begins = self._starts[first]
         ends = np.minimum(next_start, self._text_offsets[self.text_of[first] + 1])
