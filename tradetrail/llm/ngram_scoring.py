@@ -9,18 +9,21 @@ The model is a relation, never an object in memory, and scoring is four relation
 
 N-grams are 64-bit hashes and travel as packed columns (see `blocks`). The table of order 0 holds
 the empty n-gram, which precedes every word, so the size of the corpus comes from the same join.
+Orders above two are joined one after the other: an n-gram can only have a count if both of its
+shorter parts have one, and the others needn't be shuffled to learn that they have none.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradetrail.llm.arrays import cut_values, run_offsets
+from tradetrail.llm.arrays import cut_values, owners, run_offsets
 from tradetrail.llm.blocks import BLOCK_BYTES, Blocks
 from tradetrail.llm.packed import pack, pack_sorted, shard_slices, unpack, unpack_sorted
 from tradetrail.llm.words import Words, combine
@@ -29,6 +32,9 @@ from tradetrail.storage.scratch import materialize
 ORDER = 3
 BACKOFF = 0.4
 
+# Nearly all words are known, so waiting for their counts would spare few bigrams the journey.
+_FIRST_PRUNED = 3
+
 _COUNTS = "n int, shard int, ngrams binary, counts binary"
 _JOINED = "block long, n int, shard int, counts binary"
 _SCORES = "n_words long, log10_score double, perplexity double, matches array<long>"
@@ -48,7 +54,7 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count every n-gram of every row into the shared folder, for use with `score_documents`."""
     stored = Blocks(corpus, block_bytes)
-    tables = _count(_explode(stored, order, stored.shards), least=1)
+    tables = _count(_explode(stored, range(order + 1), stored.shards), least=1)
     return NgramCounts(materialize(tables), order, stored.shards)
 
 
@@ -68,9 +74,11 @@ def score_documents(
     Null and empty texts have no words, a score of 0 and a null perplexity. Ids play no part, so
     null and repeated ones are rows like any other. Texts may have any length.
     """
-    stored = Blocks(docs, block_bytes)
-    joined = _join(_explode(stored, model.order, model.shards), model.tables)
-    return stored.annotate(partial(_sum_scores, model.order, backoff, False), _SCORES, joined)
+
+    def join(ngrams: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        return _join(ngrams, model.tables.where(F.col("n").isin(*lengths)))
+
+    return _score(Blocks(docs, block_bytes), model.order, model.shards, join, backoff, False)
 
 
 def score_against_rest(
@@ -84,35 +92,78 @@ def score_against_rest(
     Left in, a document's own n-grams would make even noise look familiar. Taken out, an n-gram
     that occurs once has no count left, so the tables do without those and lose nothing.
     """
-    stored = Blocks(docs, block_bytes)
-    ngrams = _explode(stored, order, stored.shards)
-    joined = _join(ngrams, _count(ngrams, least=2))
-    return stored.annotate(partial(_sum_scores, order, backoff, True), _SCORES, joined)
 
+    def join(ngrams: DataFrame, _: Sequence[int]) -> DataFrame:
+        return _join(ngrams, _count(ngrams, least=2))
 
-def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 0 to `order`, the words at which an n-gram ends, and its hash."""
-    single, hashes = words.hashes(), np.zeros(len(words), np.uint64)
-    place = np.arange(len(words)) - words.offsets[words.text_of]
-    for n in range(order + 1):
-        if n:
-            hashes = combine(np.roll(hashes, 1), single)
-        ends = np.flatnonzero(place >= n - 1)
-        yield ends, hashes[ends]
+    stored = Blocks(docs, block_bytes)
+    return _score(stored, order, stored.shards, join, backoff, True)
 
 
-def _explode(stored: Blocks, order: int, shards: int) -> DataFrame:
-    """Each block's distinct n-grams, with their counts in the block."""
+def _score(
+    stored: Blocks, order: int, shards: int, join: Callable, backoff: float, leave_own_out: bool
+) -> DataFrame:
     if order < 1:
         raise ValueError("the order is at least 1")
+    joined, lengths = None, range(order + 1)
+    for step in [lengths[:_FIRST_PRUNED], *([n] for n in lengths[_FIRST_PRUNED:])]:
+        latest = materialize(join(_explode(stored, step, shards, joined, leave_own_out), step))
+        joined = latest if joined is None else joined.union(latest)
+    return stored.annotate(partial(_sum_scores, order, backoff, leave_own_out), _SCORES, joined)
+
+
+class _Ngrams:
+    """A block's n-grams, each known by the word that it ends in, and the counts `joined` so far."""
+
+    def __init__(self, docs: pa.Table, joined: pa.Table, leave_own_out: bool):
+        self.words, self._joined, self._leave_own_out = Words(docs["text"]), joined, leave_own_out
+        self.place = np.arange(len(self.words)) - self.words.offsets[self.words.text_of]
+        self._single, self._latest = self.words.hashes(), {}
+
+    def wanted(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words at which an n-gram ends that may have a count, and its hash."""
+        is_wanted = self.place >= n - 1
+        if n >= _FIRST_PRUNED and self._joined.num_rows:
+            has_count = self.counts(n - 1) > 0
+            is_wanted &= has_count & np.roll(has_count, 1)
+        ends = np.flatnonzero(is_wanted)
+        parts = (self._single[ends - back] for back in range(n))
+        return ends, reduce(combine, parts, np.zeros(len(ends), np.uint64))
+
+    def counts(self, n: int) -> np.ndarray:
+        """For each word, the count of the n-gram that ends in it; 0 if there is none."""
+        if n not in self._latest:
+            ends, hashes = self.wanted(n)
+            by_hash = np.argsort(hashes)
+            ngram = owners(run_offsets(hashes[by_hash])).astype(np.int64)
+            ends = np.sort(ngram << 32 | ends[by_hash]) & 0xFFFF_FFFF
+            answers = self._joined.filter(pc.field("n") == n).sort_by("shard")
+            found = unpack(answers["counts"])[ngram]
+            if self._leave_own_out:
+                own = np.diff(run_offsets(ngram, self.words.text_of[ends]))
+                found -= np.repeat(own, own)
+            self._latest = {n: np.zeros(len(self.words), np.int64)}
+            self._latest[n][ends] = found.clip(min=0)
+        return self._latest[n]
+
+
+def _explode(
+    stored: Blocks,
+    lengths: Sequence[int],
+    shards: int,
+    joined: DataFrame | None = None,
+    leave_own_out: bool = False,
+) -> DataFrame:
+    """Each block's distinct n-grams of some `lengths`, with their counts in the block."""
 
-    def explode_block(docs: pa.Table, _: pa.Table) -> Iterator[dict]:
-        for n, (_, hashes) in enumerate(_ngrams(Words(docs["text"]), order)):
-            distinct, counts = np.unique(hashes, return_counts=True)
+    def explode_block(docs: pa.Table, known: pa.Table) -> Iterator[dict]:
+        ngrams = _Ngrams(docs, known, leave_own_out)
+        for n in lengths:
+            distinct, counts = np.unique(ngrams.wanted(n)[1], return_counts=True)
             for shard, part in shard_slices(distinct, shards):
                 yield {"n": n, "shard": shard} | _packed(distinct[part], counts[part])
 
-    return stored.ask(explode_block, _COUNTS)
+    return stored.ask(explode_block, _COUNTS, joined)
 
 
 def _packed(ngrams: np.ndarray, counts: np.ndarray) -> dict:
@@ -156,23 +207,14 @@ def _join(ngrams: DataFrame, tables: DataFrame) -> DataFrame:
 def _sum_scores(
     order: int, backoff: float, leave_own_out: bool, docs: pa.Table, joined: pa.Table
 ) -> dict:
-    words = Words(docs["text"])
-    matched = np.zeros(len(words), np.int64)
-    for n, (ends, hashes) in enumerate(_ngrams(words, order)):
-        ngram = np.unique(hashes, return_inverse=True)[1]
-        counts = unpack(joined.filter(pc.field("n") == n).sort_by("shard")["counts"])[ngram]
-        if leave_own_out:
-            counts = np.maximum(counts - _occurrences(ngram * docs.num_rows + words.text_of[ends]), 0)
-        if n == 0:
-            context = np.maximum(counts, 1)
-            score = 1 / context
-            continue
-        seen = counts > 0
-        score[ends] *= backoff
-        score[ends[seen]] = counts[seen] / np.maximum(context[ends[seen]], counts[seen])
-        matched[ends[seen]] = n
-        context = np.zeros(len(words) + 1, np.int64)
-        context[ends + 1] = counts
+    ngrams = _Ngrams(docs, joined, leave_own_out)
+    words, context = ngrams.words, ngrams.counts(0).clip(min=1)
+    score, matched = 1 / context, np.zeros(len(words), np.int64)
+    for n in range(1, order + 1):
+        counts = ngrams.counts(n)
+        np.divide(counts, np.maximum(context, counts), out=score, where=counts > 0)
+        matched[counts > 0], context = n, np.roll(counts, 1)
+    score *= (backoff ** np.arange(order + 1))[np.minimum(ngrams.place + 1, order) - matched]
 
     n_words, total = np.diff(words.offsets), words.sum_per_text(np.log10(score)).astype(float)
     cells = np.arange(docs.num_rows + 1) * (order + 1)
@@ -182,8 +224,3 @@ def _sum_scores(
         "perplexity": pa.array(10 ** (-total / np.maximum(n_words, 1)), mask=n_words == 0),
         "matches": cut_values(np.bincount(cells[words.text_of] + matched, None, cells[-1]), cells),
     }
-
-
-def _occurrences(values: np.ndarray) -> np.ndarray:
-    _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[inverse]
