@@ -51,8 +51,8 @@ def test_long_fragments_and_odd_texts(both):
 
 def test_cuts_fall_only_where_no_token_has_both_bytes():
     vocabulary = open_vocabulary(BYTE_VOCABULARY)
-    assert vocabulary.fragments(["nation"])[1].tolist() == [0, 6]
-    assert vocabulary.fragments(["najqzon"])[1].tolist() == [0, 3, 4, 7]
+    assert vocabulary.fragments(pa.array(["nation"]))[1].tolist() == [0, 6]
+    assert vocabulary.fragments(pa.array(["najqzon"]))[1].tolist() == [0, 3, 4, 7]
 
 
 def test_unknown_ids_and_broken_characters_decode_as_by_the_library(both):

@@ -3,13 +3,11 @@
 If two neighbouring bytes stand together in no token of the vocabulary, no merge can ever join them.
 The place between them is then a certain cut. The fragments between such cuts are encoded
 independently, each distinct one once per batch, and their tokens are concatenated.
-
-A vocabulary file's normaliser and word splitter run as the `tokenizers` library defines them.
 """
 
 import heapq
 import json
-import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +26,8 @@ from tradetrail.llm.arrays import (
     owners,
     run_offsets,
 )
-from tradetrail.llm.words import is_space
+from tradetrail.llm.pretokenizer import Pretokenizer, byte_alphabet, word_cuts
+from tradetrail.llm.words import scramble
 
 # Fragments of up to this many bytes are merged side by side, a merge each per round. A longer one
 # is merged alone with a heap, so that its cost doesn't grow with the square of its length.
@@ -37,16 +36,11 @@ SHORT_FRAGMENT = 48
 # The more text is encoded at once, the more of its words are repeats.
 ENCODE_SLICE_BYTES = 16 << 20
 
-# Steps that treat each word alike, whatever stands before or after it.
-_WORDWISE_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
-_GONE = -1
-
+# Few enough for their working arrays to stay in the processor's cache.
+_FRAGMENTS_AT_ONCE = 8192
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)).difference(visible))
-    return {chr(b): b for b in visible} | {chr(256 + place): b for place, b in enumerate(others)}
+_GONE = -1
+_SLOT_BITS = 18
 
 
 class Merges:
@@ -55,8 +49,14 @@ class Merges:
     def __init__(self, pairs: list[list[str]], ids: dict[str, int]):
         rank_of = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(pairs)}
         self._none = len(pairs)
-        self._pairs = np.array([*sorted(rank_of), 2**63 - 1])
-        self._ranks = np.array([rank_of.get(pair, self._none) for pair in self._pairs.tolist()])
+
+        # A hash table: the pairs in order of their hashes, and where each slot of hashes starts.
+        known, ranks = np.array([*rank_of], np.uint64), np.array([*rank_of.values()], np.int64)
+        order = np.argsort(scramble(known))
+        self._pairs, self._ranks = known[order], np.append(ranks[order], self._none)
+        self._hashes = np.append(scramble(self._pairs), np.uint64(2**64 - 1))
+        slots = np.arange(1 << _SLOT_BITS, dtype=np.uint64) << (64 - _SLOT_BITS)
+        self._slot_starts = np.searchsorted(self._hashes, slots).astype(np.int32)
         self._results = np.array([ids[left + right] for left, right in pairs], np.int64)
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -71,15 +71,25 @@ class Merges:
         stays = tokens != _GONE
         return cut_values(tokens[stays].astype(np.int32), offsets_of(stays)[offsets])
 
-    def _merge_side_by_side(self, tokens: np.ndarray, fragment: np.ndarray, live: np.ndarray) -> None:
+    def _look_up(self, pairs: np.ndarray) -> np.ndarray:
+        hashes = scramble(pairs.view(np.uint64))
+        at = self._slot_starts[(hashes >> (64 - _SLOT_BITS)).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._hashes[at[behind]] < hashes[behind]]
+        return np.where(self._hashes[at] == hashes, self._ranks[at], self._none)
+
+    def _merge_side_by_side(
+        self, tokens: np.ndarray, fragment: np.ndarray, live: np.ndarray
+    ) -> None:
         ranks, changed = np.full(len(live), self._none), np.ones(len(live), bool)
         while len(live):
             stale = np.flatnonzero(changed[:-1] | changed[1:])
             left, right = live[stale], live[stale + 1]
-            pairs = tokens[left] << 32 | tokens[right]
-            found = np.searchsorted(self._pairs, pairs)
-            known = (self._pairs[found] == pairs) & (fragment[left] == fragment[right])
-            ranks[stale], ranks[-1] = np.where(known, self._ranks[found], self._none), self._none
+            found = self._look_up(tokens[left] << 32 | tokens[right])
+            ranks[stale] = np.where(fragment[left] == fragment[right], found, self._none)
+            ranks[-1] = self._none
 
             offsets = run_offsets(fragment[live])
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(live)), offsets[:-1])
@@ -124,39 +134,38 @@ class Vocabulary:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         spec = json.loads(tokenizer.to_str())
-        _require_supported(spec)
-        ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
-        self._normaliser, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._merges = Merges(spec["model"]["merges"], ids)
-
-        # A symbol is twice a letter's code, plus one at a word's end. Special tokens get letters too.
-        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._special_letters = {text: chr(512 + place) for place, text in enumerate(special)}
-        longest_first = map(re.escape, sorted(special, key=len, reverse=True))
-        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._symbol_ids = np.zeros(2 * (512 + len(special)), np.int32)
-        for letter in byte_alphabet():
-            self._symbol_ids[2 * ord(letter) :][:2] = ids[letter], ids[letter + suffix]
-        self._symbol_ids[2 * 512 :] = np.repeat(list(special.values()), 2)
-
+        model, self._decodes_bytes = spec["model"], spec["decoder"] is not None
+        if (
+            model["type"] != "BPE"
+            or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+            or (self._decodes_bytes and spec["decoder"]["type"] != "ByteLevel")
+        ):
+            raise ValueError("only plain byte-level BPE vocabularies are supported")
+        ids, suffix, alphabet = model["vocab"], model["end_of_word_suffix"] or "", byte_alphabet()
+        self._pretokenizer = Pretokenizer(tokenizer, spec)
+        self._merges = Merges(model["merges"], ids)
+
+        special = self._pretokenizer.special
+        by_byte = sorted(alphabet, key=alphabet.get)
+        singles = [ids[letter + end] for letter in by_byte for end in ("", suffix)]
+        self._symbol_ids = np.array([*singles, *(i for i in special.values() for _ in range(2))])
         self._joinable = np.zeros((len(self._symbol_ids),) * 2, bool)
         for token in ids.keys() - special.keys():
-            symbols = [2 * ord(letter) for letter in token.removesuffix(suffix)]
-            for left, right in zip(symbols, symbols[1:]):
+            symbols = [2 * byte for byte in _spell(token.removesuffix(suffix), alphabet)]
+            for left, right in pairwise(symbols):
                 self._joinable[left, right] = True
             if len(symbols) > 1 and token.endswith(suffix):
                 self._joinable[symbols[-2], symbols[-1] + 1] = True
 
-        self._decodes_bytes = spec["decoder"] is not None
         names = map(tokenizer.id_to_token, range(max((ids | special).values()) + 1))
-        letters = byte_alphabet() if self._decodes_bytes else {}
+        letters = alphabet if self._decodes_bytes else {}
         self._spellings = pa.array([name and _spell(name, letters) for name in names], pa.binary())
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets)
+        cuts = word_cuts(data, offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        tokens = self._encode_words(words.dictionary.cast(pa.large_string()).to_pylist())
+        tokens = self._encode_words(words.dictionary.cast(pa.large_string()))
         return _concatenate(tokens.take(words.indices), np.searchsorted(cuts, offsets))
 
     def decode_batch(self, id_lists: pa.Array) -> pa.Array:
@@ -168,34 +177,22 @@ class Vocabulary:
         joined = pc.binary_join(cut_values(parts, offsets_of(known)[offsets]), separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def fragments(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def fragments(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of the words end to end, the certain cuts in them, and the words' offsets."""
-        split = [self._pieces(word) for word in words]
-        pieces = [piece for word in split for piece in word]
-        piece_offsets = offsets_of(np.fromiter(map(len, pieces), int))
-        symbols = 2 * np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
-        symbols[piece_offsets[1:] - 1] += 1
+        symbols, word_offsets = self._pretokenizer.symbols(words)
         is_cut = np.ones(len(symbols) + 1, bool)
         is_cut[1:-1] = ~self._joinable[symbols[:-1], symbols[1:]]
-        word_offsets = piece_offsets[offsets_of(np.fromiter(map(len, split), int))]
         return symbols, np.flatnonzero(is_cut), word_offsets
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         symbols, cuts, word_offsets = self.fragments(words)
         fragments = cut_bytes(symbols.view(np.uint8), 2 * cuts).dictionary_encode()
-        distinct, offsets = flat_bytes(fragments.dictionary)
-        tokens = self._merges.apply(self._symbol_ids[distinct.view(symbols.dtype)], offsets // 2)
-        return _concatenate(tokens.take(fragments.indices), np.searchsorted(cuts, word_offsets))
-
-    def _pieces(self, word: str) -> list[str]:
-        pieces = []
-        for place, part in enumerate(self._special.split(word)):
-            if place % 2:
-                pieces.append(self._special_letters[part])
-            elif part:
-                part = self._normaliser.normalize_str(part) if self._normaliser else part
-                pieces += [piece for piece, _ in self._splitter.pre_tokenize_str(part)]
-        return pieces
+        merged = []
+        for first in range(0, len(fragments.dictionary) + 1, _FRAGMENTS_AT_ONCE):
+            distinct, offsets = flat_bytes(fragments.dictionary.slice(first, _FRAGMENTS_AT_ONCE))
+            merged.append(self._merges.apply(self._symbol_ids[distinct.view("u2")], offsets // 2))
+        tokens = pa.concat_arrays(merged).take(fragments.indices)
+        return _concatenate(tokens, np.searchsorted(cuts, word_offsets))
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -225,35 +222,10 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return batch_udf(vocabulary.decode_batch, "string")(token_ids)
 
 
-def _require_supported(spec: dict) -> None:
-    model, steps = spec["model"], json.dumps([spec["normalizer"], spec["pre_tokenizer"]])
-    kinds = set(re.findall(r'"type": "(\w+)"', steps))
-    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    matching = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
-    if (
-        model["type"] != "BPE"
-        or any(model[option] for option in options)
-        or not {"ByteLevel"} <= kinds <= _WORDWISE_STEPS
-        or (spec["decoder"] or {}).get("type") not in (None, "ByteLevel")
-        or any(token[option] for token in spec["added_tokens"] for option in matching)
-    ):
-        raise ValueError("only plain byte-level BPE vocabularies are supported")
-
-
 def _spell(token: str, letters: dict[str, int]) -> bytes:
     return bytes(map(letters.get, token)) if letters.keys() >= set(token) else token.encode()
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of texts, and of each blank that certainly follows something other than space."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero((data[2:] == 0x20) & ~is_space(data[1:-1])) + 2
-    # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
-    is_cut[blanks] = (data[blanks - 1] < 0x80) | ~np.isin(data[blanks - 2], [0x80, 0x81, 0x9A, 0xC2])
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
-
-
 def _concatenate(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """The lists between each two `bounds` as one."""
     return cut_values(lists.values, lists.offsets.to_numpy()[bounds])
