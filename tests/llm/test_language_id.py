@@ -56,6 +56,23 @@ def test_unseen_texts_are_identified_by_all_of_their_bytes(spark, network):
     assert mixed.lang_pred == "bb" and 0.7 < mixed.score < 0.9
 
 
+def test_a_stored_network_is_the_same(network):
+    stored = language_id.ByteNetwork.from_bytes(network.to_bytes())
+    assert stored.languages == network.languages
+    assert all(map(np.array_equal, stored.parameters(), network.parameters()))
+
+
+def test_a_much_copied_text_does_not_crowd_out_the_others(spark):
+    rng = random.Random(4)
+    labelled = [(speak(language, 40, rng), language) for language in ["aa", "bb"] * 6]
+
+    def weights(rows):
+        table = local_frame(spark, rows, "text string, lang string")
+        return language_id.train_language_model(table, per_language=4, steps=2).parameters()
+
+    assert all(map(np.array_equal, weights(labelled), weights(labelled * 9)))
+
+
 def test_only_texts_without_letters_are_undetermined(docs, no_docs, rows, network):
     judged = language_id.identify_languages(docs, network).collect()
     assert len(judged) == len(rows)

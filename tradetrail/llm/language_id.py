@@ -5,6 +5,9 @@ maximum is kept, and a softmax layer names the language. A text is covered by ov
 from its first byte to its last, and their probabilities are averaged, weighted by their letters.
 """
 
+from __future__ import annotations
+
+import io
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,9 +27,6 @@ EMBEDDING_SIZE = 8
 FILTER_WIDTHS = (2, 3, 4, 5)
 FILTERS_PER_WIDTH = 16
 
-# Training reads one excerpt of this many characters from each text of its sample.
-EXCERPT_CHARS = 1024
-
 _SPAN = max(FILTER_WIDTHS)
 _STRIDE = WINDOW_BYTES - _SPAN + 1
 _OUTSIDE = 256
@@ -56,6 +56,18 @@ class ByteNetwork:
     def parameters(self) -> list[np.ndarray]:
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]
 
+    def to_bytes(self) -> bytes:
+        np.savez(content := io.BytesIO(), self.languages, *self.parameters())
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> ByteNetwork:
+        languages, *weights = np.load(io.BytesIO(content)).values()
+        network = cls(languages.tolist(), weights[1].shape[1] // len(FILTER_WIDTHS))
+        for parameter, values in zip(network.parameters(), weights, strict=True):
+            parameter[...] = values
+        return network
+
     def _patches(self, windows: np.ndarray) -> np.ndarray:
         """A view of what the filters see, by position and window."""
         embedded = self.embedding.take(windows, axis=0).reshape(len(windows), -1)
@@ -144,25 +156,28 @@ def _letters(windows: np.ndarray) -> np.ndarray:
 
 def train_language_model(
     labelled: DataFrame,
-    per_language: int = 1000,
+    per_language: int = 2000,
     max_texts: int = 50_000,
+    excerpt_chars: int = 1024,
     steps: int = 500,
     filters_per_width: int = FILTERS_PER_WIDTH,
 ) -> ByteNetwork:
     """Learn from `text` and `lang`, passing over rows without a language or without a letter.
 
-    The sample is bounded: the `per_language` texts of least hash, and `max_texts` in all, taken in
-    turn from each language. Many languages need more `steps` and filters than the defaults.
+    The sample is bounded: up to `per_language` texts chosen by their hash, `max_texts` in all, and
+    `excerpt_chars` from a random place in each. Many languages need more `steps` and filters.
     """
     text, draw = F.col("text").cast("string"), F.xxhash64("text")
-    start = 1 + F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
+    start = 1 + F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int")
     excerpts = labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
         F.col("lang").cast("string"),
         draw.alias("draw"),
-        F.substring(text, start, EXCERPT_CHARS).alias("excerpt"),
+        F.substring(text, start, excerpt_chars).alias("excerpt"),
     )
-    chosen = top_per_group(excerpts, ["lang"], ["draw"], per_language, "turn")
-    sample = chosen.orderBy("turn", "lang").limit(max_texts).collect()
+    # A text competes for one slot only, so all of its copies together take no more than that one.
+    slotted = excerpts.withColumn("slot", F.pmod("draw", F.lit(per_language)))
+    chosen = top_per_group(slotted, ["lang", "slot"], ["draw"], 1, "rank")
+    sample = chosen.orderBy("slot", "lang").limit(max_texts).collect()
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
     network = ByteNetwork(languages.tolist(), filters_per_width)
     if len(languages) > 1:
