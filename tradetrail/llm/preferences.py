@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tradetrail.llm.arrays import batch_udf, cut_values, offsets_of
 from tradetrail.llm.bpe import Vocabulary
 from tradetrail.llm.columns import id_order, text_or_empty, unwrap
-from tradetrail.operators.groups import positions
+from tradetrail.operators.groups import positions, with_rank
 from tradetrail.storage.scratch import materialize
 
 TURNS_PER_ROW = 1024
 SIDES = ("chosen", "rejected")
 
-_TURN = ["pair", "side", "turn", "digest"]
+_NUMBER = ["pair", "side", "turn"]
+_TURN = [*_NUMBER, "digest"]
 _SPANS = "array<struct<start long, stop long>>"
 
 
@@ -144,12 +145,17 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
 def _places(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each turn's `place` on its side, with its pair's `n_prompt_turns` and `usable`.
 
-    This works on digests alone, and by counts per stretch of turns rather than per conversation.
+    This works on digests alone, and no window sees more than a stretch of turns or of tied ones.
     """
     is_trained = (F.col("role") == template.trained_role).alias("is_trained")
-    narrow = turns.select(*_TURN, is_trained, F.shiftright("turn", 10).alias("stretch")).distinct()
-    ranked = positions(narrow, ["pair", "side"], "stretch", ["turn", "digest", "is_trained"])
-    places = materialize(ranked.select(*_TURN, "is_trained", F.col("rows_before").alias("place")))
+    narrow = materialize(turns.select(*_TURN, is_trained).distinct())
+    stretched = narrow.withColumn("stretch", F.shiftright("turn", 10))
+    numbers = materialize(positions(stretched, ["pair", "side"], "stretch", ["turn"]))
+    numbered = narrow.join(numbers, _NUMBER)
+    digest, is_tied = F.col("digest"), F.col("ties") > 1
+    tied = with_rank(numbered.where(is_tied), "rank", _NUMBER, F.substring(digest, 1, 2), digest)
+    ranked = tied.union(numbered.where(~is_tied).withColumn("rank", F.lit(1)))
+    places = materialize(ranked.selectExpr(*narrow.columns, "rows_before + rank - 1 AS place"))
 
     agrees = (F.count("*") == 2) & (F.min("digest") == F.max("digest"))
     trained = [F.bool_or(F.col("is_trained") & (F.col("side") == s)).alias(s) for s in SIDES]
