@@ -3,15 +3,20 @@
 A stage is a function of a session, the documents that the stage before kept, and the folder of the
 input tables. All but the last return the columns that they were given. What each does with null,
 empty, repeated and very long rows is what its operator documents; an empty table stays empty.
+
+    python corpus_pipeline.py <folder with documents.parquet> <new folder for the result>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.llm import bpe, exact_dedup, language_id, packing, simhash_dedup, substring_dedup
 from tradetrail.llm.columns import unwrap
 from tradetrail.llm.queries import BYTE_VOCABULARY, open_vocabulary, read_table
-from tradetrail.storage.scratch import materialize
+from tradetrail.session import open_session
+from tradetrail.storage.scratch import discard_scratch, materialize
 
 # Under a half, so that a text that is half quotations in another language still passes.
 MIN_LANGUAGE_SCORE = 0.4
@@ -74,3 +79,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder to write the packed sequences to")
+    args, spark = parser.parse_args(), open_session()
+    try:
+        run(spark, args.input).write.parquet(args.output)
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
