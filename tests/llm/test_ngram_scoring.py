@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import documents, split
 from tests.support.compare import assert_rows
+from tradetrail.llm.blocks import Sizing
 from tradetrail.llm.ngram_scoring import count_ngrams, score_against_rest, score_documents
 
 SCORES = ["doc_id", "n_words", "matches", "log10_score", "perplexity"]
@@ -34,16 +35,18 @@ def expected_scores(rows, corpus, order, leave_own_out):
         yield dict(zip(SCORES, (doc_id, len(words), matches, total, perplexity)))
 
 
-@pytest.mark.parametrize("order, block_bytes", [(3, 1 << 23), (4, 20_000), (1, 50_000)])
-def test_scores_against_the_rest_equal_brute_force(docs, rows, order, block_bytes):
-    scored = score_against_rest(docs, order, block_bytes=block_bytes)
+@pytest.mark.parametrize(
+    "order, sizing", [(3, Sizing()), (4, Sizing(20_000, fan_out_bits=3)), (1, Sizing(50_000))]
+)
+def test_scores_against_the_rest_equal_brute_force(docs, rows, order, sizing):
+    scored = score_against_rest(docs, order, sizing=sizing)
     assert_rows(scored.select(SCORES), expected_scores(rows, rows, order, leave_own_out=True))
 
 
-@pytest.mark.parametrize("known", [50, 0])
-def test_scores_under_another_corpus_equal_brute_force(spark, docs, rows, known):
-    model = count_ngrams(documents(spark, rows[:known]), block_bytes=5000)
-    scored = score_documents(docs, model, block_bytes=30_000)
+@pytest.mark.parametrize("known, block_bytes", [(50, 30_000), (50, 1 << 23), (0, 30_000)])
+def test_scores_under_another_corpus_equal_brute_force(spark, docs, rows, known, block_bytes):
+    model = count_ngrams(documents(spark, rows[:known]), sizing=Sizing(5000, fan_out_bits=2))
+    scored = score_documents(docs, model, sizing=Sizing(block_bytes))
     assert_rows(scored.select(SCORES), expected_scores(rows, rows[:known], 3, leave_own_out=False))
 
 

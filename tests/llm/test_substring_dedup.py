@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import documents, id_rank, prose, split
 from tests.support.compare import final_plan
+from tradetrail.llm.blocks import Sizing
 from tradetrail.llm.substring_dedup import longest_repeats, remove_repeated_passages
 
 
@@ -30,9 +31,13 @@ def assert_as_by_brute_force(cut, rows, length):
     assert Counter(found) == Counter(expected_words(rows, length))
 
 
-@pytest.mark.parametrize("window, block_bytes", [(13, 1 << 23), (13, 4000), (3, 20_000)])
-def test_removal_equals_brute_force(docs, rows, window, block_bytes):
-    cut = remove_repeated_passages(docs, window, block_bytes=block_bytes).collect()
+@pytest.mark.parametrize(
+    "window, sizing",
+    [(13, Sizing()), (13, Sizing(4000)), (13, Sizing(4000, fan_out_bits=3)), (3, Sizing(20_000))],
+    ids=["few blocks", "many blocks", "two steps of relays", "one level"],
+)
+def test_removal_equals_brute_force(docs, rows, window, sizing):
+    cut = remove_repeated_passages(docs, window, sizing=sizing).collect()
     assert_as_by_brute_force(cut, rows, window)
     for row in cut:
         gone = {at for span in row.removed for at in range(span.start, span.stop)}
@@ -44,7 +49,7 @@ def test_removal_equals_brute_force(docs, rows, window, block_bytes):
 def test_dense_repeats_never_join_across_documents(spark):
     rng = random.Random(3)
     rows = [(number, prose(rng, rng.randrange(25), vocabulary=2)) for number in range(300)]
-    cut = remove_repeated_passages(documents(spark, rows), 11, first_level=1, block_bytes=3000)
+    cut = remove_repeated_passages(documents(spark, rows), 11, 1, Sizing(2000, fan_out_bits=2))
     assert_as_by_brute_force(cut.collect(), rows, 11)
 
 
@@ -59,7 +64,7 @@ def test_doubling_goes_on_until_nothing_repeats(spark):
         return " ".join(f"{name}{number}" for number in range(length))
 
     rows = [(n, f"{copy} {passage(f'p{n}x', n)}") for n in (3, 4, 15, 16, 40) for copy in "ab"]
-    found = longest_repeats(documents(spark, [*rows, (0, None)]), block_bytes=200).collect()
+    found = longest_repeats(documents(spark, [*rows, (0, None)]), sizing=Sizing(200)).collect()
     assert {r.doc_id: r.repeat_words for r in found} == {0: 0, 3: 0, 4: 4, 15: 8, 16: 16, 40: 32}
 
 

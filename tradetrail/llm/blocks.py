@@ -3,34 +3,48 @@
 A shuffled row per word would be many times the size of the corpus. Instead, documents are stored
 once, in blocks of bounded size. A block sends its distinct hashes, sorted and packed, to the shards
 that own them, and gets back answers in the same order, so no position has to travel. A sequence
-that is everywhere reaches its shard once per block, however often it occurs.
+that is everywhere leaves a block once, however often it occurs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tradetrail.llm.arrays import offsets_of
 from tradetrail.llm.columns import id_order, unwrap
+from tradetrail.llm.packed import ANSWERS, QUESTIONS, Keys
+from tradetrail.llm.shards import Shards
+from tradetrail.llm.words import scramble
 from tradetrail.storage.scratch import Scratch
 
-# A task needs about twenty times a block's text as working memory.
-BLOCK_BYTES = 8 << 20
+
+@dataclass(frozen=True)
+class Sizing:
+    """How work is cut up; results don't depend on it.
+
+    A task needs about twenty times `block_bytes` of memory. With the defaults, hashes are shuffled
+    once for up to 8 GB of text, twice for up to 8 TB, and three times for up to 8 PB.
+    """
+
+    block_bytes: int = 8 << 20
+    fan_out_bits: int = 10
 
 
 class Blocks:
     """Documents in the shared folder, bucketed by block so that answers can come to them."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, sizing: Sizing, min_shard_bits: int = 0):
         text = F.col("text").cast("string")
         size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
         numbered = docs.select(
-            _block_number(size, block_bytes).alias("block"),
+            _block_number(size, sizing.block_bytes).alias("block"),
             F.monotonically_increasing_id().alias("place"),
             id_order().alias("id"),
             size.alias("size"),
@@ -38,31 +52,33 @@ class Blocks:
         )
         scratch = Scratch(docs.sparkSession)
         self._rows = scratch.save_bucketed(numbered, ["block"], compression="zstd")
-        # As many shards as full blocks, so that a shard receives about as much as a block sends.
-        self.shards = 1 + (self._rows.agg(F.sum("size")).first()[0] or 0) // block_bytes
+
+        # At least as many shards as full blocks, so that none receives more than a block sends.
+        full_blocks = (self._rows.agg(F.sum("size")).first()[0] or 0) // sizing.block_bytes
+        self.shards = Shards(max(full_blocks.bit_length(), min_shard_bits), sizing.fan_out_bits)
 
     def ask(
         self,
-        questions: Callable[[pa.Table, pa.Table], Iterator[dict]],
-        schema: str,
+        keys: Callable[[pa.Table, pa.Table], Iterable[tuple[int, Keys]]],
         answers: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows that `questions` yields for each block, each with the `block` that asks.
+        """The questions of all blocks, about the topics and sorted distinct keys from `keys`.
 
-        It is given the block's `id` and `text`, always in the same order, and its `answers` so far.
+        That is given a block's `id` and `text`, always in the same order, and its `answers` so far.
         """
-        result = T.StructType.fromDDL(f"block long, {schema}")
-        arrow_schema = to_arrow_schema(result)
+        bits, schema = self.shards.steps()[0], from_arrow_schema(QUESTIONS)
+
+        def ask_block(block: tuple, docs: pa.Table, known: pa.Table) -> pa.Table:
+            topics, sender = keys(docs.sort_by("place"), known), block[0].as_py()
+            return pa.concat_tables(asked.questions(topic, sender, bits) for topic, asked in topics)
 
-        def ask_block(key: tuple, docs: pa.Table, known: pa.Table) -> pa.Table:
-            asked = questions(docs.sort_by("place"), known)
-            rows = [{"block": key[0].as_py(), **question} for question in asked]
-            return pa.Table.from_pylist(rows, arrow_schema)
+        def ask_first(block: tuple, docs: pa.Table) -> pa.Table:
+            return ask_block(block, docs, ANSWERS.empty_table())
 
         blocks = self._rows.select("block", "place", "id", "row.text").groupBy("block")
         if answers is None:
-            return blocks.applyInArrow(lambda key, docs: ask_block(key, docs, pa.table({})), result)
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(ask_block, result)
+            return blocks.applyInArrow(ask_first, schema)
+        return blocks.cogroup(answers.groupBy("sender")).applyInArrow(ask_block, schema)
 
     def annotate(
         self, conclude: Callable[[pa.Table, pa.Table], dict], schema: str, answers: DataFrame
@@ -76,19 +92,19 @@ class Blocks:
             texts = pa.table({"id": docs["id"], "text": docs.flatten()["row.text"]})
             return pa.table(conclude(texts, known), arrow_schema).append_column("row", docs["row"])
 
-        paired = self._rows.drop("size").groupBy("block").cogroup(answers.groupBy("block"))
+        paired = self._rows.drop("size").groupBy("block").cogroup(answers.groupBy("sender"))
         result = T.StructType([*added, self._rows.schema["row"]])
         return unwrap(paired.applyInArrow(annotate_block, result), *added.names)
 
 
 def _block_number(size: Column, block_bytes: int) -> Column:
-    """Cut each task's rows into blocks as they come."""
+    """Cut each task's rows into blocks as they come, under distinct numbers that look random."""
 
     def number(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
         first, filled = TaskContext.get().partitionId() << 32, 0
         for batch in sizes:
             before = filled + offsets_of(batch.to_numpy())
-            filled = before[-1]
-            yield pa.array(first + before[:-1] // block_bytes)
+            filled, numbers = before[-1], first + before[:-1] // block_bytes
+            yield pa.array(scramble(numbers.view(np.uint64)).view(np.int64))
 
     return F.arrow_udf(number, "long").asNondeterministic()(size)

@@ -19,13 +19,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tradetrail.llm.arrays import cut_values, owners, run_offsets
-from tradetrail.llm.blocks import BLOCK_BYTES, Blocks
-from tradetrail.llm.packed import pack, pack_sorted, shard_slices, unpack, unpack_sorted
+from tradetrail.llm.blocks import Blocks, Sizing
+from tradetrail.llm.packed import ANSWERS, QUESTIONS, Grouped, Keys, answer, answered
 from tradetrail.llm.words import Words, combine
 from tradetrail.storage.scratch import materialize
 
@@ -35,34 +35,28 @@ BACKOFF = 0.4
 # Nearly all words are known, so waiting for their counts would spare few bigrams the journey.
 _FIRST_PRUNED = 3
 
-_COUNTS = "n int, shard int, ngrams binary, counts binary"
-_JOINED = "block long, n int, shard int, counts binary"
 _SCORES = "n_words long, log10_score double, perplexity double, matches array<long>"
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """The count tables up to `order`: a row for each length `n` and each of the hash `shards`."""
+    """The count tables up to `order`, with a row per length (`topic`) and hash `shard`."""
 
     tables: DataFrame
     order: int
-    shards: int
+    shard_bits: int
 
 
-def count_ngrams(
-    corpus: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES
-) -> NgramCounts:
+def count_ngrams(corpus: DataFrame, order: int = ORDER, sizing: Sizing = Sizing()) -> NgramCounts:
     """Count every n-gram of every row into the shared folder, for use with `score_documents`."""
-    stored = Blocks(corpus, block_bytes)
-    tables = _count(_explode(stored, range(order + 1), stored.shards), least=1)
-    return NgramCounts(materialize(tables), order, stored.shards)
+    stored = Blocks(corpus, sizing)
+    ngrams = stored.shards.deliver(_explode(stored, range(order + 1)), np.add)
+    tables = materialize(_count(ngrams, stored.shards.bits, least=1))
+    return NgramCounts(tables, order, stored.shards.bits)
 
 
 def score_documents(
-    docs: DataFrame,
-    model: NgramCounts,
-    backoff: float = BACKOFF,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, model: NgramCounts, backoff: float = BACKOFF, sizing: Sizing = Sizing()
 ) -> DataFrame:
     """Every row with `n_words`, `log10_score`, `perplexity` and `matches` under a model.
 
@@ -74,40 +68,44 @@ def score_documents(
     Null and empty texts have no words, a score of 0 and a null perplexity. Ids play no part, so
     null and repeated ones are rows like any other. Texts may have any length.
     """
+    stored = Blocks(docs, sizing, model.shard_bits)
 
-    def join(ngrams: DataFrame, lengths: Sequence[int]) -> DataFrame:
-        return _join(ngrams, model.tables.where(F.col("n").isin(*lengths)))
+    def join(lengths: Sequence[int], ngrams: DataFrame) -> DataFrame:
+        tables = model.tables.where(F.col("topic").isin(*lengths))
+        if stored.shards.bits > model.shard_bits:
+            tables = _count(tables, stored.shards.bits, least=1)
+        return _join(ngrams, tables)
 
-    return _score(Blocks(docs, block_bytes), model.order, model.shards, join, backoff, False)
+    return _score(stored, model.order, join, backoff, leave_own_out=False)
 
 
 def score_against_rest(
-    docs: DataFrame,
-    order: int = ORDER,
-    backoff: float = BACKOFF,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, sizing: Sizing = Sizing()
 ) -> DataFrame:
     """As `score_documents`, with each row judged by the counts of all other rows.
 
     Left in, a document's own n-grams would make even noise look familiar. Taken out, an n-gram
     that occurs once has no count left, so the tables do without those and lose nothing.
     """
+    stored = Blocks(docs, sizing)
 
-    def join(ngrams: DataFrame, _: Sequence[int]) -> DataFrame:
-        return _join(ngrams, _count(ngrams, least=2))
+    def join(_: Sequence[int], ngrams: DataFrame) -> DataFrame:
+        return _join(ngrams, _count(ngrams, stored.shards.bits, least=2))
 
-    stored = Blocks(docs, block_bytes)
-    return _score(stored, order, stored.shards, join, backoff, True)
+    return _score(stored, order, join, backoff, leave_own_out=True)
 
 
 def _score(
-    stored: Blocks, order: int, shards: int, join: Callable, backoff: float, leave_own_out: bool
+    stored: Blocks, order: int, join: Callable, backoff: float, leave_own_out: bool
 ) -> DataFrame:
     if order < 1:
         raise ValueError("the order is at least 1")
     joined, lengths = None, range(order + 1)
     for step in [lengths[:_FIRST_PRUNED], *([n] for n in lengths[_FIRST_PRUNED:])]:
-        latest = materialize(join(_explode(stored, step, shards, joined, leave_own_out), step))
+        ngrams = _explode(stored, step, joined, leave_own_out)
+        latest = materialize(
+            stored.shards.consult(ngrams, np.add, lambda *known: known[-1], partial(join, step))
+        )
         joined = latest if joined is None else joined.union(latest)
     return stored.annotate(partial(_sum_scores, order, backoff, leave_own_out), _SCORES, joined)
 
@@ -137,8 +135,7 @@ class _Ngrams:
             by_hash = np.argsort(hashes)
             ngram = owners(run_offsets(hashes[by_hash])).astype(np.int64)
             ends = np.sort(ngram << 32 | ends[by_hash]) & 0xFFFF_FFFF
-            answers = self._joined.filter(pc.field("n") == n).sort_by("shard")
-            found = unpack(answers["counts"])[ngram]
+            found = answered(self._joined, n)[ngram]
             if self._leave_own_out:
                 own = np.diff(run_offsets(ngram, self.words.text_of[ends]))
                 found -= np.repeat(own, own)
@@ -150,58 +147,42 @@ class _Ngrams:
 def _explode(
     stored: Blocks,
     lengths: Sequence[int],
-    shards: int,
     joined: DataFrame | None = None,
     leave_own_out: bool = False,
 ) -> DataFrame:
     """Each block's distinct n-grams of some `lengths`, with their counts in the block."""
 
-    def explode_block(docs: pa.Table, known: pa.Table) -> Iterator[dict]:
+    def explode_block(docs: pa.Table, known: pa.Table) -> Iterator[tuple[int, Keys]]:
         ngrams = _Ngrams(docs, known, leave_own_out)
         for n in lengths:
-            distinct, counts = np.unique(ngrams.wanted(n)[1], return_counts=True)
-            for shard, part in shard_slices(distinct, shards):
-                yield {"n": n, "shard": shard} | _packed(distinct[part], counts[part])
+            yield n, Keys(*np.unique(ngrams.wanted(n)[1], return_counts=True))
 
-    return stored.ask(explode_block, _COUNTS, joined)
+    return stored.ask(explode_block, joined)
 
 
-def _packed(ngrams: np.ndarray, counts: np.ndarray) -> dict:
-    return {"ngrams": pack_sorted(ngrams), "counts": pack(counts)}
-
-
-def _count(ngrams: DataFrame, least: int) -> DataFrame:
+def _count(ngrams: DataFrame, shard_bits: int, least: int) -> DataFrame:
     """The count tables, of the n-grams that occur at `least` so often."""
 
-    def count_partition(rows: pa.Table) -> pa.Table:
-        hashes, _ = unpack_sorted(rows["ngrams"])
-        order = np.argsort(hashes)
-        firsts = run_offsets(hashes[order])[:-1]
-        totals = np.add.reduceat(unpack(rows["counts"])[order], firsts)
-        often = totals >= least
-        key = rows.select(["n", "shard"]).slice(0, 1).to_pylist()[0]
-        table = key | _packed(hashes[order[firsts[often]]], totals[often])
-        return pa.Table.from_pylist([table], rows.drop_columns("block").schema)
+    def count_partition(key: tuple, rows: pa.Table) -> pa.Table:
+        hashes, totals, _ = Grouped(Keys.of(rows), np.add).distinct
+        often = Keys(hashes[totals >= least], totals[totals >= least])
+        return often.questions(key[0].as_py(), 0, shard_bits)
 
-    return ngrams.groupBy("n", "shard").applyInArrow(count_partition, _COUNTS)
+    partitions = ngrams.groupBy("topic", "shard")
+    return partitions.applyInArrow(count_partition, from_arrow_schema(QUESTIONS))
 
 
 def _join(ngrams: DataFrame, tables: DataFrame) -> DataFrame:
-    """A left merge join, which gives each block the counts of its n-grams; 0 for unknown ones."""
+    """A left merge join, which gives each sender the counts of its n-grams; 0 for unknown ones."""
 
     def join_partition(asked: pa.Table, table: pa.Table) -> pa.Table:
-        wanted, offsets = unpack_sorted(asked["ngrams"])
-        known, _ = unpack_sorted(table["ngrams"])
-        found = np.zeros(len(wanted), np.int64)
-        if len(known):
-            at = np.searchsorted(known, wanted).clip(max=len(known) - 1)
-            found = np.where(known[at] == wanted, unpack(table["counts"])[at], 0)
-        counts = [pack(found[start:stop]) for start, stop in zip(offsets, offsets[1:])]
-        keys = asked.select(["block", "n", "shard"])
-        return keys.append_column("counts", pa.array(counts, pa.binary()))
-
-    paired = ngrams.groupBy("n", "shard").cogroup(tables.groupBy("n", "shard"))
-    return paired.applyInArrow(join_partition, _JOINED)
+        wanted, (known, counts, _) = Keys.of(asked).hashes, Keys.of(table)
+        at = np.searchsorted(known, wanted)
+        is_known = np.append(known, np.uint64(0))[at] == wanted
+        return answer(asked, np.append(counts, 0)[at] * is_known)
+
+    paired = ngrams.groupBy("topic", "shard").cogroup(tables.groupBy("topic", "shard"))
+    return paired.applyInArrow(join_partition, from_arrow_schema(ANSWERS))
 
 
 def _sum_scores(

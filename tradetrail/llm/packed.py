@@ -1,44 +1,120 @@
-"""Columns of hashes and counts as compact binary values, for the way between blocks and shards."""
+"""Sorted hashes with a number each, and their compact form on the way between blocks and shards.
+
+A *question* row holds the hashes of one `topic` that one `sender` has for one `shard`, which is a
+range of hashes: those with the same leading bits. An *answer* row has a number for each of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from tradetrail.llm.arrays import offsets_of, runs
+from tradetrail.llm.arrays import offsets_of, run_offsets, runs
+
+_ADDRESS = [("topic", pa.int32()), ("sender", pa.int64()), ("shard", pa.int64())]
+QUESTIONS = pa.schema([*_ADDRESS, *((n, pa.binary()) for n in ("hashes", "checks", "values"))])
+ANSWERS = pa.schema([*_ADDRESS, ("values", pa.binary()), ("has_any", pa.bool_())])
+
+
+class Keys(NamedTuple):
+    """Hashes with their `values`. `checks` are more bits of the hashes, where 64 are too few."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+    checks: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, questions: pa.Table) -> Keys:
+        """The keys of some question rows, end to end."""
+        steps = (_unpack(value).view(np.uint64) for value in questions["hashes"])
+        hashes = np.concatenate([np.empty(0, np.uint64), *map(np.cumsum, steps)])
+        checks = None if questions["checks"].null_count else _unpack_all(questions["checks"])
+        return cls(hashes, _unpack_all(questions["values"]), checks)
+
+    def questions(self, topic: int, sender: int, shard_bits: int) -> pa.Table:
+        """Sorted keys as a row for each shard that owns some."""
+
+        def rows() -> Iterator[dict]:
+            shards = self.hashes >> 32 >> (32 - shard_bits)
+            for part in runs(shards):
+                yield {
+                    "topic": topic,
+                    "sender": sender,
+                    "shard": int(shards[part.start]),
+                    "hashes": _pack(np.diff(self.hashes[part], prepend=np.uint64(0))),
+                    "checks": None if self.checks is None else _pack(self.checks[part]),
+                    "values": _pack(self.values[part]),
+                }
 
+        return pa.Table.from_pylist(list(rows()), QUESTIONS)
 
-def shard_slices(sorted_hashes: np.ndarray, shards: int) -> list[tuple[int, slice]]:
-    """Each shard that owns some of the hashes, with its part. A shard is a range of hashes."""
-    shard = ((sorted_hashes >> 32) * shards) >> 32
-    return [(int(shard[part.start]), part) for part in runs(shard)]
 
+class Grouped:
+    """The `distinct` ones of some keys, sorted, with the values of equal keys merged."""
 
-def pack(numbers: np.ndarray) -> bytes:
+    def __init__(self, keys: Keys, merge: np.ufunc):
+        self._order = np.argsort(keys.hashes)
+        hashes, checks = keys.hashes[self._order], None
+        self._offsets = run_offsets(hashes)
+        if keys.checks is not None:
+            if len(run_offsets(hashes, keys.checks[self._order])) > len(self._offsets):
+                self._order = np.lexsort([keys.checks, keys.hashes])
+                self._offsets = run_offsets(hashes, keys.checks[self._order])
+            checks = keys.checks[self._order[self._offsets[:-1]]]
+        merged = merge.reduceat(keys.values[self._order], self._offsets[:-1])
+        self.distinct = Keys(hashes[self._offsets[:-1]], merged, checks)
+
+    def spread(self, per_distinct: np.ndarray) -> np.ndarray:
+        """For each of the keys as they were given, what is known of its distinct one."""
+        per_key = np.empty(len(self._order), per_distinct.dtype)
+        per_key[self._order] = np.repeat(per_distinct, np.diff(self._offsets))
+        return per_key
+
+
+def answer(questions: pa.Table, values: np.ndarray) -> pa.Table:
+    """The answers to some question rows, given a value for each of `Keys.of` them."""
+    offsets = offsets_of([_header(value)[0] for value in questions["values"]])
+    parts = [values[start:stop].astype(np.int64) for start, stop in pairwise(offsets)]
+    replies = {"values": list(map(_pack, parts)), "has_any": [part.any() for part in parts]}
+    return pa.table({name: questions[name] for name, _ in _ADDRESS} | replies, ANSWERS)
+
+
+def answered(answers: pa.Table, topic: int) -> np.ndarray:
+    """One sender's answers on a topic, in the order of the keys that it asked about."""
+    return _unpack_all(answers.filter(pc.field("topic") == topic).sort_by("shard")["values"])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
     """64-bit integers, compressed byte position by byte position so that small ones cost little."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes)
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
-    packed = [
+    width = max(1, (int(numbers.view(np.uint64).max()).bit_length() + 7) // 8)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(width * len(numbers))
+    planes = [
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
+        for plane in numbers.view(np.uint8).reshape(-1, 8).T[:width]
     ]
-    return b"".join([*packed, stream.flush()])
-
-
-def pack_sorted(hashes: np.ndarray) -> bytes:
-    return pack(np.diff(hashes, prepend=np.uint64(0)))
+    return b"".join([bytes([width]), *planes, stream.flush()])
 
 
-def unpack(column: pa.ChunkedArray) -> np.ndarray:
-    """The signed integers of a column of packed values, end to end."""
-    return np.concatenate([np.empty(0, np.int64), *map(_numbers, column)])
+def _header(packed: pa.Scalar) -> tuple[int, int]:
+    """How many numbers a packed value has, and how many bytes of each."""
+    content = packed.as_buffer()
+    return zstandard.frame_content_size(content[1:]) // content[0], content[0]
 
 
-def unpack_sorted(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a column of `pack_sorted` values end to end, and the offsets between them."""
-    parts = [np.cumsum(_numbers(value).view(np.uint64)) for value in column]
-    return np.concatenate([np.empty(0, np.uint64), *parts]), offsets_of(list(map(len, parts)))
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    count, width = _header(packed)
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()[1:]), np.uint8)
+    numbers = np.zeros((count, 8), np.uint8)
+    for place, plane in enumerate(planes.reshape(width, count)):
+        numbers[:, place] = plane
+    return numbers.view(np.int64).ravel()
 
 
-def _numbers(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view(np.int64).ravel()
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(_unpack, column)])

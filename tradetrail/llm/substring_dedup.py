@@ -11,19 +11,20 @@ a candidate live longer. The deciding level compares 96 bits.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tradetrail.llm.arrays import cut_values, owners, run_offsets
-from tradetrail.llm.blocks import BLOCK_BYTES, Blocks
-from tradetrail.llm.packed import pack, pack_sorted, shard_slices, unpack, unpack_sorted
+from tradetrail.llm.arrays import cut_values, run_offsets
+from tradetrail.llm.blocks import Blocks, Sizing
+from tradetrail.llm.packed import ANSWERS, Grouped, Keys, answer, answered
 from tradetrail.llm.words import Words, combine, scramble
 from tradetrail.storage.scratch import Scratch
 
@@ -33,22 +34,29 @@ WINDOW_WORDS = 13
 FIRST_LEVEL_WORDS = 4
 
 _SHORT_HASH = 0xFFFF_FFFF_FFFF_0000
-_QUESTIONS = "length int, shard int, hashes binary, checks binary, ids binary, survives boolean"
-_ANSWERS = "block long, length int, shard int, survives boolean, asked long, bits binary"
 _RANGES = "array<struct<start long, stop long>>"
 _REMOVAL = f"n_words long, n_removed long, removed {_RANGES}, kept_text string"
 
 
 class _Level(NamedTuple):
+    """A deciding level asks whether a lesser id has a window; others, whether it occurs twice."""
+
     length: int
     decides: bool
 
+    @property
+    def merge(self) -> np.ufunc:
+        return np.minimum if self.decides else np.add
+
+    def settle(self, own: np.ndarray, merged: np.ndarray, found_above: np.ndarray) -> np.ndarray:
+        return (merged < own if self.decides else merged > 1) | (found_above > 0)
+
 
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = WINDOW_WORDS,
     first_level: int = FIRST_LEVEL_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    sizing: Sizing = Sizing(),
 ) -> DataFrame:
     """Remove each word in a run of `window` words that a document with a smaller id has too.
 
@@ -61,20 +69,20 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    stored = Blocks(docs, block_bytes)
+    stored = Blocks(docs, sizing)
     levels, answers = _search(stored, min(first_level, window), window)
     return stored.annotate(partial(_remove, levels), _REMOVAL, answers)
 
 
 def longest_repeats(
-    docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS, sizing: Sizing = Sizing()
 ) -> DataFrame:
     """Every row with `repeat_words`, to help choose a window: the last level that it survives.
 
     The row's longest passage that occurs twice, in any documents, has at least that many words and
     fewer than twice as many. It is 0 if nothing of `first_level` words repeats, as for null texts.
     """
-    stored = Blocks(docs, block_bytes)
+    stored = Blocks(docs, sizing)
     levels, answers = _search(stored, first_level, None)
     return stored.annotate(partial(_last_survived, levels), "repeat_words long", answers)
 
@@ -85,129 +93,85 @@ def _search(stored: Blocks, length: int, last: int | None) -> tuple[list[_Level]
         raise ValueError("the first level has at least one word")
     levels, answers = [], None
     while True:
-        levels = [*levels, _Level(length, decides=length == last)]
-        questions = stored.ask(partial(_ask, levels, stored.shards), _QUESTIONS, answers)
-        latest = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
-        latest, survivors = Scratch(latest.sparkSession).save_counting(latest, F.col("survives"))
+        levels = [*levels, level := _Level(length, decides=length == last)]
+        questions = stored.ask(partial(_candidates, levels), answers)
+        respond = partial(_respond, level)
+        latest = stored.shards.consult(questions, level.merge, level.settle, respond)
+        latest, survivors = Scratch(latest.sparkSession).save_counting(latest, F.col("has_any"))
         answers = latest if answers is None else answers.union(latest)
         if length == last or not survivors:
             return levels, answers
         length = 2 * length if last is None else min(2 * length, last)
 
 
+def _respond(level: _Level, questions: DataFrame) -> DataFrame:
+    def compare(asked: pa.Table) -> pa.Table:
+        grouped = Grouped(keys := Keys.of(asked), level.merge)
+        return answer(asked, level.settle(keys.values, grouped.spread(grouped.distinct.values), 0))
+
+    return questions.groupBy("shard").applyInArrow(compare, from_arrow_schema(ANSWERS))
+
+
 class _Windows:
     """A block's candidates at one level: where each starts, and which of them are equal."""
 
-    def __init__(self, level: _Level, starts: np.ndarray, left: np.ndarray, right: np.ndarray):
-        self.level, self.starts, self.hashes = level, starts, combine(left, right)
+    def __init__(self, level: _Level, starts: np.ndarray, halves: tuple, ids: np.ndarray):
+        """`halves` are the hashes of the two parts of each window, and `ids` those of all words."""
+        self.level, self.starts, self._hashes = level, starts, combine(*halves)
         if level.decides:
-            keys = [self.hashes, (combine(scramble(right), left) >> 32).astype(np.int64)]
-            self._order = np.argsort(self.hashes, stable=True)
+            checks = combine(scramble(halves[1]), halves[0]) >> 32
+            keys = Keys(self._hashes, ids[starts], checks.view(np.int64))
         else:
-            keys = [self.hashes & _SHORT_HASH]
-            self._order = np.argsort(keys[0])
-        keys = [key[self._order] for key in keys]
-        self._offsets = run_offsets(*keys)
-        self.distinct = [key[self._offsets[:-1]] for key in keys]
-        self.repeats_here = np.diff(self._offsets) > 1
+            keys = Keys(self._hashes & _SHORT_HASH, np.ones(len(starts), np.int8))
+        self._own, self.grouped = keys.values, Grouped(keys, level.merge)
 
     @classmethod
-    def everywhere(cls, words: Words, level: _Level) -> _Windows:
+    def everywhere(cls, level: _Level, words: Words, ids: np.ndarray) -> _Windows:
         hashes, count = words.hashes(), max(0, len(words) - level.length + 1)
         left = np.zeros(count, np.uint64)
         for place in range(level.length - 1):
             left = combine(left, hashes[place : place + count])
         starts = np.flatnonzero(words.text_of[:count] == words.text_of[level.length - 1 :])
-        return cls(level, starts, left[starts], hashes[starts + level.length - 1])
+        return cls(level, starts, (left[starts], hashes[starts + level.length - 1]), ids)
 
-    def extended(self, repeated: np.ndarray, words: Words, level: _Level) -> _Windows:
+    def extended(self, level: _Level, words: Words, ids: np.ndarray, answers: pa.Table) -> _Windows:
         """The windows of the next level that both begin and end with a repeated one."""
-        starts, hashes = self.starts[repeated], self.hashes[repeated]
-        step = level.length - self.level.length
+        repeated, step = self.found(answers), level.length - self.level.length
+        starts, hashes = self.starts[repeated], self._hashes[repeated]
         number_at = np.full(len(words) + step, -1)
         number_at[starts] = np.arange(len(starts))
         right = number_at[starts + step]
         whole = (right >= 0) & (words.text_of[starts] == words.text_of[starts[right]])
-        return _Windows(level, starts[whole], hashes[whole], hashes[right[whole]])
+        return _Windows(level, starts[whole], (hashes[whole], hashes[right[whole]]), ids)
 
-    def least(self, per_window: np.ndarray) -> np.ndarray:
-        return np.minimum.reduceat(per_window[self._order], self._offsets[:-1])
+    def found(self, answers: pa.Table) -> np.ndarray:
+        """For each window, the answer to the level's question, from this block and all others."""
+        known = self.grouped.distinct.values, answered(answers, self.level.length) > 0
+        if self.level.decides:
+            return self.level.settle(self._own, *map(self.grouped.spread, known))
+        return self.grouped.spread(self.level.settle(1, *known))
 
-    def spread(self, per_distinct: np.ndarray) -> np.ndarray:
-        per_window = np.empty(len(self.starts), per_distinct.dtype)
-        per_window[self._order] = np.repeat(per_distinct, np.diff(self._offsets))
-        return per_window
 
-    def answered(self, answers: pa.Table) -> np.ndarray:
-        """The shards' answer for each distinct window."""
-        rows = answers.filter(pc.field("length") == self.level.length).sort_by("shard").to_pylist()
-        bits = [np.unpackbits(np.frombuffer(r["bits"], np.uint8), count=r["asked"]) for r in rows]
-        return np.concatenate([np.empty(0, np.uint8), *bits]).view(bool)
-
-    def repeated(self, answers: pa.Table) -> np.ndarray:
-        return self.spread(self.repeats_here | self.answered(answers))
-
-
-def _climb(levels: Sequence[_Level], words: Words, answers: pa.Table) -> Iterator[_Windows]:
+def _climb(
+    levels: Sequence[_Level], docs: pa.Table, words: Words, answers: pa.Table
+) -> Iterator[_Windows]:
     """A block's candidates level by level. Working them out again is cheaper than storing them."""
-    yield (windows := _Windows.everywhere(words, levels[0]))
+    ids = docs["id"].to_numpy()[words.text_of]
+    yield (windows := _Windows.everywhere(levels[0], words, ids))
     for level in levels[1:]:
-        yield (windows := windows.extended(windows.repeated(answers), words, level))
-
-
-def _top(levels: Sequence[_Level], words: Words, answers: pa.Table) -> _Windows:
-    return next(found for found in _climb(levels, words, answers) if found.level == levels[-1])
-
-
-def _ask(
-    levels: Sequence[_Level], shards: int, docs: pa.Table, answers: pa.Table
-) -> Iterator[dict]:
-    words = Words(docs["text"])
-    windows = _top(levels, words, answers)
-    details = {}
-    if windows.level.decides:
-        ids = docs["id"].to_numpy()[words.text_of[windows.starts]]
-        details = {"checks": windows.distinct[1], "ids": windows.least(ids)}
-    for shard, part in shard_slices(windows.distinct[0], shards):
-        yield {
-            "length": windows.level.length,
-            "shard": shard,
-            "hashes": pack_sorted(windows.distinct[0][part]),
-            "survives": bool(windows.repeats_here[part].any()),
-        } | {name: pack(values[part]) for name, values in details.items()}
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Tell each block which of its windows another has too; if ids were sent, under a lesser id."""
-    hashes, offsets = unpack_sorted(questions["hashes"])
-    found = np.empty(len(hashes), bool)
-    if questions["ids"].null_count:
-        order = np.argsort(hashes)
-        sizes = np.diff(run_offsets(hashes[order]))
-        found[order] = np.repeat(sizes > 1, sizes)
-    else:
-        checks = unpack(questions["checks"])
-        order = np.lexsort([checks, hashes])
-        equal, ids = run_offsets(hashes[order], checks[order]), unpack(questions["ids"])[order]
-        found[order] = np.minimum.reduceat(ids, equal[:-1])[owners(equal)] < ids
-    parts = np.split(found, offsets[1:-1])
-    return pa.table(
-        {name: questions[name] for name in ("block", "length", "shard")}
-        | {
-            "survives": pc.or_(questions["survives"], pa.array([part.any() for part in parts])),
-            "asked": np.diff(offsets),
-            "bits": [np.packbits(part).tobytes() for part in parts],
-        }
-    )
+        yield (windows := windows.extended(level, words, ids, answers))
+
+
+def _candidates(levels: Sequence[_Level], docs: pa.Table, answers: pa.Table) -> list[tuple]:
+    (windows,) = deque(_climb(levels, docs, Words(docs["text"]), answers), maxlen=1)
+    return [(windows.level.length, windows.grouped.distinct)]
 
 
 def _remove(levels: Sequence[_Level], docs: pa.Table, answers: pa.Table) -> dict:
     words, starts = Words(docs["text"]), np.empty(0, np.int64)
     if levels[-1].decides:
-        windows = _top(levels, words, answers)
-        ids = docs["id"].to_numpy()[words.text_of[windows.starts]]
-        earlier_here = windows.spread(windows.least(ids)) < ids
-        starts = windows.starts[earlier_here | windows.spread(windows.answered(answers))]
+        (windows,) = deque(_climb(levels, docs, words, answers), maxlen=1)
+        starts = windows.starts[windows.found(answers)]
 
     # Windows of one text that overlap or touch make one range.
     length = levels[-1].length
@@ -226,6 +190,6 @@ def _remove(levels: Sequence[_Level], docs: pa.Table, answers: pa.Table) -> dict
 
 def _last_survived(levels: Sequence[_Level], docs: pa.Table, answers: pa.Table) -> dict:
     words, longest = Words(docs["text"]), np.zeros(docs.num_rows, np.int64)
-    for windows in _climb(levels, words, answers):
-        longest[words.text_of[windows.starts[windows.repeated(answers)]]] = windows.level.length
+    for windows in _climb(levels, docs, words, answers):
+        longest[words.text_of[windows.starts[windows.found(answers)]]] = windows.level.length
     return {"repeat_words": longest}

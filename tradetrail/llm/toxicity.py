@@ -55,6 +55,8 @@ _STEPS = 400
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """A logit's `bias` and each term's weight. To keep a model, store `vars(model)` as JSON."""
+
     bias: float
     weights: Mapping[str, float]
 

@@ -75,4 +75,5 @@ class Words:
         edges = np.concatenate([[0], np.column_stack([begins, ends]).ravel(), [len(self._data)]])
         stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         lost = offsets_of(ends - begins)[np.searchsorted(begins, self._text_offsets)]
-        return cut_bytes(self._data[stays], self._text_offsets - lost).cast(pa.string())
+        kept = cut_bytes(self._data[stays], self._text_offsets - lost)
+        return kept.cast(pa.binary()).view(pa.string())
