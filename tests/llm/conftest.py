@@ -1,4 +1,8 @@
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.corpus import awkward_rows, documents
 
@@ -16,3 +20,32 @@ def docs(spark, rows):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return documents(spark, [])
+
+
+class _Anything:
+    """Stands in for every object while a task is unpickled, so that doing so has no effect."""
+
+    def __new__(cls, *_):
+        return cls
+
+    @classmethod
+    def __setstate__(cls, _):
+        pass
+
+
+class _WithoutThePackage(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("tradetrail"), f"executors would need {module}.{name}"
+        return _Anything
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_own_code(monkeypatch):
+    """Local workers can import the package, so they wouldn't notice a task that depends on it."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(self, task):
+        _WithoutThePackage(io.BytesIO(content := dumps(self, task))).load()
+        return content
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)

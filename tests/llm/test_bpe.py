@@ -69,6 +69,12 @@ def test_a_byte_vocabulary_makes_an_exact_round_trip_in_spark(docs, no_docs, row
     assert no_docs.select(columns).collect() == []
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    vocabulary, corrupted = open_vocabulary(BYTE_VOCABULARY), F.lit(b"made \xff up").cast("string")
+    decoded = spark.range(1).select(bpe.decode(bpe.encode(corrupted, vocabulary), vocabulary))
+    assert decoded.first()[0] == "made \ufffd up"
+
+
 def test_a_vocabulary_that_would_be_encoded_wrongly_is_refused(tmp_path):
     spec = json.loads(vocabulary_file(WORD_VOCABULARY).read_text())
     spec["normalizer"] = {"type": "Strip", "strip_left": True, "strip_right": True}

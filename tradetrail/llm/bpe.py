@@ -198,10 +198,11 @@ class Vocabulary:
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, however long. A null or empty text has none.
 
-    Each row is encoded on its own, so ids, repeats and other columns play no part.
+    Bytes that aren't UTF-8 count as U+FFFD. Each row is encoded on its own, so ids, repeats and
+    other columns play no part.
     """
     encoder = batch_udf(vocabulary.encode_batch, "array<int>", ENCODE_SLICE_BYTES)
-    return encoder(text.cast("string"))
+    return encoder(F.make_valid_utf8(text.cast("string")))
 
 
 def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
@@ -210,7 +211,7 @@ def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return vocabulary.encode_batch(texts).value_lengths().cast(pa.int64())
 
-    return batch_udf(count, "long", ENCODE_SLICE_BYTES)(text.cast("string"))
+    return batch_udf(count, "long", ENCODE_SLICE_BYTES)(F.make_valid_utf8(text.cast("string")))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:

@@ -103,13 +103,15 @@ def _score(
     joined, lengths = None, range(order + 1)
     for step in [lengths[:_FIRST_PRUNED], *([n] for n in lengths[_FIRST_PRUNED:])]:
         ngrams = _explode(stored, step, joined, leave_own_out)
-        latest = materialize(
-            stored.shards.consult(ngrams, np.add, lambda *known: known[-1], partial(join, step))
-        )
+        latest = materialize(stored.shards.consult(ngrams, np.add, _total, partial(join, step)))
         joined = latest if joined is None else joined.union(latest)
     return stored.annotate(partial(_sum_scores, order, backoff, leave_own_out), _SCORES, joined)
 
 
+def _total(own: np.ndarray, at_relay: np.ndarray, in_table: np.ndarray) -> np.ndarray:
+    return in_table
+
+
 class _Ngrams:
     """A block's n-grams, each known by the word that it ends in, and the counts `joined` so far."""
 
