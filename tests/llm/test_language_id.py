@@ -1,3 +1,4 @@
+import base64
 import random
 
 import numpy as np
@@ -37,7 +38,8 @@ def test_gradients_equal_finite_differences():
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(5), labels]).mean()
 
-    for parameter, gradient in zip(network.parameters(), network.gradients(windows, labels)):
+    gradients = network.gradients(windows, np.eye(3)[labels])
+    for parameter, gradient in zip(network.parameters(), gradients):
         nudge = 1e-7 * rng.normal(size=parameter.shape)
         nudge *= network.in_width if parameter is network.filters else 1
         before = loss()
@@ -56,6 +58,12 @@ def test_unseen_texts_are_identified_by_all_of_their_bytes(spark, network):
     assert mixed.lang_pred == "bb" and 0.7 < mixed.score < 0.9
 
 
+def test_the_network_is_unsure_about_unknown_scripts_and_encoded_data(spark, network):
+    encoded = base64.b64encode(random.Random(5).randbytes(600)).decode()
+    docs = documents(spark, enumerate([encoded, "これは作り物の文章です。" * 20]))
+    assert max(row.score for row in language_id.identify_languages(docs, network).collect()) < 0.5
+
+
 def test_a_stored_network_is_the_same(network):
     stored = language_id.ByteNetwork.from_bytes(network.to_bytes())
     assert stored.languages == network.languages

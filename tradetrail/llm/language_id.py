@@ -31,6 +31,7 @@ _SPAN = max(FILTER_WIDTHS)
 _STRIDE = WINDOW_BYTES - _SPAN + 1
 _OUTSIDE = 256
 _TRAINING_WINDOWS = 96
+_NOISE_WINDOWS = 16
 _SCORING_WINDOWS = 512
 _LETTER = r"\p{L}"
 
@@ -87,14 +88,13 @@ class ByteNetwork:
             np.maximum(pooled, patch @ self.filters, out=pooled)
         return self._head(pooled)[1]
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy, for each of the `parameters`."""
+    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+        """Of the mean cross-entropy with the `targets` probabilities, for all `parameters`."""
         patches = self._patches(windows).reshape(-1, len(self.filters))
         responses = (patches @ self.filters).reshape(_STRIDE, len(windows), -1)
         strongest = responses.argmax(axis=0)[None]
-        hidden, d_logits = self._head(np.take_along_axis(responses, strongest, 0)[0])
-        d_logits[np.arange(len(labels)), labels] -= 1
-        d_logits /= len(labels)
+        hidden, predicted = self._head(np.take_along_axis(responses, strongest, 0)[0])
+        d_logits = ((predicted - targets) / len(targets)).astype(hidden.dtype)
         d_pooled = d_logits @ self.output.T * (hidden > 0)
 
         d_responses = np.zeros_like(responses)
@@ -111,7 +111,11 @@ class ByteNetwork:
         ]
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int) -> None:
-        """Train on random windows, equally many per language. Some are short, as texts can be."""
+        """Train on random windows, equally many per language. Some are short, as texts can be.
+
+        Windows of noise, for which all languages are equally right, teach the network to be unsure
+        about encoded data and scripts that it doesn't know.
+        """
         (data, offsets), random = flat_bytes(texts), np.random.default_rng(1)
         by_label, sizes = np.argsort(labels, stable=True), np.bincount(labels)
 
@@ -121,7 +125,10 @@ class ByteNetwork:
             length = random.integers(8, 2 * WINDOW_BYTES, len(text)).clip(max=WINDOW_BYTES)
             first, end = offsets[text], offsets[text + 1]
             start = random.integers(first, np.maximum(end - length, first), endpoint=True)
-            return self.gradients(_windows(data, start, np.minimum(start + length, end)), wanted)
+            real = _windows(data, start, np.minimum(start + length, end))
+            noise, certain = _noise(random), np.eye(len(sizes))[wanted]
+            unsure = np.full((len(noise), len(sizes)), 1 / len(sizes))
+            return self.gradients(np.vstack([real, noise]), np.vstack([certain, unsure]))
 
         adam.minimise(self.parameters(), next_gradients, steps, rate=0.02)
 
@@ -148,6 +155,13 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.where(places < ends[:, None], data.take(places, mode="clip"), np.intp(_OUTSIDE))
 
 
+def _noise(random: np.random.Generator) -> np.ndarray:
+    """Windows of random bytes, each from a random alphabet within ASCII or beyond it."""
+    ranges = [(0x30, 0x7B), (0x80, 0xF5)] * (_NOISE_WINDOWS // 2)
+    alphabets = [random.integers(low, high, random.integers(8, 64)) for low, high in ranges]
+    return np.array([random.choice([*letters, 0x20], WINDOW_BYTES) for letters in alphabets])
+
+
 def _letters(windows: np.ndarray) -> np.ndarray:
     """The bytes that may belong to letters, in the part of each window that the next one lacks."""
     may_be_letter = np.array([*(byte > 0x7F or chr(byte).isalpha() for byte in range(256)), False])
