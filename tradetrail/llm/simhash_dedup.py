@@ -84,25 +84,28 @@ def fingerprint_links(
     """
     if not 0 <= radius < bucket_limit.bit_length():
         raise ValueError("the radius must be from 0 to the binary logarithm of the bucket limit")
-    spark, bucket = fingerprints.sparkSession, ["mask", "key"]
-    scratch, forests = Scratch(spark), []
-    pending, masks = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
-    while masks:
-        # The number of masks depends on the radius alone.
-        finer = [(mask, wider) for mask in masks for wider in covering_masks(radius, mask)]
-        covering = F.broadcast(local_frame(spark, finer, "mask long, wider long"))
-        tables = pending.join(covering, "mask")
-        tables = tables.selectExpr("fingerprint", "wider AS mask", "fingerprint & wider AS key")
-        is_large = F.col("count") > bucket_limit
-        sizes, large = scratch.save_counting(
-            tables.groupBy(*bucket).count().where("count > 1"), only=is_large
-        )
+    scratch, bucket, forests = Scratch(fingerprints.sparkSession), ["mask", "key"], []
+    masks = F.lit(covering_masks(radius)).cast("array<long>")
+    tables = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    is_large = F.col("count") > bucket_limit
+    while True:
+        tables = tables.withColumn("key", F.expr("fingerprint & mask"))
+        shared = tables.groupBy(*bucket).count().where("count > 1")
+        sizes, large = scratch.save_counting(shared, only=is_large)
         colliding = scratch.save(tables.join(sizes, bucket))
         buckets = colliding.where(~is_large).groupBy(*bucket).agg(F.collect_set("fingerprint"))
         forests.append(buckets.mapInArrow(partial(_spanning_edges, radius), "src long, dst long"))
-        pending = colliding.where(is_large).select("fingerprint", "mask").distinct()
-        masks = [row.mask for row in pending.select("mask").distinct().collect()] if large else []
-    return union_all(forests)
+        if not large:
+            return union_all(forests)
+        tables = _covered_again(colliding.where(is_large), radius)
+
+
+def _covered_again(members: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint under the masks that refine its `mask`. The radius bounds their number."""
+    masks = [mask for (mask,) in members.select("mask").distinct().collect()]
+    pairs = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
+    refined = F.broadcast(local_frame(members.sparkSession, pairs, "mask long, finer long"))
+    return members.join(refined, "mask").selectExpr("fingerprint", "finer AS mask").distinct()
 
 
 def _spanning_edges(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
