@@ -1,7 +1,7 @@
 """Near-duplicate vectors, found through a small-world graph per shard.
 
 1. Copies collapse, and the distinct vectors are dealt to shards of bounded size. Each shard builds
-   its graph, and makes a *group* of the vectors that the graph's own close edges connect.
+   its graph. Vectors that the graph's own close edges connect make a *group*, named after one.
 2. Every vector queries every shard, a block of queries per task. The task first audits its recall
    against brute force, and doubles the beam until the audit passes.
 3. A hit makes two groups a candidate pair. Their vectors are compared in double precision, and
@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tradetrail.llm.arrays import union_roots
+from tradetrail.llm.arrays import runs, union_roots
 from tradetrail.llm.hnsw import NO_NODE, Graph
-from tradetrail.operators.graph import both_ways, connected_components
+from tradetrail.operators.graph import connected_components
 from tradetrail.storage.scratch import materialize
 
 # Searches are in single precision, so they also report what falls this much short of a link.
@@ -42,6 +42,7 @@ _SEARCHED = pa.schema(
         ("pairs", pa.list_(pa.struct([("src", pa.binary()), ("dst", pa.binary())]))),
     ]
 )
+_VERIFIED = pa.schema([("node", pa.binary()), ("links", pa.int64()), ("other", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def near_duplicate_vectors(
     """
     index = build_index(vectors, settings)
     links = _verify(index, search_all_shards(index, settings), settings.threshold)
-    edges = links.where("src < dst").select("src", "dst")
+    edges = links.select("node", "other").dropna().toDF("src", "dst")
     united = materialize(connected_components(edges).toDF("group", "component", "groups"))
 
     # These joins are between saved tables, so adaptive execution can split a huge component.
@@ -153,19 +154,25 @@ def _nodes(vectors: DataFrame) -> DataFrame:
 
 
 def _verify(index: DataFrame, searched: DataFrame, threshold: float) -> DataFrame:
-    """How many rows of the group `dst` each `node` of the group `src` `links` with.
+    """Rows that add `links` to a `node`, or tie the group that it names to an `other` group.
 
-    A group lies within one shard, which bounds the list of its members.
+    A task compares the candidate groups of two shards, and receives each of their vectors once.
     """
-    groups = index.groupBy("group").agg(F.collect_list(F.struct("node", "copies", "vector")))
-    crowded = index.groupBy("group").count().where("count > 1").select("group", "group")
-    pairs = both_ways(searched.select(F.inline("pairs"))).union(crowded)
-    filled = pairs.join(groups.toDF("src", "left"), "src").join(groups.toDF("dst", "right"), "dst")
-    counted = filled.mapInArrow(
-        lambda batches: (_count_links(batch, threshold) for batch in batches),
-        "src binary, dst binary, node binary, links long",
+    found = searched.select(*_TASK, F.inline("pairs")).select(
+        "length",
+        *(pick("shard", "block") for pick in (F.least, F.greatest)),
+        *(pick("src", "dst") for pick in (F.least, F.greatest)),
     )
-    return materialize(counted)
+    crowded = index.where("node != group").select("length", "shard", "shard", "group", "group")
+    pairs = materialize(found.union(crowded).toDF(*_TASK, "src", "dst").distinct())
+    wanted = pairs.select(*_TASK, F.explode(F.array("src", "dst")).alias("group")).distinct()
+    members = index.select("group", "node", "copies", "vector").join(materialize(wanted), "group")
+
+    def verify(candidates: pa.Table, vectors: pa.Table) -> pa.Table:
+        return _count_links(candidates, vectors.sort_by("group"), threshold)
+
+    paired = _spread(pairs, *_TASK).cogroup(_spread(members, *_TASK))
+    return materialize(paired.applyInArrow(verify, from_arrow_schema(_VERIFIED)))
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -240,16 +247,22 @@ def _scan(queries: np.ndarray, nodes: np.ndarray, cosine: float) -> Iterator[tup
         yield first + query, node
 
 
-def _count_links(pairs: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    counts = [np.empty(0, np.int64)]
-    for src, dst, left, right in zip(*(pairs[name] for name in ("src", "dst", "left", "right"))):
-        copies = right.values.field("copies").to_numpy()
-        units = [_units(side.values.field("vector")) for side in (left, right)]
-        for first, similar in _similar(*units, threshold):
+def _count_links(pairs: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
+    units, copies = _units(members["vector"]), members["copies"].to_numpy()
+    groups = members["group"].combine_chunks().dictionary_encode()
+    place = dict(zip(groups.dictionary.tolist(), runs(groups.indices.to_numpy())))
+    links, ties = np.zeros(len(units), np.int64), []
+    for src, dst in zip(pairs["src"].to_pylist(), pairs["dst"].to_pylist()):
+        left, right, is_linked = place[src], place[dst], False
+        for first, similar in _similar(units[left], units[right], threshold):
+            rows = slice(left.start + first, left.start + first + len(similar))
             if src == dst:
                 np.fill_diagonal(similar[:, first:], False)
-            counts.append(similar @ copies)
-    per_node = pairs.select(["src", "dst"]).take(pairs["left"].value_parent_indices())
-    per_node = per_node.append_column("node", pairs["left"].flatten().field("node"))
-    links = np.concatenate(counts)
-    return per_node.append_column("links", pa.array(links)).filter(links > 0)
+            elif similar.any():
+                links[right] += copies[rows] @ similar
+                is_linked = True
+            links[rows] += similar @ copies[right]
+        if is_linked:
+            ties.append({"node": src, "links": 0, "other": dst})
+    counts = pa.table([members["node"], links, pa.nulls(len(links), pa.binary())], schema=_VERIFIED)
+    return pa.concat_tables([counts.filter(links > 0), pa.Table.from_pylist(ties, _VERIFIED)])
