@@ -33,6 +33,7 @@ def nothing_is_small(set_conf):
 def splits_early(set_conf):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
 
 
 def _shuffled_columns(rows):
