@@ -22,13 +22,16 @@ def batch_udf(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for piece in runs(np.cumsum(_byte_sizes(batch)) // slice_bytes):
-                yield function(batch[piece])
+            yield from map(function, slices(batch, slice_bytes))
 
     # The optimiser would copy a deterministic call into every expression that uses its result.
     return F.arrow_udf(in_slices, return_type).asNondeterministic()
 
 
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    return (values[part] for part in runs(np.cumsum(_byte_sizes(values)) // slice_bytes))
+
+
 def _byte_sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_nested(values.type):
         lengths = pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)

@@ -7,6 +7,7 @@ independently, each distinct one once per batch, and their tokens are concatenat
 
 import heapq
 import json
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -202,8 +203,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     Bytes that aren't UTF-8 count as U+FFFD. Each row is encoded on its own, so ids, repeats and
     other columns play no part.
     """
-    encoder = batch_udf(vocabulary.encode_batch, "array<int>", ENCODE_SLICE_BYTES)
-    return encoder(F.make_valid_utf8(text.cast("string")))
+    return per_text(vocabulary.encode_batch, "array<int>", text)
 
 
 def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
@@ -212,7 +212,13 @@ def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return vocabulary.encode_batch(texts).value_lengths().cast(pa.int64())
 
-    return batch_udf(count, "long", ENCODE_SLICE_BYTES)(F.make_valid_utf8(text.cast("string")))
+    return per_text(count, "long", text)
+
+
+def per_text(function: Callable[[pa.Array], pa.Array], return_type: str, text: Column) -> Column:
+    """The column that a function built on `Vocabulary.encode_batch` makes of some texts."""
+    valid = F.make_valid_utf8(text.cast("string"))
+    return batch_udf(function, return_type, ENCODE_SLICE_BYTES)(valid)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:

@@ -2,14 +2,15 @@
 
 import hashlib
 import os
-from itertools import pairwise
+from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.llm import bpe, language_id, ngram_scoring, packing, simhash_dedup, toxicity
-from tradetrail.llm.arrays import batch_udf, flat_values
+from tradetrail.llm.arrays import cut_bytes, flat_values, slices
 from tradetrail.llm.columns import collapse_spaces, is_held_out
 from tradetrail.llm.embedding_dedup import near_duplicate_vectors
 from tradetrail.llm.exact_dedup import HashIndex
@@ -55,20 +56,25 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
-    vocabulary, ids = open_vocabulary(WORD_VOCABULARY), F.col("ids")
+    vocabulary = open_vocabulary(WORD_VOCABULARY)
+
+    # In one function, the ids never cross to the JVM and a task needs one Python worker, not three.
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoded = vocabulary.encode_batch(texts)
+        ids, offsets = flat_values(encoded)
+        packed = cut_bytes(ids.astype("<u4").view("u1"), 4 * offsets)
+        decoded = (text for part in slices(encoded) for text in vocabulary.decode_batch(part))
+        columns = [np.diff(offsets), _sha256(packed), _sha256(decoded)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    digests = bpe.per_text(round_trip, schema, F.col("text")).alias("digests")
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids")).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        batch_udf(_id_digests, "string")(ids).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-    )
-
-
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(id_lists)
-    ids = ids.astype("<u4")
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets)])
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
+
+
+def _sha256(values: Iterable[pa.Scalar]) -> list[str]:
+    return [hashlib.sha256(value.as_buffer()).hexdigest() for value in values]
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
