@@ -29,8 +29,9 @@ from tradetrail.storage.scratch import Scratch
 class Sizing:
     """How work is cut up; results don't depend on it.
 
-    A task needs about twenty times `block_bytes` of memory. With the defaults, hashes are shuffled
-    once for up to 8 GB of text, twice for up to 8 TB, and three times for up to 8 PB.
+    A task needs about thirty times `block_bytes` of memory, and each block is stored as a file, so
+    make them as large as memory allows. With the defaults, hashes are shuffled once for up to 8 GB
+    of text, twice for up to 8 TB, and three times for up to 8 PB.
     """
 
     block_bytes: int = 8 << 20

@@ -31,7 +31,7 @@ from tradetrail.llm.arrays import (
 from tradetrail.llm.pretokenizer import Pretokenizer, byte_alphabet, word_cuts
 from tradetrail.llm.words import scramble
 
-# Fragments of up to this many bytes are merged side by side, a merge each per round. A longer one
+# Fragments of up to this many bytes are merged side by side, a merge each per step. A longer one
 # is merged alone with a heap, so that its cost doesn't grow with the square of its length.
 SHORT_FRAGMENT = 48
 
@@ -127,7 +127,7 @@ class Merges:
 
 
 class Vocabulary:
-    """A byte-level BPE vocabulary from a `tokenizers` file, which only the driver has to reach.
+    """A byte-level BPE vocabulary from a `tokenizers` file, which executors don't have to reach.
 
     Its word splitter must end a word before a blank, as the usual ones do. The strings of special
     tokens are encoded as those tokens, and none are added.

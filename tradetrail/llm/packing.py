@@ -38,7 +38,7 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The ascending lengths of at most `buckets` buckets that need the fewest padded tokens.
 
     The cheapest way to hold the `j` shortest lengths adds a last bucket to the cheapest way with
-    one bucket fewer. Its start never falls as `j` rises, so each round divides and conquers.
+    one bucket fewer. Its start never falls as `j` rises, so each pass divides and conquers.
     """
     lengths = sorted(histogram)
     below = offsets_of([histogram[length] for length in lengths])
