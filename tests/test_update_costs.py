@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame, lake, trade
-from tests.support.compare import final_plan
 from tradetrail.operators import marts
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans import dashboard, incremental
+from tradetrail.plans.catch_up import catch_up_marts
 from tradetrail.schemas import ISSUER_DAY, PAIR
+from tradetrail.storage.keyed import PAGE_ROWS
 from tradetrail.storage.scope import Scope
 from tradetrail.storage.scratch import Scratch
 from tradetrail.streaming.live_views import VIEWS
@@ -27,6 +28,12 @@ def _make_unreadable(workspace):
         file.write_bytes(b"not Parquet")
 
 
+def _rows_scanned(rows):
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.parametrize("name", VIEWS)
 def test_a_batch_opens_no_part_of_a_view_that_it_does_not_touch(spark, workspace, name):
     VIEWS[name].apply(workspace, lake(spark, *HISTORY))
@@ -52,9 +59,17 @@ def test_a_refresh_skips_the_rest_of_the_lake_at_the_scan(spark, workspace, set_
     workspace.lake.replace_days(lake(spark, *HISTORY, *changed))
     touched = Scope.touched_by(lake(spark, *changed), columns, Scratch(spark))
     rows = touched.near(workspace.lake.read())
-    assert "FileScan" in final_plan(rows)
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == len(changed)
+    assert _rows_scanned(rows) == len(changed)
+
+
+def test_one_issuers_rows_are_found_without_reading_those_around_them(spark, workspace, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    others = [trade(f"A-{n}", "2026-03-03", owner_cik=n, issuer_cik=n % 2 * 8) for n in range(5000)]
+    workspace.lake.replace_days(lake(spark, trade(), *others))
+    catch_up_marts(workspace)
+    touched = Scope.touched_by(lake(spark, trade()), PAIR, Scratch(spark))
+    assert _rows_scanned(touched.near(workspace.lake.read())) == 1
+    assert _rows_scanned(touched.near(workspace.owner_transactions.read())) <= PAGE_ROWS
 
 
 def test_a_release_reads_the_lake_once_and_trailing_pages_only_their_months(

@@ -26,6 +26,9 @@ WITHDRAWN = "is_withdrawn"
 # With more layers than this, they are folded into a new snapshot.
 MAX_LAYERS = 32
 
+# Sorted files get short pages, so that looking up a few keys reads little else.
+PAGE_ROWS = 1000
+
 _PART = "part"
 
 
@@ -207,6 +210,7 @@ class KeyedTable:
         if split_by:
             gathered = rows.withColumn(_PART, _part(split_by)).hint("rebalance", _PART)
             writer = gathered.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet((self._data / f"layer={layer}").path)
         return layer
 

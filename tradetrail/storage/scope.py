@@ -15,7 +15,8 @@ from tradetrail.storage.scratch import Scratch
 ISSUER = "issuer_cik"
 ISSUER_BUCKETS = 16
 
-# Up to this many issuers are named to a scan one by one. Of more, it is only told the range.
+# Up to this many issuers are named to a scan one by one, which lets it skip by a file's dictionary.
+# Of more, it is only told the range.
 MAX_NAMED_ISSUERS = 200
 
 
@@ -50,7 +51,7 @@ class Scope:
             *facts, F.approx_count_distinct(ISSUER)
         ).first()
         test = F.col(ISSUER).between(least, most)
-        if 1 < about <= MAX_NAMED_ISSUERS:
+        if about <= MAX_NAMED_ISSUERS:
             test = F.col(ISSUER).isin(saved_keys.agg(F.collect_set(ISSUER)).first()[0])
         return cls(saved_keys, dict(zip(days, dates)), buckets, test)
 

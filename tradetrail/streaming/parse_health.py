@@ -19,7 +19,7 @@ from tradetrail.sources.ownership import INVALID, verdicts_with_evidence
 from tradetrail.storage.folders import Folder
 from tradetrail.storage.keyed import KeyedTable
 from tradetrail.storage.workspace import Workspace
-from tradetrail.streaming.arrivals import checkpointed
+from tradetrail.streaming.arrivals import BATCH_BYTES, checkpointed
 
 # Every partition of the state is committed with every batch, so the counts get only a few, not
 # the thousands that a session sized for the lake would give them.
@@ -54,6 +54,7 @@ def start_counting(workspace: Workspace, every: str | None = None) -> StreamingQ
     session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
     counts = (
         session.readStream.schema(_VERDICTS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(_verdict_log(workspace).path)
         .groupBy(
             utc_date(fetched_at).alias("fetch_date"),
