@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import CLASHING, documents, id_rank
 from tradetrail.llm.exact_dedup import Bucket, Directory, HashIndex, drop_exact_duplicates
+from tradetrail.storage.folders import Journal
 
 
 def expected_verdicts(rows):
@@ -59,6 +60,51 @@ def test_a_stored_index_screens_a_later_batch(spark, tmp_path):
         HashIndex.build(new, str(tmp_path))
 
 
+def test_a_growing_index_keeps_each_text_with_its_first_batch(spark, rows):
+    first, later = rows[::3], rows[1::3] + rows[2::3]
+    small = HashIndex.build(documents(spark, first), bucket_bytes=3000, key_bits=5)
+    grown = small.add(documents(spark, later))
+    assert grown.directory.count() > small.directory.count()
+
+    old = expected_verdicts(first)
+    known = {verdict[4] for verdict in old}
+    new = Counter(v for v in expected_verdicts(later).elements() if v[4] not in known)
+    assert Counter(map(tuple, grown.verdicts().collect())) == old + new
+    assert Counter(map(tuple, small.verdicts().collect())) == old
+    admitted = grown.kept_rows(grown.last_batch).collect()
+    assert Counter(row.doc_id for row in admitted) == Counter(v[0] for v in new if v[3])
+    assert all(row[:2] in later and list(row[2:]) == CLASHING for row in admitted)
+
+
+def test_a_batch_that_splits_no_bucket_writes_only_its_new_texts(spark, tmp_path):
+    old = documents(spark, [(number, f"text {number}") for number in range(50)])
+    index = HashIndex.build(old, str(tmp_path), bucket_bytes=4000)
+    batch = documents(spark, [(-1, "text  7"), (50, "text 50")])
+    index = index.add(batch).add(batch)
+    assert index.kept_rows(from_batch=2).count() == 0
+    assert spark.read.parquet(str(tmp_path / "buckets")).count() == index.entries.count() == 51
+
+
+def test_failed_and_stale_writers_leave_the_index_as_it_was(spark, no_docs, tmp_path, monkeypatch):
+    def lost(*_):
+        raise OSError("lost before the version was recorded")
+
+    one, other = documents(spark, [(1, "one")]), documents(spark, [(2, "other")])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        patched.setattr(Journal, "update", lost)
+        HashIndex.build(other, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        HashIndex(spark, str(tmp_path))
+
+    stale = HashIndex.build(no_docs, str(tmp_path))
+    current = stale.add(one)
+    with pytest.raises(RuntimeError, match="has changed"):
+        stale.add(other)
+    with pytest.raises(ValueError, match="columns"):
+        current.add(other.select("doc_id", "text"))
+    assert [row.doc_id for row in HashIndex(spark, str(tmp_path)).verdicts().collect()] == [1]
+
+
 def test_an_empty_table_stays_empty(no_docs):
     kept = drop_exact_duplicates(no_docs)
     assert (kept.columns, kept.count()) == (no_docs.columns, 0)

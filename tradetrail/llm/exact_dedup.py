@@ -7,11 +7,13 @@ a key, and decides on equality by comparing their bytes, never by the hash alone
 
 Copies of one text can't be split apart by any bit. A bucket that they overfill gets overflow pages,
 each with its own task, and only the heads of those pages' chains are then compared with each other.
+
+The index grows batch by batch. New entries are new files of their buckets, and stored entries are
+written again only when their bucket splits. A batch counts from the moment its version is recorded.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
@@ -22,8 +24,8 @@ from pyspark.sql import types as T
 
 from tradetrail.llm.columns import collapse_spaces, id_order, row_hash, text_or_empty, unwrap
 from tradetrail.operators.groups import salted_join
-from tradetrail.storage.folders import Folder
-from tradetrail.storage.scratch import fresh_folder
+from tradetrail.storage.folders import Folder, Journal, Record, unique_name
+from tradetrail.storage.scratch import Scratch, fresh_folder
 
 BUCKET_BYTES = 16 << 20
 KEY_BITS = 63
@@ -34,7 +36,7 @@ MAX_DEPTH = 22
 
 # What an entry takes beside its text, so that empty texts fill a bucket too.
 _ENTRY_BYTES = 100
-_SLOTS = "slot long, local_depth int, bucket int, pages int"
+_SLOTS = "slot long, bucket int, first_page int, pages int"
 _CHAIN_LINK = ["page", "key", "link"]
 
 
@@ -44,6 +46,11 @@ class Bucket(NamedTuple):
     depth: int
     prefix: int
 
+    @property
+    def number(self) -> int:
+        """The prefix behind a leading 1: a name that outlasts doublings and is never used again."""
+        return 1 << self.depth | self.prefix
+
 
 class Directory:
     """The bucket for each value of a key's first `depth` bits."""
@@ -60,10 +67,10 @@ class Directory:
             self.slots[prefix * width : (prefix + 1) * width] = [half] * width
 
     def rows(self, pages: Mapping[Bucket, int]) -> Iterator[tuple[int, int, int, int]]:
-        """Each slot with its bucket's depth, first page and number of pages, in order of keys."""
+        """Each slot with its bucket's number, first page and count of pages, in order of keys."""
         first = 0
         for bucket, slots in groupby(range(len(self.slots)), self.slots.__getitem__):
-            yield from ((slot, bucket.depth, first, pages.get(bucket, 1)) for slot in slots)
+            yield from ((slot, bucket.number, first, pages.get(bucket, 1)) for slot in slots)
             first += pages.get(bucket, 1)
 
 
@@ -76,12 +83,20 @@ class HashIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        """Open the index that `build` left at `path`."""
+        """Open the index at `path`, as the last `build` or `add` that finished left it."""
         self._folder = Folder(spark, path)
-        self._layout = json.loads(self._folder.read_text("index.json"))
-        schema = T.StructType.fromJson(self._layout["schema"])
-        self.directory = _read_directory(self._folder)
-        self.entries = spark.read.schema(schema).parquet((self._folder / "buckets").path)
+        self._layout = _versions(self._folder).current()
+        if not self._layout:
+            raise FileNotFoundError(f"{path} holds no index")
+        writes, buckets = self._layout["writes"], self._folder / "buckets"
+        self.last_batch = len(writes) - 1
+        self.directory = _read_directory(self._folder, writes[-1])
+        reader = spark.read.schema(T.StructType.fromJson(self._layout["schema"]))
+        paths = [(buckets / f"write={write}").path for write in writes]
+        self.entries = reader.option("basePath", buckets.path).parquet(*paths).drop("write")
+        if self.last_batch:
+            # The files of a bucket that has split are still there, for readers of older versions.
+            self.entries = self.entries.join(F.broadcast(self.directory), "bucket", "semi")
 
     @classmethod
     def build(
@@ -94,33 +109,42 @@ class HashIndex:
         """Index `docs` in a new folder, by default a scratch one. Texts are shuffled once."""
         spark = docs.sparkSession
         folder = Folder(spark, path) if path else fresh_folder(spark)
-        keyed = _keyed(docs, key_bits)
-        directory, pages = _grow_directory(keyed, bucket_bytes, key_bits)
-        lines = (",".join(map(str, row)) for row in directory.rows(pages))
-        if not folder.add_text("directory.csv", "\n".join(lines)):
+        if _versions(folder).current():
             raise FileExistsError(f"{folder.path} already holds an index")
-
-        owners = sum(pages.get(bucket, 1) for bucket in set(directory.slots))
-        routed = _routed(keyed, _read_directory(folder), key_bits - directory.depth)
-        entries = _chain(routed, owners)
-        entries.write.partitionBy("bucket").parquet((folder / "buckets").path, compression="zstd")
-        layout = {"key_bits": key_bits, "depth": directory.depth, "overflows": bool(pages)}
-        folder.add_text("index.json", json.dumps(layout | {"schema": entries.schema.jsonValue()}))
+        empty = {"key_bits": key_bits, "bucket_bytes": bucket_bytes, "overflows": False}
+        _record(folder, {}, _write_batch(folder, empty | {"writes": []}, docs))
         return cls(spark, folder.path)
 
+    def add(self, docs: DataFrame) -> HashIndex:
+        """Enter the `unseen` rows of `docs` as the next batch, and return the grown index.
+
+        A text belongs to the first batch that has it, whatever the ids, so no earlier verdict
+        changes and a batch that is sent again adds nothing. One that fails leaves the index as it
+        was. This object goes on showing the version that it opened.
+        """
+        with Scratch(docs.sparkSession) as scratch:
+            new = scratch.save(self._unseen(docs, scratch))
+            _record(self._folder, self._layout, _write_batch(self._folder, self._layout, new, self))
+        return HashIndex(docs.sparkSession, self._folder.path)
+
     def verdicts(self) -> DataFrame:
         """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and the equal texts' SHA-256."""
         return self._resolved().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
-    def kept_rows(self) -> DataFrame:
-        """The rows that stay, as they were given."""
-        return unwrap(self._resolved(self.entries.where("kept")).where("kept"))
+    def kept_rows(self, from_batch: int = 0) -> DataFrame:
+        """The rows that stay, as they were given. `build` makes batch 0, and `add` the next."""
+        heads = self.entries.where(F.col("kept") & (F.col("batch") >= from_batch))
+        return unwrap(self._resolved(heads).where("kept"))
 
     def unseen(self, docs: DataFrame) -> DataFrame:
         """The rows of a later batch whose text the index doesn't hold."""
-        key_bits, depth = self._layout["key_bits"], self._layout["depth"]
-        probes = _routed(_keyed(docs, key_bits), self.directory, key_bits - depth)
-        heads = self.entries.where("kept").select("bucket", "key", _content())
+        return self._unseen(docs, Scratch(docs.sparkSession))
+
+    def _unseen(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
+        """Saved keys have a known size, so a small batch's go to the index, whose texts stay."""
+        probes = _keyed(docs, self._layout["key_bits"])
+        keys = scratch.save(probes.select("key").distinct())
+        heads = self.entries.where("kept").join(keys, "key", "semi").select("key", _content())
         return unwrap(probes.withColumn("content", _content()).join(heads, heads.columns, "anti"))
 
     def _resolved(self, entries: DataFrame | None = None) -> DataFrame:
@@ -128,20 +152,21 @@ class HashIndex:
         entries = self.entries if entries is None else entries
         if not self._layout["overflows"]:
             return entries
+        link = ["batch", *_CHAIN_LINK]
         heads = self.entries.where("overflows AND kept").select(
-            *_CHAIN_LINK, "doc_id", "tie", "group_size", _content()
+            *link, "doc_id", "tie", "group_size", _content()
         )
         texts = heads.groupBy("key", "content").agg(
             F.min("doc_id").alias("keep_id"),
             F.sum("group_size").alias("group_size"),
             F.min(F.struct(id_order(), "tie", "page"))["page"].alias("keep_page"),
         )
-        links = heads.select(*_CHAIN_LINK, "content")
+        links = heads.select(*link, "content")
         merged = salted_join(links, texts, ["key", "content"], ["page"], salts=2)
         overflowing = (
             entries.where("overflows")
             .drop("keep_id", "group_size")
-            .join(merged.drop("content"), _CHAIN_LINK)
+            .join(merged.drop("content"), link)
             .withColumn("kept", F.col("kept") & (F.col("page") == F.col("keep_page")))
         )
         return entries.where("NOT overflows").unionByName(overflowing.drop("keep_page"))
@@ -152,6 +177,64 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return HashIndex.build(docs).kept_rows()
 
 
+def _write_batch(
+    folder: Folder, layout: Record, docs: DataFrame, stored: HashIndex | None = None
+) -> Record:
+    """Write a directory and entries that no reader sees yet, and return the layout with them."""
+    write, key_bits = f"w{unique_name()}", layout["key_bits"]
+    keyed = _keyed(docs, key_bits)
+    loads = keyed.select("key", _load())
+    if stored:
+        columns = stored.entries.schema["row"].dataType.simpleString()
+        if docs.schema.simpleString() != columns:
+            raise ValueError(f"a batch must have the columns of the first: {columns}")
+        loads = loads.union(stored.entries.select(loads.columns))
+
+    # Loads only rise, so the directory repeats all earlier splits before it makes new ones.
+    directory, pages = _grow_directory(loads, layout["bucket_bytes"], key_bits)
+    lines = (",".join(map(str, row)) for row in directory.rows(pages))
+    folder.add_text(f"directory-{write}.csv", "\n".join(lines))
+    slots, unused_bits = _read_directory(folder, write), key_bits - directory.depth
+
+    owners = sum(pages.get(bucket, 1) for bucket in set(directory.slots))
+    entries = _chain(_routed(keyed, slots, unused_bits), owners)
+    entries = entries.withColumn("batch", F.lit(len(layout["writes"])))
+    if stored:
+        moved = _routed(_of_split_buckets(stored, slots), slots, unused_bits)
+        entries = entries.union(moved.select(entries.columns))
+    target = folder / "buckets" / f"write={write}"
+    entries.write.partitionBy("bucket").parquet(target.path, compression="zstd")
+    return layout | {
+        "writes": [*layout["writes"], write],
+        "overflows": layout["overflows"] or bool(pages),
+        "schema": entries.schema.jsonValue(),
+    }
+
+
+def _of_split_buckets(stored: HashIndex, slots: DataFrame) -> DataFrame:
+    """The entries whose bucket has left the directory. Naming those keeps all other files shut."""
+    split = stored.directory.select("bucket").subtract(slots.select("bucket")).collect()
+    numbers = ", ".join(str(row.bucket) for row in split) or "NULL"
+    return stored.entries.where(f"bucket IN ({numbers})").drop("bucket")
+
+
+def _versions(folder: Folder) -> Journal:
+    return Journal(folder / "versions")
+
+
+def _record(folder: Folder, before: Record, after: Record) -> None:
+    def replace(current: Record) -> Record:
+        if current != before:
+            raise RuntimeError(f"the index at {folder.path} has changed; open it again")
+        return after
+
+    _versions(folder).update(replace)
+
+
+def _load() -> Column:
+    return (F.octet_length(text_or_empty("row.text")).cast("long") + _ENTRY_BYTES).alias("load")
+
+
 def _content() -> Column:
     return collapse_spaces(text_or_empty("row.text")).alias("content")
 
@@ -161,8 +244,8 @@ def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
     return rows.withColumn("key", F.shiftrightunsigned(F.xxhash64(_content()), 64 - key_bits))
 
 
-def _read_directory(folder: Folder) -> DataFrame:
-    return folder.spark.read.csv((folder / "directory.csv").path, _SLOTS)
+def _read_directory(folder: Folder, write: str) -> DataFrame:
+    return folder.spark.read.csv((folder / f"directory-{write}.csv").path, _SLOTS)
 
 
 def _routed(keyed: DataFrame, directory: DataFrame, unused_bits: int) -> DataFrame:
@@ -171,16 +254,14 @@ def _routed(keyed: DataFrame, directory: DataFrame, unused_bits: int) -> DataFra
 
 
 def _grow_directory(
-    keyed: DataFrame, bucket_bytes: int, key_bits: int
+    loads: DataFrame, bucket_bytes: int, key_bits: int
 ) -> tuple[Directory, dict[Bucket, int]]:
     """Split until no bucket is overfull. Also returns the pages of buckets that need several.
 
     One pass weighs every prefix of the keys, and only the overfull ones are fetched.
     """
     deepest, load = min(MAX_DEPTH, key_bits), F.sum("load").alias("load")
-    cells = keyed.groupBy(F.shiftright("key", key_bits - deepest).alias("cell")).agg(
-        F.sum(F.octet_length(text_or_empty("row.text")).cast("long") + _ENTRY_BYTES).alias("load")
-    )
+    cells = loads.groupBy(F.shiftright("key", key_bits - deepest).alias("cell")).agg(load)
     overfull = (
         cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
         .groupBy("depth", F.expr(f"shiftright(cell, {deepest} - depth)").alias("prefix"))
@@ -219,6 +300,7 @@ def _chain(routed: DataFrame, owners: int) -> DataFrame:
             *_CHAIN_LINK,
             "doc_id",
             "tie",
+            _load(),
             F.min("doc_id").over(copies).alias("keep_id"),
             F.count("*").over(copies).alias("group_size"),
             "kept",
