@@ -183,3 +183,17 @@ def test_scratch_removes_its_own_tables_and_nothing_else(spark, tmp_path, monkey
     scratch.materialize(spark.range(5))
     scratch.discard_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
+
+
+def test_a_step_leaves_its_result_and_none_of_its_working_tables(spark, tmp_path, monkeypatch):
+    def step(column):
+        return scratch.materialize(spark.range(5)).select(column)
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    earlier, space = scratch.materialize(spark.range(2)), scratch.Scratch(spark)
+    with pytest.raises(PySparkException):
+        space.save_step(lambda: step("missing"))
+    result = space.save_step(lambda: step("id"))
+    needed = {Path(file).name for rows in (earlier, result) for file in rows.inputFiles()}
+    assert {file.name for file in tmp_path.rglob("*.parquet")} == needed
+    assert (earlier.count(), result.count()) == (2, 5)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Everything that this process puts in the shared folder goes under this name.
 _RUN = f"tradetrail-{unique_name()}"
 
+# Where this thread's fresh folders go while it is inside `Scratch.save_step`.
+_step_folder: ContextVar[Folder | None] = ContextVar("step_folder", default=None)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -35,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession) -> Folder:
     """A folder under the shared one that nothing else uses."""
-    return Folder(spark, shared_folder(spark)) / _RUN / unique_name()
+    parent = _step_folder.get() or Folder(spark, shared_folder(spark)) / _RUN
+    return parent / unique_name()
 
 
 def discard_scratch(spark: SparkSession) -> None:
@@ -85,6 +90,15 @@ class Scratch:
         seen, counted = Observation(), F.lit(True) if only is None else only
         return self.save(rows.observe(seen, F.count_if(counted).alias("rows"))), seen.get["rows"]
 
+    def save_step(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Save what `step` returns, then remove the fresh folders that it made, even on failure."""
+        with Scratch(self.folder.spark) as working:
+            outer = _step_folder.set(working.folder)
+            try:
+                return self.save(step())
+            finally:
+                _step_folder.reset(outer)
+
     def __enter__(self) -> Scratch:
         return self
 
