@@ -8,6 +8,7 @@ empty, repeated and very long rows is what its operator documents; an empty tabl
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tradetrail.llm import bpe, exact_dedup, language_id, packing, simhash_dedup
 from tradetrail.llm.columns import unwrap
 from tradetrail.llm.queries import BYTE_VOCABULARY, open_vocabulary, read_table
 from tradetrail.session import open_session
-from tradetrail.storage.scratch import discard_scratch, materialize
+from tradetrail.storage.scratch import Scratch, discard_scratch
 
 # Under a half, so that a text that is half quotations in another language still passes.
 MIN_LANGUAGE_SCORE = 0.4
@@ -74,10 +75,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each one's result is written as Parquet and read again.
+
+    The shared folder holds only the running stage's input, working tables and result.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        current = Scratch(spark)
+        with previous:
+            docs = current.save_step(partial(stage, spark, docs, sf_dir))
+        previous = current
     return docs
 
 
