@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,15 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, docs):
     assert packed.where("token_start = 0").count() == filtered[-1].count() > 50
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, small_dir, tmp_path, monkeypatch):
+    expected = stage_by_stage(spark, read_table(spark, small_dir, "documents"))["packing"]
+    monkeypatch.setattr("tradetrail.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    packed = corpus_pipeline.run(spark, small_dir)
+    assert sorted(packed.collect()) == sorted(expected.collect())
+    needed = {Path(file).name for file in packed.inputFiles()}
+    assert {file.name for file in tmp_path.rglob("*.parquet")} == needed
+
+
 def test_an_empty_table_gives_no_batches(spark, small_dir, tmp_path):
     nothing = read_table(spark, small_dir, "documents").limit(0)
     nothing.write.parquet(f"{tmp_path}/documents.parquet")
