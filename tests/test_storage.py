@@ -1,5 +1,6 @@
 """Stored tables switch in one step, survive failed writes, and never touch earlier files."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -197,3 +198,31 @@ def test_a_step_leaves_its_result_and_none_of_its_working_tables(spark, tmp_path
     needed = {Path(file).name for rows in (earlier, result) for file in rows.inputFiles()}
     assert {file.name for file in tmp_path.rglob("*.parquet")} == needed
     assert (earlier.count(), result.count()) == (2, 5)
+
+
+def _shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*")}
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_saved_table_needs_no_shuffle_files(spark, bucketed):
+    earlier, space = _shuffle_files(spark), scratch.Scratch(spark)
+    counts = spark.range(100).groupBy((F.col("id") % 5).alias("key")).count()
+    saved = space.save_bucketed(counts, ["key"]) if bucketed else space.save(counts)
+    deadline = time.monotonic() + 5
+    while _shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not _shuffle_files(spark) - earlier
+    assert sorted(saved.collect()) == [(key, 20) for key in range(5)]
+
+
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_saving_leaves_the_cleanup_setting_as_it_was(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(scratch.SHUFFLE_CLEANUP_SETTING, chosen)
+    scratch.materialize(session.range(1))
+    with pytest.raises(PySparkException):
+        scratch.materialize(session.range(1).select("id", "id"))
+    assert session.conf.get(scratch.SHUFFLE_CLEANUP_SETTING, None) == chosen

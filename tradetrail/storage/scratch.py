@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tradetrail.storage.folders import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Everything that this process puts in the shared folder goes under this name.
 _RUN = f"tradetrail-{unique_name()}"
@@ -52,6 +54,23 @@ def _remove(own: Folder) -> None:
     own.file_system.delete(own.location, True)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the session has its own rule.
+
+    Nothing reads them again, but they would stay until a garbage collection, and so add up on the
+    executors' disks over the steps of a job.
+    """
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 class Scratch:
     """A job's own folder for intermediate tables. As a context manager it cleans up on exit.
 
@@ -64,10 +83,12 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them read back.
 
-        This cuts the lineage, and tells the planner the true size when it weighs a broadcast.
+        This cuts the lineage, frees the shuffle files behind it, and tells the planner the true
+        size when it weighs a broadcast.
         """
         path = (self.folder / unique_name()).path
-        rows.write.parquet(path)
+        with _freeing_shuffles(rows.sparkSession):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def save_bucketed(self, rows: DataFrame, key: Sequence[str], **options: str) -> DataFrame:
@@ -79,7 +100,8 @@ class Scratch:
         spark, name = rows.sparkSession, f"scratch_{unique_name()}"
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), *key)
-        writer.saveAsTable(name, "parquet", path=(self.folder / name).path, **options)
+        with _freeing_shuffles(spark):
+            writer.saveAsTable(name, "parquet", path=(self.folder / name).path, **options)
         try:
             return spark.table(name)
         finally:
