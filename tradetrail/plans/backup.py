@@ -22,6 +22,7 @@ from tradetrail.plans.lake import per_partition
 from tradetrail.storage.daily import DAY, DailyTable, Snapshot
 from tradetrail.storage.folders import Folder, Journal, Record, unique_name
 from tradetrail.storage.keyed import Version
+from tradetrail.storage.scratch import writing_in_order
 from tradetrail.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,8 @@ class DamagedBackup(RuntimeError):
 
 def copy_lake(source: Snapshot, target: DailyTable) -> None:
     """Make `target` hold just the source's partitions, empty ones included, with their notes."""
-    staged = target.stage(source.rows, source.days, is_arranged=True)
+    with writing_in_order(target.spark):
+        staged = target.stage(source.rows, source.days, is_arranged=True)
     target.commit({day: source.days[day] | note for day, note in staged.items()}, only=True)
 
 
@@ -107,9 +109,10 @@ class Contents:
                 table.forget()
             else:
                 is_current = version.note == self.lake.state()
-                table.replace(version.read(), copied_lake if is_current else None)
+                table.replace(version.read(), copied_lake if is_current else None, is_arranged=True)
 
-        concurrently(target.spark, *(partial(copy_table, name) for name in target.tables()))
+        with writing_in_order(target.spark):
+            concurrently(target.spark, *(partial(copy_table, name) for name in target.tables()))
         target.freshness.reset(self.freshness)
 
     def digests(self) -> Record:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradetrail.frames import local_frame
+from tradetrail.storage.bundles import repartition_bundled
 from tradetrail.storage.folders import Folder, Journal, Record, unique_name
 from tradetrail.storage.scratch import Scratch
 
@@ -30,6 +31,10 @@ CURRENT_FOLDERS = "current.txt"
 # A day with more rows than this is split over several tasks and files.
 ROWS_PER_TASK = 2_000_000
 
+# Smaller days share a task, up to about this many rows, which it can sort without spilling.
+# A write of more rows than this is shuffled in bundles.
+ROWS_PER_SORT = 500_000
+
 
 class Snapshot(NamedTuple):
     """One state of a table: its partitions, and their rows."""
@@ -158,4 +163,7 @@ class DailyTable:
             return rows.hint("rebalance", DAY)
         # Rebalancing goes by bytes, and would leave hundreds of small files to a single task.
         busy_cores = min(day_count, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(max(busy_cores, math.ceil(total / ROWS_PER_TASK)), DAY)
+        if total <= ROWS_PER_SORT:
+            return rows.repartition(busy_cores, DAY)
+        waves = math.ceil(total / ROWS_PER_SORT / busy_cores)
+        return repartition_bundled(rows, waves * busy_cores, DAY, self._sort_by)

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 Record = dict[str, Any]
 
+# Of stored Parquet tables. Every backup and restore writes their bytes again.
+COMPRESSION = "zstd"
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradetrail.frames import local_frame
-from tradetrail.storage.folders import Folder, Journal, Record, unique_name
+from tradetrail.frames import local_frame, union_all
+from tradetrail.storage.folders import COMPRESSION, Folder, Journal, Record, unique_name
 from tradetrail.storage.scope import ISSUER, Scope, issuer_bucket
+from tradetrail.storage.sieve import Sieve
 
 # Marks a row of a later layer that deletes its key.
 WITHDRAWN = "is_withdrawn"
@@ -29,6 +30,9 @@ MAX_LAYERS = 32
 # Sorted files get short pages, so that looking up a few keys reads little else.
 PAGE_ROWS = 1000
 
+# Later layers of fewer bytes than this need no sieve, since their keys are broadcast.
+MIN_SIEVED_BYTES = 2_000_000
+
 _PART = "part"
 
 
@@ -79,21 +83,37 @@ class Version:
         return self._read_layers([self.state["changes"]], None).drop("layer")
 
     def _standing(self, is_wanted: Callable[[int], bool] | None) -> DataFrame:
-        layers = self.state["layers"]
-        rows = self._read_layers(layers, is_wanted)
-        if len(layers) > 1:
-            later = self._read_layers(layers[1:], is_wanted)
+        """Only rows that a later layer may override are shuffled to find out."""
+        first, *merges = self.state["layers"]
+        merges = [layer for layer in merges if self._folder(layer).names()]
+        if not merges:
+            return self._read_layers([first], is_wanted).drop(WITHDRAWN, "layer")
+        later = self._read_layers(merges, is_wanted)
+
+        def present(*layers: str) -> DataFrame:
+            return self._read_layers(layers, is_wanted).where(~F.col(WITHDRAWN))
+
+        def not_overridden(rows: DataFrame, later: DataFrame) -> DataFrame:
             overridden = [rows[name] == later[name] for name in self.key]
-            overridden.append(rows["layer"] < later["layer"])
-            rows = rows.where(~rows[WITHDRAWN]).join(later, overridden, "left_anti")
-        return rows.drop(WITHDRAWN, "layer")
+            return rows.join(later, [*overridden, rows["layer"] < later["layer"]], "left_anti")
+
+        if sum(self._folder(layer).size() for layer in merges) < MIN_SIEVED_BYTES:
+            parts = [not_overridden(present(first, *merges), F.broadcast(later))]
+        else:
+            older, sieve = present(first, *merges[:-1]), Sieve.of(later.select(*self.key))
+            doubtful = not_overridden(sieve.passing(older), later)
+            parts = [sieve.ruled_out(older), doubtful, present(merges[-1])]
+        return union_all(parts).drop(WITHDRAWN, "layer")
+
+    def _folder(self, layer: str) -> Folder:
+        return self.data / f"layer={layer}"
 
     def _read_layers(
         self, layers: Sequence[str], is_wanted: Callable[[int], bool] | None
     ) -> DataFrame:
         schema = T.StructType.fromJson(self.state["schema"])
         schema.add(WITHDRAWN, "boolean").add("layer", "string")
-        folders = [self.data / f"layer={layer}" for layer in layers]
+        folders = [self._folder(layer) for layer in layers]
         if self.state.get("split_by"):
             folders = [
                 folder / name
@@ -147,10 +167,15 @@ class KeyedTable:
         """The `note` that was committed with the latest write."""
         return self.version().note if self.exists() else {}
 
-    def replace(self, rows: DataFrame, note: Record | None = None) -> None:
-        """Make `rows` the whole table."""
-        state = self._journal.current()
-        layer = self._write_layer(0, rows.withColumn(WITHDRAWN, F.lit(False)), self._split_by)
+    def replace(
+        self, rows: DataFrame, note: Record | None = None, is_arranged: bool = False
+    ) -> None:
+        """Make `rows` the whole table.
+
+        `is_arranged` spares them a shuffle when they come straight from a table of this layout.
+        """
+        state, marked = self._journal.current(), rows.withColumn(WITHDRAWN, F.lit(False))
+        layer = self._write_layer(0, marked, self._split_by, is_arranged)
         layout = {"schema": rows.schema.jsonValue(), "split_by": self._split_by}
         self._commit(state, **layout, layers=[layer], changes=layer, about=note or {})
 
@@ -204,14 +229,17 @@ class KeyedTable:
         if len(state["layers"]) >= MAX_LAYERS:
             self.compact()
 
-    def _write_layer(self, number: int, rows: DataFrame, split_by: str | None) -> str:
+    def _write_layer(
+        self, number: int, rows: DataFrame, split_by: str | None, is_arranged: bool = False
+    ) -> str:
         """Rebalancing gathers each part's rows, and spreads a large part over several tasks."""
         layer, writer = f"{number:04d}-{unique_name()}", rows.write
         if split_by:
-            gathered = rows.withColumn(_PART, _part(split_by)).hint("rebalance", _PART)
-            writer = gathered.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
-            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.parquet((self._data / f"layer={layer}").path)
+            rows = rows.withColumn(_PART, _part(split_by))
+            if not is_arranged:
+                rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.key)
+            writer = rows.write.partitionBy(_PART).option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet((self._data / f"layer={layer}").path, compression=COMPRESSION)
         return layer
 
     def _commit(self, expected: Record, **changes: object) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -15,6 +15,10 @@ from tradetrail.storage.folders import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# By default Spark gives one task at most 32 files to read.
+OPEN_FILES = 40
 
 # Everything that this process puts in the shared folder goes under this name.
 _RUN = f"tradetrail-{unique_name()}"
@@ -55,20 +59,32 @@ def _remove(own: Folder) -> None:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, unless the session has its own rule.
-
-    Nothing reads them again, but they would stay until a garbage collection, and so add up on the
-    executors' disks over the steps of a job.
-    """
-    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    is_unset = spark.conf.get(setting, None) is None
     if is_unset:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
         if is_unset:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.unset(setting)
+
+
+def writing_in_order(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark pass rows straight to their folders' files, unless the session has its own rule.
+
+    It would first sort each task's rows by folder, and spill them, even if they come in that order.
+    """
+    return _unless_set(spark, OPEN_FILES_SETTING, str(OPEN_FILES))
+
+
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the session has its own rule.
+
+    Nothing reads them again, but they would stay until a garbage collection, and so add up on the
+    executors' disks over the steps of a job.
+    """
+    return _unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true")
 
 
 class Scratch:

@@ -8,11 +8,20 @@ from pyspark.sql import SparkSession
 
 from tradetrail.schemas import GRAIN, ISSUER_DAY, LAKE, LINE
 from tradetrail.storage.daily import DailyTable
-from tradetrail.storage.folders import Folder
+from tradetrail.storage.folders import COMPRESSION, Folder
 from tradetrail.storage.freshness import Freshness
 from tradetrail.storage.keyed import KeyedTable
 from tradetrail.storage.scratch import fresh_folder
 
+# Runs of copies compress better as plain values. Only columns that scans skip by get a dictionary.
+_LAKE_FILES = {
+    "compression": COMPRESSION,
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#issuer_cik": "true",
+    "parquet.enable.dictionary#transaction_code": "true",
+    "parquet.enable.dictionary#transaction_date": "true",
+}
+
 
 class Workspace:
     def __init__(self, spark: SparkSession, root: str):
@@ -20,7 +29,9 @@ class Workspace:
         self.folder = Folder(spark, str(root))
 
         # Most readers want only buys and sales, and can then skip the pages of other codes.
-        self.lake = DailyTable(self.folder / "lake", LAKE, ["transaction_code", "issuer_cik"])
+        # With a filing's lines and their copies side by side, the repeats take hardly any room.
+        order = ["transaction_code", "issuer_cik", "accession_number", "transaction_seq"]
+        self.lake = DailyTable(self.folder / "lake", LAKE, order, options=_LAKE_FILES)
         self.market_closes = self.table("market_closes")
 
         self.freshness = Freshness(self.folder / "freshness")
