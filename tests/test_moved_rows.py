@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tests.support.builders import day, lake, trade
 from tests.support.compare import tuples
 from tests.support.costs import cost_of
+from tradetrail.operators import marts
+from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans.backup import Backups
 from tradetrail.plans.catch_up import catch_up_marts
-from tradetrail.storage import daily, keyed, sieve
+from tradetrail.storage import daily, keyed, scope, sieve
 from tradetrail.storage.scratch import OPEN_FILES_SETTING
 from tradetrail.storage.workspace import Workspace
 
@@ -20,6 +22,7 @@ SALES = [trade(f"S-{n}", transaction_seq=n, transaction_code="S") for n in range
 def nothing_is_small(set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(keyed, "MIN_SIEVED_BYTES", 0)
+    monkeypatch.setattr(scope, "MIN_SIEVED_KEYS", 0)
 
 
 def test_a_backup_and_a_restore_shuffle_no_table(spark, workspace, tmp_path):
@@ -61,3 +64,17 @@ def test_a_large_write_to_the_lake_is_shuffled_in_bundles(spark, workspace, monk
     assert cost_of(spark, lambda: workspace.lake.replace_days(rows))["shuffled"] < ROWS / 2
     assert tuples(workspace.lake.read()) == tuples(rows)
     assert len(workspace.lake.read().inputFiles()) == 3
+
+
+def test_catching_up_leaves_the_rest_of_a_pairs_history_alone(spark, workspace):
+    workspace.lake.replace_days(lake(spark, *SALES, trade("buy", "2026-03-04")))
+    catch_up_marts(workspace)
+    late = [trade("earlier", "2026-02-02", "2026-04-01")]
+    late.append(trade("sale", "2026-04-01", transaction_code="S"))
+    for rows, first_buy in ((late, "earlier"), ([], "buy")):
+        workspace.lake.replace_days(lake(spark, *rows), [day("2026-04-01")])
+        assert cost_of(spark, lambda: catch_up_marts(workspace))["shuffled"] < ROWS / 2
+        clean, mart = clean_transactions(workspace.lake.read()), workspace.owner_transactions.read()
+        assert tuples(mart) == tuples(marts.owner_transactions(clean))
+        assert tuples(mart.where("is_first_buy"), "accession_number") == [(first_buy,)]
+        assert tuples(workspace.insider_flows.read()) == tuples(marts.insider_flows(clean))

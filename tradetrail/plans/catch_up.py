@@ -1,8 +1,6 @@
 """Bringing the stored marts up to the stored lake, by recomputing the keys that changes touch."""
 
 import datetime as dt
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,6 @@ from tradetrail.plans.incremental import refresh_flows, refresh_owner_mart
 from tradetrail.schemas import ISSUER_DAY
 from tradetrail.storage.daily import DailyTable, Snapshot
 from tradetrail.storage.folders import Record
-from tradetrail.storage.keyed import KeyedTable
 from tradetrail.storage.workspace import Workspace
 
 
@@ -33,24 +30,28 @@ def catch_up_marts(workspace: Workspace) -> None:
 
     A mart commits, with its rows, the state of the lake that they reflect, so a stop loses no
     change. A replaced day's old rows are as much a change as its new ones. A mart that was written
-    without such a note is built whole.
+    without such a note is built whole: the flows from the owner mart, which has every clean row,
+    so that the lake is resolved only once.
     """
     lake = workspace.lake.snapshot()
+    flows, owners, state = workspace.insider_flows, workspace.owner_transactions, lake.state()
 
-    def catch_up(mart: KeyedTable, build: Callable, refresh: Callable) -> None:
-        changed = _changed_rows(workspace.lake, lake, mart.note())
+    def catch_up_owners() -> None:
+        changed = _changed_rows(workspace.lake, lake, owners.note())
         if changed is None:
-            mart.replace(build(clean_transactions(lake.rows)), lake.state())
-        elif mart.note() != lake.state():
-            refresh(mart, lake.rows, changed, lake.state())
+            owners.replace(marts.owner_transactions(clean_transactions(lake.rows)), state)
+        elif owners.note() != state:
+            refresh_owner_mart(owners, lake.rows, changed, state)
 
-    concurrently(
-        workspace.spark,
-        partial(catch_up, workspace.insider_flows, marts.insider_flows, refresh_flows),
-        partial(
-            catch_up, workspace.owner_transactions, marts.owner_transactions, refresh_owner_mart
-        ),
-    )
+    def catch_up_flows() -> bool:
+        changed = _changed_rows(workspace.lake, lake, flows.note())
+        if changed is not None and flows.note() != state:
+            refresh_flows(flows, lake.rows, changed, state)
+        return changed is not None
+
+    _, has_caught_up = concurrently(workspace.spark, catch_up_owners, catch_up_flows)
+    if not has_caught_up:
+        flows.replace(marts.insider_flows(owners.read()), state)
 
 
 def issuer_day_account(before: DataFrame, after: DataFrame, flows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradetrail.functions.trades import is_open_market
+from tradetrail.functions.text import or_empty
+from tradetrail.functions.trades import is_buy, is_open_market
 from tradetrail.operators import marts
 from tradetrail.operators.staging import PRECEDENCE, clean_transactions, staged_transactions
 from tradetrail.schemas import GRAIN, ISSUER_DAY, PAIR
@@ -87,9 +88,13 @@ def refresh_owner_mart(
 ) -> DataFrame:
     """Recompute the pairs that the `changed` rows touch, from `lake` as it now is.
 
+    A buy can move the first-buy flag among all of its pair's buys. Any other row only competes
+    with versions of the same trade date, so the rest of the pair's history is left alone.
+
     Returns the pairs whose first buy is `new`, `gone`, `earlier` or `later`.
     """
-    touched = Scope.touched_by(changed, PAIR, Scratch(mart.spark))
+    reach = F.when(is_buy(), "buys").otherwise(or_empty(F.col("transaction_date").cast("string")))
+    touched = Scope.touched_by(changed, PAIR, Scratch(mart.spark), reach=reach)
     with Scratch(mart.spark) as scratch:
 
         def build(clean: DataFrame) -> DataFrame:

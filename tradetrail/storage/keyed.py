@@ -70,28 +70,35 @@ class Version:
         return recent.where(F.col(self.state["split_by"]) >= first)
 
     def matching(self, scope: Scope) -> DataFrame:
-        """The rows within `scope`. Parts that it doesn't touch aren't even listed."""
+        """The rows within `scope`."""
+        return scope.confirmed(self.candidates(scope), self.key)
+
+    def candidates(self, scope: Scope) -> DataFrame:
+        """The rows within `scope` and maybe others. Parts that it doesn't touch aren't opened."""
         split_by, parts = self.state.get("split_by"), None
         if split_by in scope.dates:
             parts = map(_month, scope.dates[split_by])
         elif split_by == ISSUER:
             parts = scope.issuer_buckets
-        rows = self._standing(None if parts is None else set(parts).__contains__)
-        return scope.select(rows, self.key)
+        return self._standing(None if parts is None else set(parts).__contains__, scope.candidates)
 
     def changes(self) -> DataFrame:
         return self._read_layers([self.state["changes"]], None).drop("layer")
 
-    def _standing(self, is_wanted: Callable[[int], bool] | None) -> DataFrame:
+    def _standing(
+        self,
+        is_wanted: Callable[[int], bool] | None,
+        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """Only rows that a later layer may override are shuffled to find out."""
         first, *merges = self.state["layers"]
         merges = [layer for layer in merges if self._folder(layer).names()]
         if not merges:
-            return self._read_layers([first], is_wanted).drop(WITHDRAWN, "layer")
+            return narrowed(self._read_layers([first], is_wanted)).drop(WITHDRAWN, "layer")
         later = self._read_layers(merges, is_wanted)
 
         def present(*layers: str) -> DataFrame:
-            return self._read_layers(layers, is_wanted).where(~F.col(WITHDRAWN))
+            return narrowed(self._read_layers(layers, is_wanted).where(~F.col(WITHDRAWN)))
 
         def not_overridden(rows: DataFrame, later: DataFrame) -> DataFrame:
             overridden = [rows[name] == later[name] for name in self.key]

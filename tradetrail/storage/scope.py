@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.operators.groups import SALTS, salted_join
 from tradetrail.storage.scratch import Scratch
+from tradetrail.storage.sieve import Sieve
 
 ISSUER = "issuer_cik"
 ISSUER_BUCKETS = 16
@@ -19,6 +20,9 @@ ISSUER_BUCKETS = 16
 # Of more, it is only told the range.
 MAX_NAMED_ISSUERS = 200
 
+# Fewer keys than this need no sieve, since Spark can broadcast the keys themselves.
+MIN_SIEVED_KEYS = 10_000
+
 
 def issuer_bucket() -> Column:
     return F.pmod(F.hash(F.col(ISSUER).cast("bigint")), ISSUER_BUCKETS)
@@ -26,34 +30,46 @@ def issuer_bucket() -> Column:
 
 @dataclass(frozen=True)
 class Scope:
-    """Some `keys` without nulls, and what is known of them. That only ever saves work."""
+    """Some `keys` without nulls, and what is known of them. That only ever saves work.
+
+    `computed` says how a row gives those columns of the keys that aren't stored in it.
+    """
 
     keys: DataFrame
     dates: Mapping[str, Sequence[dt.date]] = field(default_factory=dict)
     issuer_buckets: Sequence[int] | None = None
     issuer_test: Column | None = None
+    sieve: Sieve | None = None
+    computed: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
-    def touched_by(cls, rows: DataFrame, columns: Sequence[str], scratch: Scratch) -> Scope:
+    def touched_by(
+        cls, rows: DataFrame, columns: Sequence[str], scratch: Scratch, **computed: Column
+    ) -> Scope:
         """Saved keys get a shuffle of their own, without which a hot key's join can't be split."""
-        return cls.of(scratch.save(rows.select(*columns).distinct()))
+        keys = rows.withColumns(computed).select(*columns, *computed).distinct()
+        return replace(cls.of(scratch.save(keys)), computed=computed)
 
     @classmethod
     def of(cls, saved_keys: DataFrame) -> Scope:
         """Look at the keys. The calendar and the two constants bound what is fetched."""
         days = [name for name, kind in saved_keys.dtypes if kind == "date"]
-        facts = [F.collect_set(name) for name in days]
+        facts = [F.count("*"), *(F.collect_set(name) for name in days)]
+
+        def sieve(count: int) -> Sieve | None:
+            return Sieve.of(saved_keys) if count >= MIN_SIEVED_KEYS else None
+
         if ISSUER not in saved_keys.columns:
-            _, *dates = saved_keys.agg(F.count("*"), *facts).first()
-            return cls(saved_keys, dict(zip(days, dates)))
+            count, *dates = saved_keys.agg(*facts).first()
+            return cls(saved_keys, dict(zip(days, dates)), sieve=sieve(count))
         facts += [F.collect_set(issuer_bucket()), F.min(ISSUER), F.max(ISSUER)]
-        *dates, buckets, least, most, about = saved_keys.agg(
+        count, *dates, buckets, least, most, about = saved_keys.agg(
             *facts, F.approx_count_distinct(ISSUER)
         ).first()
         test = F.col(ISSUER).between(least, most)
         if about <= MAX_NAMED_ISSUERS:
             test = F.col(ISSUER).isin(saved_keys.agg(F.collect_set(ISSUER)).first()[0])
-        return cls(saved_keys, dict(zip(days, dates)), buckets, test)
+        return cls(saved_keys, dict(zip(days, dates)), buckets, test, sieve(count))
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The rows that pass the literal filters, which reach Parquet's statistics and folders."""
@@ -62,13 +78,23 @@ class Scope:
             rows = rows.where(f"`{name}` IN ({listed or 'NULL'})")
         return rows if self.issuer_test is None else rows.where(self.issuer_test)
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows within the scope and maybe others, found without shuffling any."""
+        if self.sieve is None:
+            return self.near(rows)
+        return self.sieve.passing(self.near(rows).withColumns(self.computed)).select(*rows.columns)
+
     def select(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
+        """The rows within the scope. Only `candidates` are shuffled."""
+        return self.confirmed(self.candidates(rows), row_key)
+
+    def confirmed(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """The rows that agree with some key in all of its columns.
 
         A key's rows are spread over tasks by the rest of their `row_key`: widely for keys of one
         column, which are few and may each hold much of the table.
         """
-        on, near = self.keys.columns, self.near(rows)
+        on, near = self.keys.columns, rows.withColumns(self.computed)
         if rest := [name for name in row_key if name not in on]:
             salts = SALTS if len(on) == 1 else 2
             return salted_join(near, self.keys, on, rest, "left_semi", salts).select(*rows.columns)
