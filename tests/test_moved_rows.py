@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import day, lake, trade
+from tests.support.builders import day, frame, lake, trade
 from tests.support.compare import tuples
 from tests.support.costs import cost_of
 from tradetrail.operators import marts
 from tradetrail.operators.staging import clean_transactions
+from tradetrail.plans import dashboard
 from tradetrail.plans.backup import Backups
 from tradetrail.plans.catch_up import catch_up_marts
 from tradetrail.storage import daily, keyed, scope, sieve
@@ -78,3 +79,18 @@ def test_catching_up_leaves_the_rest_of_a_pairs_history_alone(spark, workspace):
         assert tuples(mart) == tuples(marts.owner_transactions(clean))
         assert tuples(mart.where("is_first_buy"), "accession_number") == [(first_buy,)]
         assert tuples(workspace.insider_flows.read()) == tuples(marts.insider_flows(clean))
+
+
+def test_the_directory_of_owners_shares_its_pass_over_the_mart(spark, workspace, monkeypatch):
+    owner_info, given = dashboard.filer_pages.owner_info, []
+
+    def counted(rows):
+        given.append(rows.count())
+        return owner_info(rows)
+
+    monkeypatch.setattr(dashboard.filer_pages, "owner_info", counted)
+    rows, closes = lake(spark, *SALES, trade(is_officer=True)), frame(spark, "market_closes", [])
+    release = dashboard.rebuild_dashboard(workspace, rows, closes).release
+    assert given == [2]
+    assert tuples(release.dataset("owner_info"), "owner_roles") == [("Director · Officer",)]
+    assert tuples(release.dataset("issuer_owners"), "bought", "sold") == [(1e3, 1e3 * ROWS)]

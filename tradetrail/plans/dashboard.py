@@ -84,7 +84,9 @@ def _datasets(build: Build) -> dict[str, Callable[[], DataFrame]]:
     flows_mart, owner_mart = (build.marts[name] for name in EXTRACTS[:2])
     _, transactions, closes = (build.models[name] for name in EXTRACTS)
     spark, status = transactions.sparkSession, front_page.lake_status(transactions)
-    dates, pairs = concurrently(spark, status.first, partial(filer_pages.pair_totals, transactions))
+    save_roles = partial(materialize, filer_pages.role_totals(transactions))
+    dates, roles = concurrently(spark, status.first, save_roles)
+    pairs = filer_pages.across_roles(roles)
     through, buys_through = dates.flows_through_date, dates.buys_through_date
 
     flows = _trailing(flows_mart, through, max(front_page.KPI_DAYS, *front_page.LEADER_WINDOWS))
@@ -98,7 +100,7 @@ def _datasets(build: Build) -> dict[str, Callable[[], DataFrame]]:
         "issuer_owners": partial(filer_pages.issuer_owners, pairs),
         "owner_by_issuer": partial(filer_pages.owner_by_issuer, pairs),
         "issuer_running_flow": partial(filer_pages.issuer_running_flow, transactions),
-        "owner_info": partial(filer_pages.owner_info, transactions),
+        "owner_info": partial(filer_pages.owner_info, roles),
         "issuer_info": partial(filer_pages.issuer_info, pairs),
         "lake_status": partial(local_frame, spark, [dates], status.schema),
         "net_flow_kpis": partial(front_page.net_flow_kpis, flows, through),

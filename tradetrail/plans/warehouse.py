@@ -16,9 +16,9 @@ from tradetrail.frames import concurrently, local_frame
 from tradetrail.functions.trades import is_implausible
 from tradetrail.operators import checks, marts, staging
 from tradetrail.schemas import GRAIN
-from tradetrail.storage.folders import Folder, Record, unique_name
+from tradetrail.storage.folders import PLAIN_PARQUET, Folder, Record, unique_name
 from tradetrail.storage.keyed import KeyedTable, Version
-from tradetrail.storage.scratch import Scratch
+from tradetrail.storage.scratch import Scratch, writing_in_order
 from tradetrail.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -145,7 +145,9 @@ def build_warehouse(
     The lake is read and resolved once. If it is the workspace's own, pass its `lake_state`, so that
     the marts can later catch up from there.
     """
-    staged = Scratch(workspace.spark).save_bucketed(staging.staged_transactions(lake), GRAIN)
+    with writing_in_order(workspace.spark):
+        resolved = staging.staged_transactions(lake)
+        staged = Scratch(workspace.spark).save_bucketed(resolved, GRAIN, **PLAIN_PARQUET)
     views = {"staged_transactions": staged, "market_returns": staging.market_returns(closes)}
     for name, view in views.items():
         view.createOrReplaceTempView(name)

@@ -45,19 +45,34 @@ def issuer_running_flow(transactions: DataFrame) -> DataFrame:
     )
 
 
-def pair_totals(transactions: DataFrame) -> DataFrame:
-    """What each insider did at each issuer. It is saved, as ranks must match on the same sums."""
-    totals = transactions.groupBy(*PAIR).agg(
-        *(F.min(name).alias(name) for name in ("owner_name", "owner_role")),
+def role_totals(transactions: DataFrame) -> DataFrame:
+    """What each insider did at each issuer in each role. `owner_info` gives the same on these."""
+    return transactions.groupBy("issuer_cik", "owner_cik", "owner_role").agg(
+        F.min("owner_name").alias("owner_name"),
         *trades.issuer_labels(),
         trades.value_bought().alias("bought"),
         trades.value_sold().alias("sold"),
         F.sum("signed_value").alias("net"),
         F.max("transaction_date").alias("last_activity"),
     )
+
+
+def across_roles(roles: DataFrame) -> DataFrame:
+    """The `pair_totals` of `role_totals`. They are saved, as ranks must match on the same sums."""
+    totals = roles.groupBy(*PAIR).agg(
+        *(F.min(name).alias(name) for name in ("owner_name", "owner_role")),
+        *trades.issuer_labels(),
+        *(F.sum(name).alias(name) for name in ("bought", "sold", "net")),
+        F.max("last_activity").alias("last_activity"),
+    )
     return materialize(totals)
 
 
+def pair_totals(transactions: DataFrame) -> DataFrame:
+    """What each insider did at each issuer."""
+    return across_roles(role_totals(transactions))
+
+
 def _by_turnover(pairs: DataFrame, page: str, *columns: Column | str) -> DataFrame:
     turnover = F.coalesce("bought", F.lit(0.0)) + F.coalesce("sold", F.lit(0.0))
     ranked = with_rank(pairs, "sort_rank", [page], magnitude(-turnover), -turnover)

@@ -17,6 +17,9 @@ Record = dict[str, Any]
 # Of stored Parquet tables. Every backup and restore writes their bytes again.
 COMPRESSION = "zstd"
 
+# For sorted rows, whose repeats the codec finds by itself. Building dictionaries is slower.
+PLAIN_PARQUET = {"compression": COMPRESSION, "parquet.enable.dictionary": "false"}
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]

@@ -8,15 +8,13 @@ from pyspark.sql import SparkSession
 
 from tradetrail.schemas import GRAIN, ISSUER_DAY, LAKE, LINE
 from tradetrail.storage.daily import DailyTable
-from tradetrail.storage.folders import COMPRESSION, Folder
+from tradetrail.storage.folders import PLAIN_PARQUET, Folder
 from tradetrail.storage.freshness import Freshness
 from tradetrail.storage.keyed import KeyedTable
 from tradetrail.storage.scratch import fresh_folder
 
 # Runs of copies compress better as plain values. Only columns that scans skip by get a dictionary.
-_LAKE_FILES = {
-    "compression": COMPRESSION,
-    "parquet.enable.dictionary": "false",
+_LAKE_FILES = PLAIN_PARQUET | {
     "parquet.enable.dictionary#issuer_cik": "true",
     "parquet.enable.dictionary#transaction_code": "true",
     "parquet.enable.dictionary#transaction_date": "true",
