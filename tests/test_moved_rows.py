@@ -11,6 +11,7 @@ from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans import dashboard
 from tradetrail.plans.backup import Backups
 from tradetrail.plans.catch_up import catch_up_marts
+from tradetrail.plans.incremental import merge_staged
 from tradetrail.storage import daily, keyed, scope, sieve
 from tradetrail.storage.scratch import OPEN_FILES_SETTING
 from tradetrail.storage.workspace import Workspace
@@ -94,3 +95,12 @@ def test_the_directory_of_owners_shares_its_pass_over_the_mart(spark, workspace,
     assert given == [2]
     assert tuples(release.dataset("owner_info"), "owner_roles") == [("Director · Officer",)]
     assert tuples(release.dataset("issuer_owners"), "bought", "sold") == [(1e3, 1e3 * ROWS)]
+
+
+def test_a_merge_writes_only_the_rows_that_win(spark, workspace):
+    staged, fix = workspace.staged_transactions, SALES[0] | {"is_amendment": True}
+    merge_staged(staged, lake(spark, *SALES), 0)
+    one_row = cost_of(spark, lambda: merge_staged(staged, lake(spark, fix), 1))
+    assert one_row["written"] == 1 and one_row["shuffled"] < ROWS / 10
+    assert cost_of(spark, lambda: merge_staged(staged, lake(spark, *SALES), 2))["written"] == 0
+    assert tuples(staged.read().groupBy("merged_in").count()) == [(0, ROWS - 1), (1, 1)]

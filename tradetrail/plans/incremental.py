@@ -25,18 +25,20 @@ HALF_CENT = 0.005
 
 
 def merge_staged(staged: KeyedTable, new_rows: DataFrame, batch: int) -> None:
-    """Merge raw rows into the resolved table, without the lake. `merged_in` notes the batch."""
+    """Merge raw rows into the resolved table, without the lake. `merged_in` notes the batch.
+
+    The batch's keys are looked at in passes of their own. Its rows then meet the stored ones in
+    the shuffle that resolves them, and only those that win go any further.
+    """
     versions = staged_transactions(new_rows).withColumn("merged_in", F.lit(batch))
     if not staged.exists():
         staged.replace(versions)
         return
-    with Scratch(staged.spark) as scratch:
-        versions, precedence = scratch.save(versions), F.struct(*PRECEDENCE)
-        touched = Scope.of(versions.select(*staged.key))
-        stored = staged.matching(touched).select(*staged.key, precedence.alias("stored"))
-        is_news = F.col("stored").isNull() | (precedence > F.col("stored"))
-        news = versions.join(stored, staged.key, "left").where(is_news)
-        staged.upsert(news.select(*versions.columns))
+    touched, precedence = Scope.of(new_rows.select(*staged.key)), F.struct(*PRECEDENCE)
+    stored = staged.version().candidates(touched).select(*staged.key, precedence.alias("stored"))
+    is_news = F.col("stored").isNull() | (precedence > F.col("stored"))
+    news = versions.join(stored, staged.key, "left").where(is_news)
+    staged.upsert(news.select(*versions.columns))
 
 
 def _refresh(
