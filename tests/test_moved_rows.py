@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tests.support.builders import day, frame, lake, trade
 from tests.support.compare import tuples
 from tests.support.costs import cost_of
-from tradetrail.operators import marts
+from tradetrail.operators import groups, marts
 from tradetrail.operators.staging import clean_transactions
 from tradetrail.plans import dashboard
 from tradetrail.plans.backup import Backups
 from tradetrail.plans.catch_up import catch_up_marts
 from tradetrail.plans.incremental import merge_staged
+from tradetrail.reports import filer_pages
 from tradetrail.storage import daily, keyed, scope, sieve
 from tradetrail.storage.scratch import OPEN_FILES_SETTING
 from tradetrail.storage.workspace import Workspace
@@ -104,3 +105,26 @@ def test_a_merge_writes_only_the_rows_that_win(spark, workspace):
     assert one_row["written"] == 1 and one_row["shuffled"] < ROWS / 10
     assert cost_of(spark, lambda: merge_staged(staged, lake(spark, *SALES), 2))["written"] == 0
     assert tuples(staged.read().groupBy("merged_in").count()) == [(0, ROWS - 1), (1, 1)]
+
+
+@pytest.mark.parametrize("name", ["issuer_history", "owner_history"])
+def test_a_history_is_ranked_and_stored_with_one_shuffle(spark, workspace, name):
+    workspace.owner_transactions.replace(marts.owner_transactions(lake(spark, *SALES)))
+    release, mart = dashboard.Release(workspace.folder / "release"), workspace.owner_transactions
+
+    def write():
+        dashboard._write_dataset(release, name, lambda: getattr(filer_pages, name)(mart.read()))
+
+    assert cost_of(spark, write)["shuffled"] < 1.1 * ROWS
+    assert tuples(release.dataset(name), "sort_rank") == [(1,)] * ROWS
+
+
+@pytest.mark.parametrize("limit", [0, 100, ROWS])
+def test_small_and_large_groups_get_the_same_ranks(spark, monkeypatch, limit):
+    monkeypatch.setattr(groups, "WINDOW_ROWS", limit)
+    number = F.col("id")
+    key = F.when(number % 2 == 0, 0).when(number % 31 > 0, number % 31)
+    rows, order = spark.range(ROWS).withColumn("key", key), [number % 5, F.nullifzero(number % 7)]
+    ranked = groups.with_gathered_rank(rows, "place", "key", *order)
+    expected = groups.with_rank(rows, "place", ["key"], *order)
+    assert (ranked.dtypes, tuples(ranked)) == (expected.dtypes, tuples(expected))

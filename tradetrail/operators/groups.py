@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # How many ways `salted_join` splits a key before adaptive execution splits it further.
 SALTS = 16
 
+# A group of up to this many rows may go through a window whole.
+WINDOW_ROWS = 250_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -110,6 +113,25 @@ def with_rank(
     return keyed.join(ranks, [*group, *keys]).select(*rows.columns, name)
 
 
+def with_gathered_rank(
+    rows: DataFrame, name: str, group: str, block: Column, *within: Column
+) -> DataFrame:
+    """As `with_rank`, for many small groups: each is shuffled once and ends up in one task.
+
+    Groups beyond `WINDOW_ROWS` stay spread over tasks. Only their keys are fetched, so at most
+    one for every `WINDOW_ROWS` rows.
+    """
+    for key in [F.col(group), block, *within]:
+        rows = rows.where(key.isNotNull())
+    large = rows.groupBy(group).count().where(F.col("count") > WINDOW_ROWS).collect()
+    is_large = F.col(group).isin([key for key, _ in large])
+    rank = F.rank().over(Window.partitionBy(group).orderBy(block, *within))
+    ranked = rows.where(~is_large).withColumn(name, rank.cast("bigint"))
+    if not large:
+        return ranked
+    return ranked.union(with_rank(rows.where(is_large), name, [group], block, *within))
+
+
 def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's exact `median` of a non-null column, the lower of two, and its `group_rows`."""
     placed = positions(rows.withColumn("_block", magnitude(F.col(value))), group, "_block", [value])

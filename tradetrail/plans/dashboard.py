@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradetrail.frames import concurrently, local_frame
 from tradetrail.plans.warehouse import Build, build_warehouse
 from tradetrail.reports import clusters, filer_pages, front_page
-from tradetrail.storage.folders import Folder, Journal, Record, unique_name
+from tradetrail.storage.folders import PLAIN_PARQUET, Folder, Journal, Record, unique_name
 from tradetrail.storage.keyed import Version
 from tradetrail.storage.scratch import materialize
 from tradetrail.storage.workspace import Workspace
@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 EXTRACTS = ("insider_flows", "owner_transactions", "market_returns")
 
 # The datasets of issuer and owner pages. Files are sorted by CIK and then in page order, so a page
-# read skips other filers by Parquet statistics. Rebalancing spreads a large filer over many files.
+# read skips other filers by Parquet statistics. They come gathered by CIK from their last shuffle,
+# but for a very large filer, which is spread over many files.
 FILER_PAGES = {
     "issuer_info": ["issuer_cik"],
     "issuer_running_flow": ["issuer_cik", "transaction_date"],
@@ -116,9 +117,8 @@ def _datasets(build: Build) -> dict[str, Callable[[], DataFrame]]:
 def _write_dataset(release: Release, name: str, compute: Callable[[], DataFrame]) -> int:
     rows, path = compute(), (release.folder / name).path
     if name in FILER_PAGES:
-        order = FILER_PAGES[name]
-        rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
-    rows.write.parquet(path)
+        rows = rows.sortWithinPartitions(*FILER_PAGES[name])
+    rows.write.options(**PLAIN_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 
 

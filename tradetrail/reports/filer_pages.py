@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetrail.functions import links, trades
-from tradetrail.operators.groups import magnitude, with_rank
+from tradetrail.operators.groups import magnitude, with_gathered_rank
 from tradetrail.schemas import ISSUER_DAY, LINE, PAIR
 from tradetrail.storage.scratch import materialize
 
@@ -75,7 +75,7 @@ def pair_totals(transactions: DataFrame) -> DataFrame:
 
 def _by_turnover(pairs: DataFrame, page: str, *columns: Column | str) -> DataFrame:
     turnover = F.coalesce("bought", F.lit(0.0)) + F.coalesce("sold", F.lit(0.0))
-    ranked = with_rank(pairs, "sort_rank", [page], magnitude(-turnover), -turnover)
+    ranked = with_gathered_rank(pairs, "sort_rank", page, magnitude(-turnover), -turnover)
     return ranked.select(page, *columns, "sort_rank")
 
 
@@ -93,7 +93,7 @@ def owner_by_issuer(pairs: DataFrame) -> DataFrame:
 
 def _history(transactions: DataFrame, page: str, label: str, *then_by: Column) -> DataFrame:
     newest_first = -F.unix_date("transaction_date")
-    return with_rank(transactions, "sort_rank", [page], newest_first, *then_by).select(
+    return with_gathered_rank(transactions, "sort_rank", page, newest_first, *then_by).select(
         page,
         "sort_rank",
         *LINE,
